@@ -1,0 +1,36 @@
+"""Numbered versions of the churn classifier, which training publishes and running streams pick up."""
+
+from dataclasses import dataclass
+
+from churnworks.operators.classifier import ChurnClassifier
+from churnworks.sources.store import Store
+
+PUBLISHED = "_PUBLISHED"
+
+
+@dataclass(frozen=True)
+class ModelRegistry:
+    """Version ``n`` lives in the folder ``n``. It counts only once its marker is there, which is written last."""
+
+    store: Store
+
+    def _versions(self) -> list[int]:
+        return sorted((int(name) for name in self.store.children() if name.isdecimal()), reverse=True)
+
+    def publish(self, classifier: ChurnClassifier) -> int:
+        """Save the classifier as the next version. One job publishes at a time."""
+        version = max(self._versions(), default=0) + 1
+        folder = self.store.child(str(version))
+        classifier.save(folder)
+        folder.mark(PUBLISHED)
+        return version
+
+    def newest(self) -> int:
+        """The highest version that is complete."""
+        for version in self._versions():
+            if self.store.child(str(version)).is_marked(PUBLISHED):
+                return version
+        raise FileNotFoundError(f"No published model in {self.store.folder}")
+
+    def load(self, version: int) -> ChurnClassifier:
+        return ChurnClassifier.load(self.store.child(str(version)))
