@@ -4,6 +4,8 @@ These rules are applied to every column of wide tables, so they build SQL text f
 one call into the JVM per column, where Column objects would take one per operator.
 """
 
+import math
+import sys
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -27,12 +29,12 @@ def text_literal(text: str) -> str:
 
 def number_literal(number: float) -> str:
     """A number as an SQL double, with full precision."""
-    return f"double('{float(number)!r}')"
+    return f"({float(number)!r}D)" if math.isfinite(number) else f"double('{number}')"
 
 
 def finite(number: str) -> str:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
+    return f"IF(abs({number}) <= {sys.float_info.max}D, {number}, NULL)"
 
 
 def is_blank(text: str) -> str:
@@ -94,3 +96,15 @@ def with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     selected = {name.lower(): quote(name) for name in df.columns}
     selected.update({name.lower(): f"{sql} AS {quote(name)}" for name, sql in columns.items()})
     return df.selectExpr(*selected.values())
+
+
+def with_sql_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Append costly columns, in place of any of the same name, so that each is computed once per row.
+
+    Spark pushes a later filter below a projection by copying the projected expression into it, which can
+    repeat a parse or a whole forest many times over. It does not push filters through a generator.
+    """
+    replaced = {name.lower() for name in columns}
+    fields = ", ".join(f"{sql} AS {quote(name)}" for name, sql in columns.items())
+    kept = [quote(name) for name in df.columns if name.lower() not in replaced]
+    return df.selectExpr(*kept, f"inline(array(struct({fields})))")

@@ -25,14 +25,14 @@ def audit_leaks(df: DataFrame) -> DataFrame:
     ]
     columns = small_table(df.sparkSession, rows, "column_name string, kind string, removed_by string")
     scores = correlation.label_correlations(df, numeric).withColumnRenamed("feature", "column_name")
-    return columns.coalesce(1).join(scores, "column_name", "left")
+    return columns.join(scores, "column_name", "left")
 
 
 def judge_leak_stages(df: DataFrame, threshold: float = correlation.SUSPICIOUS_CORRELATION) -> DataFrame:
     """For the numeric features that each stage leaves, the one that tracks the label most closely."""
     numeric, spark = numeric_columns(df), df.sparkSession
     survivors = {stage: [name for name in numeric if not rules.matches(name)] for stage, rules in LEAK_STAGES.items()}
-    stages = small_table(spark, survivors.items(), "stage string, features array<string>").coalesce(1)
+    stages = small_table(spark, survivors.items(), "stage string, features array<string>")
     members = stages.select("stage", F.explode_outer("features").alias("feature"))
     scored = members.join(correlation.label_correlations(df, numeric), "feature", "left")
     return scored.groupBy("stage").agg(

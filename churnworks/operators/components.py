@@ -69,7 +69,7 @@ class Components:
             (number, variance, number <= self.kept, direction)
             for number, (variance, direction) in enumerate(zip(self.variances, self.directions.tolist()), 1)
         ]
-        table = small_table(store.spark, rows, COMPONENTS_SCHEMA).coalesce(1)
+        table = small_table(store.spark, rows, COMPONENTS_SCHEMA)
         concurrently(store.spark, [partial(store.write, "saved_components", table), partial(self.scaler.save, store)])
 
     @classmethod

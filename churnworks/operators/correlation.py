@@ -93,7 +93,7 @@ def co_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         weighted = f"try_divide(sum(n * {mean}) {over}, sum(n) {over})"
         return f"IF(min({mean}) {over} = max({mean}) {over}, min({mean}) {over}, {weighted}) AS centre_{side}"
 
-    centred = parts.unionByName(no_rows.coalesce(1)).selectExpr("*", overall_mean("a"), overall_mean("b"))
+    centred = parts.unionByName(no_rows).selectExpr("*", overall_mean("a"), overall_mean("b"))
     merged = centred.groupBy("a", "b").agg(
         F.expr("bigint(sum(n)) AS n"),
         F.expr("max(centre_a) AS mean_a"),
@@ -164,9 +164,11 @@ def _abs_r(moments: DataFrame) -> DataFrame:
 
 def label_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each numeric column's absolute correlation with the label, as ``feature, abs_r``."""
-    cells = labelled(df).selectExpr(LABEL, f"posexplode_outer({point_sql(df, columns)}) AS (place, value)")
-    features = small_table(df.sparkSession, enumerate(columns), "place int, feature string").coalesce(1)
-    return _abs_r(features.join(_paired_with_label(cells.where("value IS NOT NULL"), "place"), "place", "left"))
+    cells = labelled(df).selectExpr(LABEL, f"posexplode({point_sql(df, columns)}) AS (place, value)")
+    placeholders = small_table(df.sparkSession, zip(range(len(columns))), "place int")
+    cells = cells.where("value IS NOT NULL").unionByName(placeholders, allowMissingColumns=True)
+    names = array_of(map(text_literal, columns), "string")
+    return _abs_r(_paired_with_label(cells, "place").selectExpr("*", f"{names}[place] AS feature"))
 
 
 def sparse_label_correlations(df: DataFrame, cells: DataFrame, features: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ class Encoder:
     @classmethod
     def of(cls, spark: SparkSession, features: Iterable[Feature]) -> Self:
         features = list(features)
-        return cls(small_table(spark, features, LAYOUT_SCHEMA).selectExpr("*", "0 AS first_code").coalesce(1), features)
+        return cls(small_table(spark, features, LAYOUT_SCHEMA).selectExpr("*", "0 AS first_code"), features)
 
     @classmethod
     def fit(
@@ -285,5 +285,5 @@ class Encoder:
             F.expr(f"(min(struct(-count, category)) FILTER (WHERE {unseen})).category AS top_unseen"),
         )
         absences = [(column, find_column(df, column) is None) for column, _ in kinds]
-        sources = small_table(df.sparkSession, absences, "source_column string, absent boolean").coalesce(1)
+        sources = small_table(df.sparkSession, absences, "source_column string, absent boolean")
         return sources.join(totals, "source_column", "left").fillna(0)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.values import array_of, quote, with_sql
+from churnworks.functions.values import array_of, quote, with_sql, with_sql_once
 from churnworks.operators.encoding import FEATURES
 from churnworks.operators.matrices import from_matrix, to_matrix
 from churnworks.operators.sampling import class_sizes, class_weight
@@ -213,7 +213,7 @@ class Forest:
             df = df.withColumn(name, add_shares(FEATURES, quote(name)))
         counts = [sum(cut is None or number < cut.trees for number in tree_numbers) for cut in cuts]
         means = array_of(f"{quote(name)}[{place}] / {count}" for place, count in enumerate(counts))
-        return with_sql(df, {name: means}).drop(FEATURES)
+        return with_sql_once(df, {name: means}).drop(FEATURES)
 
     @cached_property
     def _small_enough(self) -> pa.Table | None:

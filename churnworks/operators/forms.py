@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import class_name, percent, predicted_class, risk_band, risk_color
-from churnworks.functions.values import as_number, as_text, is_blank, parse_number, quote, with_sql
+from churnworks.functions.values import as_number, as_text, is_blank, parse_number, quote, with_sql, with_sql_once
 from churnworks.operators.classifier import ChurnClassifier, permitted_inputs
 from churnworks.operators.encoding import FEATURES, Encoder
 from churnworks.operators.features import derive_features, labelled
 from churnworks.operators.joins import Lookup
-from churnworks.operators.metrics import for_every_band
+from churnworks.operators.metrics import by_band
 from churnworks.runtime import materialize
 from churnworks.schema import KEY, LABEL
 
@@ -30,7 +30,7 @@ def validate(posts: DataFrame) -> DataFrame:
     """
     missing = " OR ".join(map(is_blank, REQUIRED_FIELDS))
     unreadable = " OR ".join(f"({name}_number IS NULL AND NOT {is_blank(name)})" for name in NUMERIC_FIELDS)
-    parsed = with_sql(posts, {f"{name}_number": parse_number(name) for name in NUMERIC_FIELDS})
+    parsed = with_sql_once(posts, {f"{name}_number": parse_number(name) for name in NUMERIC_FIELDS})
     return parsed.selectExpr(
         REQUEST_ID,
         KEY,
@@ -113,10 +113,9 @@ def bands_against_outcomes(scored: DataFrame, customers: DataFrame) -> DataFrame
     """
     banded = scored.where(f"{KEY} IS NOT NULL").select(KEY, risk_band(F.col("probability")).alias("risk"))
     known = banded.groupBy(KEY, "risk").count().join(labelled(customers).select(KEY, LABEL), KEY)
-    totals = known.groupBy("risk").agg(
-        F.expr("sum(count) AS requests"),
-        F.expr("count(*) AS customers"),
+    return by_band(known).agg(
+        F.expr("coalesce(sum(count), 0) AS requests"),
+        F.expr(f"count({LABEL}) AS customers"),
         F.expr(f"count_if({LABEL} = 1) AS churned"),
-        F.expr(f"count_if({LABEL} = 1) / count(*) AS churn_rate"),
+        F.expr(f"avg({LABEL}) AS churn_rate"),
     )
-    return for_every_band(totals, "requests", "customers", "churned")

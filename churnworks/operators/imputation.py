@@ -46,7 +46,7 @@ class NeighbourImputer:
 
     def save(self, store: Store) -> None:
         means = small_table(store.spark, [(i, *item) for i, item in enumerate(self.means.items())], MEANS_SCHEMA)
-        concurrently(store.spark, [partial(store.write, "saved_means", means.coalesce(1)), partial(self.index.save, store)])
+        concurrently(store.spark, [partial(store.write, "saved_means", means), partial(self.index.save, store)])
 
     @classmethod
     def load(cls, store: Store) -> Self:
@@ -110,7 +110,7 @@ class ModeImputer:
         return cls({name: modes.get(place) for place, name in enumerate(columns)})
 
     def save(self, store: Store) -> None:
-        store.write("saved_modes", small_table(store.spark, self.modes.items(), MODES_SCHEMA).coalesce(1))
+        store.write("saved_modes", small_table(store.spark, self.modes.items(), MODES_SCHEMA))
 
     @classmethod
     def load(cls, store: Store) -> Self:

@@ -3,7 +3,7 @@
 Throughout, class 1 is churn and a ratio of 0 to 0 counts as 0.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import CLASS_NAMES, RISK_BANDS, risk_band
@@ -79,18 +79,17 @@ def headline_scores(counts: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def for_every_band(totals: DataFrame, *counts: str) -> DataFrame:
-    """Add the risk bands that ``totals`` lacks, with 0 in the ``counts`` columns and null in the others."""
-    bands = small_table(totals.sparkSession, [(name,) for _, name, _ in RISK_BANDS], "risk string")
-    return bands.coalesce(1).join(totals, "risk", "left").fillna(0, list(counts))
+def by_band(banded: DataFrame) -> GroupedData:
+    """Group by ``risk``. Every band appears, because each gets one extra row that is otherwise null."""
+    placeholders = small_table(banded.sparkSession, [(name,) for _, name, _ in RISK_BANDS], "risk string")
+    return banded.unionByName(placeholders, allowMissingColumns=True).groupBy("risk")
 
 
 def calibration(scored: DataFrame) -> DataFrame:
     """Per risk band, how often customers really churned, next to their mean predicted probability."""
-    totals = scored.withColumn("risk", risk_band(F.col("probability"))).groupBy("risk").agg(
-        F.expr("count(*) AS customers"),
+    return by_band(scored.withColumn("risk", risk_band(F.col("probability")))).agg(
+        F.expr(f"count({LABEL}) AS customers"),
         F.expr(f"count_if({LABEL} = 1) AS churned"),
-        F.expr(f"count_if({LABEL} = 1) / count(*) AS churn_rate"),
+        F.expr(f"avg({LABEL}) AS churn_rate"),
         F.expr("avg(probability) AS mean_probability"),
     )
-    return for_every_band(totals, "customers", "churned")

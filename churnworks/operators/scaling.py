@@ -40,7 +40,7 @@ class Scaler:
 
     def save(self, store: Store) -> None:
         rows = [(place, name, *scale) for place, (name, scale) in enumerate(self.scales.items())]
-        store.write("saved_scaler", small_table(store.spark, rows, SCALER_SCHEMA).coalesce(1))
+        store.write("saved_scaler", small_table(store.spark, rows, SCALER_SCHEMA))
 
     @classmethod
     def load(cls, store: Store) -> Self:

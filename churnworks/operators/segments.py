@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import segment_name
-from churnworks.functions.values import as_number, number_literal, with_sql
+from churnworks.functions.values import as_number, number_literal, with_sql, with_sql_once
 from churnworks.runtime import small_table
 from churnworks.schema import LABEL
 from churnworks.sources.store import Store
@@ -36,7 +36,7 @@ class Centres:
             for segment, centre in zip(self.segments, self.coordinates)
             for column, coordinate in zip(self.columns, centre)
         ]
-        return small_table(spark, rows, CENTRES_SCHEMA).coalesce(1)
+        return small_table(spark, rows, CENTRES_SCHEMA)
 
     def save(self, store: Store) -> None:
         store.write("saved_centroids", self.table(store.spark))
@@ -55,25 +55,23 @@ class Centres:
         in order of name, so centres give the same bits before and after saving.
         """
         numbers = {f"_x{i}": f"coalesce({as_number(df, name)}, 0D)" for i, name in enumerate(self.columns)}
-        order = np.argsort(self.columns)
-        squares = {
-            f"_square{place}": " + ".join(f"pow(_x{i} - {number_literal(centre[i])}, 2)" for i in order)
-            for place, centre in enumerate(self.coordinates)
-        }
-        lowest = f"least({', '.join(squares)}, double('inf'))"
-        choices = " ".join(f"WHEN {square} THEN {segment}" for square, segment in zip(squares, self.segments))
-        nearest = {"segment": f"CASE {lowest} {choices} END", "distance": f"sqrt({lowest})"}
-        return with_sql(with_sql(with_sql(df, numbers), squares), nearest).drop(*numbers, *squares)
+
+        def candidate(segment: int, centre: np.ndarray) -> str:
+            terms = [f"pow(_x{i} - {number_literal(centre[i])}, 2D)" for i in np.argsort(self.columns)]
+            return f"struct({' + '.join(terms)} AS square, {segment} AS segment)"
+
+        candidates = ", ".join(map(candidate, self.segments, self.coordinates))
+        nearest = with_sql_once(with_sql(df, numbers), {"_nearest": f"array_min(array({candidates}))"})
+        assigned = with_sql(nearest, {"segment": "_nearest.segment", "distance": "sqrt(_nearest.square)"})
+        return assigned.drop("_nearest", *numbers)
 
     def profile(self, df: DataFrame) -> DataFrame:
         """Each segment's size, churn rate and typical buying behaviour, empty segments included."""
         means = {"churn_rate": LABEL, **{f"mean_{name}": name for name in PROFILED_COLUMNS}}
         aggregates = [F.expr(f"avg({as_number(df, column)}) AS {name}") for name, column in means.items()]
-        totals = self.assign(df).groupBy("segment").agg(F.count("*").alias("customers"), *aggregates)
-        segments = small_table(df.sparkSession, zip(self.segments), "segment int").coalesce(1)
+        placeholders = small_table(df.sparkSession, zip(self.segments), "segment int")
+        rows = self.assign(df).unionByName(placeholders, allowMissingColumns=True)
+        totals = rows.groupBy("segment").agg(F.count("distance").alias("customers"), *aggregates)
         share = F.expr("coalesce(try_divide(customers, sum(customers) OVER ()), 0D) AS customer_share")
-        return (
-            segments.join(totals, "segment", "left")
-            .fillna(0, "customers")
-            .select("segment", segment_name(F.col("segment")).alias("segment_name"), "customers", share, *means)
-        )
+        name = segment_name(F.col("segment")).alias("segment_name")
+        return totals.select("segment", name, "customers", share, *means)

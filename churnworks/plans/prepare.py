@@ -117,7 +117,7 @@ def prepare(records: DataFrame, output: Store, settings: PreparationSettings = P
         outputs = [
             partial(components.save, models),
             partial(write_components, splits, components, output),
-            partial(reports.write, "explained_variance", components.explained_variance(spark).coalesce(1)),
+            partial(reports.write, "explained_variance", components.explained_variance(spark)),
         ]
         concurrently(spark, outputs)
 

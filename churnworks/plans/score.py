@@ -74,11 +74,12 @@ def recovery_offers(assessed: DataFrame) -> DataFrame:
 
 def spending_at_risk(assessed: DataFrame, centres: Centres) -> DataFrame:
     """The customers and spending in each combination of segment and risk band, empty ones included."""
-    totals = assessed.withColumn("risk", outcomes.risk_band(F.col("probability"))).groupBy("segment", "risk").agg(
-        F.expr("count(*) AS customers"),
+    cells = itertools.product(centres.segments, [name for _, name, _ in outcomes.RISK_BANDS])
+    placeholders = small_table(assessed.sparkSession, cells, "segment int, risk string")
+    banded = assessed.withColumn("risk", outcomes.risk_band(F.col("probability")))
+    rows = banded.unionByName(placeholders, allowMissingColumns=True)
+    return rows.groupBy("segment", "risk").agg(
+        F.expr("count(probability) AS customers"),
         F.expr("avg(probability) AS mean_probability"),
-        F.expr("double(sum(monetarytotal)) AS total_spend"),
+        F.expr("coalesce(sum(monetarytotal), 0D) AS total_spend"),
     )
-    cells = itertools.product(centres.segments, [name for _, name, _ in outcomes.RISK_BANDS])
-    grid = small_table(assessed.sparkSession, cells, "segment int, risk string").coalesce(1)
-    return grid.join(totals, ["segment", "risk"], "left").fillna(0, ["customers", "total_spend"])

@@ -56,10 +56,10 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]], lim
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few rows of fitted state, which Spark reads without starting a job."""
+    """A single-partition DataFrame of a few rows, such as fitted state."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def pin(statistics: DataFrame) -> DataFrame:
@@ -67,4 +67,4 @@ def pin(statistics: DataFrame) -> DataFrame:
 
     Only for results whose size follows from the schema, such as one row per column or per pair of columns.
     """
-    return small_table(statistics.sparkSession, statistics.collect(), statistics.schema).coalesce(1)
+    return small_table(statistics.sparkSession, statistics.collect(), statistics.schema)
