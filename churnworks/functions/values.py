@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from churnworks.schema import find_column
 
-NUMERIC_TEXT = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
+NUMERIC_TEXT = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 INTEGER_TEXT = r"^ *[+-]?[0-9]++ *\z"
 
 
@@ -91,10 +91,16 @@ def array_of(items: Iterable[str], sql_type: str = "double") -> str:
     return f"CAST(array({', '.join(items)}) AS array<{sql_type}>)"
 
 
+def int_array(values: Iterable[int]) -> str:
+    """A constant SQL array of any length. As JSON it is one token to parse rather than thousands."""
+    return f"from_json('{[int(value) for value in values]}', 'array<int>')"
+
+
 def with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: existing columns are replaced in place and new ones are appended."""
     selected = {name.lower(): quote(name) for name in df.columns}
-    selected.update({name.lower(): f"{sql} AS {quote(name)}" for name, sql in columns.items()})
+    for name, sql in columns.items():
+        selected[name.lower()] = sql if sql == quote(name) else f"{sql} AS {quote(name)}"
     return df.selectExpr(*selected.values())
 
 

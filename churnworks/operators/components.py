@@ -6,10 +6,13 @@ from functools import partial
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnworks.functions.values import number_literal, quote, with_sql
+from churnworks.functions.values import array_of, as_number, with_sql_once
 from churnworks.operators.correlation import co_moments
+from churnworks.operators.matrices import from_matrix, to_matrix
 from churnworks.operators.scaling import Scale, Scaler
 from churnworks.runtime import concurrently, small_table
 from churnworks.sources.store import Store
@@ -79,13 +82,17 @@ class Components:
         return cls(Scaler.load(store), variances, directions, sum(row.kept for row in rows))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the fitted columns by the scores ``PC1`` to ``PCk``."""
-        columns = list(self.scaler.scales)
-        scores = {
-            name: " + ".join(f"{quote(column)} * {number_literal(w)}" for column, w in zip(columns, direction))
-            for name, direction in zip(self.names, self.directions)
-        }
-        return with_sql(self.scaler.transform(df), scores).drop(*[c for c in columns if c not in scores])
+        """Replace the fitted columns by the scores ``PC1`` to ``PCk``, which are null for a row with a gap."""
+        columns, directions = list(self.scaler.scales), self.directions[: self.kept]
+
+        @F.arrow_udf("array<double>")
+        def project(scaled: pa.Array) -> pa.Array:
+            return from_matrix(to_matrix(scaled, len(columns)) @ directions.T)
+
+        scaled = array_of(scale.applied_to(as_number(df, name)) for name, scale in self.scaler.scales.items())
+        projected = df.withColumn("_scores", project(F.expr(scaled))).drop(*columns)
+        scores = {name: f"nanvl(get(_scores, {place}), NULL)" for place, name in enumerate(self.names)}
+        return with_sql_once(projected, scores).drop("_scores")
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
         """Each component's share of the variance, which is the data of a scree plot."""

@@ -13,7 +13,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.values import present, quote
+from churnworks.functions.values import quote
+from churnworks.operators.features import nullify_missing
 from churnworks.schema import KEY, LABEL, feature_columns, require_column
 
 log = logging.getLogger(__name__)
@@ -65,4 +66,4 @@ def drop_leaks(df: DataFrame, rules: LeakRules, keep: Iterable[str] = (KEY, LABE
 def separate_label(df: DataFrame, key: str = KEY) -> DataFrame:
     """Arrange a table as key, features, label, with missing values as null. The label must exist."""
     columns = [require_column(df, key), *feature_columns(df, (key, LABEL)), require_column(df, LABEL)]
-    return df.selectExpr(*[f"{present(df, name)} AS {quote(name)}" for name in columns])
+    return nullify_missing(df.selectExpr(*map(quote, columns)))

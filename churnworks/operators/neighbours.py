@@ -18,14 +18,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from churnworks.functions.values import array_of
+from churnworks.functions.values import array_of, int_array, with_sql
 from churnworks.operators.box_tree import BoxTree
 from churnworks.operators.local_search import nearest_donors
 from churnworks.operators.matrices import from_matrix, to_matrix
-from churnworks.runtime import concurrently, materialize, small_table
+from churnworks.runtime import concurrently, materialize
 from churnworks.sources.store import Store
 
 REGION_DONORS = 100_000
@@ -163,21 +163,22 @@ class DonorIndex:
             kept = {name: visitors[name] for name in ("point", "wanted", "region", "shard")}
             return pa.table({**kept, "reach": reach, "nearest": pa.ListArray.from_arrays(offsets, found)})
 
-        leaves = np.flatnonzero(self.tree.child < 0)
-        shards = zip(leaves.tolist(), (self.tree.size[leaves] // TASK_DONORS + 1).astype(int).tolist())
-        grid = visits.groupBy("region").agg(F.expr(f"int(count(*) DIV {TASK_GAPS} + 1) AS lanes"))
-        grid = grid.join(F.broadcast(small_table(visits.sparkSession, shards, "region int, shards int")), "region")
-
-        def tasks(df: DataFrame, identity: str, split_into: str, copied_to: str):
-            return (
-                df.join(F.broadcast(grid), "region")
-                .selectExpr(
-                    *df.columns,
-                    f"int(pmod(xxhash64({identity}), {split_into}s)) AS {split_into}",
-                    f"explode(sequence(0, {copied_to}s - 1)) AS {copied_to}",
-                )
-                .groupBy("region", "shard", "lane")
+        shards = (self.tree.size // TASK_DONORS + 1).astype(int)
+        lanes = np.zeros_like(shards)
+        for region, count in visits.groupBy("region").count().collect():
+            lanes[region] = count // TASK_GAPS + 1
+        ends = np.cumsum(shards * lanes)
+        grid = {"shards": shards, "lanes": lanes, "first_task": ends - shards * lanes}
+
+        def tasks(df: DataFrame, identity: str, split_into: str, copied_to: str) -> GroupedData:
+            placed = with_sql(df, {name: f"{int_array(values)}[region]" for name, values in grid.items()})
+            placed = placed.where("lanes > 0").selectExpr(
+                "*",
+                f"int(pmod(xxhash64({identity}), {split_into}s)) AS {split_into}",
+                f"explode(sequence(0, {copied_to}s - 1)) AS {copied_to}",
             )
+            numbered = placed.selectExpr(*df.columns, "shard", "first_task + shard * lanes + lane AS task")
+            return numbered.repartitionById(max(int(ends[-1]), 1), "task").groupBy("task")
 
         donor_type = self.donors.schema["donor"].dataType.simpleString()
         schema = f"""point array<double>, wanted int, region int, shard int, reach double,

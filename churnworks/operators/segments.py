@@ -54,14 +54,22 @@ class Centres:
         Missing numbers and absent columns count as 0, and ties go to the lower segment. Columns are added up
         in order of name, so centres give the same bits before and after saving.
         """
-        numbers = {f"_x{i}": f"coalesce({as_number(df, name)}, 0D)" for i, name in enumerate(self.columns)}
+        return self._assign(df, [as_number(df, name) for name in self.columns])
+
+    def assign_points(self, df: DataFrame) -> DataFrame:
+        """``assign`` for rows that hold the columns as one array named ``point``."""
+        return self._assign(df, [f"get(point, {place})" for place in range(len(self.columns))])
+
+    def _assign(self, df: DataFrame, values: list[str]) -> DataFrame:
+        # Plain doubles that cannot be null keep the generated code small enough for the JVM to compile.
+        numbers = {f"_x{i}": f"coalesce({value}, 0D)" for i, value in enumerate(values)}
 
         def candidate(segment: int, centre: np.ndarray) -> str:
             terms = [f"pow(_x{i} - {number_literal(centre[i])}, 2D)" for i in np.argsort(self.columns)]
             return f"struct({' + '.join(terms)} AS square, {segment} AS segment)"
 
         candidates = ", ".join(map(candidate, self.segments, self.coordinates))
-        nearest = with_sql_once(with_sql(df, numbers), {"_nearest": f"array_min(array({candidates}))"})
+        nearest = with_sql_once(with_sql_once(df, numbers), {"_nearest": f"array_min(array({candidates}))"})
         assigned = with_sql(nearest, {"segment": "_nearest.segment", "distance": "sqrt(_nearest.square)"})
         return assigned.drop("_nearest", *numbers)
 

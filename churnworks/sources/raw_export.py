@@ -25,6 +25,7 @@ from churnworks.functions.values import (
     with_sql,
 )
 from churnworks.operators.numbering import number_runs
+from churnworks.runtime import small_table, spread
 from churnworks.sources.store import Store, require_path
 
 # Field texts that stand for a missing value.
@@ -98,7 +99,8 @@ def read_archive(archive: DataFrame) -> DataFrame:
     columns = next(csv.reader([_archived_header(archive).removeprefix("﻿")]))
     fields = F.from_csv("line", _text_schema(columns).toDDL(), CSV_DIALECT)
     # Unpacking with a generator keeps later filters from being pushed down and parsing each line again.
-    parsed = archive.where("line_no > 0 AND line != ''").select(LINE_ID, F.inline_outer(F.array(fields)))
+    lines = spread(archive.where("line_no > 0 AND line != ''").select(LINE_ID, "line"))
+    parsed = lines.select(LINE_ID, F.inline_outer(F.array(fields)))
     return _text_records(parsed, columns)
 
 
@@ -120,22 +122,24 @@ def column_types(records: DataFrame) -> DataFrame:
     number (or none is present), else ``string``. Overlong lines do not count.
     """
     columns = [name for name in records.columns if name not in (LINE_ID, OVERLONG)]
-    types = "array('bigint', 'double', 'string')"
-
-    def summary(number: int, name: str) -> str:
-        field = quote(name)
-        narrowest = f"""CASE
-            WHEN {parse_digits(field)} IS NOT NULL THEN 0
-            WHEN {parse_number(field)} IS NOT NULL THEN 1
-            WHEN {field} IS NOT NULL THEN 2
-        END"""
-        return f"""struct(
-            {text_literal(name)} AS column_name, {number} AS column_no,
-            {types}[coalesce(max({narrowest}), 1)] AS inferred_type,
-            count(*) AS records, count(*) - count({field}) AS missing_count)"""
-
-    summaries = ", ".join(summary(number, name) for number, name in enumerate(columns, 1))
-    return records.where(f"{OVERLONG} IS NULL").selectExpr(f"inline(array({summaries}))")
+    fields = records.where(f"{OVERLONG} IS NULL").selectExpr(
+        f"posexplode({array_of(map(quote, columns), 'string')}) AS (place, field)"
+    )
+    narrowest = f"""CASE
+        WHEN field IS NULL THEN -1
+        WHEN {parse_digits("field")} IS NOT NULL THEN 0
+        WHEN {parse_number("field")} IS NOT NULL THEN 1
+        ELSE 2
+    END"""
+    placeholders = small_table(records.sparkSession, zip(range(len(columns))), "place int")
+    kinds = fields.selectExpr("place", f"{narrowest} AS kind").unionByName(placeholders, allowMissingColumns=True)
+    return kinds.groupBy("place").agg(
+        F.expr(f"{array_of(map(text_literal, columns), 'string')}[place] AS column_name"),
+        F.expr("place + 1 AS column_no"),
+        F.expr("CASE max(kind) WHEN 0 THEN 'bigint' WHEN 2 THEN 'string' ELSE 'double' END AS inferred_type"),
+        F.expr("count(kind) AS records"),
+        F.expr("count_if(kind = -1) AS missing_count"),
+    ).drop("place")
 
 
 def infer_schema(records: DataFrame) -> StructType:
