@@ -54,7 +54,8 @@ def _rows_at_cuts(drawn: DataFrame, places: Callable[[ClassSizes], dict[int, lis
     """Find the ``label, draw`` of the first row after each cut; a cut at the end of its class has none."""
 
     def bucketed(bits: int, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.shiftrightunsigned("draw.hash", 64 - bits))
+        """Number the buckets from 0 in the order of the signed hash."""
+        return rows.withColumn("bucket", F.shiftright("draw.hash", 64 - bits) + 2 ** (bits - 1))
 
     def histogram(rows: DataFrame) -> Counter:
         return Counter({(label, bucket): n for label, bucket, n in rows.groupBy("label", "bucket").count().collect()})

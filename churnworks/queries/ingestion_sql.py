@@ -16,8 +16,8 @@ _MISSING_MARKERS = """'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'na
 _TEXT_COLUMNS = [name for name in CUSTOMER_COLUMNS[1:-1] if name not in CUSTOMER_NUMBERS]
 
 _RECORDS = f"""(
-    SELECT {", ".join(f"fields[{number}] AS {name}" for number, name in enumerate(CUSTOMER_COLUMNS, 1))}
-    FROM (SELECT regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+    SELECT line_id, {", ".join(f"fields[{number}] AS {name}" for number, name in enumerate(CUSTOMER_COLUMNS, 1))}
+    FROM (SELECT line_id, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
                      .list_transform(lambda f: IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f))
                      .list_transform(lambda f: IF(f IN ({_MISSING_MARKERS}), NULL, f)) AS fields
           FROM retail_csv WHERE line_no > 0 AND line <> '')
@@ -33,7 +33,9 @@ def _typed(name: str) -> str:
     return f"CASE WHEN {number_in(name)} % 1 = 0 THEN TRY_CAST({name} AS {sql_type}) END AS {name}"
 
 
-TYPED_RECORDS = f"SELECT {each(CUSTOMER_COLUMNS, _typed)} FROM {_RECORDS}"
+NUMBERED_RECORDS = f"SELECT line_id, {each(CUSTOMER_COLUMNS, _typed)} FROM {_RECORDS}"
+
+TYPED_RECORDS = f"SELECT * EXCLUDE (line_id) FROM ({NUMBERED_RECORDS})"
 
 INFERRED_TYPES = f"""
     SELECT name AS column_name, place + 1 AS column_no,

@@ -1,11 +1,33 @@
 """Ways to build small tables and to compare results."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def matrix_table(spark: SparkSession, matrix: np.ndarray, partitions: int = 1) -> tuple[DataFrame, list[str]]:
+    """A matrix as a table keyed by row number, and the names of its columns."""
+    columns = {f"x{place}": column for place, column in enumerate(matrix.T)}
+    table = spark.createDataFrame(pa.table({"customerid": np.arange(len(matrix)), **columns}))
+    return table.repartition(partitions), list(columns)
+
+
+def matrix_of(df: DataFrame, columns: list[str]) -> np.ndarray:
+    return np.array(rows_of(df, *columns), dtype=float)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str):
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
