@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from churnworks.operators.classifier import ChurnClassifier
@@ -78,7 +78,7 @@ def _ingest(export: Store, output: Store) -> None:
 
 def _export(customers: Store, output: Store) -> None:
     """Write a customer table as headed CSV, in the subfolder 'customers' of the output folder."""
-    write_csv(_table(customers), output.path("customers"))
+    write_csv(_table(customers), output, "customers")
 
 
 def _publish(models: Store, registry: Store) -> None:
@@ -196,5 +196,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     stores = {name: Store(spark, path) for name, path in options.items() if name in LOCATIONS and path}
     try:
         COMMANDS[command](**options | stores)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"churnworks {command}: {error}") from error

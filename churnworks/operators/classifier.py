@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import predicted_class
 from churnworks.operators.encoding import Encoder
-from churnworks.operators.forest import Forest, ForestSettings
+from churnworks.operators.forest import TRAINING_TASKS, Forest, ForestSettings
 from churnworks.operators.leaks import TRAINING_LEAKS
 from churnworks.runtime import concurrently
 from churnworks.schema import KEY
@@ -34,10 +34,11 @@ class ChurnClassifier:
         settings: ForestSettings = ForestSettings(),
         key: str = KEY,
         encoder: Encoder | None = None,
+        tasks: int = TRAINING_TASKS,
     ) -> Self:
         """Train on every column of ``train`` that does not leak, or on the features of a given encoder."""
         encoder = encoder or Encoder.fit(train, key)
-        return cls(encoder, Forest.fit(encoder.with_vector(train), encoder.slots, settings, key))
+        return cls(encoder, Forest.fit(encoder.with_vector(train), encoder.slots, settings, key, tasks=tasks))
 
     def save(self, store: Store) -> None:
         concurrently(store.spark, [partial(self.encoder.save, store), partial(self.forest.save, store)])

@@ -96,8 +96,10 @@ class Components:
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
         """Each component's share of the variance, which is the data of a scree plot."""
-        total = self.variances.sum()
-        shares = [(own / total, so_far / total) if total else (None, None) for own, so_far in zip(self.variances, np.cumsum(self.variances))]
+        shares = [(None, None)] * len(self.variances)
+        if self.variances.any():
+            so_far = np.cumsum(self.variances)
+            shares = zip(self.variances / so_far[-1], so_far / so_far[-1])
         rows = [(number, *pair, number <= self.kept) for number, pair in enumerate(shares, 1)]
         return small_table(spark, rows, "component int, variance_ratio double, cumulative_ratio double, kept boolean")
 

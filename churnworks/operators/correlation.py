@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import round_half_even
 from churnworks.functions.values import array_of, text_literal
+from churnworks.operators.columnwise import aggregate_cells
 from churnworks.operators.features import labelled
 from churnworks.operators.matrices import point_sql, to_matrix
 from churnworks.runtime import small_table
@@ -28,6 +29,15 @@ TOP_CORRELATIONS = 15
 # Per pair of columns (a, b): shared rows, both means, both sums of squared deviations and their cross sum.
 MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
 
+# Aggregates of a feature's ``value`` and the label. Comparing extremes keeps a constant's variance at 0.
+LABEL_MOMENTS = (
+    "count(value) AS n",
+    "avg(value) AS mean",
+    "IF(min(value) = max(value), 0D, var_pop(value)) AS variance",
+    f"avg({LABEL}) AS churn_rate",
+    f"covar_pop(value, {LABEL}) AS covariance",
+)
+
 
 def _centred(values: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean and the deviations from it, both exact if all values are equal."""
@@ -144,17 +154,6 @@ def drop_collinear(df: DataFrame, verdicts: DataFrame) -> DataFrame:
     return df.drop(*removed)
 
 
-def _paired_with_label(cells: DataFrame, by: str) -> DataFrame:
-    """Moments of ``value`` and the label per group. Comparing extremes keeps a constant's variance at 0."""
-    return cells.groupBy(by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("avg(value) AS mean"),
-        F.expr("IF(min(value) = max(value), 0D, var_pop(value)) AS variance"),
-        F.expr(f"avg({LABEL}) AS churn_rate"),
-        F.expr(f"covar_pop(value, {LABEL}) AS covariance"),
-    )
-
-
 def _abs_r(moments: DataFrame) -> DataFrame:
     spread = "sqrt(variance * churn_rate * (1 - churn_rate))"
     return moments.selectExpr(
@@ -165,10 +164,8 @@ def _abs_r(moments: DataFrame) -> DataFrame:
 def label_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each numeric column's absolute correlation with the label, as ``feature, abs_r``."""
     cells = labelled(df).selectExpr(LABEL, f"posexplode({point_sql(df, columns)}) AS (place, value)")
-    placeholders = small_table(df.sparkSession, zip(range(len(columns))), "place int")
-    cells = cells.where("value IS NOT NULL").unionByName(placeholders, allowMissingColumns=True)
-    names = array_of(map(text_literal, columns), "string")
-    return _abs_r(_paired_with_label(cells, "place").selectExpr("*", f"{names}[place] AS feature"))
+    moments = aggregate_cells(cells.where("value IS NOT NULL"), columns, *LABEL_MOMENTS)
+    return _abs_r(moments.withColumnRenamed("column_name", "feature"))
 
 
 def sparse_label_correlations(df: DataFrame, cells: DataFrame, features: DataFrame) -> DataFrame:
@@ -179,7 +176,8 @@ def sparse_label_correlations(df: DataFrame, cells: DataFrame, features: DataFra
     """
     rows, rate = df.selectExpr("count(*)", f"coalesce(avg({LABEL}), 0D)").first()
     share, mean = F.col("n") / max(rows, 1), F.col("mean")
-    with_zeros = features.join(_paired_with_label(cells, "slot"), "slot", "left").withColumns(
+    nonzero = cells.groupBy("slot").agg(*map(F.expr, LABEL_MOMENTS))
+    with_zeros = features.join(nonzero, "slot", "left").withColumns(
         {
             "variance": share * (F.col("variance") + (1 - share) * mean * mean),
             "covariance": share * (F.col("covariance") + mean * (F.col("churn_rate") - rate)),

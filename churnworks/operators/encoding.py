@@ -10,6 +10,7 @@ A feature is 0 throughout if the input lacks its source column. Text always comp
 """
 
 import itertools
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from churnworks.functions.values import array_of, as_number, as_text, quote, text_literal, with_sql
+from churnworks.functions.values import array_of, as_number, as_text, int_array, quote, text_literal, with_sql
 from churnworks.operators.joins import Lookup
 from churnworks.operators.leaks import NO_LEAKS, TRAINING_LEAKS, LeakRules, drop_leaks
 from churnworks.operators.numbering import number_rows
@@ -35,6 +36,7 @@ INLINE_CATEGORIES = 300
 # A feature vector is dense, so its width is checked before one is built.
 MAX_VECTOR_WIDTH = 200_000
 
+CELL_TYPE = "struct<slot: int, value: double>"
 LAYOUT_SCHEMA = "feature string, slot int, kind string, source_column string, categories array<string>"
 
 
@@ -45,16 +47,35 @@ class Feature(NamedTuple):
     source_column: str
     categories: list[str]
 
-    def sql(self, inputs: DataFrame) -> str:
-        if find_column(inputs, self.source_column) is None:
-            return "0D"
-        if self.kind == "remainder":
-            return f"coalesce({as_number(inputs, self.source_column)}, 0D)"
-        text = as_text(inputs, self.source_column)
-        if self.kind == "onehot":
-            return f"double({text} <=> {text_literal(self.categories[0])})"
-        categories = array_of(map(text_literal, self.categories), "string")
-        return f"coalesce(array_position({categories}, {text}), 0) - 1D"
+
+def _inline_cells(features: Iterable[Feature], inputs: DataFrame) -> Iterator[tuple[list[int], str, str]]:
+    """The cells that a row can set, each as its possible slots and SQL for its slot and its value.
+
+    All indicators of a column make one cell, whose slot is -1 if none matches. So a row costs one lookup per
+    column, and the generated code stays small enough for the JVM to compile.
+    """
+    indicators, repeats = defaultdict(list), Counter()
+    for feature in features:
+        column, slot = feature.source_column, feature.slot
+        if slot is None or find_column(inputs, column) is None:
+            continue
+        if feature.kind == "remainder":
+            yield [slot], str(slot), f"coalesce({as_number(inputs, column)}, 0D)"
+        elif feature.kind == "ordinal":
+            yield [slot], str(slot), f"{_position(feature.categories, as_text(inputs, column))} - 1D"
+        else:
+            # A second indicator of the same category needs a second cell.
+            repeats[column, feature.categories[0]] += 1
+            indicators[column, repeats[column, feature.categories[0]]].append(feature)
+    for (column, _), group in indicators.items():
+        slots = [feature.slot for feature in group]
+        position = _position([feature.categories[0] for feature in group], as_text(inputs, column))
+        yield slots, f"coalesce(get({int_array(slots)}, int({position}) - 1), -1)", "1D"
+
+
+def _position(categories: Sequence[str], text: str) -> str:
+    """SQL for the text's place among the categories, from 1; 0 if it is null or not among them."""
+    return f"coalesce(array_position({array_of(map(text_literal, categories), 'string')}, {text}), 0)"
 
 
 class _Source(NamedTuple):
@@ -200,9 +221,14 @@ class Encoder:
             raise ValueError("Two features have the same name; rename one of their source columns")
         return dict(pairs)
 
+    @property
+    def width(self) -> int:
+        return max(self.slots.values(), default=-1) + 1
+
     def describe(self) -> DataFrame:
         """One row per feature, leaking ones included, with the size of its column's vocabulary."""
         sizes = self.layout.groupBy("source_column").agg(F.expr("sum(size(categories)) AS size"))
+        # One row per source column is broadcast.
         features = self.layout.where("first_code = 0").join(F.broadcast(sizes), "source_column")
         return features.selectExpr(
             "feature",
@@ -216,35 +242,43 @@ class Encoder:
     def with_vector(self, df: DataFrame, inputs: Sequence[str] | None = None, name: str = FEATURES) -> DataFrame:
         """Append the features as an ``array<double>`` in slot order, reading only the ``inputs`` columns."""
         visible = df if inputs is None else df.selectExpr(*map(quote, inputs))
-        width = max(self.slots.values(), default=-1) + 1
         if self.inline is not None:
-            by_slot = {feature.slot: feature.sql(visible) for feature in self.inline}
-            return with_sql(df, {name: array_of(by_slot.get(slot, "0D") for slot in range(width))})
+            hits, values = {}, ["0D"] * self.width
+            for slots, slot_sql, value in _inline_cells(self.inline, visible):
+                if slot_sql.isdecimal():
+                    values[slots[0]] = value
+                    continue
+                hits[f"_hit{slots[0]}"] = slot_sql
+                for slot in slots:
+                    values[slot] = f"double(_hit{slots[0]} = {slot})"
+            return with_sql(with_sql(df, hits), {name: array_of(values)}).drop(*hits)
         sparse = self._with_cells(df, visible).withColumn("_cells", F.map_from_entries("_cells"))
-        dense = f"transform(array_repeat(0D, {width}), (zero, slot) -> coalesce(_cells[slot], zero))"
+        dense = f"transform(array_repeat(0D, {self.width}), (zero, slot) -> coalesce(_cells[slot], zero))"
         return with_sql(sparse, {name: dense}).drop("_cells")
 
     def cells(self, df: DataFrame, keep: Sequence[str], zeros: bool = False) -> DataFrame:
         """The feature matrix in long form, as the ``keep`` columns and ``feature, slot, value``."""
         keep = list(map(quote, keep))
-        if self.inline is not None or zeros:
+        if zeros:
             cells = self.with_vector(df).selectExpr(*keep, f"posexplode({FEATURES}) AS (slot, value)")
         else:
-            cells = self._with_cells(df, df).selectExpr(*keep, "inline(_cells)")
-        if not zeros:
-            cells = cells.where("value != 0")
-        if self.inline is not None:
-            named = cells.join(F.broadcast(self.names), "slot")
-        else:
-            named = Lookup(self.names, ["slot"]).attach(cells, "inner")
-        return named.selectExpr(*keep, "feature", "slot", "value")
+            cells = self._with_cells(df, df).selectExpr(*keep, "inline_outer(_cells)").where("slot >= 0 AND value != 0")
+        if self.inline is None:
+            return Lookup(self.names, ["slot"]).attach(cells).selectExpr(*keep, "feature", "slot", "value")
+        by_slot = {slot: text_literal(name) for name, slot in self.slots.items()}
+        names = array_of([by_slot.get(slot, "NULL") for slot in range(self.width)], "string")
+        return cells.selectExpr(*keep, f"{names}[slot] AS feature", "slot", "value")
 
     def _with_cells(self, df: DataFrame, visible: DataFrame) -> DataFrame:
-        """Append ``_cells``, a row's (slot, value) entries, by looking each category up in the layout."""
+        """Append ``_cells``, the (slot, value) entries that a row sets."""
+        if self.inline is not None:
+            cells = [f"struct({slot}, {value})" for _, slot, value in _inline_cells(self.inline, visible)]
+            return with_sql(df, {"_cells": array_of(cells, CELL_TYPE)})
+
         used = self.layout.where("slot IS NOT NULL")
         entries = used.selectExpr("*", "posexplode(categories) AS (code, _category)")
         lookups = used.selectExpr("kind", "source_column", "IF(kind = 'onehot', -1, slot) AS slot").distinct()
-        df = with_sql(df, {"_cells": array_of([], "struct<slot: int, value: double>")})
+        df = with_sql(df, {"_cells": array_of([], CELL_TYPE)})
         for kind, column, slot in sorted(lookups.collect()):
             if find_column(visible, column) is None:
                 continue
@@ -272,9 +306,10 @@ class Encoder:
         def cell(column: str, is_categorical: bool) -> str:
             value = as_text(df, column) if is_categorical else as_number(df, column)
             category = value if is_categorical else "string(NULL)"
-            return f"struct({text_literal(column)} AS source_column, {value} IS NULL AS missing, {category} AS category)"
+            return f"struct({text_literal(column)}, {value} IS NULL, {category})"
 
-        cells = df.selectExpr(f"inline(array({', '.join(cell(*kind) for kind in kinds)}))")
+        all_cells = ", ".join(cell(*kind) for kind in kinds)
+        cells = df.selectExpr(f"inline(array({all_cells})) AS (source_column, missing, category)")
         known = self.layout.selectExpr("source_column", "explode(categories) AS category", "true AS known")
         counts = cells.groupBy(*cells.columns).count().join(known.distinct(), ["source_column", "category"], "left")
         unseen = "category IS NOT NULL AND known IS NULL"

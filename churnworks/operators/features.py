@@ -1,5 +1,8 @@
 """Row-level preparation of a customer table: missing values, repeats, labels and derived features."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,18 @@ def nullify_missing(df: DataFrame) -> DataFrame:
     return with_sql(df, {name: present(df, name) for name in df.columns})
 
 
+def _first_in_batch(keys: pa.Array) -> pa.Array:
+    return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
+
+
 def without_repeats(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key, for tables in which rows with equal keys are copies of each other."""
+    """One row per key, for tables in which rows with equal keys are copies of each other.
+
+    On a table Spark folds copies before the shuffle. On a stream it does not, so a flood of redeliveries
+    would all reach one task; there they are first thinned to one per Arrow batch of keys.
+    """
+    if df.isStreaming:
+        df = df.where(F.arrow_udf(_first_in_batch, "boolean")(key))
     return df.dropDuplicates([key])
 
 

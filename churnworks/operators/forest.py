@@ -7,22 +7,25 @@ reached. A table of nodes can be inspected with SQL, and can come from any tool
 
 import itertools
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnworks.functions.values import array_of, quote, with_sql, with_sql_once
 from churnworks.operators.encoding import FEATURES
+from churnworks.operators.features import labelled
 from churnworks.operators.matrices import from_matrix, to_matrix
-from churnworks.operators.sampling import class_sizes, class_weight
+from churnworks.operators.sampling import ClassSizes, class_sizes, class_weight
 from churnworks.runtime import concurrently, materialize, small_table
 from churnworks.schema import KEY, LABEL, SEED
 from churnworks.sources.store import Store
@@ -32,14 +35,14 @@ TOP_IMPORTANCES = 20
 # At most this many nodes are broadcast at a time; a larger forest is applied in instalments.
 BROADCAST_NODES = 2_000_000
 
-# MLlib pays for every node in every partition, so training uses few, large partitions.
-TRAINING_PARTITION_ROWS = 250_000
-
-# If there are fewer partitions than this, groups of trees grow side by side to make up the difference.
+# MLlib pays for every node in every partition, so training uses few, large partitions. A table too small for
+# TRAINING_TASKS of them makes up the difference by growing groups of trees side by side.
 TRAINING_TASKS = 8
+FEWEST_PARTITION_ROWS = 50_000
+MOST_PARTITION_ROWS = 500_000
 
 # Rows times trees that descend together, which keeps the working arrays in the processor's cache.
-WALKERS = 16_384
+WALKERS = 32_768
 
 # The last two columns are optional: the bootstrap rows in a node and its split's weighted Gini decrease.
 NODES_SCHEMA = """tree_no int, node_no int, feature string, threshold double, left_no int, right_no int,
@@ -70,7 +73,9 @@ class _Trees(NamedTuple):
     @classmethod
     def of(cls, nodes: pa.Table, slots: Mapping[str, int]) -> "_Trees":
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        tree, node, left, right = (nodes[f"{name}_no"].to_numpy().astype(int) for name in ("tree", "node", "left", "right"))
+        tree, node, left, right = (
+            nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no", "left_no", "right_no")
+        )
         is_leaf, roots = left < 0, np.flatnonzero(node == 0)
         targets = np.where(is_leaf[:, None], node[:, None], np.column_stack([left, right]))
         children = np.searchsorted((tree << 32) + node, (tree[:, None] << 32) + targets)
@@ -103,6 +108,30 @@ class _Trees(NamedTuple):
         return sums
 
 
+def training_partitions(rows: int) -> int:
+    return max(min(math.ceil(rows / FEWEST_PARTITION_ROWS), TRAINING_TASKS), rows // MOST_PARTITION_ROWS + 1)
+
+
+def _training_rows(train: DataFrame, key: str, sizes: ClassSizes, partitions: int) -> DataFrame:
+    """The labelled rows as MLlib takes them: vector, label and class weight.
+
+    MLlib's random draws follow the partitions and the order of rows. Both are fixed here by the key and the
+    row count alone, so the forest does not depend on how the table is stored or on the cluster.
+    """
+    narrow = labelled(train).select(quote(key), FEATURES, LABEL)
+    # Weights on a binary grid add up exactly, so the order in which tasks finish cannot tip a tie.
+    grid = 2.0 ** (sum(sizes.values()).bit_length() - 46)
+    return (
+        narrow.repartition(partitions, quote(key))
+        .sortWithinPartitions(quote(key))
+        .select(
+            array_to_vector(F.col(FEATURES)).alias(FEATURES),
+            F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            (F.rint(class_weight(sizes) / grid) * grid).alias("weight"),
+        )
+    )
+
+
 def _grow_trees(training: DataFrame, numbers: range, settings: ForestSettings, seed: int) -> DataFrame:
     """Grow the trees with the given numbers, and read their nodes from MLlib's saved model."""
     classifier = RandomForestClassifier(
@@ -149,28 +178,19 @@ class Forest:
         settings: ForestSettings = ForestSettings(),
         key: str = KEY,
         seed: int = SEED,
+        tasks: int = TRAINING_TASKS,
     ) -> Self:
         """Grow a class-balanced forest on ``train``'s feature vectors, whose layout is ``slots``.
 
-        MLlib's random draws follow the partitions and the order of rows. Both are fixed here by the key and
-        the row count alone, so the forest does not depend on how the table is stored or on the cluster.
+        ``tasks`` is the number of tasks to keep busy even if the table is small.
         """
         sizes = class_sizes(train)
-        rows = sum(sizes.values())
-        if not rows or not slots:
+        if not sizes or not slots:
             raise ValueError("A forest needs at least one labelled row and one feature")
-        partitions = max(2, math.ceil(rows / TRAINING_PARTITION_ROWS))
-        # Weights on a binary grid add up exactly, so the order in which tasks finish cannot tip a tie.
-        grid = 2.0 ** (rows.bit_length() - 46)
-        columns = [
-            array_to_vector(F.col(FEATURES)).alias(FEATURES),
-            F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            (F.rint(class_weight(sizes) / grid) * grid).alias("weight"),
-        ]
-        narrow = train.where(f"{LABEL} IN (0, 1)").select(quote(key), FEATURES, LABEL)
-        training = materialize(narrow.repartition(partitions, quote(key)).sortWithinPartitions(quote(key)).select(columns))
+        partitions = training_partitions(sum(sizes.values()))
+        training = materialize(_training_rows(train, key, sizes, partitions))
 
-        groups = min(math.ceil(TRAINING_TASKS / partitions), settings.trees)
+        groups = min(math.ceil(tasks / partitions), settings.trees)
         bounds = itertools.pairwise(settings.trees * group // groups for group in range(groups + 1))
         fits = [partial(_grow_trees, training, range(*pair), settings, seed) for pair in bounds]
         nodes = reduce(DataFrame.unionByName, concurrently(train.sparkSession, fits))
@@ -180,8 +200,8 @@ class Forest:
             reached = nodes.selectExpr("tree_no", "explode(array(0, left_no, right_no)) AS node_no").distinct()
             nodes = nodes.join(reached, ["tree_no", "node_no"], "left_semi")
         names = small_table(train.sparkSession, [("", -1), *slots.items()], "feature string, slot int")
-        order = [field.split()[0] for field in NODES_SCHEMA.split(",")]
-        return cls(nodes.join(F.broadcast(names), "slot").select(order))
+        # The names are as many as the vector is wide, which the encoder has checked.
+        return cls(nodes.join(F.broadcast(names), "slot").select(StructType.fromDDL(NODES_SCHEMA).names))
 
     def save(self, store: Store) -> None:
         store.write("saved_forest", self.nodes)
@@ -235,7 +255,8 @@ class Forest:
         """Rank the ``top`` features of ``names`` by their mean share of a tree's decrease in Gini impurity."""
         per_tree = self.nodes.where("decrease > 0").groupBy("tree_no", "feature").agg(F.sum("decrease").alias("own"))
         shares = per_tree.selectExpr("feature", "own / sum(own) OVER (PARTITION BY tree_no) AS share")
-        totals = shares.unionByName(names.selectExpr("feature", "0D AS share")).groupBy("feature").agg(F.sum("share").alias("share"))
+        shares = shares.unionByName(names.selectExpr("feature", "0D AS share"))
+        totals = shares.groupBy("feature").agg(F.sum("share").alias("share"))
         return totals.selectExpr(
             "row_number() OVER (ORDER BY share DESC, feature) AS rank",
             "feature",
@@ -243,7 +264,7 @@ class Forest:
         ).where(F.col("rank") <= top)
 
 
-def _share_adder(shared_trees, cuts: Sequence[ForestSettings | None], width: int):
+def _share_adder(shared_trees: Broadcast, cuts: Sequence[ForestSettings | None], width: int) -> Callable:
     """A column function that adds the broadcast trees' leaf shares to each row's running sums."""
 
     @F.arrow_udf("array<double>")

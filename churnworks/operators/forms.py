@@ -7,7 +7,7 @@ from churnworks.functions.outcomes import class_name, percent, predicted_class,
 from churnworks.functions.values import as_number, as_text, is_blank, parse_number, quote, with_sql, with_sql_once
 from churnworks.operators.classifier import ChurnClassifier, permitted_inputs
 from churnworks.operators.encoding import FEATURES, Encoder
-from churnworks.operators.features import derive_features, labelled
+from churnworks.operators.features import derive_features, labelled, without_repeats
 from churnworks.operators.joins import Lookup
 from churnworks.operators.metrics import by_band
 from churnworks.runtime import materialize
@@ -43,7 +43,7 @@ def validate(posts: DataFrame) -> DataFrame:
 
 def distinct_requests(posts: DataFrame) -> DataFrame:
     """Validated posts with redeliveries removed. On a stream this remembers every request id."""
-    return validate(posts.select(REQUEST_ID, KEY, "submitted_at", *FORM_FIELDS).dropDuplicates([REQUEST_ID]))
+    return validate(without_repeats(posts.select(REQUEST_ID, KEY, "submitted_at", *FORM_FIELDS), REQUEST_ID))
 
 
 def only_valid(requests: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ MEANS_SCHEMA = "place int, source_column string, mean double"
 MODES_SCHEMA = "source_column string, mode string"
 
 
+def _attach_by_point(rows: DataFrame, fills: DataFrame, on: list[str]) -> DataFrame:
+    """Leading with a hash lets a shuffle join sort by a plain number instead of comparing arrays."""
+    rows, fills = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, fills))
+    return Lookup(materialize(fills), ["_hash", *on]).attach(rows).drop("_hash")
+
+
 @dataclass(frozen=True)
 class NeighbourImputer:
     """Fills a missing number with its mean over the most similar training rows (Troyanskaya et al., 2001).
@@ -56,23 +62,23 @@ class NeighbourImputer:
     def transform(self, df: DataFrame, slack: float = 0.0) -> DataFrame:
         """Fill the fitted columns, which become doubles. Only incomplete rows take part in any join."""
         pointed = with_sql(df, {"_point": point_sql(df, self.columns)})
-        has_gap = " OR ".join(["false", *[f"_point[{place}] IS NULL" for place in range(len(self.columns))]])
+        has_gap = " OR ".join(["false", *[f"{as_number(df, name)} IS NULL" for name in self.columns]])
         fills = (
             self._fills(self._gaps(df), slack)
             .groupBy(F.col("point").alias("_point"))
             .agg(F.expr("map_from_entries(collect_list(struct(wanted, value))) AS _fills"))
         )
-        filled = Lookup(materialize(fills), ["_point"]).attach(pointed.where(has_gap))
+        filled = _attach_by_point(pointed.where(has_gap), fills, ["_point"])
         rows = pointed.where(f"NOT ({has_gap})").unionByName(filled, allowMissingColumns=True)
-        values = {name: f"coalesce(_point[{place}], _fills[{place}])" for place, name in enumerate(self.columns)}
+        values = {name: f"coalesce({as_number(df, name)}, _fills[{i}])" for i, name in enumerate(self.columns)}
         return with_sql(rows, values).drop("_point", "_fills")
 
     def explain(self, df: DataFrame, key: str = KEY, slack: float = 0.0) -> DataFrame:
         """One row per gap: its key, ``column_name``, the sorted keys of its ``donors`` and its ``value``."""
         gaps = self._gaps(df, key)
-        fills = Lookup(materialize(self._fills(gaps, slack)), ["point", "wanted"])
+        filled = _attach_by_point(gaps, self._fills(gaps, slack), ["point", "wanted"])
         column_name = F.get(F.lit(self.columns), "wanted").alias("column_name")
-        return fills.attach(gaps).select(quote(key), column_name, "donors", "value")
+        return filled.select(quote(key), column_name, "donors", "value")
 
     def _gaps(self, df: DataFrame, *keep: str) -> DataFrame:
         points = df.selectExpr(*map(quote, keep), f"{point_sql(df, self.columns)} AS point")
@@ -139,7 +145,8 @@ class Imputer:
 
     @classmethod
     def load(cls, store: Store) -> Self:
-        return cls(*concurrently(store.spark, [partial(NeighbourImputer.load, store), partial(ModeImputer.load, store)]))
+        loads = [partial(NeighbourImputer.load, store), partial(ModeImputer.load, store)]
+        return cls(*concurrently(store.spark, loads))
 
     def transform(self, df: DataFrame) -> DataFrame:
         return self.categories.transform(self.numbers.transform(df))

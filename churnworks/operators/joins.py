@@ -47,6 +47,11 @@ class Lookup:
         row_bytes = " + ".join(_bytes_of(quote(f.name), f.dataType) for f in self.table.schema)
         return self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """The part of a large table that a few ``rows`` need, found by a scan rather than a shuffle of it."""
+        keys = Lookup(materialize(rows.select(*self.on).distinct()), self.on)
+        return Lookup(materialize(keys.attach(self.table, "inner")), self.on) if keys.fits_broadcast else self
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, on, how)`` for a left or inner join.
 

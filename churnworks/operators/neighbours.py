@@ -69,7 +69,9 @@ class DonorIndex:
             return pa.array(BoxTree(*shared.value).locate(to_matrix(point, width)))
 
         # Ties go to the lowest keys, so of many equal donors only the first k can ever be chosen.
-        copies = points.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY donor) AS copy")
+        # Leading with the hash lets Spark sort by a plain number instead of comparing arrays.
+        copy = "row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY donor)"
+        copies = points.selectExpr("*", f"{copy} AS copy")
         donors = materialize(copies.where(f"copy <= {k}").select("donor", "point", region_of("point").alias("region")))
 
         def per_column(function: str) -> str:
@@ -86,7 +88,7 @@ class DonorIndex:
         nodes = store.spark.createDataFrame(pa.table({"node": np.arange(len(self.tree.child)), **arrays}))
         writes = [
             partial(store.write, "saved_regions", nodes.withColumn("k", F.lit(self.k)).coalesce(1)),
-            partial(store.write, "saved_donors", self.donors),
+            partial(store.write, "saved_donors", self.donors.sortWithinPartitions("region")),
         ]
         concurrently(store.spark, writes)
 
@@ -169,10 +171,12 @@ class DonorIndex:
             lanes[region] = count // TASK_GAPS + 1
         ends = np.cumsum(shards * lanes)
         grid = {"shards": shards, "lanes": lanes, "first_task": ends - shards * lanes}
+        grid = {name: f"{int_array(per_region)}[region]" for name, per_region in grid.items()}
+        # As a plain list this reaches the scan, so a small batch of gaps reads few of the saved donors.
+        visited = f"region IN ({', '.join(map(str, np.flatnonzero(lanes))) or 'NULL'})"
 
         def tasks(df: DataFrame, identity: str, split_into: str, copied_to: str) -> GroupedData:
-            placed = with_sql(df, {name: f"{int_array(values)}[region]" for name, values in grid.items()})
-            placed = placed.where("lanes > 0").selectExpr(
+            placed = with_sql(df.where(visited), grid).selectExpr(
                 "*",
                 f"int(pmod(xxhash64({identity}), {split_into}s)) AS {split_into}",
                 f"explode(sequence(0, {copied_to}s - 1)) AS {copied_to}",

@@ -1,13 +1,13 @@
 """Per-column statistics, and the pruning of columns that carry too little information."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
-from churnworks.functions.values import is_blank, parse_number, present, quote, text_literal, with_sql
+from churnworks.functions.values import array_of, is_blank, parse_number, present, quote, with_sql
+from churnworks.operators.columnwise import aggregate_cells, per_column
 from churnworks.schema import KEY, numeric_columns
 
 log = logging.getLogger(__name__)
@@ -18,104 +18,72 @@ SPARSE_SHARE = 0.5
 SKETCH_BITS = 14
 
 
-def per_column(
-    df: DataFrame, columns: Sequence[str], measures: Callable[[str, str], dict[str, str]]
-) -> DataFrame:
-    """Aggregate all ``columns`` in one scan into one row each, named by ``column_name``.
+def _judged_by_hashes(df: DataFrame, columns: Sequence[str], sparse_share: float, *extras: str) -> DataFrame:
+    """Each column's ``verdict`` and ``missing_share``, and any further aggregates of its values' ``hash``.
 
-    ``measures`` takes a column's name and the SQL for its values, and returns named aggregates in SQL.
+    Values are compared by their 64-bit hash, so that one fixed-width aggregation serves all column types.
     """
-
-    def row(name: str, value: str) -> str:
-        fields = {"column_name": text_literal(name), **measures(name, value)}
-        return f"struct({', '.join(f'{sql} AS {field}' for field, sql in fields.items())})"
-
-    if not columns:
-        return df.selectExpr(f"inline(array({row('', 'double(NULL)')}))").limit(0)
-    return df.selectExpr(f"inline(array({', '.join(row(name, present(df, name)) for name in columns)}))")
-
-
-def _missing_share(value: str) -> str:
-    return f"try_divide(count(*) - count({value}), count(*))"
-
-
-def _verdict(value: str, sparse_share: float) -> str:
-    return f"""CASE
-        WHEN min({value}) <=> max({value}) THEN 'constant'
-        WHEN {_missing_share(value)} > {sparse_share} THEN 'sparse'
+    values = [present(df, name) for name in columns]
+    hashes = array_of([f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in values], "bigint")
+    cells = df.selectExpr(f"posexplode({hashes}) AS (place, hash)").selectExpr("*", "int(hash IS NULL) AS gap")
+    verdict = f"""CASE
+        WHEN min(hash) <=> max(hash) THEN 'constant'
+        WHEN avg(gap) > {sparse_share} THEN 'sparse'
         ELSE 'kept'
     END"""
+    return aggregate_cells(cells, columns, f"{verdict} AS verdict", "avg(gap) AS missing_share", *extras)
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """The exact number of different present values in each column that has any.
+def _count_values(df: DataFrame) -> DataFrame:
+    """Each column's exact numbers of rows, missing values and different present values.
 
     All columns share one shuffle, keyed by column and value, and each task first folds its own repeats.
     """
+    holders = ("bigint", "double", "string")
 
     def cell(place: int, name: str) -> str:
         kind = df.schema[name].dataType
         is_float = isinstance(kind, (DoubleType, FloatType))
         own = "bigint" if isinstance(kind, IntegralType) else "double" if is_float else "string"
-        holders = [
-            f"{holder}({present(df, name) if holder == own else 'NULL'}) AS as_{holder}"
-            for holder in ("bigint", "double", "string")
-        ]
-        return f"struct({place} AS place, {', '.join(holders)})"
+        fields = [f"{holder}({present(df, name) if holder == own else 'NULL'}) AS as_{holder}" for holder in holders]
+        return f"struct({place} AS place, {', '.join(fields)})"
 
     cells = df.selectExpr(f"inline(array({', '.join(cell(*column) for column in enumerate(df.columns))}))")
-    values = cells.where("as_bigint IS NOT NULL OR as_double IS NOT NULL OR as_string IS NOT NULL").distinct()
-    names = f"array({', '.join(map(text_literal, df.columns))})"
-    counts = values.groupBy("place").count()
-    return counts.selectExpr(f"{names}[place] AS column_name", "count AS distinct_count")
+    missing = " AND ".join(f"as_{holder} IS NULL" for holder in holders)
+    per_value = cells.groupBy(*cells.columns).count()
+    return aggregate_cells(
+        per_value,
+        df.columns,
+        "coalesce(sum(count), 0) AS row_count",
+        f"coalesce(sum(count) FILTER (WHERE {missing}), 0) AS missing_count",
+        f"count_if(NOT ({missing})) AS distinct_count",
+    )
 
 
 def profile_columns(df: DataFrame, key: str = KEY) -> DataFrame:
     """Each column's row, missing and exact distinct counts, and the population variance of numbers."""
-    numeric = numeric_columns(df, [key])
-
-    def measures(name: str, value: str) -> dict[str, str]:
-        variance = f"IF(min({value}) = max({value}), 0D, var_pop({value}))"
-        return {
-            "row_count": "count(*)",
-            "missing_count": f"count(*) - count({value})",
-            "missing_share": _missing_share(value),
-            "variance": variance if name in numeric else "double(NULL)",
-        }
-
-    profile = per_column(df, df.columns, measures).join(distinct_counts(df), "column_name", "left")
+    variances = per_column(df, numeric_columns(df, [key]), lambda _, value: {"variance": f"var_pop({value})"})
+    profile = _count_values(df).join(variances, "column_name", "left")
     return profile.selectExpr(
         "column_name",
         "row_count",
         "missing_count",
-        "missing_share",
-        "coalesce(distinct_count, 0) AS distinct_count",
-        "variance",
+        "try_divide(missing_count, row_count) AS missing_share",
+        "distinct_count",
+        "IF(distinct_count = 1 AND variance IS NOT NULL, 0D, variance) AS variance",
     )
 
 
 def sketch_columns(df: DataFrame, sparse_share: float = SPARSE_SHARE) -> DataFrame:
     """A profile from a single scan that shuffles no rows: distinct counts are estimates, the rest exact."""
-
-    def measures(name: str, value: str) -> dict[str, str]:
-        # Sketching the hash covers every column type, and empty text, which the sketch would skip.
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
-        return {
-            "missing_share": _missing_share(value),
-            "distinct_estimate": f"hll_sketch_estimate({sketch})",
-            "verdict": _verdict(value, sparse_share),
-        }
-
-    return per_column(df, df.columns, measures)
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(hash, {SKETCH_BITS})) AS distinct_estimate"
+    judged = _judged_by_hashes(df, df.columns, sparse_share, estimate)
+    return judged.select("column_name", "missing_share", "distinct_estimate", "verdict")
 
 
 def judge_information(df: DataFrame, columns: Sequence[str], sparse_share: float = SPARSE_SHARE) -> DataFrame:
     """Call each column ``constant`` (at most one value), ``sparse`` (mostly missing) or ``kept``."""
-    return per_column(
-        df,
-        columns,
-        lambda name, value: {"verdict": _verdict(value, sparse_share), "missing_share": _missing_share(value)},
-    )
+    return _judged_by_hashes(df, columns, sparse_share)
 
 
 def drop_uninformative(df: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -127,26 +95,22 @@ def drop_uninformative(df: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def judge_numeric_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each text column's blank, numeric and other values; without others it can be ``converted``."""
-    readings = {
-        name: f"struct({is_blank(quote(name))} AS blank, {parse_number(quote(name))} AS number)"
-        for name in columns
-    }
-
-    def measures(name: str, reading: str) -> dict[str, str]:
-        others = f"count(*) - count_if({reading}.blank) - count({reading}.number)"
-        return {
-            "blank_count": f"count_if({reading}.blank)",
-            "numeric_count": f"count({reading}.number)",
-            "other_count": others,
-            "converted": f"{others} = 0",
-            "min_value": f"min({reading}.number)",
-            "max_value": f"max({reading}.number)",
-        }
-
-    return per_column(with_sql(df, readings), columns, measures)
+    texts = df.selectExpr(f"posexplode({array_of(map(quote, columns), 'string')}) AS (place, text)")
+    cells = texts.selectExpr("place", f"{is_blank('text')} AS blank", f"{parse_number('text')} AS number")
+    others = "count_if(NOT blank) - count(number)"
+    return aggregate_cells(
+        cells,
+        columns,
+        "count_if(blank) AS blank_count",
+        "count(number) AS numeric_count",
+        f"{others} AS other_count",
+        f"{others} = 0 AS converted",
+        "min(number) AS min_value",
+        "max(number) AS max_value",
+    )
 
 
 def convert_numeric_text(df: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Make the columns that ``judge_numeric_text`` found convertible numeric, with blanks as null."""
-    convertible = [row.column_name for row in verdicts.where(F.col("converted")).collect()]
+    convertible = [row.column_name for row in verdicts.collect() if row.converted]
     return with_sql(df, {name: parse_number(quote(name)) for name in convertible})

@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 
 from churnworks.functions.values import as_number, number_literal, with_sql
-from churnworks.operators.profiling import per_column
+from churnworks.operators.columnwise import per_column
 from churnworks.runtime import small_table
 from churnworks.sources.store import Store
 

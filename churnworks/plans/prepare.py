@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from churnworks.functions.values import array_of, parse_number, quote, text_literal
 from churnworks.operators import correlation, profiling, sampling
@@ -147,7 +146,8 @@ def prepared_cells(splits: Splits) -> DataFrame:
         number, category = (quote(name), "NULL") if name in numeric else ("NULL", quote(name))
         return f"struct({text_literal(name)}, double({number}) AS number, string({category}) AS category)"
 
-    cells = array_of(map(cell, feature_columns(table, NOT_FEATURES)), "struct<feature: string, number: double, category: string>")
-    return table.selectExpr(*NOT_FEATURES, f"inline({cells})").select(
-        LINE_ID, "feature", SPLIT, LABEL, F.array_contains(WAS_MISSING, F.col("feature")).alias(WAS_MISSING), "number", "category"
-    )
+    cell_type = "struct<feature: string, number: double, category: string>"
+    cells = array_of(map(cell, feature_columns(table, NOT_FEATURES)), cell_type)
+    was_missing = f"array_contains({WAS_MISSING}, feature) AS {WAS_MISSING}"
+    long_form = table.selectExpr(*NOT_FEATURES, f"inline({cells})")
+    return long_form.selectExpr(LINE_ID, "feature", SPLIT, LABEL, was_missing, "number", "category")

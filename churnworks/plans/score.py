@@ -5,16 +5,17 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions import outcomes
+from churnworks.functions.values import as_number
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.features import derive_features, without_repeats
 from churnworks.operators.imputation import Imputer
 from churnworks.operators.numbering import number_rows
 from churnworks.operators.segments import Centres
-from churnworks.runtime import concurrently, materialize, small_table
+from churnworks.runtime import concurrently, materialize, small_table, spread
 from churnworks.schema import KEY
 from churnworks.sources.store import Store
 
@@ -36,17 +37,20 @@ class Scorer:
         return cls(*concurrently(models.spark, loads))
 
     def assess(self, customers: DataFrame) -> DataFrame:
-        """Each raw customer once, with derived features, ``probability``, ``prediction`` and ``segment``.
+        """Each raw customer once, with ``probability``, ``prediction``, ``segment`` and ``spend``.
 
-        Nothing is scaled, because the models are trained on unscaled features.
+        Nothing is scaled, because the models are trained on unscaled features. Repeated records are removed
+        last, when a row is down to these few numbers.
         """
-        features = derive_features(without_repeats(customers))
+        features = derive_features(spread(customers))
         if self.imputer is not None:
             features = self.imputer.transform(materialize(features))
-        return self.centres.assign(self.classifier.score(features))
+        assessed = self.centres.assign(self.classifier.score(features))
+        spend = f"{as_number(assessed, 'monetarytotal')} AS spend"
+        return without_repeats(assessed.selectExpr(KEY, "probability", "prediction", "segment", spend))
 
 
-def _rounded_probability():
+def _rounded_probability() -> Column:
     return outcomes.round_half_even(F.col("probability"), 4).alias("churn_probability")
 
 
@@ -81,5 +85,5 @@ def spending_at_risk(assessed: DataFrame, centres: Centres) -> DataFrame:
     return rows.groupBy("segment", "risk").agg(
         F.expr("count(probability) AS customers"),
         F.expr("avg(probability) AS mean_probability"),
-        F.expr("coalesce(sum(monetarytotal), 0D) AS total_spend"),
+        F.expr("coalesce(sum(spend), 0D) AS total_spend"),
     )

@@ -181,7 +181,8 @@ NEW_CUSTOMERS = cleaned("new_customers", CUSTOMER_DOUBLES[:3])
 DERIVED_CUSTOMERS = derived(CUSTOMERS, "registrationdate")
 DERIVED_NEW_CUSTOMERS = derived(NEW_CUSTOMERS, "registdate")
 
-BOTH_SPLITS = "(SELECT 'train' AS split, * FROM cohort_train UNION ALL BY NAME SELECT 'test' AS split, * FROM cohort_test)"
+BOTH_SPLITS = """(
+    SELECT 'train' AS split, * FROM cohort_train UNION ALL BY NAME SELECT 'test' AS split, * FROM cohort_test)"""
 SCORED_HOLDOUT = scored("cohort_test", "customerid", MODEL_NUMBERS, CATEGORIES)
 
 MODE_FILLED_CATEGORIES = each(

@@ -25,9 +25,9 @@ def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the customers as headed CSV, and return what the files hold."""
     customers = Store(spark, folder).read("retail_customers")
-    path = Store.scratch(spark, "export").path("customers")
-    write_csv(customers, path)
-    return read_csv(spark, path, customers.schema)
+    output = Store.scratch(spark, "export")
+    write_csv(customers, output, "customers")
+    return read_csv(output, "customers", customers.schema)
 
 
 def split_store_reload(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Tables as headed CSV for other tools, written so that they read back unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from churnworks.operators.features import nullify_missing
-from churnworks.sources.store import require_path
+from churnworks.sources.store import Store, require_path
 
 # Text may hold line breaks, so a reader cannot split a file; small files keep reading parallel instead.
 ROWS_PER_FILE = 250_000
@@ -19,13 +19,13 @@ LOSSLESS_CSV = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` in place of any earlier output. Missing values and empty text become empty fields."""
+def write_csv(df: DataFrame, store: Store, name: str) -> None:
+    """Write the data set ``name`` in place of an earlier one. Gaps and empty text become empty fields."""
     writer = nullify_missing(df).write.options(**LOSSLESS_CSV, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.csv(store.output_path(name), mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(store: Store, name: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a value that does not fit the schema is an error."""
-    reader = spark.read.options(**LOSSLESS_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(require_path(spark, path, "CSV table"))
+    reader = store.spark.read.options(**LOSSLESS_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(require_path(store.spark, store.path(name), f"CSV data set '{name}'"))

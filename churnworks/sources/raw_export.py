@@ -24,8 +24,9 @@ from churnworks.functions.values import (
     text_literal,
     with_sql,
 )
+from churnworks.operators.columnwise import aggregate_cells
 from churnworks.operators.numbering import number_runs
-from churnworks.runtime import small_table, spread
+from churnworks.runtime import spread
 from churnworks.sources.store import Store, require_path
 
 # Field texts that stand for a missing value.
@@ -96,7 +97,7 @@ def _archived_header(archive: DataFrame) -> str:
 
 def read_archive(archive: DataFrame) -> DataFrame:
     """Text records of an archived export, each with its ``LINE_ID``."""
-    columns = next(csv.reader([_archived_header(archive).removeprefix("﻿")]))
+    columns = next(csv.reader([_archived_header(archive).removeprefix("\ufeff")]))
     fields = F.from_csv("line", _text_schema(columns).toDDL(), CSV_DIALECT)
     # Unpacking with a generator keeps later filters from being pushed down and parsing each line again.
     lines = spread(archive.where("line_no > 0 AND line != ''").select(LINE_ID, "line"))
@@ -131,15 +132,14 @@ def column_types(records: DataFrame) -> DataFrame:
         WHEN {parse_number("field")} IS NOT NULL THEN 1
         ELSE 2
     END"""
-    placeholders = small_table(records.sparkSession, zip(range(len(columns))), "place int")
-    kinds = fields.selectExpr("place", f"{narrowest} AS kind").unionByName(placeholders, allowMissingColumns=True)
-    return kinds.groupBy("place").agg(
-        F.expr(f"{array_of(map(text_literal, columns), 'string')}[place] AS column_name"),
-        F.expr("place + 1 AS column_no"),
-        F.expr("CASE max(kind) WHEN 0 THEN 'bigint' WHEN 2 THEN 'string' ELSE 'double' END AS inferred_type"),
-        F.expr("count(kind) AS records"),
-        F.expr("count_if(kind = -1) AS missing_count"),
-    ).drop("place")
+    return aggregate_cells(
+        fields.selectExpr("place", f"{narrowest} AS kind"),
+        columns,
+        "place + 1 AS column_no",
+        "CASE max(kind) WHEN 0 THEN 'bigint' WHEN 2 THEN 'string' ELSE 'double' END AS inferred_type",
+        "count(kind) AS records",
+        "count_if(kind = -1) AS missing_count",
+    )
 
 
 def infer_schema(records: DataFrame) -> StructType:

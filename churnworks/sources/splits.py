@@ -67,8 +67,8 @@ class Splits(NamedTuple):
         key, label = table.schema[0], table.schema[require_column(table, LABEL)]
 
         def paired(side: str) -> DataFrame:
-            features = read_csv(store.spark, store.path(f"{side}_features"), table.drop(LABEL).schema)
-            labels = read_csv(store.spark, store.path(f"{side}_labels"), StructType([key, label]))
+            features = read_csv(store, f"{side}_features", table.drop(LABEL).schema)
+            labels = read_csv(store, f"{side}_labels", StructType([key, label]))
             return features.join(labels, key.name)
 
         return cls(*map(paired, SIDES))
@@ -82,8 +82,8 @@ class Splits(NamedTuple):
         actions = [partial(store.write, TYPES_TABLE, self.train.limit(0))]
         for side, df in zip(SIDES, self):
             actions += [
-                partial(write_csv, df.drop(LABEL), store.path(f"{side}_features")),
-                partial(write_csv, df.select(quote(self.key), LABEL), store.path(f"{side}_labels")),
+                partial(write_csv, df.drop(LABEL), store, f"{side}_features"),
+                partial(write_csv, df.select(quote(self.key), LABEL), store, f"{side}_labels"),
                 partial(report, side, df),
             ]
         concurrently(store.spark, actions)

@@ -1,5 +1,6 @@
 """A folder of named Parquet tables, on any file system that Spark can reach."""
 
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Self
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from churnworks.runtime import shared_folder
 
+# What Spark leaves in an output folder: data files, commit markers and partition folders.
+SPARK_OUTPUT_ENTRY = re.compile(r"part-\d+|[_.]|\w+=")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -60,8 +64,12 @@ class Store:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
-    def has(self, name: str) -> bool:
-        return exists(self.spark, self.table_path(name))
+    def output_path(self, name: str) -> str:
+        """The path of an output that may replace an earlier one. Anything else found there is refused."""
+        foreign = [entry for entry in self.child(name).children() if not SPARK_OUTPUT_ENTRY.match(entry)]
+        if foreign:
+            raise FileExistsError(f"Not replacing {self.path(name)}: '{foreign[0]}' is not the output of a job")
+        return self.path(name)
 
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Read a table, which must exist. A known schema saves the job that would discover it."""
@@ -71,8 +79,9 @@ class Store:
 
     def write(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table in place of any earlier one of that name, and return the written copy."""
-        df.write.parquet(self.table_path(name), mode="overwrite", partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(df.schema).parquet(self.table_path(name))
+        path = self.output_path(f"{name}.parquet")
+        df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def mark(self, marker: str) -> None:
         """Leave an empty file, to tell later readers that everything written before it is complete."""

@@ -72,9 +72,10 @@ def score_enriched_posts(
     records = forms.stored_records(customers, classifier.encoder)
 
     def score(requests: DataFrame) -> DataFrame:
-        # A shuffle join first looks for hot customers, and a stateful batch should be computed only once.
-        requests = requests if records.fits_broadcast else materialize(requests)
-        return forms.score_with_records(requests, records, classifier)
+        if records.fits_broadcast:
+            return forms.score_with_records(requests, records, classifier)
+        requests = materialize(requests)
+        return forms.score_with_records(requests, records.narrowed_to(requests), classifier)
 
     return io.append_batches(forms.only_valid(forms.distinct_requests(posts)), score, output, ENRICHED_SCORES, interval)
 
@@ -106,5 +107,7 @@ def count_daily_risk(
         F.coalesce(risk_band(F.col("probability")), F.lit("Rejected")).alias("risk"),
         "probability",
     )
-    totals = scored.groupBy(*table.key).agg(F.expr("count(*) AS requests"), F.expr("avg(probability) AS mean_probability"))
+    totals = scored.groupBy(*table.key).agg(
+        F.count("*").alias("requests"), F.avg("probability").alias("mean_probability")
+    )
     return io.for_each_update(totals, table.upsert, output, table.name, interval)

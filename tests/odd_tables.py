@@ -9,16 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 TEXTS = [
-    "", " ", "NA", "uk", "UK ", "é", "é", "Ａ", "\U0001f4e6", "it's", 'a "b", c', "back\\slash\\",
+    "", " ", "NA", "uk", "UK ", "\u00e9", "e\u0301", "\uff21", "\U0001f4e6", "it's", 'a "b", c', "back\\slash\\",
     "`tick`.dot", "${env:HOME}", "100%_", "CLOSED shop", "two\nlines", "\ttab\t", "#hash",
 ]
 DATES = [
     "29/02/2000", "29/02/1900", "31/12/68", "1/1/69", "13/13/2010", "12/31/0001", "0000-01-01", "1/1/0000",
-    "2011-4-3", "03/04/201", "03/04/2011\n", "\t03/04/2011", "０3/04/2011", "10/10/1582", "9999-12-31", "",
+    "2011-4-3", "03/04/201", "03/04/2011\n", "\t03/04/2011", "\uff103/04/2011", "10/10/1582", "9999-12-31", "",
     "2011-04-03 10:00", "0/5/2011", "2/30/2011", "1/1/00",
 ]
 ADDRESSES = [
-    "", "10.x", " 10.1.1.1 ", "172.15.0.1", "172.31.9", "172.32.0.1", "١.٢.٣.٤", "1.2.3.4\n",
+    "", "10.x", "\u00a010.1.1.1\u2003", "172.15.0.1", "172.31.9", "172.32.0.1", "\u0661.\u0662.\u0663.\u0664", "1.2.3.4\n",
     "1.2.3.4.5", "::ffff:10.0.0.1", "x\n10.0.0.1", "192.168",
 ]
 TYPED_NUMBERS = [
@@ -29,7 +29,7 @@ EXPORT_LINES = [
     ",",
     "1,2",
     '2," 41.0 ",4.1e1,"1,5",1e400,41.5,99999999999999999999,-0.0,N/A,"NA", NA,0x10,1e-3,+20',
-    '3,5,2,10,5,9,1,30,7,8,9,0,,20," F ","a ""b"", c",back\\,\\N,#x,"",é,Mixed,Yes, 1/2/03 ,10.0.0.1',
+    '3,5,2,10,5,9,1,30,7,8,9,0,,20," F ","a ""b"", c",back\\,\\N,#x,"",\u00e9,Mixed,Yes, 1/2/03 ,10.0.0.1',
     "#4" + "," * 38 + "1.0",
     "5" + "," * 38 + "2",
     "6" + "," * 39,
@@ -66,7 +66,8 @@ def _raw_customers(rows: list[dict]) -> list[dict]:
 
 def _cohort(rows: list[dict]) -> list[dict]:
     texts = TEXTS[3 : 3 + len(rows) // 5]
-    odd = _variants(rows[0], 20, channel=texts, region=texts[::-1], agecategory=texts[:3], monetarytotal=[-0.0, 1e5 / 3])
+    spending = [-0.0, 1e5 / 3]
+    odd = _variants(rows[0], 20, channel=texts, region=texts[::-1], agecategory=texts[:3], monetarytotal=spending)
     return odd + _variants(rows[1], len(rows) // 2)
 
 

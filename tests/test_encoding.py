@@ -11,7 +11,7 @@ TRAIN = [
     (2, 0.0, "Medium", "Web", 0.2, False),
     (3, 7.0, "Large", "Closed beta", 0.3, None),
     (4, 1.0, None, "\U0001f4e6", 0.4, True),
-    (5, 2.0, "Small", "Ａ", 0.5, True),
+    (5, 2.0, "Small", "\uff21", 0.5, True),
 ]
 UNSEEN = [(6, float("nan"), "Huge", "post", 0.6, False), (7, None, None, None, None, None)]
 
@@ -32,7 +32,7 @@ def test_layout_vectors_and_cells(spark, store, any_vocabulary_size):
         (None, "onehot__channel_Closed beta", 5),
         (0, "onehot__channel_Web", 5),
         (1, "onehot__channel_web", 5),
-        (2, "onehot__channel_Ａ", 5),
+        (2, "onehot__channel_\uff21", 5),
         (3, "onehot__channel_\U0001f4e6", 5),
         (4, "ordinal__basketsizecategory", 3),
         (5, "remainder__spend", None),

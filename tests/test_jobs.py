@@ -36,7 +36,8 @@ def export(tmp_path):
         for key in range(100):
             churned = key % 4 == 0
             frequency, age = random.integers(1, 4) + 9 * (not churned), random.choice(["NA", 30, 40, 50])
-            writer.writerow([key, frequency, random.integers(900), age, ["UK", "", "Asia"][key % 3], "R1", int(churned)])
+            region = ["UK", "", "Asia"][key % 3]
+            writer.writerow([key, frequency, random.integers(900), age, region, "R1", int(churned)])
         writer.writerows([[100, 1, 2, 3, "UK", "R1", "maybe"], [101, 1, 2, 3, "UK", "R1", 1, "surplus"]])
     return tmp_path / "export.csv"
 
@@ -71,7 +72,8 @@ def test_the_training_job_searches_the_whole_grid_and_saves_what_it_reports(spar
 
     holdout = reports.read("holdout_predictions")
     assert set(rows_of(holdout, "trees", "max_depth", "min_split", "min_leaf")) == {best[:4]}
-    assert reports.read("holdout_scores").first().f1 == pytest.approx(f1_of(*zip(*rows_of(holdout, "churn", "prediction"))))
+    actual, predicted = zip(*rows_of(holdout, "churn", "prediction"))
+    assert reports.read("holdout_scores").first().f1 == pytest.approx(f1_of(actual, predicted))
     rescored = ChurnClassifier.load(models).score(Store(spark, small_tables).read("cohort_test"))
     assert by_key(rescored, "customerid", "probability") == by_key(holdout, "customerid", "probability")
     sizes = {"silhouette": 5, "label_correlations": 15, "class_report": 4, "confusion_matrix": 4, "importances": 20}

@@ -5,7 +5,7 @@ import pytest
 
 from churnworks.operators import sampling
 from churnworks.queries.splitting import stratified_folds, stratified_split
-from tests.helpers import by_key, physical_plan, run_sql
+from tests.helpers import by_key, physical_plan, rows_of, run_sql
 
 
 def customers(spark, retained: int, churned: int):
@@ -45,7 +45,7 @@ def test_the_split_depends_on_the_seed_and_on_nothing_else(spark, monkeypatch):
 
 @pytest.mark.parametrize("retained, churned", [(1003, 499), (7, 3), (1, 0), (0, 0)])
 def test_fold_sizes_within_a_class_differ_by_at_most_one(spark, retained, churned):
-    counts = Counter((row.churn, row.fold) for row in sampling.with_folds(customers(spark, retained, churned)).collect())
+    counts = Counter(rows_of(sampling.with_folds(customers(spark, retained, churned)), "churn", "fold"))
     for label, total in enumerate((retained, churned)):
         sizes = [counts[label, fold] for fold in range(5)]
         assert sum(sizes) == total and max(sizes) - min(sizes) <= 1

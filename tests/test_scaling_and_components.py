@@ -14,7 +14,8 @@ def test_scaling_uses_the_population_deviation_and_only_shifts_a_constant(spark,
     table, columns = matrix_table(spark, np.array([[1, 0.1], [2, 0.1], [3, 0.1]]), partitions=3)
     Scaler.fit(table, columns).save(store)
     others, _ = matrix_table(spark, np.array([[1, 0.1], [3, 2.1]]))
-    np.testing.assert_allclose(matrix_of(Scaler.load(store).transform(others), columns), [[-(1.5**0.5), 0], [1.5**0.5, 2]])
+    scaled = matrix_of(Scaler.load(store).transform(others), columns)
+    np.testing.assert_allclose(scaled, [[-(1.5**0.5), 0], [1.5**0.5, 2]])
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])

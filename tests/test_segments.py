@@ -56,7 +56,8 @@ def test_a_worked_example(spark, monkeypatch):
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_fitted_segments_are_tight_repeatable_and_numbered_by_spending(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    segments, own_distances = map(np.array, zip(*rows_of(segmentation.kmeans_fit(spark, folder), "segment", "distance")))
+    fitted = rows_of(segmentation.kmeans_fit(spark, folder), "segment", "distance")
+    segments, own_distances = map(np.array, zip(*fitted))
     means = assert_good_clustering(training_points(folder), segments, own_distances)
     assert (np.diff(means[:, MODEL_NUMBERS.index("monetarytotal")]) < 0).all()
     assert rows_of(segmentation.kmeans_fit(spark, folder), "segment") == list(zip(segments))
@@ -86,11 +87,13 @@ def test_a_refresh_equals_plain_iteration_from_the_saved_centres(spark, odd_tabl
     result = segmentation.kmeans_refresh(spark, odd_tables).toPandas().pivot(index="segment", columns="source_column")
     np.testing.assert_allclose(result["coordinate"][MODEL_NUMBERS], path[-1], atol=1e-9)
     assert set(result["rounds"]["age"]) == {len(path) - 1}
-    assert list(result["customers"]["age"]) == list(np.bincount(distances(points, path[-1]).argmin(axis=1), minlength=4))
+    nearest = distances(points, path[-1]).argmin(axis=1)
+    assert list(result["customers"]["age"]) == list(np.bincount(nearest, minlength=4))
 
 
 def test_the_sweep_compares_good_clusterings(spark, small_tables):
-    points, rows = training_points(small_tables), sorted(segmentation.segment_count_sweep(spark, small_tables).collect())
+    points = training_points(small_tables)
+    rows = sorted(segmentation.segment_count_sweep(spark, small_tables).collect())
     assert [row.k for row in rows] == list(range(2, 9))
     assert (np.diff([row.cost for row in rows]) < 0).all()
     assert all(row.cost <= 1.05 * lowest_cost(points, row.k) and row.smallest_segment >= 1 for row in rows)
@@ -134,5 +137,5 @@ def test_the_estimate_is_close_to_the_exact_silhouette(spark, shape):
         matrix[::3] = matrix[0]
     table, columns = matrix_table(spark, matrix, partitions=2)
     centres = Centres.numbered(columns, means_of(matrix, means_of(matrix, matrix[[0, 1, 2, 4]])))
-    exact, estimate = (rows_of(m(table, centres)) for m in (silhouette.exact_silhouette, silhouette.estimated_silhouette))
-    np.testing.assert_allclose(estimate, exact, atol=0.01)
+    exact, estimate = silhouette.exact_silhouette(table, centres), silhouette.estimated_silhouette(table, centres)
+    np.testing.assert_allclose(rows_of(estimate), rows_of(exact), atol=0.01)

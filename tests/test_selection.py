@@ -33,7 +33,8 @@ def test_constant_and_mostly_missing_columns_are_dropped(spark):
     }
     table = small_table(spark, zip(*columns.values()), ", ".join(f"`{name}` double" for name in columns))
     verdicts = profiling.judge_information(table, table.columns)
-    assert [row.verdict for row in verdicts.collect()] == ["constant", "constant", "constant", "kept", "sparse"]
+    expected = dict(zip(columns, ["constant", "constant", "constant", "kept", "sparse"]))
+    assert by_key(verdicts, "column_name", "verdict") == expected
     assert profiling.drop_uninformative(table, verdicts).columns == ["half.full"]
 
 
@@ -49,7 +50,7 @@ def test_sketched_distinct_counts_are_within_five_percent(spark, request, tables
     [distinct] = run_sql("SELECT count(DISTINCT COLUMNS(*)) FROM form_requests", folder).to_pylist()
     [missing] = run_sql("SELECT avg((COLUMNS(*) IS NULL)::INT) FROM form_requests", folder).to_pylist()
     rows = column_profile_approx(spark, folder).collect()
-    assert [row.column_name for row in rows] == list(distinct)
+    assert sorted(row.column_name for row in rows) == sorted(distinct)
     for name, share, estimate, verdict in rows:
         assert abs(estimate - distinct[name]) <= max(1, 0.05 * distinct[name])
         assert share == pytest.approx(missing[name])
@@ -87,7 +88,7 @@ def test_correlations_survive_offsets_outliers_and_columns_that_are_constant_onl
 def test_a_feature_that_repeats_the_label_is_reported(spark, caplog):
     table = spark.range(20).selectExpr("int(id % 2) AS churn", "id % 2 * -3 AS giveaway", "id AS other", "1 AS flat")
     ranking = correlation.strongest(correlation.label_correlations(table, ["flat", "other", "giveaway"]))
-    assert rows_of(ranking, "feature", "rank", "suspected") == [("flat", 3, False), ("giveaway", 1, True), ("other", 2, False)]
+    assert rows_of(ranking.drop("abs_r")) == [("flat", 3, False), ("giveaway", 1, True), ("other", 2, False)]
     with caplog.at_level(logging.WARNING):
         correlation.warn_about_leak(ranking)
     assert "Possible leak: giveaway" in caplog.text

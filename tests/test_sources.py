@@ -7,6 +7,7 @@ from churnworks.runtime import small_table
 from churnworks.sources import raw_export
 from churnworks.sources.csv_tables import read_csv, write_csv
 from churnworks.sources.splits import Splits
+from churnworks.sources.store import Store
 from tests.helpers import by_key, rows_of, session_setting
 
 SCHEMA = "id bigint, spend double, note string"
@@ -81,11 +82,23 @@ def test_record_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, sp
     )
 )
 def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, values):
-    path = str(tmp_path_factory.getbasetemp() / "round-trip")
+    store = Store(spark, str(tmp_path_factory.getbasetemp() / "round-trip"))
     table = small_table(spark, [(key, *pair) for key, pair in enumerate(values)], SCHEMA)
-    write_csv(table, path)
+    write_csv(table, store, "table")
     expected = [(key, number, text or None) for key, (number, text) in enumerate(values)]
-    assert rows_of(read_csv(spark, path, table.schema)) == expected
+    assert rows_of(read_csv(store, "table", table.schema)) == expected
+
+
+def test_files_that_no_job_wrote_are_never_replaced(spark, store, tmp_path):
+    (tmp_path / "customers").mkdir()
+    precious = [tmp_path / "customers" / "notes.txt", tmp_path / "scores.parquet"]
+    for path in precious:
+        path.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), store, "customers")
+    with pytest.raises(FileExistsError, match="scores.parquet"):
+        store.write("scores", spark.range(1))
+    assert [path.read_text() for path in precious] == ["keep me"] * 2
 
 
 def test_splits_stored_twice_as_csv_come_back_once_with_their_labels(spark, store):
@@ -103,6 +116,6 @@ def test_loading_splits_names_the_missing_part(spark, store):
     with pytest.raises(FileNotFoundError, match="cohort_test"):
         Splits.load(store)
     store.write("split_types", table.limit(0))
-    write_csv(table.drop("churn"), store.path("train_features"))
+    write_csv(table.drop("churn"), store, "train_features")
     with pytest.raises(FileNotFoundError, match="train_labels"):
         Splits.load_csv(store)
