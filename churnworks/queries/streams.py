@@ -79,10 +79,10 @@ def stream_model_switch(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_csv_features(spark: SparkSession, folder: str) -> DataFrame:
     """The derived features of every record, taken file by file from the restored export."""
-    output = Store.scratch(spark, "derived")
+    output, schema = Store.scratch(spark, "derived"), StructType.fromDDL(CUSTOMER_SCHEMA)
     files = raw_export.restore_files(Store(spark, folder).read("retail_csv"), output.path("export"))
-    records.derive_from_exports(files, StructType.fromDDL(CUSTOMER_SCHEMA), output).awaitTermination()
-    return raw_export.accepted(output.read(records.DERIVED))
+    records.derive_from_exports(files, schema, output).awaitTermination()
+    return records.read_derived(output, schema)
 
 
 def stream_impute_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from churnworks.functions.outcomes import class_name, risk_band
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.features import DERIVED_FEATURES, derive_features, without_repeats
 from churnworks.operators.imputation import Imputer
-from churnworks.runtime import materialize
+from churnworks.runtime import materialize, small_table
 from churnworks.schema import KEY, LABEL, find_column
 from churnworks.sources import raw_export
 from churnworks.sources.store import Store
@@ -24,15 +24,25 @@ def _existing(df: DataFrame, *names: str) -> list[str]:
     return [name for name in names if find_column(df, name)]
 
 
+def _derived(records: DataFrame) -> DataFrame:
+    derived = derive_features(records)
+    features = derived.select(_existing(derived, KEY, *DERIVED_FEATURES, LABEL, raw_export.OVERLONG))
+    return raw_export.flag_quarantined(features)
+
+
 def derive_from_exports(path: str, schema: StructType, output: Store, interval: str | None = None) -> StreamingQuery:
     """Append the derived features of each CSV file that arrives in ``path`` to ``DERIVED``.
 
     Overlong lines go, with their text, to the table's ``quarantined=true`` partition in the same commit.
     """
     records = raw_export.stream_files(output.spark, path, schema.names, **io.SOURCE_OPTIONS)
-    derived = derive_features(raw_export.typed(records, schema))
-    features = derived.select(_existing(derived, KEY, *DERIVED_FEATURES, LABEL, raw_export.OVERLONG))
-    return io.append(raw_export.flag_quarantined(features), output, DERIVED, interval, raw_export.QUARANTINED)
+    return io.append(_derived(raw_export.typed(records, schema)), output, DERIVED, interval, raw_export.QUARANTINED)
+
+
+def read_derived(output: Store, schema: StructType) -> DataFrame:
+    """The accepted rows of ``DERIVED`` for exports of the given schema, even before the first has arrived."""
+    no_records = small_table(output.spark, [], schema).selectExpr("*", f"string(NULL) AS {raw_export.OVERLONG}")
+    return raw_export.accepted(output.read(DERIVED, _derived(no_records).schema))
 
 
 def fill_records(customers: DataFrame, imputer: Imputer, output: Store, interval: str | None = None) -> StreamingQuery:

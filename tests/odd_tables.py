@@ -18,8 +18,8 @@ DATES = [
     "2011-04-03 10:00", "0/5/2011", "2/30/2011", "1/1/00",
 ]
 ADDRESSES = [
-    "", "10.x", "\u00a010.1.1.1\u2003", "172.15.0.1", "172.31.9", "172.32.0.1", "\u0661.\u0662.\u0663.\u0664", "1.2.3.4\n",
-    "1.2.3.4.5", "::ffff:10.0.0.1", "x\n10.0.0.1", "192.168",
+    "", "10.x", "\u00a010.1.1.1\u2003", "172.15.0.1", "172.31.9", "172.32.0.1", "\u0661.\u0662.\u0663.\u0664",
+    "1.2.3.4\n", "1.2.3.4.5", "::ffff:10.0.0.1", "x\n10.0.0.1", "192.168",
 ]
 TYPED_NUMBERS = [
     " 7 ", "+.5", "5.", "1e3", "1e999", "0x1p3", "7d", "7\n", "\t7", "NaN", "Infinity", ".", "-0", "  ", "1 2", None,

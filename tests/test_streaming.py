@@ -113,9 +113,9 @@ def test_each_export_file_is_taken_once(inbox, store):
     forget_last_commit(store)
     records.derive_from_exports(str(inbox), schema, store).awaitTermination()
 
-    table = store.read(records.DERIVED)
-    assert rows_of(raw_export.accepted(table)) == [(1, 5.0), (1, 5.0), (2, 2.5)]
-    assert rows_of(table.where("boolean(quarantined)"), raw_export.OVERLONG) == [("3,1,1,surplus",)]
+    assert rows_of(records.read_derived(store, schema)) == [(1, 5.0), (1, 5.0), (2, 2.5)]
+    quarantined = store.read(records.DERIVED).where("boolean(quarantined)")
+    assert rows_of(quarantined, raw_export.OVERLONG) == [("3,1,1,surplus",)]
 
 
 def test_a_keyed_table_stays_right_and_compact_through_folds_and_replays(spark, store, monkeypatch):

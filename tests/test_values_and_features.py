@@ -21,7 +21,8 @@ def evaluate(spark, sql_type, inputs, column) -> dict:
 
 def test_only_plain_finite_numbers_are_parsed(spark):
     expected = {" 12 ": 12.0, "+.5": 0.5, "5.": 5.0, "-1E-2": -0.01}
-    expected |= dict.fromkeys(["", "240d", "1,480.20", "NaN", "Infinity", "1e999", "0x1p3", "7\n", "\uff11\uff12", None])
+    expected |= dict.fromkeys(["", "240d", "1,480.20", "NaN", "Infinity", "1e999"])
+    expected |= dict.fromkeys(["0x1p3", "7\n", "\uff11\uff12", None])
     assert evaluate(spark, "string", expected, F.expr(parse_number("x"))) == expected
 
 
