@@ -6,7 +6,7 @@ one call into the JVM per column, where Column objects would take one per operat
 
 import math
 import sys
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -114,3 +114,14 @@ def with_sql_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     fields = ", ".join(f"{sql} AS {quote(name)}" for name, sql in columns.items())
     kept = [quote(name) for name in df.columns if name.lower() not in replaced]
     return df.selectExpr(*kept, f"inline(array(struct({fields})))")
+
+
+def with_rule(df: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
+    """Replace text columns by ``rule`` of each.
+
+    The rule is stated once and mapped over an array of the columns. Spelled out for every column, it would
+    make a generated method too long for the JVM to compile, which runs several times slower.
+    """
+    mapped = f"transform({array_of(map(quote, columns), 'string')}, _text -> {rule('_text')})"
+    unpacked = {name: f"get(_mapped, {place})" for place, name in enumerate(columns)}
+    return with_sql(with_sql(df, {"_mapped": mapped}), unpacked).drop("_mapped")

@@ -1,13 +1,15 @@
-"""Reports that show what the pruning stages remove, and whether what they leave still gives the label away."""
+"""Reports on what happens silently: what pruning removes, what still leaks, and where scoring uses defaults."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.functions.values import as_number, as_text, text_literal
 from churnworks.operators import correlation
+from churnworks.operators.encoding import Encoder
 from churnworks.operators.leaks import NO_LEAKS, PREPARATION_LEAKS, TRAINING_LEAKS
 from churnworks.operators.profiling import judge_information
 from churnworks.runtime import small_table
-from churnworks.schema import feature_columns, numeric_columns
+from churnworks.schema import feature_columns, find_column, numeric_columns
 
 LEAK_STAGES = {"raw": NO_LEAKS, "preparation": PREPARATION_LEAKS, "training": TRAINING_LEAKS}
 
@@ -59,3 +61,30 @@ def trace_selection(df: DataFrame) -> DataFrame:
         for number, name in enumerate(columns, 1)
     ]
     return small_table(df.sparkSession, rows, "column_name string, column_no int, fate string")
+
+
+def audit_inputs(df: DataFrame, encoder: Encoder) -> DataFrame:
+    """Per source column of the encoder, how often encoding ``df`` falls back on a default.
+
+    That happens when the column is absent, a value is missing, or a category was not seen in training.
+    """
+    sources = encoder.source_columns()
+
+    def cell(column: str) -> str:
+        value = as_text(df, column) if sources[column] else as_number(df, column)
+        return f"struct({text_literal(column)}, {value} IS NULL, {value if sources[column] else 'string(NULL)'})"
+
+    cells = df.selectExpr(f"inline(array({', '.join(map(cell, sources))})) AS (source_column, missing, category)")
+    known = encoder.layout.selectExpr("source_column", "explode(categories) AS category", "true AS known").distinct()
+    counts = cells.groupBy(*cells.columns).count().join(known, ["source_column", "category"], "left")
+
+    absences = [(column, find_column(df, column) is None) for column in sources]
+    placeholders = small_table(df.sparkSession, absences, "source_column string, absent boolean")
+    rows, unseen = counts.unionByName(placeholders, allowMissingColumns=True), "category IS NOT NULL AND known IS NULL"
+    return rows.groupBy("source_column").agg(
+        F.expr("bool_or(absent) AS absent"),
+        F.expr("coalesce(sum(count), 0) AS customers"),
+        F.expr("sum(IF(missing, count, 0)) AS missing_count"),
+        F.expr(f"sum(IF({unseen}, count, 0)) AS unseen_count"),
+        F.expr(f"min(IF({unseen}, struct(-count, category), NULL)).category AS top_unseen"),
+    )

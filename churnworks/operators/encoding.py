@@ -1,15 +1,10 @@
 """Turning categories and numbers into the numbered features that a forest takes.
 
-A feature has a name, a ``slot`` in the feature vector, a source column and one of three kinds:
-
-* ``onehot``: 1 if the value equals the feature's single category, else 0.
-* ``ordinal``: the value's place among the feature's categories; -1 if it is null or not listed.
-* ``remainder``: the number itself; 0 if it is missing.
-
-A feature is 0 throughout if the input lacks its source column. Text always compares exactly.
+``layout`` describes the kinds of feature. A feature is 0 throughout if the input lacks its source column, and
+text always compares exactly. Features are held by slot rather than as named columns, because their names contain
+category values and may differ only in case, which Spark's column names cannot.
 """
 
-import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,128 +13,105 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
 from churnworks.functions.values import array_of, as_number, as_text, int_array, quote, text_literal, with_sql
 from churnworks.operators.joins import Lookup
+from churnworks.operators.layout import LAYOUT_SCHEMA, Feature, as_list_if_small, learn_layout, list_sources
 from churnworks.operators.leaks import NO_LEAKS, TRAINING_LEAKS, LeakRules, drop_leaks
-from churnworks.operators.numbering import number_rows
-from churnworks.runtime import materialize, small_table
-from churnworks.schema import KEY, LABEL, ORDINALS, columns_of_type, find_column, text_columns
+from churnworks.runtime import small_table
+from churnworks.schema import KEY, LABEL, ORDINALS, find_column
 from churnworks.sources.store import Store
 
 FEATURES = "features"
 
-# Up to this many categories are written into the query plan. Larger vocabularies stay tables and are joined.
-INLINE_CATEGORIES = 300
-
 # A feature vector is dense, so its width is checked before one is built.
 MAX_VECTOR_WIDTH = 200_000
 
 CELL_TYPE = "struct<slot: int, value: double>"
-LAYOUT_SCHEMA = "feature string, slot int, kind string, source_column string, categories array<string>"
 
 
-class Feature(NamedTuple):
-    feature: str
-    slot: int | None
-    kind: str
-    source_column: str
-    categories: list[str]
+class _Inputs(NamedTuple):
+    """The columns that may be read. One that is named in ``only_if`` counts as absent where its SQL is false."""
+
+    table: DataFrame
+    only_if: Mapping[str, str]
+
+    def where_present(self, column: str, value: str) -> str:
+        condition = self.only_if.get(find_column(self.table, column))
+        return value if condition is None else f"IF({condition}, {value}, 0D)"
 
 
-def _inline_cells(features: Iterable[Feature], inputs: DataFrame) -> Iterator[tuple[list[int], str, str]]:
-    """The cells that a row can set, each as its possible slots and SQL for its slot and its value.
+class _Cell(NamedTuple):
+    """A value that a row puts in one of ``slots``. The other two are SQL; ``slot`` gives -1 for none of them."""
 
-    All indicators of a column make one cell, whose slot is -1 if none matches. So a row costs one lookup per
-    column, and the generated code stays small enough for the JVM to compile.
-    """
-    indicators, repeats = defaultdict(list), Counter()
-    for feature in features:
-        column, slot = feature.source_column, feature.slot
-        if slot is None or find_column(inputs, column) is None:
+    slots: list[int]
+    slot: str
+    value: str
+
+
+def _code(categories: Sequence[str], text: str) -> str:
+    """SQL for the text's place among the categories; -1 if it is null or not among them."""
+    return f"int(coalesce(array_position({array_of(map(text_literal, categories), 'string')}, {text}), 0)) - 1"
+
+
+def _inline_cells(features: Iterable[Feature], inputs: _Inputs) -> Iterator[_Cell]:
+    """All indicators of a column share one cell, so a row costs one lookup per column, not one per feature."""
+    indicators, repeats = defaultdict(dict), Counter()
+    for _, slot, kind, column, categories in features:
+        if slot is None or find_column(inputs.table, column) is None:
             continue
-        if feature.kind == "remainder":
-            yield [slot], str(slot), f"coalesce({as_number(inputs, column)}, 0D)"
-        elif feature.kind == "ordinal":
-            yield [slot], str(slot), f"{_position(feature.categories, as_text(inputs, column))} - 1D"
-        else:
+        if kind == "onehot":
             # A second indicator of the same category needs a second cell.
-            repeats[column, feature.categories[0]] += 1
-            indicators[column, repeats[column, feature.categories[0]]].append(feature)
-    for (column, _), group in indicators.items():
-        slots = [feature.slot for feature in group]
-        position = _position([feature.categories[0] for feature in group], as_text(inputs, column))
-        yield slots, f"coalesce(get({int_array(slots)}, int({position}) - 1), -1)", "1D"
-
-
-def _position(categories: Sequence[str], text: str) -> str:
-    """SQL for the text's place among the categories, from 1; 0 if it is null or not among them."""
-    return f"coalesce(array_position({array_of(map(text_literal, categories), 'string')}, {text}), 0)"
-
-
-class _Source(NamedTuple):
-    """A column to encode; an indicator's name is ``stem`` plus its category."""
-
-    kind: str
-    source_column: str
-    stem: str
-
-
-def _lay_out_inline(
-    sources: Sequence[_Source], vocabulary: Mapping[int, Sequence[str]], rules: LeakRules
-) -> Iterator[Feature]:
-    slots = itertools.count()
-    for place, (kind, column, stem) in enumerate(sources):
-        categories = list(vocabulary.get(place, ()))
-        named = [(stem + one, [one]) for one in categories] if kind == "onehot" else [(stem, categories)]
-        for name, own in named:
-            yield Feature(name, None if rules.matches(name) else next(slots), kind, column, own)
-
-
-def _lay_out_as_table(sources: Sequence[_Source], vocabulary: DataFrame, rules: LeakRules) -> DataFrame:
-    """The same layout with one row per category, however many there are."""
-    rows = [(place, *source) for place, source in enumerate(sources)]
-    columns = small_table(vocabulary.sparkSession, rows, "place int, kind string, source_column string, stem string")
-    bare = columns.select("place").join(vocabulary.select("place").distinct(), "place", "left_anti")
-    named = (
-        vocabulary.unionByName(bare, allowMissingColumns=True)
-        .join(F.broadcast(columns), "place")
-        .withColumn("feature", F.expr("IF(kind = 'onehot', stem || category, stem)"))
-        .where("feature IS NOT NULL")
-        .withColumn("leaked", rules.matches_column(F.col("feature")))
-    )
-    numbered = number_rows(materialize(named), "number", by=["place", "leaked"], order=["given", "category"])
-    widths = numbered.where("NOT leaked").groupBy("place").agg(F.expr("max(IF(kind = 'onehot', number, 1))"))
-    widths = dict(widths.collect())
-    starts = itertools.accumulate((widths.get(place, 0) for place in range(len(sources))), initial=0)
-    slot = f"{array_of(map(str, starts), 'int')}[place] + IF(kind = 'onehot', number - 1, 0)"
-    return numbered.selectExpr(
-        "feature",
-        f"IF(leaked, NULL, int({slot})) AS slot",
-        "kind",
-        "source_column",
-        "array_compact(array(category)) AS categories",
-        "IF(kind = 'ordinal', int(number - 1), 0) AS first_code",
-    )
+            repeats[column, categories[0]] += 1
+            indicators[column, repeats[column, categories[0]]][categories[0]] = slot
+        elif kind == "ordinal":
+            code = _code(categories, as_text(inputs.table, column))
+            yield _Cell([slot], str(slot), inputs.where_present(column, f"double({code})"))
+        else:
+            number = as_number(inputs.table, column)
+            yield _Cell([slot], str(slot), inputs.where_present(column, f"coalesce({number}, 0D)"))
+    for (column, _), slots in indicators.items():
+        slot = f"coalesce(get({int_array(slots.values())}, {_code(list(slots), as_text(inputs.table, column))}), -1)"
+        yield _Cell(list(slots.values()), slot, inputs.where_present(column, "1D"))
+
+
+def _with_joined_cells(df: DataFrame, layout: DataFrame, inputs: _Inputs) -> DataFrame:
+    """Append ``_cells`` by looking each category up in the layout table, one source column at a time."""
+    used = layout.where("slot IS NOT NULL")
+    entries = used.selectExpr("*", "posexplode(categories) AS (code, _category)")
+
+    def with_found(rows: DataFrame, column: str, own: DataFrame, found: str) -> DataFrame:
+        table = own.groupBy("_category").agg(F.expr(f"{found} AS _found"))
+        return Lookup(table, ["_category"]).attach(with_sql(rows, {"_category": as_text(inputs.table, column)}))
+
+    df = with_sql(df, {"_cells": array_of([], CELL_TYPE)})
+    per_column = used.selectExpr("kind", "source_column", "IF(kind = 'onehot', -1, slot)").distinct().collect()
+    for kind, column, slot in sorted(row for row in per_column if find_column(inputs.table, row.source_column)):
+        slots, value = f"array({slot})", f"coalesce({as_number(inputs.table, column)}, 0D)"
+        if kind == "onehot":
+            own = entries.where((F.col("source_column") == column) & (F.col("kind") == kind))
+            df = with_found(df, column, own, "collect_list(slot)")
+            slots, value = "coalesce(_found, array())", "1D"
+        elif kind == "ordinal":
+            df = with_found(df, column, entries.where(F.col("slot") == slot), "min(first_code + code)")
+            value = "coalesce(_found, -1D)"
+        cells = f"transform({slots}, _slot -> struct(_slot AS slot, {inputs.where_present(column, value)} AS value))"
+        df = with_sql(df, {"_cells": f"concat(_cells, {cells})"}).drop("_category", "_found")
+    return df
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A fitted feature layout.
-
-    ``layout`` has the columns of ``Feature`` and ``first_code``: a long ordinal spreads its categories over
-    several rows, each starting at that code. Features whose names leak the label have no slot. ``inline``
-    holds the same features in memory if there are few.
-    """
+    """A fitted ``layout`` table, with the same features ``inline`` as a list if there are few."""
 
     layout: DataFrame
-    inline: list[Feature] | None = None
+    inline: list[Feature] | None
 
     @classmethod
-    def of(cls, spark: SparkSession, features: Iterable[Feature]) -> Self:
-        features = list(features)
-        return cls(small_table(spark, features, LAYOUT_SCHEMA).selectExpr("*", "0 AS first_code"), features)
+    def of(cls, spark: SparkSession, layout: list[Feature] | DataFrame) -> Self:
+        if isinstance(layout, DataFrame):
+            return cls(layout, None)
+        return cls(small_table(spark, layout, LAYOUT_SCHEMA).selectExpr("*", "0 AS first_code"), layout)
 
     @classmethod
     def fit(
@@ -151,40 +123,14 @@ class Encoder:
         orders: Mapping[str, Sequence[str]] | None = None,
         kind_in_name: bool = True,
     ) -> Self:
-        """Lay out indicators, then ordinals, then numbers, each in table order and code point order.
+        """Learn the features of every column but the key and the label.
 
         ``rules`` removes leaking columns first and then features whose full name leaks, category included.
-        ``orders`` gives ordinal columns an order of meaning in place of the learned one.
+        ``orders`` gives ordinal columns an order of meaning in place of the alphabetical one.
         """
-        train = drop_leaks(train, rules, keep=(key, LABEL)).drop(key, LABEL)
-        orders = {name.lower(): order for name, order in (orders or {}).items()}
-        ordinals = {*map(str.lower, ordinals), *orders}
-        text = text_columns(train, exclude=())
-        kinds = {
-            "onehot": [name for name in text if name.lower() not in ordinals],
-            "ordinal": [name for name in text if name.lower() in ordinals],
-            "remainder": columns_of_type(train, (NumericType, BooleanType), exclude=()),
-        }
-        sources = [
-            _Source(kind, name, (f"{kind}__" if kind_in_name else "") + name + ("_" if kind == "onehot" else ""))
-            for kind, names in kinds.items()
-            for name in names
-        ]
-        categorical = kinds["onehot"] + kinds["ordinal"]
-        given = {place: orders[name.lower()] for place, name in enumerate(categorical) if name.lower() in orders}
-        values = ["NULL" if place in given else quote(name) for place, name in enumerate(categorical)]
-        cells = train.selectExpr(f"posexplode({array_of(values, 'string')}) AS (place, category)")
-        learned = cells.where("category IS NOT NULL").distinct()
-
-        spark, rows = train.sparkSession, sorted(learned.limit(INLINE_CATEGORIES + 1).collect())
-        if len(rows) <= INLINE_CATEGORIES:
-            groups = itertools.groupby(rows, key=lambda row: row.place)
-            vocabulary = {place: [row.category for row in group] for place, group in groups}
-            return cls.of(spark, _lay_out_inline(sources, vocabulary | given, rules))
-        listed = [(place, category, n) for place, order in given.items() for n, category in enumerate(order)]
-        listed = small_table(spark, listed, "place int, category string, given int")
-        vocabulary = materialize(learned.unionByName(listed, allowMissingColumns=True))
-        return cls(materialize(_lay_out_as_table(sources, vocabulary, rules)))
+        features, orders = drop_leaks(train.drop(key, LABEL), rules, keep=()), orders or {}
+        sources = list_sources(features, [*ordinals, *orders], kind_in_name)
+        return cls.of(train.sparkSession, learn_layout(features, sources, orders, rules))
 
     @classmethod
     def dummies(cls, df: DataFrame, key: str = KEY) -> Self:
@@ -197,13 +143,8 @@ class Encoder:
 
     @classmethod
     def load(cls, store: Store) -> Self:
-        layout = store.read("saved_encoder", f"{LAYOUT_SCHEMA}, first_code int").fillna(0, "first_code")
-        first_few = F.slice("categories", 1, INLINE_CATEGORIES + 1)
-        rows = layout.withColumn("categories", first_few).limit(2 * INLINE_CATEGORIES + 1).collect()
-        is_small = len(rows) <= 2 * INLINE_CATEGORIES and sum(len(r.categories) for r in rows) <= INLINE_CATEGORIES
-        if is_small and not any(row.first_code for row in rows):
-            return cls.of(store.spark, [Feature(*row[:-1]) for row in rows])
-        return cls(layout)
+        table = store.read("saved_encoder", f"{LAYOUT_SCHEMA}, first_code int").fillna(0, "first_code")
+        return cls.of(store.spark, as_list_if_small(table))
 
     @property
     def names(self) -> DataFrame:
@@ -225,11 +166,16 @@ class Encoder:
     def width(self) -> int:
         return max(self.slots.values(), default=-1) + 1
 
+    def source_columns(self) -> dict[str, bool]:
+        """The columns that the features are made from, and whether each is categorical."""
+        rows = self.inline or self.layout.select("source_column", "kind").distinct().collect()
+        categorical = {row.source_column for row in rows if row.kind != "remainder"}
+        return {row.source_column: row.source_column in categorical for row in rows}
+
     def describe(self) -> DataFrame:
         """One row per feature, leaking ones included, with the size of its column's vocabulary."""
-        sizes = self.layout.groupBy("source_column").agg(F.expr("sum(size(categories)) AS size"))
-        # One row per source column is broadcast.
-        features = self.layout.where("first_code = 0").join(F.broadcast(sizes), "source_column")
+        per_column = self.layout.groupBy("source_column").agg(F.expr("sum(size(categories)) AS size"))
+        features = self.layout.where("first_code = 0").join(F.broadcast(per_column), "source_column")
         return features.selectExpr(
             "feature",
             "kind",
@@ -239,22 +185,25 @@ class Encoder:
             "slot",
         )
 
-    def with_vector(self, df: DataFrame, inputs: Sequence[str] | None = None, name: str = FEATURES) -> DataFrame:
-        """Append the features as an ``array<double>`` in slot order, reading only the ``inputs`` columns."""
-        visible = df if inputs is None else df.selectExpr(*map(quote, inputs))
-        if self.inline is not None:
-            hits, values = {}, ["0D"] * self.width
-            for slots, slot_sql, value in _inline_cells(self.inline, visible):
-                if slot_sql.isdecimal():
-                    values[slots[0]] = value
-                    continue
-                hits[f"_hit{slots[0]}"] = slot_sql
-                for slot in slots:
-                    values[slot] = f"double(_hit{slots[0]} = {slot})"
-            return with_sql(with_sql(df, hits), {name: array_of(values)}).drop(*hits)
-        sparse = self._with_cells(df, visible).withColumn("_cells", F.map_from_entries("_cells"))
-        dense = f"transform(array_repeat(0D, {self.width}), (zero, slot) -> coalesce(_cells[slot], zero))"
-        return with_sql(sparse, {name: dense}).drop("_cells")
+    def with_vector(
+        self, df: DataFrame, inputs: Sequence[str] | None = None, only_if: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Append ``FEATURES``, an ``array<double>`` in slot order, reading only the ``inputs`` columns.
+
+        ``only_if`` gives SQL conditions for columns that some rows lack; elsewhere such a column counts as absent.
+        """
+        readable = _Inputs(df if inputs is None else df.selectExpr(*map(quote, inputs)), only_if or {})
+        if self.inline is None:
+            sparse = _with_joined_cells(df, self.layout, readable).withColumn("_cells", F.map_from_entries("_cells"))
+            dense = f"transform(array_repeat(0D, {self.width}), (zero, slot) -> coalesce(_cells[slot], zero))"
+            return with_sql(sparse, {FEATURES: dense}).drop("_cells")
+
+        chosen, values = {}, ["0D"] * self.width
+        for number, cell in enumerate(_inline_cells(self.inline, readable)):
+            chosen[f"_slot{number}"] = cell.slot
+            for slot in cell.slots:
+                values[slot] = f"IF(_slot{number} = {slot}, {cell.value}, 0D)"
+        return with_sql(with_sql(df, chosen), {FEATURES: array_of(values)}).drop(*chosen)
 
     def cells(self, df: DataFrame, keep: Sequence[str], zeros: bool = False) -> DataFrame:
         """The feature matrix in long form, as the ``keep`` columns and ``feature, slot, value``."""
@@ -262,63 +211,16 @@ class Encoder:
         if zeros:
             cells = self.with_vector(df).selectExpr(*keep, f"posexplode({FEATURES}) AS (slot, value)")
         else:
-            cells = self._with_cells(df, df).selectExpr(*keep, "inline_outer(_cells)").where("slot >= 0 AND value != 0")
+            cells = self._with_cells(df).selectExpr(*keep, "inline_outer(_cells)").where("slot >= 0 AND value != 0")
         if self.inline is None:
             return Lookup(self.names, ["slot"]).attach(cells).selectExpr(*keep, "feature", "slot", "value")
         by_slot = {slot: text_literal(name) for name, slot in self.slots.items()}
         names = array_of([by_slot.get(slot, "NULL") for slot in range(self.width)], "string")
         return cells.selectExpr(*keep, f"{names}[slot] AS feature", "slot", "value")
 
-    def _with_cells(self, df: DataFrame, visible: DataFrame) -> DataFrame:
+    def _with_cells(self, df: DataFrame) -> DataFrame:
         """Append ``_cells``, the (slot, value) entries that a row sets."""
-        if self.inline is not None:
-            cells = [f"struct({slot}, {value})" for _, slot, value in _inline_cells(self.inline, visible)]
-            return with_sql(df, {"_cells": array_of(cells, CELL_TYPE)})
-
-        used = self.layout.where("slot IS NOT NULL")
-        entries = used.selectExpr("*", "posexplode(categories) AS (code, _category)")
-        lookups = used.selectExpr("kind", "source_column", "IF(kind = 'onehot', -1, slot) AS slot").distinct()
-        df = with_sql(df, {"_cells": array_of([], CELL_TYPE)})
-        for kind, column, slot in sorted(lookups.collect()):
-            if find_column(visible, column) is None:
-                continue
-            if kind == "remainder":
-                cells = f"array(struct({slot} AS slot, coalesce({as_number(visible, column)}, 0D) AS value))"
-            else:
-                if kind == "onehot":
-                    own = entries.where((F.col("source_column") == column) & (F.col("kind") == kind))
-                    found, cells = "collect_list(struct(slot, 1D AS value))", "coalesce(_found, array())"
-                else:
-                    own, found = entries.where(F.col("slot") == slot), "min(first_code + code)"
-                    cells = f"array(struct({slot} AS slot, coalesce(_found, -1D) AS value))"
-                table = own.groupBy("_category").agg(F.expr(f"{found} AS _found"))
-                df = Lookup(table, ["_category"]).attach(with_sql(df, {"_category": as_text(visible, column)}))
-            df = with_sql(df, {"_cells": f"concat(_cells, {cells})"}).drop("_category", "_found")
-        return df
-
-    def audit(self, df: DataFrame) -> DataFrame:
-        """Per source column, how often encoding ``df`` falls back on a default.
-
-        That happens when the column is absent, a value is missing, or a category was not seen in training.
-        """
-        kinds = self.layout.groupBy("source_column").agg(F.expr("bool_or(kind != 'remainder')")).collect()
-
-        def cell(column: str, is_categorical: bool) -> str:
-            value = as_text(df, column) if is_categorical else as_number(df, column)
-            category = value if is_categorical else "string(NULL)"
-            return f"struct({text_literal(column)}, {value} IS NULL, {category})"
-
-        all_cells = ", ".join(cell(*kind) for kind in kinds)
-        cells = df.selectExpr(f"inline(array({all_cells})) AS (source_column, missing, category)")
-        known = self.layout.selectExpr("source_column", "explode(categories) AS category", "true AS known")
-        counts = cells.groupBy(*cells.columns).count().join(known.distinct(), ["source_column", "category"], "left")
-        unseen = "category IS NOT NULL AND known IS NULL"
-        totals = counts.groupBy("source_column").agg(
-            F.expr("sum(count) AS customers"),
-            F.expr("sum(count) FILTER (WHERE missing) AS missing_count"),
-            F.expr(f"sum(count) FILTER (WHERE {unseen}) AS unseen_count"),
-            F.expr(f"(min(struct(-count, category)) FILTER (WHERE {unseen})).category AS top_unseen"),
-        )
-        absences = [(column, find_column(df, column) is None) for column, _ in kinds]
-        sources = small_table(df.sparkSession, absences, "source_column string, absent boolean")
-        return sources.join(totals, "source_column", "left").fillna(0)
+        if self.inline is None:
+            return _with_joined_cells(df, self.layout, _Inputs(df, {}))
+        cells = [f"struct({cell.slot}, {cell.value})" for cell in _inline_cells(self.inline, _Inputs(df, {}))]
+        return with_sql(df, {"_cells": array_of(cells, CELL_TYPE)})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from churnworks.functions.outcomes import class_name, percent, predicted_class, risk_band, risk_color
 from churnworks.functions.values import as_number, as_text, is_blank, parse_number, quote, with_sql, with_sql_once
 from churnworks.operators.classifier import ChurnClassifier, permitted_inputs
-from churnworks.operators.encoding import FEATURES, Encoder
+from churnworks.operators.encoding import Encoder
 from churnworks.operators.features import derive_features, labelled, without_repeats
 from churnworks.operators.joins import Lookup
 from churnworks.operators.metrics import by_band
@@ -74,8 +74,8 @@ def answers(scored: DataFrame, *keep: str) -> DataFrame:
 def stored_records(customers: DataFrame, encoder: Encoder) -> Lookup:
     """The customers with their derived features, cut down once to the columns that the model reads."""
     derived = derive_features(customers)
-    wanted = {row.source_column.lower() for row in encoder.layout.select("source_column").distinct().collect()}
-    columns = [name for name in permitted_inputs(derived.columns) if name.lower() in wanted - set(FORM_FIELDS)]
+    unasked = set(map(str.lower, encoder.source_columns())) - set(FORM_FIELDS)
+    columns = [name for name in permitted_inputs(derived.columns) if name.lower() in unasked]
     records = derived.selectExpr(
         KEY,
         "true AS matched",
@@ -99,9 +99,9 @@ def score_with_records(requests: DataFrame, records: Lookup, classifier: ChurnCl
             **{name: f"IF(matched AND {is_blank(name)}, stored_{name}, {name})" for name in CHOICE_FIELDS},
         },
     )
-    everything = permitted_inputs([*FORM_FIELDS, *records.table.columns])
-    encoded = classifier.encoder.with_vector(classifier.encoder.with_vector(merged, everything), FORM_FIELDS, "_alone")
-    scored = classifier.score_vectors(with_sql(encoded, {FEATURES: f"IF(matched, {FEATURES}, _alone)"}))
+    only_if_matched = dict.fromkeys(permitted_inputs(records.table.columns), "matched")
+    encoded = classifier.encoder.with_vector(merged, [*FORM_FIELDS, *only_if_matched], only_if_matched)
+    scored = classifier.score_vectors(encoded)
     return scored.select(REQUEST_ID, KEY, "matched", "probability", risk_band(F.col("probability")).alias("risk"))
 
 

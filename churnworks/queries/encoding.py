@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.operators import forms
+from churnworks.operators.audits import audit_inputs
 from churnworks.operators.encoding import FEATURES, Encoder
 from churnworks.operators.features import derive_features, without_repeats
 from churnworks.operators.leaks import NO_LEAKS
@@ -61,4 +62,4 @@ def prepare_form_input(spark: SparkSession, folder: str) -> DataFrame:
 def scoring_input_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where scoring the new customers silently falls back on defaults, per input of the saved model."""
     tables = Store(spark, folder)
-    return Encoder.load(tables).audit(derive_features(without_repeats(tables.read("new_customers"))))
+    return audit_inputs(derive_features(without_repeats(tables.read("new_customers"))), Encoder.load(tables))

@@ -10,10 +10,11 @@ An export is either a folder of CSV files or an *archive*: a table with one row
 
 import csv
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField, StructType
 
 from churnworks.functions.values import (
     array_of,
@@ -22,6 +23,7 @@ from churnworks.functions.values import (
     parse_whole_number,
     quote,
     text_literal,
+    with_rule,
     with_sql,
 )
 from churnworks.operators.columnwise import aggregate_cells
@@ -58,10 +60,10 @@ def _text_schema(columns: Sequence[str]) -> StructType:
 def _text_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Null the missing markers, and of the lines that Spark found malformed, excuse the short ones."""
     markers = ", ".join(map(text_literal, MISSING_MARKERS))
-    fields = {name: f"CASE WHEN {quote(name)} NOT IN ({markers}) THEN {quote(name)} END" for name in columns}
+    records = with_rule(parsed, columns, lambda field: f"IF({field} IN ({markers}), NULL, {field})")
     separators = f"""regexp_count(regexp_replace({OVERLONG}, '"[^"]*"', ''), ',')"""
     overlong = f"CASE WHEN {separators} >= {len(columns)} THEN {OVERLONG} END"
-    return with_sql(parsed, {**fields, OVERLONG: overlong})
+    return with_sql(records, {OVERLONG: overlong})
 
 
 def read_files(
@@ -147,17 +149,18 @@ def infer_schema(records: DataFrame) -> StructType:
     return StructType.fromDDL(", ".join(f"{quote(row.column_name)} {row.inferred_type}" for row in rows))
 
 
-def typed(records: DataFrame, schema: StructType) -> DataFrame:
-    """Convert the schema's columns. A field that does not fit its column's type becomes null."""
+def _convert(kind: DataType, text: str) -> str:
+    if isinstance(kind, IntegralType):
+        return parse_whole_number(text, kind.simpleString())
+    return f"try_cast({parse_number(text) if isinstance(kind, NumericType) else text} AS {kind.simpleString()})"
 
-    def convert(field: StructField) -> str:
-        text, sql_type = quote(field.name), field.dataType.simpleString()
-        if isinstance(field.dataType, IntegralType):
-            return parse_whole_number(text, sql_type)
-        value = parse_number(text) if isinstance(field.dataType, NumericType) else text
-        return f"try_cast({value} AS {sql_type})"
 
-    return with_sql(records, {f.name: convert(f) for f in schema if not isinstance(f.dataType, StringType)})
+def typed(records: DataFrame, schema: StructType) -> DataFrame:
+    """Convert the schema's columns. A field that does not fit its column's type becomes null."""
+    for kind in dict.fromkeys(field.dataType for field in schema if field.dataType != StringType()):
+        columns = [field.name for field in schema if field.dataType == kind]
+        records = with_rule(records, columns, partial(_convert, kind))
+    return records
 
 
 def flag_quarantined(records: DataFrame) -> DataFrame:

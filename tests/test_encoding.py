@@ -1,6 +1,6 @@
 import pytest
 
-from churnworks.operators import encoding, joins
+from churnworks.operators import joins, layout
 from churnworks.operators.encoding import FEATURES, Encoder
 from churnworks.runtime import small_table
 from tests.helpers import by_key, rows_of
@@ -20,7 +20,7 @@ UNSEEN = [(6, float("nan"), "Huge", "post", 0.6, False), (7, None, None, None, N
 def any_vocabulary_size(request, monkeypatch):
     """Run a test through each of the ways in which a vocabulary reaches the rows."""
     if request.param != "inline":
-        monkeypatch.setattr(encoding, "INLINE_CATEGORIES", 2)
+        monkeypatch.setattr(layout, "INLINE_CATEGORIES", 2)
     if request.param == "shuffled":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     return request.param
