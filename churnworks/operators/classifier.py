@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import predicted_class
+from churnworks.functions.values import text_literal
 from churnworks.operators.encoding import Encoder
 from churnworks.operators.forest import TRAINING_TASKS, Forest, ForestSettings
 from churnworks.operators.leaks import TRAINING_LEAKS
 from churnworks.runtime import concurrently
-from churnworks.schema import KEY
+from churnworks.schema import KEY, find_column
 from churnworks.sources.store import Store
 
 
@@ -54,6 +55,13 @@ class ChurnClassifier:
         """
         return self.score_vectors(self.encoder.with_vector(df, permitted_inputs(inputs or df.columns)))
 
+    def score_without_each_input(self, df: DataFrame) -> DataFrame:
+        """Score every row once per ``source_column`` of the model, as if the table lacked that one column."""
+        inputs, sources = permitted_inputs(df.columns), list(self.encoder.source_columns())
+        only_if = {find_column(df, name): f"source_column != {text_literal(name)}" for name in sources}
+        repeated = df.withColumn("source_column", F.explode(F.lit(sources)))
+        return self.score_vectors(self.encoder.with_vector(repeated, inputs, only_if))
+
     def score_vectors(self, encoded: DataFrame) -> DataFrame:
         scored = self.forest.with_probability(encoded, self.encoder.slots)
         return scored.withColumn("prediction", predicted_class(F.col("probability")))

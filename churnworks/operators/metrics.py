@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import CLASS_NAMES, RISK_BANDS, risk_band
+from churnworks.functions.values import array_of, number_literal
 from churnworks.runtime import small_table
 from churnworks.schema import LABEL
 
@@ -14,6 +15,8 @@ from churnworks.schema import LABEL
 OUTCOMES = {(0, 0): "tn", (0, 1): "fp", (1, 0): "fn", (1, 1): "tp"}
 ALL_ROWS = "tn + fp + fn + tp"
 
+THRESHOLD_STEPS = 20
+
 
 def _ratio(dividend: str, divisor: str) -> str:
     return f"coalesce(try_divide({dividend}, {divisor}), 0D)"
@@ -29,10 +32,13 @@ def _class_measures(label: int) -> dict[str, str]:
     }
 
 
-def outcome_counts(scored: DataFrame, *by: str) -> DataFrame:
-    """True and false positives and negatives of ``prediction``, overall or per group."""
+def outcome_counts(scored: DataFrame, *by: str, weight: str = "1") -> DataFrame:
+    """True and false positives and negatives of ``prediction``, overall or per group.
+
+    ``weight`` is SQL for the number of customers that a row stands for.
+    """
     counts = [
-        F.expr(f"count_if({LABEL} = {actual} AND prediction = {predicted}) AS {name}")
+        F.expr(f"coalesce(sum(IF({LABEL} = {actual} AND prediction = {predicted}, {weight}, 0)), 0) AS {name}")
         for (actual, predicted), name in OUTCOMES.items()
     ]
     return scored.groupBy(*by).agg(*counts)
@@ -93,3 +99,14 @@ def calibration(scored: DataFrame) -> DataFrame:
         F.expr(f"avg({LABEL}) AS churn_rate"),
         F.expr("avg(probability) AS mean_probability"),
     )
+
+
+def counts_by_threshold(scored: DataFrame, steps: int = THRESHOLD_STEPS) -> DataFrame:
+    """``outcome_counts`` for each ``threshold`` from 1/steps up, if class 1 meant a probability above it.
+
+    Rows are counted once, by how many thresholds they exceed, and only those few counts are repeated.
+    """
+    thresholds = array_of(number_literal(step / steps) for step in range(1, steps))
+    exceeded = F.expr(f"size(filter({thresholds}, threshold -> probability > threshold)) AS exceeded")
+    bins = scored.groupBy(exceeded, LABEL).count().selectExpr("*", f"posexplode({thresholds}) AS (place, threshold)")
+    return outcome_counts(bins.selectExpr("*", "int(place < exceeded) AS prediction"), "threshold", weight="count")

@@ -73,6 +73,13 @@ class Centres:
         assigned = with_sql(nearest, {"segment": "_nearest.segment", "distance": "sqrt(_nearest.square)"})
         return assigned.drop("_nearest", *numbers)
 
+    def migration_to(self, newer: "Centres", df: DataFrame) -> DataFrame:
+        """The ``customers`` for each pair of ``from_segment`` and ``to_segment``, and their share of the former."""
+        before = self.assign(df).withColumnRenamed("segment", "from_segment")
+        moves = newer.assign(before).groupBy("from_segment", F.col("segment").alias("to_segment"))
+        counts = moves.agg(F.count("*").alias("customers"))
+        return counts.selectExpr("*", "customers / sum(customers) OVER (PARTITION BY from_segment) AS share")
+
     def profile(self, df: DataFrame) -> DataFrame:
         """Each segment's size, churn rate and typical buying behaviour, empty segments included."""
         means = {"churn_rate": LABEL, **{f"mean_{name}": name for name in PROFILED_COLUMNS}}

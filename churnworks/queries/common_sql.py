@@ -118,25 +118,29 @@ def derived(source: str, date_column: str) -> str:
               FROM {with_date(source, date_column)}))"""
 
 
-def saved_features(source: str, key: str, numbers: Iterable[str], texts: Iterable[str]) -> str:
-    """``id, feature, slot, value`` of the saved encoder, for a table that has only the given inputs."""
+def saved_features(source: str, key: str, numbers: list[str], texts: list[str], absent: str = "NULL") -> str:
+    """``id, feature, slot, value`` of the saved encoder, for a table that has only the given inputs.
+
+    ``absent`` is SQL for the name of one more input that a row lacks.
+    """
     return f"""(
         SELECT id, feature, slot,
                CASE WHEN source_column NOT IN ({each([*numbers, *texts], "'@'")}) THEN 0
+                    WHEN source_column = absent THEN 0
                     WHEN kind = 'remainder' THEN coalesce(number, 0)
                     WHEN kind = 'onehot' THEN coalesce(text = categories[1], false)::INT
                     ELSE coalesce(list_position(categories, text), 0) - 1 END::DOUBLE AS value
-        FROM (SELECT {key} AS id, saved_encoder.*,
+        FROM (SELECT {key} AS id, {absent} AS absent, saved_encoder.*,
                      CASE source_column {each(numbers, "WHEN '@' THEN @::DOUBLE", " ")} END AS number,
                      CASE source_column {each(texts, "WHEN '@' THEN @", " ")} END AS text
               FROM {source}, saved_encoder))"""
 
 
-def scored(source: str, key: str, numbers: Iterable[str], texts: Iterable[str]) -> str:
+def scored(source: str, key: str, numbers: list[str], texts: list[str], absent: str = "NULL") -> str:
     """The table with ``p``, the saved forest's probability, found by walking every tree."""
     return f"""(
         WITH RECURSIVE inputs AS MATERIALIZED (FROM {source}),
-        cells AS MATERIALIZED {saved_features("inputs", key, numbers, texts)},
+        cells AS MATERIALIZED {saved_features("inputs", key, numbers, texts, absent)},
         nodes AS MATERIALIZED (FROM saved_forest LEFT JOIN saved_encoder USING (feature)),
         walk(id, tree_no, node_no) AS (
             SELECT {key}, tree_no, node_no FROM inputs, nodes WHERE node_no = 0

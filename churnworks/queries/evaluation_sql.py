@@ -1,6 +1,15 @@
 """The evaluation queries in DuckDB SQL."""
 
-from churnworks.queries.common_sql import RISKS, SCORED_HOLDOUT, SCORED_REQUESTS, each, risk_of
+from churnworks.queries.common_sql import (
+    CATEGORIES,
+    MODEL_NUMBERS,
+    RISKS,
+    SCORED_HOLDOUT,
+    SCORED_REQUESTS,
+    each,
+    risk_of,
+    scored,
+)
 
 _PREDICTIONS = f"(SELECT *, (p > 0.5)::INT AS prediction FROM {SCORED_HOLDOUT})"
 _MEASURES = ['"precision"', "recall", "f1"]
@@ -43,6 +52,23 @@ BAND_CALIBRATION = f"""
            avg(p) AS mean_probability
     FROM {RISKS} LEFT JOIN {SCORED_HOLDOUT} ON risk = {risk_of("p")} GROUP BY risk"""
 
+THRESHOLD_SCORES = f"""
+    SELECT threshold, sum(prediction)::BIGINT AS offers, avg((churn = prediction)::INT) AS accuracy, {_measures_of("1")}
+    FROM (SELECT churn, step / 20 AS threshold, (p > threshold)::INT AS prediction
+          FROM {SCORED_HOLDOUT}, range(1, 20) steps(step))
+    GROUP BY threshold"""
+
+_EACH_INPUT_LEFT_OUT = """(
+    SELECT row_number() OVER () AS trial, *
+    FROM cohort_test, (SELECT DISTINCT source_column AS left_out FROM saved_encoder))"""
+
+SCORES_WITHOUT_EACH_INPUT = f"""
+    SELECT left_out AS source_column, count(*) AS customers, sum(churn)::BIGINT AS churned,
+           avg((churn = prediction)::INT) AS accuracy, {_measures_of("1")}
+    FROM (SELECT *, (p > 0.5)::INT AS prediction
+          FROM {scored(_EACH_INPUT_LEFT_OUT, "trial", MODEL_NUMBERS, CATEGORIES, absent="left_out")})
+    GROUP BY left_out"""
+
 FORM_OUTCOMES = f"""
     SELECT risk, count(p) AS requests, count(DISTINCT customerid) AS customers,
            count(DISTINCT customerid) FILTER (WHERE churn = 1) AS churned, churned / nullif(customers, 0) AS churn_rate

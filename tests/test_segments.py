@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -77,13 +79,25 @@ def test_rare_points_get_segments_even_if_the_seeding_sample_misses_them(spark,
     assert clusterings[4].sizes == clusterings[6].sizes == [3000, 1, 1, 3000]
 
 
-def test_a_refresh_equals_plain_iteration_from_the_saved_centres(spark, odd_tables):
-    points = training_points(odd_tables)
-    saved = run_sql("FROM saved_centroids", odd_tables).to_pandas()
+def refresh_path(folder: str) -> list[np.ndarray]:
+    """The saved centres, followed by the centres after each iteration of a refresh."""
+    points, saved = training_points(folder), run_sql("FROM saved_centroids", folder).to_pandas()
     path = [saved.pivot(index="segment", columns="source_column", values="coordinate")[MODEL_NUMBERS].to_numpy()]
     while len(path) < 2 or np.square(path[-1] - path[-2]).sum() > 1e-4 * points.var(axis=0).mean():
         path.append(means_of(points, path[-1]))
+    return path
+
 
+def test_migration_counts_the_moves_between_saved_and_refreshed_segments(spark, small_tables):
+    everyone = run_sql("FROM cohort_train UNION ALL FROM cohort_test", small_tables).to_pandas()[MODEL_NUMBERS]
+    first, *_, last = refresh_path(small_tables)
+    before, after = (distances(everyone.to_numpy(), centres).argmin(axis=1) for centres in (first, last))
+    expected = [(*move, n, n / (before == move[0]).sum()) for move, n in Counter(zip(before, after)).items()]
+    assert sorted(segmentation.segment_migration(spark, small_tables).collect()) == sorted(expected)
+
+
+def test_a_refresh_equals_plain_iteration_from_the_saved_centres(spark, odd_tables):
+    points, path = training_points(odd_tables), refresh_path(odd_tables)
     result = segmentation.kmeans_refresh(spark, odd_tables).toPandas().pivot(index="segment", columns="source_column")
     np.testing.assert_allclose(result["coordinate"][MODEL_NUMBERS], path[-1], atol=1e-9)
     assert set(result["rounds"]["age"]) == {len(path) - 1}
