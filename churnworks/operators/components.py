@@ -7,11 +7,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnworks.functions.values import array_of, as_number, with_sql_once
-from churnworks.operators.correlation import co_moments
+from churnworks.operators.correlation import correlations
 from churnworks.operators.matrices import from_matrix, to_matrix
 from churnworks.operators.scaling import Scale, Scaler
 from churnworks.runtime import concurrently, small_table
@@ -22,6 +22,10 @@ VARIANCE_TARGET = 0.95
 COMPONENTS_SCHEMA = "component int, variance double, kept boolean, loadings array<double>"
 
 
+def _scale_of(moments: Row) -> Scale:
+    return Scale(moments.mean_a, (moments.squares_a / moments.n) ** 0.5) if moments.n else Scale(0.0, 0.0)
+
+
 @dataclass(frozen=True)
 class Components:
     """All components by descending variance, one direction per row, of which the first ``kept`` are used."""
@@ -43,19 +47,26 @@ class Components:
         count: int | None = None,
         variance_target: float = VARIANCE_TARGET,
     ) -> Self:
-        """Keep ``count`` components, or the fewest that reach the target (all of them if none do).
+        """Keep ``count`` components, or the fewest that reach the target (all of them if none do)."""
+        return cls.from_correlations(correlations(train, columns), columns, count, variance_target)
+
+    @classmethod
+    def from_correlations(
+        cls,
+        triangle: DataFrame,
+        columns: Sequence[str],
+        count: int | None = None,
+        variance_target: float = VARIANCE_TARGET,
+    ) -> Self:
+        """``fit`` from correlations that were already measured, perhaps over more columns than these.
 
-        The covariance of standardised columns is their correlation, so one scan fits the scaler and the
-        components together, and only a columns-by-columns matrix leaves the executors.
+        The covariance of standardised columns is their correlation, so no further scan is needed.
         """
-        covariance, scales = np.zeros((len(columns), len(columns))), {}
-        for pair in sorted(co_moments(train, columns).collect()):
-            covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = pair.r or 0.0
-            if pair.a == pair.b:
-                scale = Scale(pair.mean_a, (pair.squares_a / pair.n) ** 0.5) if pair.n else Scale(0.0, 0.0)
-                scales[columns[pair.a]] = scale
-
-        values, vectors = np.linalg.eigh(covariance)
+        pairs = {frozenset((row.column_a, row.column_b)): row for row in triangle.collect()}
+        covariance = np.array([pairs[frozenset((a, b))].r or 0.0 for a in columns for b in columns])
+        scales = {name: _scale_of(pairs[frozenset([name])]) for name in columns}
+
+        values, vectors = np.linalg.eigh(covariance.reshape(len(columns), len(columns)))
         variances, directions = np.maximum(values[::-1], 0.0), vectors.T[::-1].copy()
         for direction in directions:
             # The sign is arbitrary, so fix it: the largest entry, or the first of equal ones, is positive.

@@ -77,10 +77,11 @@ def _merge_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.concatenate([left[:1] + right[:1], left[1:3] + share * step, left[3:] + right[3:] + between])
 
 
-def co_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``MOMENTS`` and the correlation ``r`` for each pair of column positions ``a <= b``.
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The upper *triangle* of the correlation matrix, from which the reports below are drawn.
 
-    One scan serves all pairs: each task sums up its rows with matrix products and emits one row per pair.
+    For each pair of positions ``a <= b`` it has ``column_a``, ``column_b``, the ``MOMENTS`` and ``r``. One scan
+    serves all pairs: each task sums up its rows with matrix products and emits one row per pair.
     """
     width = len(columns)
     schema = "a int, b int, " + ", ".join(f"{name} double" for name in MOMENTS)
@@ -113,21 +114,19 @@ def co_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("sum(products + n * (mean_a - centre_a) * (mean_b - centre_b)) AS products"),
     )
     r = "IF(a = b, 1D, greatest(-1D, least(1D, products / sqrt(squares_a) / sqrt(squares_b))))"
-    return merged.selectExpr("*", f"CASE WHEN squares_a > 0 AND squares_b > 0 THEN {r} END AS r")
-
-
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The upper triangle of the correlation matrix: ``a, b, column_a, column_b, pair_count, r``."""
     names = array_of(map(text_literal, columns), "string")
-    return co_moments(df, columns).selectExpr(
-        "a", "b", f"{names}[a] AS column_a", f"{names}[b] AS column_b", "n AS pair_count", "r"
+    return merged.selectExpr(
+        "*",
+        f"{names}[a] AS column_a",
+        f"{names}[b] AS column_b",
+        f"CASE WHEN squares_a > 0 AND squares_b > 0 THEN {r} END AS r",
     )
 
 
 def full_matrix(triangle: DataFrame) -> DataFrame:
     """One row per ordered pair of columns, which is the data of a heat map."""
     both_ways = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
-    return triangle.selectExpr(f"inline(array_distinct({both_ways}))", "pair_count", "r")
+    return triangle.selectExpr(f"inline(array_distinct({both_ways}))", "n AS pair_count", "r")
 
 
 def correlated_pairs(triangle: DataFrame, threshold: float = REPORTED_CORRELATION) -> DataFrame:

@@ -53,18 +53,21 @@ def nearest_donors(
     Matrix products only shortlist donors. Their distances are then taken from plain differences, so the
     result does not depend on which rows happen to share a task.
     """
+    found = [[np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)]]
+    if not len(donors) or not len(points):
+        return found[0]
     tree = BoxTree.grow(donors, LEAF_ROWS)
     members = _group_rows(tree.locate(donors))
     blocks = {leaf: donors[rows] for leaf, rows in members.items()}
     boxes = [(len(b), (~np.isnan(b)).sum(axis=0), np.fmin.reduce(b), np.fmax.reduce(b)) for b in blocks.values()]
     tree.add_boxes(list(blocks), *zip(*boxes))
     reach = reach.copy()
-    found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
 
     def compare(leaf: int, rows: np.ndarray) -> None:
         block = blocks[leaf]
         rough, error = _rough_distances(points[rows], block)
-        rough += (block.T * 0.0)[wanted[rows]]
+        # NaN marks a donor as ineligible: it fails every comparison and sorts last.
+        rough += np.where(np.isnan(block.T), np.nan, 0.0)[wanted[rows]]
         if len(block) >= k:
             crowded = np.flatnonzero((rough <= reach[rows, None]).sum(axis=1) >= k)
             kth = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]

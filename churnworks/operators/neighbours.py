@@ -12,10 +12,11 @@ with many donors or many visitors is spread over several tasks, so no task outgr
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from typing import Self
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
@@ -25,22 +26,82 @@ from churnworks.functions.values import array_of, int_array, with_sql
 from churnworks.operators.box_tree import BoxTree
 from churnworks.operators.local_search import nearest_donors
 from churnworks.operators.matrices import from_matrix, to_matrix
-from churnworks.runtime import concurrently, materialize
+from churnworks.runtime import materialize
 from churnworks.sources.store import Store
 
+# Regions aim at this many donors, within these bounds on their number. The upper bound also limits the sample
+# from which they are drawn and the tree that is broadcast; beyond it, regions grow and are cut into shards.
 REGION_DONORS = 100_000
 MIN_REGIONS = 6
-
-# This bounds the sample from which regions are drawn, and the tree and task counts that are broadcast.
 MAX_REGIONS = 16_384
 SAMPLE_PER_REGION = 48
 
+# What one task holds at most, give or take the unevenness of hashing.
 TASK_DONORS = 500_000
 TASK_GAPS = 50_000
 
+# A gap on its way to a region. Only donors within ``reach`` can still be among its nearest.
 VISIT_SCHEMA = "point array<double>, wanted int, region int, reach double"
 
 
+def _draw_regions(points: DataFrame, rows: int, width: int) -> BoxTree:
+    """Like the bounds of a range partitioning, regions come from a sample, which decides no result."""
+    size = SAMPLE_PER_REGION * min(max(rows // REGION_DONORS, MIN_REGIONS), MAX_REGIONS)
+    draw = F.xxhash64("donor")
+    sample = points.where(draw / 2.0**64 + 0.5 <= size / max(rows, 1)).orderBy(draw).limit(2 * size)
+    distinct = pd.DataFrame(to_matrix(sample.toArrow()["point"], width)).drop_duplicates()
+    return BoxTree.grow(distinct.to_numpy(), SAMPLE_PER_REGION)
+
+
+def _measure_regions(donors: DataFrame, tree: BoxTree, width: int) -> None:
+    """Record each region's exact counts and bounding box in the tree."""
+    functions = ("count", "min", "max")
+    per_column = [F.expr(f"{array_of(f'{f}(point[{i}])' for i in range(width))} AS {f}") for f in functions]
+    boxes = donors.groupBy("region").agg(F.count("*").alias("size"), *per_column).toArrow()
+    matrices = [to_matrix(boxes[function], width) for function in functions]
+    tree.add_boxes(boxes["region"].to_numpy(), boxes["size"].to_numpy(), *matrices)
+
+
+def _search_task(visitors: pa.Table, donors: pa.Table, width: int, k: int, slack: float) -> pa.Table:
+    """Give each visit its ``nearest`` among these donors, and shorten its ``reach`` if there are k of them."""
+    donors = donors.sort_by("donor")
+    matrix, wanted = to_matrix(donors["point"], width), visitors["wanted"].to_numpy()
+    points, reach = to_matrix(visitors["point"], width), visitors["reach"].to_numpy().copy()
+    rows, chosen, distances = nearest_donors(matrix, points, wanted, reach, k, slack)
+
+    offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
+    satisfied = np.diff(offsets) == k
+    reach[satisfied] = distances[offsets[1:][satisfied] - 1]
+    found = pa.StructArray.from_arrays(
+        [distances, donors["donor"].combine_chunks().take(chosen), matrix[chosen, wanted[rows]]],
+        names=["distance", "donor", "value"],
+    )
+    kept = {name: visitors[name] for name in ("point", "wanted", "region", "shard")}
+    return pa.table({**kept, "reach": reach, "nearest": pa.ListArray.from_arrays(offsets, found)})
+
+
+class _TaskGrid(NamedTuple):
+    """Each region's donors are cut into ``shards`` and its visitors into ``lanes``; a task takes one of each."""
+
+    shards: np.ndarray
+    lanes: np.ndarray
+
+    def deal(self, df: DataFrame, by: str, split_into: str, copied_to: str) -> GroupedData:
+        """Send each row to one shard or lane, by the hash of a column, and to all tasks that work on it."""
+        tasks = self.shards * self.lanes
+        per_region = {"shards": self.shards, "lanes": self.lanes, "first_task": np.cumsum(tasks) - tasks}
+        # As a plain list this reaches the scan, so a small batch of gaps reads few of the saved donors.
+        visited = df.where(f"region IN ({', '.join(map(str, np.flatnonzero(tasks))) or 'NULL'})")
+        placed = with_sql(visited, {name: f"{int_array(values)}[region]" for name, values in per_region.items()})
+        copies = placed.selectExpr(
+            "*",
+            f"int(pmod(xxhash64({by}), {split_into}s)) AS {split_into}",
+            f"explode(sequence(0, {copied_to}s - 1)) AS {copied_to}",
+        )
+        numbered = copies.selectExpr(*df.columns, "shard", "first_task + shard * lanes + lane AS task")
+        return numbered.repartitionById(max(int(tasks.sum()), 1), "task").groupBy("task")
+
+
 @dataclass(frozen=True)
 class DonorIndex:
     """``donors`` has the columns ``donor, point, region``; ``tree`` describes the regions."""
@@ -56,12 +117,7 @@ class DonorIndex:
     @classmethod
     def build(cls, points: DataFrame, rows: int, width: int, k: int) -> Self:
         """Index ``rows`` rows of ``donor, point``, where a point has ``width`` numbers or nulls."""
-        regions = min(max(rows // REGION_DONORS, MIN_REGIONS), MAX_REGIONS)
-        # Like the bounds of a range partitioning, the sample decides where donors go but no result.
-        draws = points.select(F.xxhash64("donor").alias("draw"), "point").orderBy("draw")
-        share = min(1.0, regions * SAMPLE_PER_REGION / max(rows, 1))
-        sample = draws.where(F.col("draw") / 2.0**64 + 0.5 <= share).limit(2 * regions * SAMPLE_PER_REGION)
-        tree = BoxTree.grow(to_matrix(sample.toArrow()["point"], width), SAMPLE_PER_REGION)
+        tree = _draw_regions(points, rows, width)
         shared = points.sparkSession.sparkContext.broadcast(tuple(tree))
 
         @F.arrow_udf("int")
@@ -73,24 +129,14 @@ class DonorIndex:
         copy = "row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY donor)"
         copies = points.selectExpr("*", f"{copy} AS copy")
         donors = materialize(copies.where(f"copy <= {k}").select("donor", "point", region_of("point").alias("region")))
-
-        def per_column(function: str) -> str:
-            return f"{array_of(f'{function}(point[{place}])' for place in range(width))} AS {function}"
-
-        summaries = [F.expr(per_column(function)) for function in ("count", "min", "max")]
-        boxes = donors.groupBy("region").agg(F.count("*").alias("size"), *summaries).toArrow()
-        ranges = [to_matrix(boxes[name], width) for name in ("count", "min", "max")]
-        tree.add_boxes(boxes["region"].to_numpy(), boxes["size"].to_numpy(), *ranges)
+        _measure_regions(donors, tree, width)
         return cls(donors, tree, k)
 
     def save(self, store: Store) -> None:
         arrays = {name: from_matrix(a) if a.ndim == 2 else a for name, a in self.tree._asdict().items()}
         nodes = store.spark.createDataFrame(pa.table({"node": np.arange(len(self.tree.child)), **arrays}))
-        writes = [
-            partial(store.write, "saved_regions", nodes.withColumn("k", F.lit(self.k)).coalesce(1)),
-            partial(store.write, "saved_donors", self.donors.sortWithinPartitions("region")),
-        ]
-        concurrently(store.spark, writes)
+        regions = nodes.withColumn("k", F.lit(self.k)).coalesce(1)
+        store.write_all({"saved_regions": regions, "saved_donors": self.donors.sortWithinPartitions("region")})
 
     @classmethod
     def load(cls, store: Store) -> Self:
@@ -142,50 +188,16 @@ class DonorIndex:
         return at_home.select("point", "wanted", "region", "reach").mapInArrow(within_reach, VISIT_SCHEMA)
 
     def _visit(self, visits: DataFrame, slack: float) -> DataFrame:
-        """Bring each visit together with its region's donors.
-
-        A region is a grid of tasks: its donors are cut into shards and its visitors into lanes.
-        """
+        """Bring each visit together with its region's donors."""
         width, k = self.width, self.k
-
-        def search_task(visitors: pa.Table, donors: pa.Table) -> pa.Table:
-            donors = donors.sort_by("donor")
-            matrix, wanted = to_matrix(donors["point"], width), visitors["wanted"].to_numpy()
-            points, reach = to_matrix(visitors["point"], width), visitors["reach"].to_numpy().copy()
-            rows, chosen, distances = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
-            if len(matrix) and len(points):
-                rows, chosen, distances = nearest_donors(matrix, points, wanted, reach, k, slack)
-            offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
-            satisfied = np.diff(offsets) == k
-            reach[satisfied] = distances[offsets[1:][satisfied] - 1]
-            found = pa.StructArray.from_arrays(
-                [distances, donors["donor"].combine_chunks().take(chosen), matrix[chosen, wanted[rows]]],
-                names=["distance", "donor", "value"],
-            )
-            kept = {name: visitors[name] for name in ("point", "wanted", "region", "shard")}
-            return pa.table({**kept, "reach": reach, "nearest": pa.ListArray.from_arrays(offsets, found)})
-
-        shards = (self.tree.size // TASK_DONORS + 1).astype(int)
-        lanes = np.zeros_like(shards)
+        grid = _TaskGrid((self.tree.size // TASK_DONORS + 1).astype(int), np.zeros(len(self.tree.size), dtype=int))
         for region, count in visits.groupBy("region").count().collect():
-            lanes[region] = count // TASK_GAPS + 1
-        ends = np.cumsum(shards * lanes)
-        grid = {"shards": shards, "lanes": lanes, "first_task": ends - shards * lanes}
-        grid = {name: f"{int_array(per_region)}[region]" for name, per_region in grid.items()}
-        # As a plain list this reaches the scan, so a small batch of gaps reads few of the saved donors.
-        visited = f"region IN ({', '.join(map(str, np.flatnonzero(lanes))) or 'NULL'})"
-
-        def tasks(df: DataFrame, identity: str, split_into: str, copied_to: str) -> GroupedData:
-            placed = with_sql(df.where(visited), grid).selectExpr(
-                "*",
-                f"int(pmod(xxhash64({identity}), {split_into}s)) AS {split_into}",
-                f"explode(sequence(0, {copied_to}s - 1)) AS {copied_to}",
-            )
-            numbered = placed.selectExpr(*df.columns, "shard", "first_task + shard * lanes + lane AS task")
-            return numbered.repartitionById(max(int(ends[-1]), 1), "task").groupBy("task")
+            grid.lanes[region] = count // TASK_GAPS + 1
 
+        visitors = grid.deal(visits, by="point", split_into="lane", copied_to="shard")
+        donors = grid.deal(self.donors, by="donor", split_into="shard", copied_to="lane")
         donor_type = self.donors.schema["donor"].dataType.simpleString()
-        schema = f"""point array<double>, wanted int, region int, shard int, reach double,
-                     nearest array<struct<distance: double, donor: {donor_type}, value: double>>"""
-        visitors, donors = tasks(visits, "point", "lane", "shard"), tasks(self.donors, "donor", "shard", "lane")
-        return visitors.cogroup(donors).applyInArrow(search_task, schema)
+        nearest = f"nearest array<struct<distance: double, donor: {donor_type}, value: double>>"
+        return visitors.cogroup(donors).applyInArrow(
+            lambda left, right: _search_task(left, right, width, k, slack), f"{VISIT_SCHEMA}, shard int, {nearest}"
+        )

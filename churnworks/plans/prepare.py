@@ -4,7 +4,7 @@ Its output folder holds:
 
 * ``cohort_train``, ``cohort_test``: the unscaled splits. ``was_missing`` lists each record's filled features.
 * ``components_train``, ``components_test``: the same records as principal components.
-* ``quarantine``: overlong lines and unlabelled records, each with its ``reason``.
+* ``quarantine``: overlong lines and unlabelled records, each with its ``quarantine_reason``.
 * ``models/``: the imputers, the scaler and the components.
 * ``reports/``: split sizes, correlations, the leak check and the explained variance.
 """
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnworks.functions.values import array_of, parse_number, quote, text_literal
 from churnworks.operators import correlation, profiling, sampling
@@ -29,6 +30,7 @@ from churnworks.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+REASON = "quarantine_reason"
 WAS_MISSING = "was_missing"
 NOT_FEATURES = (LINE_ID, LABEL, SPLIT, WAS_MISSING)
 
@@ -49,13 +51,13 @@ def _with_reason(records: DataFrame) -> DataFrame:
         WHEN {OVERLONG} IS NOT NULL THEN 'overlong line'
         WHEN NOT coalesce({label} IN (0, 1), false) THEN 'no label'
     END"""
-    return records.selectExpr("*", f"{reason} AS quarantine_reason")
+    return records.selectExpr("*", f"{reason} AS {REASON}")
 
 
 def _candidate_features(records: DataFrame, settings: PreparationSettings) -> DataFrame:
     """The usable records, typed and extended, without leaking and uninformative columns."""
-    schema = infer_schema(records.drop("quarantine_reason"))
-    usable = records.where("quarantine_reason IS NULL").drop("quarantine_reason", OVERLONG)
+    schema = infer_schema(records.drop(REASON))
+    usable = records.where(f"{REASON} IS NULL").drop(REASON, OVERLONG)
     derived = derive_features(with_clean_label(typed(usable, schema)))
     table = materialize(separate_label(drop_leaks(derived, settings.leaks, keep=(LINE_ID, LABEL)), LINE_ID))
     verdicts = profiling.judge_information(table, feature_columns(table, NOT_FEATURES), settings.sparse_share)
@@ -70,8 +72,7 @@ def _note_gaps(table: DataFrame) -> DataFrame:
 def write_components(splits: Splits, components: Components, output: Store) -> Splits:
     """Write each split as its key and component scores, and return the written tables."""
     tables = [components.transform(side).select(quote(splits.key), *components.names) for side in splits]
-    writes = [partial(output.write, f"components_{side}", table) for side, table in zip(SIDES, tables)]
-    return Splits(*concurrently(output.spark, writes))
+    return Splits(*output.write_all({f"components_{side}": table for side, table in zip(SIDES, tables)}).values())
 
 
 def summarise_splits(splits: Splits) -> DataFrame:
@@ -89,6 +90,26 @@ def summarise_splits(splits: Splits) -> DataFrame:
     return splits.stacked().selectExpr(f"inline(array({', '.join(summaries)}))")
 
 
+def _fill(table: DataFrame, models: Store) -> DataFrame:
+    """Fill both splits' gaps from the training records, saving the imputers meanwhile."""
+    numeric, text = numeric_columns(table, NOT_FEATURES), text_columns(table, NOT_FEATURES)
+    imputer = Imputer.fit(Splits.unstack(table).train, numeric, text, LINE_ID)
+    steps = [lambda: materialize(imputer.transform(_note_gaps(table))), partial(imputer.save, models)]
+    return concurrently(models.spark, steps)[0]
+
+
+def _report_correlations(triangle: DataFrame, kept: list[str], reports: Store) -> None:
+    """Write the correlations among all numeric features, and those of the ``kept`` ones with the label."""
+    among_features, with_label = (triangle.where(f"column_b {test} '{LABEL}'") for test in ("!=", "="))
+    scores = with_label.where(F.col("column_a").isin(kept)).selectExpr("column_a AS feature", "abs(r) AS abs_r")
+    tables = {
+        "label_correlations": correlation.strongest(scores),
+        "correlation_matrix": correlation.full_matrix(among_features),
+        "correlated_pairs": correlation.correlated_pairs(among_features),
+    }
+    correlation.warn_about_leak(reports.write_all(tables)["label_correlations"])
+
+
 def prepare(records: DataFrame, output: Store, settings: PreparationSettings = PreparationSettings()) -> Splits:
     """Prepare numbered text records of the raw export, and return the written splits.
 
@@ -96,43 +117,27 @@ def prepare(records: DataFrame, output: Store, settings: PreparationSettings = P
     """
     spark, models, reports = output.spark, output.child("models"), output.child("reports")
     records = materialize(_with_reason(records))
-    table = sampling.with_split(_candidate_features(records, settings), LINE_ID, settings.test_share, settings.seed)
-
-    numeric, text = numeric_columns(table, NOT_FEATURES), text_columns(table, NOT_FEATURES)
-    imputer = Imputer.fit(Splits.unstack(table).train, numeric, text, LINE_ID)
-    filled = materialize(imputer.transform(_note_gaps(table)))
-
-    triangle = pin(correlation.correlations(Splits.unstack(filled).train, numeric))
-    verdicts = correlation.judge_collinearity(triangle, settings.collinear_correlation)
+    quarantine = partial(output.write, "quarantine", records.where(f"{REASON} IS NOT NULL"))
+    candidates, _ = concurrently(spark, [partial(_candidate_features, records, settings), quarantine])
+    filled = _fill(sampling.with_split(candidates, LINE_ID, settings.test_share, settings.seed), models)
+
+    # One scan of the training records serves the collinearity check, the leak check and the components.
+    numeric = numeric_columns(filled, NOT_FEATURES)
+    triangle = pin(correlation.correlations(Splits.unstack(filled).train, [*numeric, LABEL]))
+    verdicts = correlation.judge_collinearity(triangle.where(f"column_b != '{LABEL}'"), settings.collinear_correlation)
     splits = Splits.unstack(correlation.drop_collinear(filled, verdicts))
-    numeric = numeric_columns(splits.train, NOT_FEATURES)
-
-    def check_for_leaks() -> None:
-        ranking = correlation.strongest(correlation.label_correlations(splits.train, numeric))
-        correlation.warn_about_leak(reports.write("label_correlations", ranking))
-
-    def reduce_to_components() -> None:
-        components = Components.fit(splits.train, numeric, variance_target=settings.variance_target)
-        outputs = [
-            partial(components.save, models),
-            partial(write_components, splits, components, output),
-            partial(reports.write, "explained_variance", components.explained_variance(spark)),
-        ]
-        concurrently(spark, outputs)
-
-    written, *_ = concurrently(
-        spark,
-        [
-            partial(splits.save, output),
-            reduce_to_components,
-            check_for_leaks,
-            partial(imputer.save, models),
-            partial(output.write, "quarantine", records.where("quarantine_reason IS NOT NULL")),
-            partial(reports.write, "split_summary", summarise_splits(splits)),
-            partial(reports.write, "correlation_matrix", correlation.full_matrix(triangle)),
-            partial(reports.write, "correlated_pairs", correlation.correlated_pairs(triangle)),
-        ],
-    )
+    kept = numeric_columns(splits.train, NOT_FEATURES)
+    components = Components.from_correlations(triangle, kept, variance_target=settings.variance_target)
+
+    summaries = {"split_summary": summarise_splits(splits), "explained_variance": components.explained_variance(spark)}
+    outputs = [
+        partial(splits.save, output),
+        partial(write_components, splits, components, output),
+        partial(components.save, models),
+        partial(reports.write_all, summaries),
+        partial(_report_correlations, triangle, kept, reports),
+    ]
+    written, *_ = concurrently(spark, outputs)
     log.info("Prepared %d features in %s", len(feature_columns(written.train, NOT_FEATURES)), output.folder)
     return written
 

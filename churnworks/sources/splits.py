@@ -57,8 +57,7 @@ class Splits(NamedTuple):
 
     def save(self, store: Store) -> Self:
         """Write both sides in place of earlier ones and return the written copy."""
-        writes = [partial(store.write, f"cohort_{side}", df) for side, df in zip(SIDES, self)]
-        return type(self)(*concurrently(store.spark, writes))
+        return type(self)(*store.write_all({f"cohort_{side}": df for side, df in zip(SIDES, self)}).values())
 
     @classmethod
     def load_csv(cls, store: Store) -> Self:

@@ -2,13 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnworks.runtime import shared_folder
+from churnworks.runtime import concurrently, shared_folder
 
 # What Spark leaves in an output folder: data files, commit markers and partition folders.
 SPARK_OUTPUT_ENTRY = re.compile(r"part-\d+|[_.]|\w+=")
@@ -83,6 +85,10 @@ class Store:
         df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``write`` several tables side by side."""
+        return dict(zip(tables, concurrently(self.spark, [partial(self.write, *table) for table in tables.items()])))
+
     def mark(self, marker: str) -> None:
         """Leave an empty file, to tell later readers that everything written before it is complete."""
         system, location = _locate(self.spark, self.path(marker))
