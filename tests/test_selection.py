@@ -81,7 +81,7 @@ def test_correlations_survive_offsets_outliers_and_columns_that_are_constant_onl
         shared = matrix[:, [pair.a, pair.b]]
         shared = shared[~np.isnan(shared).any(axis=1)]
         defined = len(shared) > 1 and np.ptp(shared, axis=0).all()
-        assert pair.pair_count == len(shared)
+        assert pair.n == len(shared)
         assert pair.r == (pytest.approx(np.corrcoef(shared.T)[0, 1], abs=1e-8) if defined else None)
 
 
