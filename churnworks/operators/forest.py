@@ -77,8 +77,12 @@ class _Trees(NamedTuple):
             nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no", "left_no", "right_no")
         )
         is_leaf, roots = left < 0, np.flatnonzero(node == 0)
-        targets = np.where(is_leaf[:, None], node[:, None], np.column_stack([left, right]))
-        children = np.searchsorted((tree << 32) + node, (tree[:, None] << 32) + targets)
+        ids = (tree << 32) + node
+        child_ids = (tree[:, None] << 32) + np.where(is_leaf[:, None], node[:, None], np.column_stack([left, right]))
+        children = np.searchsorted(ids, child_ids)
+        ways_in = np.bincount(np.concatenate([roots, children[~is_leaf].ravel()]))
+        if (ids.take(children, mode="clip") != child_ids).any() or (ways_in > 1).any():
+            raise ValueError("The forest's nodes do not form whole trees")
 
         features = nodes["feature"].combine_chunks().dictionary_encode()
         slot = np.array([slots.get(name, -1) for name in features.dictionary.to_pylist()])[features.indices]

@@ -158,6 +158,7 @@ class DonorIndex:
         # One shard's bound is as valid as another's, and following just one avoids visiting a region twice.
         further = materialize(self._further_visits(at_home.where("shard = 0"), slack))
         met = at_home.unionByName(self._visit(further, slack).where("size(nearest) > 0"))
+        # A gap has met at most k donors in each task that it visited.
         best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, self.k)
         return met.groupBy("point", "wanted").agg(best.alias("nearest"))
 

@@ -31,6 +31,9 @@ RANKED_ROWS = 1_000_000
 
 ClassSizes = dict[int, int]
 
+# From the class sizes to the places, per class, at which the parts after the first begin.
+PartStarts = Callable[[ClassSizes], dict[int, list[int]]]
+
 
 class _Cut(NamedTuple):
     """The row at zero-based ``place`` among the ``size`` rows of a class whose hash starts with ``bucket``."""
@@ -50,7 +53,7 @@ class _Cut(NamedTuple):
         return _Cut(self.label, bucket, place, histogram[self.label, bucket])
 
 
-def _rows_at_cuts(drawn: DataFrame, places: Callable[[ClassSizes], dict[int, list[int]]]) -> list[Row]:
+def _rows_at_cuts(drawn: DataFrame, places: PartStarts) -> list[Row]:
     """Find the ``label, draw`` of the first row after each cut; a cut at the end of its class has none."""
 
     def bucketed(bits: int, rows: DataFrame) -> DataFrame:
@@ -87,10 +90,8 @@ def _rows_at_cuts(drawn: DataFrame, places: Callable[[ClassSizes], dict[int, lis
     return [found[cut.label, cut.bucket, cut.place] for cut in cuts]
 
 
-def _part_number(
-    df: DataFrame, key: str, seed: int, places: Callable[[ClassSizes], dict[int, list[int]]]
-) -> Column:
-    """A row's part within its class. ``places`` tells, per class, where the parts after the first begin."""
+def _part_number(df: DataFrame, key: str, seed: int, places: PartStarts) -> Column:
+    """A row's part within its class, from 0."""
     key_type = df.selectExpr(quote(key)).schema[0].dataType
     draw = F.expr(f"struct(xxhash64({seed}L, {quote(key)}) AS hash, {quote(key)} AS key)")
     drawn = with_clean_label(df).select(F.col(LABEL).alias("label"), draw.alias("draw"))

@@ -51,7 +51,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small table before costly work on each row. A large one is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if not df.isStreaming and df.rdd.getNumPartitions() < cores else df
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:

@@ -93,6 +93,8 @@ def test_missing_or_mismatched_models_are_refused(customers, classifier, store):
         ChurnClassifier.load(store)
     with pytest.raises(ValueError, match="encoder does not have"):
         ChurnClassifier(Encoder.fit(customers.drop("signal")), classifier.forest).score(customers)
+    with pytest.raises(ValueError, match="whole trees"):
+        ChurnClassifier(classifier.encoder, Forest(classifier.forest.nodes.where("node_no != 2"))).score(customers)
 
 
 def test_the_search_prefers_the_best_and_then_the_simplest_setting(customers):
