@@ -60,11 +60,14 @@ def risk_color(probability: Column) -> Column:
     return F.coalesce(*[F.when(probability >= lowest, color) for lowest, _, color in RISK_BANDS])
 
 
-def segment_labels(segment: Column) -> dict[str, Column]:
-    """A segment's name, description and colour, for ``withColumns``; null for an unnamed number."""
-    columns = zip(("segment_name", "description", "color"), zip(*SEGMENTS))
-    return {name: F.get(F.lit(list(texts)), segment) for name, texts in columns}
-
-
 def segment_name(segment: Column) -> Column:
     return F.get(F.lit([name for name, _, _ in SEGMENTS]), segment)
+
+
+def segment_labels(segment: Column) -> dict[str, Column]:
+    """A segment's name, description and colour, for ``withColumns``; null for an unnamed number."""
+    return {
+        "segment_name": segment_name(segment),
+        "description": F.get(F.lit([description for _, description, _ in SEGMENTS]), segment),
+        "color": F.get(F.lit([color for _, _, color in SEGMENTS]), segment),
+    }

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import round_half_even
@@ -16,6 +16,7 @@ from churnworks.functions.values import array_of, text_literal
 from churnworks.operators.columnwise import aggregate_cells
 from churnworks.operators.features import labelled
 from churnworks.operators.matrices import point_sql, to_matrix
+from churnworks.operators.numbering import top_ranked
 from churnworks.runtime import small_table
 from churnworks.schema import LABEL
 
@@ -193,10 +194,9 @@ def strongest(
 
     Correlations that agree to 12 decimals, like those of complementary indicators, are ordered by name.
     """
-    order = [F.round("abs_r", 12).desc_nulls_last(), "feature"]
-    rank = F.row_number().over(Window.orderBy(*order))
-    ranked = scores.orderBy(*order).limit(top).select("feature", rank.alias("rank"), "abs_r")
-    return ranked.selectExpr("*", f"rank = 1 AND coalesce(abs_r > {threshold}, false) AS suspected")
+    ranked = top_ranked(scores, ["abs_r IS NULL", "-round(abs_r, 12)", "feature"], top)
+    suspected = f"rank = 1 AND coalesce(abs_r > {threshold}, false) AS suspected"
+    return ranked.selectExpr("feature", "rank", "abs_r", suspected)
 
 
 def warn_about_leak(ranking: DataFrame) -> None:

@@ -25,6 +25,7 @@ from churnworks.functions.values import array_of, quote, with_sql, with_sql_once
 from churnworks.operators.encoding import FEATURES
 from churnworks.operators.features import labelled
 from churnworks.operators.matrices import from_matrix, to_matrix
+from churnworks.operators.numbering import top_ranked
 from churnworks.operators.sampling import ClassSizes, class_sizes, class_weight
 from churnworks.runtime import concurrently, materialize, small_table
 from churnworks.schema import KEY, LABEL, SEED
@@ -257,15 +258,12 @@ class Forest:
 
     def importances(self, names: DataFrame, top: int = TOP_IMPORTANCES) -> DataFrame:
         """Rank the ``top`` features of ``names`` by their mean share of a tree's decrease in Gini impurity."""
-        per_tree = self.nodes.where("decrease > 0").groupBy("tree_no", "feature").agg(F.sum("decrease").alias("own"))
-        shares = per_tree.selectExpr("feature", "own / sum(own) OVER (PARTITION BY tree_no) AS share")
-        shares = shares.unionByName(names.selectExpr("feature", "0D AS share"))
-        totals = shares.groupBy("feature").agg(F.sum("share").alias("share"))
-        return totals.selectExpr(
-            "row_number() OVER (ORDER BY share DESC, feature) AS rank",
-            "feature",
-            "coalesce(try_divide(share, sum(share) OVER ()), 0D) AS importance",
-        ).where(F.col("rank") <= top)
+        splits = self.nodes.where("decrease > 0")
+        trees = max(splits.select("tree_no").distinct().count(), 1)
+        share = f"decrease / sum(decrease) OVER (PARTITION BY tree_no) / {trees} AS share"
+        shares = splits.selectExpr("feature", share).unionByName(names.selectExpr("feature", "0D AS share"))
+        totals = shares.groupBy("feature").agg(F.sum("share").alias("importance"))
+        return top_ranked(totals, ["-importance", "feature"], top)
 
 
 def _share_adder(shared_trees: Broadcast, cuts: Sequence[ForestSettings | None], width: int) -> Callable:

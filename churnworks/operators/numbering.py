@@ -1,4 +1,4 @@
-"""Consecutive row numbers for groups that are too large for one window partition."""
+"""Row numbers and ranks that never gather a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -31,3 +31,10 @@ def number_rows(df: DataFrame, name: str, by: Sequence[str], order: Sequence[Col
     """
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     return number_runs(ordered, name, run=F.spark_partition_id(), by=by)
+
+
+def top_ranked(df: DataFrame, order: Sequence[str], top: int) -> DataFrame:
+    """The first ``top`` rows by the ascending SQL expressions of ``order``, with their ``rank`` from 1."""
+    keyed = df.selectExpr(f"struct({', '.join(order)}) AS key", "struct(*) AS row").orderBy("key").limit(top)
+    ranked = keyed.selectExpr("posexplode(sort_array(collect_list(struct(key, row)))) AS (place, entry)")
+    return ranked.selectExpr("place + 1 AS rank", "entry.row.*")

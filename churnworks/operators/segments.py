@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.outcomes import segment_name
 from churnworks.functions.values import as_number, number_literal, with_sql, with_sql_once
-from churnworks.runtime import small_table
+from churnworks.runtime import pin, small_table
 from churnworks.schema import LABEL
 from churnworks.sources.store import Store
 
@@ -86,7 +86,7 @@ class Centres:
         aggregates = [F.expr(f"avg({as_number(df, column)}) AS {name}") for name, column in means.items()]
         placeholders = small_table(df.sparkSession, zip(self.segments), "segment int")
         rows = self.assign(df).unionByName(placeholders, allowMissingColumns=True)
-        totals = rows.groupBy("segment").agg(F.count("distance").alias("customers"), *aggregates)
-        share = F.expr("coalesce(try_divide(customers, sum(customers) OVER ()), 0D) AS customer_share")
+        totals = pin(rows.groupBy("segment").agg(F.count("distance").alias("customers"), *aggregates))
+        everyone = max(sum(row.customers for row in totals.collect()), 1)
         name = segment_name(F.col("segment")).alias("segment_name")
-        return totals.select("segment", name, "customers", share, *means)
+        return totals.select("segment", name, "customers", F.expr(f"customers / {everyone} AS customer_share"), *means)
