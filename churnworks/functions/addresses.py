@@ -1,4 +1,4 @@
-"""Features of a login's IP address. Addresses are judged by their shape; octets are not range-checked."""
+"""Features of a login's IP address. Addresses are classed by their shape; octets are not range-checked."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

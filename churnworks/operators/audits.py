@@ -7,7 +7,7 @@ from churnworks.functions.values import as_number, as_text, text_literal
 from churnworks.operators import correlation
 from churnworks.operators.encoding import Encoder
 from churnworks.operators.leaks import NO_LEAKS, PREPARATION_LEAKS, TRAINING_LEAKS
-from churnworks.operators.profiling import judge_information
+from churnworks.operators.profiling import information_verdicts
 from churnworks.runtime import small_table
 from churnworks.schema import feature_columns, find_column, numeric_columns
 
@@ -30,7 +30,7 @@ def audit_leaks(df: DataFrame) -> DataFrame:
     return columns.join(scores, "column_name", "left")
 
 
-def judge_leak_stages(df: DataFrame, threshold: float = correlation.SUSPICIOUS_CORRELATION) -> DataFrame:
+def leak_verdicts(df: DataFrame, threshold: float = correlation.SUSPICIOUS_CORRELATION) -> DataFrame:
     """For the numeric features that each stage leaves, the one that tracks the label most closely."""
     numeric, spark = numeric_columns(df), df.sparkSession
     survivors = {stage: [name for name in numeric if not rules.matches(name)] for stage, rules in LEAK_STAGES.items()}
@@ -50,11 +50,12 @@ def trace_selection(df: DataFrame) -> DataFrame:
     columns = feature_columns(df)
     fates = {name: "leak" for name in columns if PREPARATION_LEAKS.matches(name)}
 
-    verdicts = judge_information(df, [name for name in columns if name not in fates]).collect()
+    verdicts = information_verdicts(df, [name for name in columns if name not in fates]).collect()
     fates |= {row.column_name: row.verdict for row in verdicts if row.verdict != "kept"}
 
     triangle = correlation.correlations(df, [name for name in numeric_columns(df) if name not in fates])
-    fates |= {row.column_name: "collinear" for row in correlation.judge_collinearity(triangle).collect() if row.dropped}
+    verdicts = correlation.collinearity_verdicts(triangle).collect()
+    fates |= {row.column_name: "collinear" for row in verdicts if row.dropped}
 
     rows = [
         (name, number, fates.get(name, "training_leak" if TRAINING_LEAKS.matches(name) else "kept"))

@@ -136,7 +136,7 @@ def correlated_pairs(triangle: DataFrame, threshold: float = REPORTED_CORRELATIO
     return strong.select("column_a", "column_b", round_half_even(F.col("r"), 3).alias("r"))
 
 
-def judge_collinearity(triangle: DataFrame, threshold: float = COLLINEAR_CORRELATION) -> DataFrame:
+def collinearity_verdicts(triangle: DataFrame, threshold: float = COLLINEAR_CORRELATION) -> DataFrame:
     """Mark each column that an earlier one nearly duplicates, even an earlier one that is dropped itself."""
     strength = F.when(F.col("a") < F.col("b"), F.abs("r"))
     dropped_for = F.min_by("column_a", F.when(strength > threshold, F.col("a")))
@@ -148,7 +148,7 @@ def judge_collinearity(triangle: DataFrame, threshold: float = COLLINEAR_CORRELA
 
 
 def drop_collinear(df: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Remove the columns that ``judge_collinearity`` marked."""
+    """Remove the columns that ``collinearity_verdicts`` marked."""
     removed = {row.column_name: row.dropped_for for row in verdicts.collect() if row.dropped}
     log.info("Collinear columns removed, with the column each repeats: %s", removed or "none")
     return df.drop(*removed)

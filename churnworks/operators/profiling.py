@@ -18,7 +18,7 @@ SPARSE_SHARE = 0.5
 SKETCH_BITS = 14
 
 
-def _judged_by_hashes(df: DataFrame, columns: Sequence[str], sparse_share: float, *extras: str) -> DataFrame:
+def _verdicts_from_hashes(df: DataFrame, columns: Sequence[str], sparse_share: float, *extras: str) -> DataFrame:
     """Each column's ``verdict`` and ``missing_share``, and any further aggregates of its values' ``hash``.
 
     Values are compared by their 64-bit hash, so that one fixed-width aggregation serves all column types.
@@ -77,23 +77,23 @@ def profile_columns(df: DataFrame, key: str = KEY) -> DataFrame:
 def sketch_columns(df: DataFrame, sparse_share: float = SPARSE_SHARE) -> DataFrame:
     """A profile from a single scan that shuffles no rows: distinct counts are estimates, the rest exact."""
     estimate = f"hll_sketch_estimate(hll_sketch_agg(hash, {SKETCH_BITS})) AS distinct_estimate"
-    judged = _judged_by_hashes(df, df.columns, sparse_share, estimate)
-    return judged.select("column_name", "missing_share", "distinct_estimate", "verdict")
+    results = _verdicts_from_hashes(df, df.columns, sparse_share, estimate)
+    return results.select("column_name", "missing_share", "distinct_estimate", "verdict")
 
 
-def judge_information(df: DataFrame, columns: Sequence[str], sparse_share: float = SPARSE_SHARE) -> DataFrame:
+def information_verdicts(df: DataFrame, columns: Sequence[str], sparse_share: float = SPARSE_SHARE) -> DataFrame:
     """Call each column ``constant`` (at most one value), ``sparse`` (mostly missing) or ``kept``."""
-    return _judged_by_hashes(df, columns, sparse_share)
+    return _verdicts_from_hashes(df, columns, sparse_share)
 
 
 def drop_uninformative(df: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Remove the columns that ``judge_information`` did not keep."""
+    """Remove the columns that ``information_verdicts`` did not keep."""
     removed = {row.column_name: row.verdict for row in verdicts.collect() if row.verdict != "kept"}
     log.info("Uninformative columns removed: %s", removed or "none")
     return df.drop(*removed)
 
 
-def judge_numeric_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def numeric_text_verdicts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each text column's blank, numeric and other values; without others it can be ``converted``."""
     texts = df.selectExpr(f"posexplode({array_of(map(quote, columns), 'string')}) AS (place, text)")
     cells = texts.selectExpr("place", f"{is_blank('text')} AS blank", f"{parse_number('text')} AS number")
@@ -111,6 +111,6 @@ def judge_numeric_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def convert_numeric_text(df: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Make the columns that ``judge_numeric_text`` found convertible numeric, with blanks as null."""
+    """Make the columns that ``numeric_text_verdicts`` found convertible numeric, with blanks as null."""
     convertible = [row.column_name for row in verdicts.collect() if row.converted]
     return with_sql(df, {name: parse_number(quote(name)) for name in convertible})

@@ -23,7 +23,16 @@ from churnworks.operators.features import derive_features, with_clean_label
 from churnworks.operators.imputation import Imputer
 from churnworks.operators.leaks import PREPARATION_LEAKS, LeakRules, drop_leaks, separate_label
 from churnworks.runtime import concurrently, materialize, pin
-from churnworks.schema import LABEL, SEED, SPLIT, feature_columns, numeric_columns, require_column, text_columns
+from churnworks.schema import (
+    LABEL,
+    SEED,
+    SPLIT,
+    feature_columns,
+    find_column,
+    numeric_columns,
+    require_column,
+    text_columns,
+)
 from churnworks.sources.raw_export import LINE_ID, OVERLONG, infer_schema, typed
 from churnworks.sources.splits import SIDES, Splits
 from churnworks.sources.store import Store
@@ -46,6 +55,8 @@ class PreparationSettings:
 
 
 def _with_reason(records: DataFrame) -> DataFrame:
+    if taken := [name for name in (SPLIT, WAS_MISSING, REASON) if find_column(records, name)]:
+        raise ValueError(f"The export uses column names that preparation needs for itself: {taken}")
     label = parse_number(quote(require_column(records, LABEL)))
     reason = f"""CASE
         WHEN {OVERLONG} IS NOT NULL THEN 'overlong line'
@@ -60,7 +71,7 @@ def _candidate_features(records: DataFrame, settings: PreparationSettings) -> Da
     usable = records.where(f"{REASON} IS NULL").drop(REASON, OVERLONG)
     derived = derive_features(with_clean_label(typed(usable, schema)))
     table = materialize(separate_label(drop_leaks(derived, settings.leaks, keep=(LINE_ID, LABEL)), LINE_ID))
-    verdicts = profiling.judge_information(table, feature_columns(table, NOT_FEATURES), settings.sparse_share)
+    verdicts = profiling.information_verdicts(table, feature_columns(table, NOT_FEATURES), settings.sparse_share)
     return profiling.drop_uninformative(table, verdicts)
 
 
@@ -124,7 +135,8 @@ def prepare(records: DataFrame, output: Store, settings: PreparationSettings = P
     # One scan of the training records serves the collinearity check, the leak check and the components.
     numeric = numeric_columns(filled, NOT_FEATURES)
     triangle = pin(correlation.correlations(Splits.unstack(filled).train, [*numeric, LABEL]))
-    verdicts = correlation.judge_collinearity(triangle.where(f"column_b != '{LABEL}'"), settings.collinear_correlation)
+    among_features = triangle.where(f"column_b != '{LABEL}'")
+    verdicts = correlation.collinearity_verdicts(among_features, settings.collinear_correlation)
     splits = Splits.unstack(correlation.drop_collinear(filled, verdicts))
     kept = numeric_columns(splits.train, NOT_FEATURES)
     components = Components.from_correlations(triangle, kept, variance_target=settings.variance_target)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.operators import features
 from churnworks.operators.forms import REQUEST_ID
-from churnworks.operators.profiling import convert_numeric_text, judge_numeric_text
+from churnworks.operators.profiling import convert_numeric_text, numeric_text_verdicts
 from churnworks.runtime import materialize, pin
 from churnworks.schema import KEY, text_columns
 from churnworks.sources.store import Store
@@ -36,6 +36,6 @@ def derive_features(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_form_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Write the requests with every all-numeric text column as numbers, and report what blocks the others."""
     requests = materialize(features.without_repeats(Store(spark, folder).read("form_requests"), REQUEST_ID))
-    verdicts = pin(judge_numeric_text(requests, text_columns(requests)))
+    verdicts = pin(numeric_text_verdicts(requests, text_columns(requests)))
     Store.scratch(spark, "requests").write("typed_requests", convert_numeric_text(requests, verdicts))
     return verdicts

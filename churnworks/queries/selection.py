@@ -28,7 +28,7 @@ def leak_column_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def leak_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a feature still tracks churn suspiciously closely, before and after each leak filter."""
-    return audits.judge_leak_stages(derive_features(_customers(spark, folder)))
+    return audits.leak_verdicts(derive_features(_customers(spark, folder)))
 
 
 def top_churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def column_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
 def drop_low_info(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customers without constant and mostly missing columns, and return each column's verdict."""
     customers = _customers(spark, folder)
-    verdicts = pin(profiling.judge_information(customers, feature_columns(customers)))
+    verdicts = pin(profiling.information_verdicts(customers, feature_columns(customers)))
     Store.scratch(spark, "informative").write("customers", profiling.drop_uninformative(customers, verdicts))
     return verdicts
 
@@ -77,7 +77,7 @@ def corr_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def drop_collinear(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customers without the columns that an earlier one nearly duplicates, and say which and why."""
     customers = _customers(spark, folder)
-    verdicts = pin(correlation.judge_collinearity(correlation.correlations(customers, numeric_columns(customers))))
+    verdicts = pin(correlation.collinearity_verdicts(correlation.correlations(customers, numeric_columns(customers))))
     Store.scratch(spark, "decorrelated").write("customers", correlation.drop_collinear(customers, verdicts))
     return verdicts
 

@@ -4,9 +4,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from churnworks import cli
 from churnworks.operators.classifier import ChurnClassifier
+from churnworks.operators.imputation import Imputer
 from churnworks.operators.tuning import GRID
 from churnworks.plans import end_to_end
 from churnworks.queries import jobs, scoring_sql, streams_sql
@@ -16,7 +18,7 @@ from churnworks.runtime import small_table
 from churnworks.sources.splits import Splits
 from churnworks.sources.store import Store
 from churnworks.streaming import posts
-from tests.helpers import assert_same_table, by_key, f1_of, rows_of, run_sql
+from tests.helpers import assert_same_table, by_key, f1_of, rows_of, run_sql, session_setting
 from tests.test_imputation import fill_by_comparing_all_pairs
 
 SMALL_FOREST = ["--forest", "8", "4", "2", "2"]
@@ -141,3 +143,27 @@ def test_posts_are_answered_from_the_command_line(small_tables, store):
         run("answer-posts", arrivals=arrivals, models=store.folder, output=store.folder)
     run("answer-posts", arrivals=arrivals, models=small_tables, output=store.folder)
     assert_same_table(store.read(posts.ANSWERS).toArrow(), run_sql(streams_sql.FORM_ANSWERS, small_tables))
+
+
+def test_the_remaining_commands_write_their_tables(spark, small_tables, store):
+    output, models = store.folder, small_tables
+    customers, arrivals = (f"{small_tables}/{name}.parquet" for name in ("retail_customers", "form_requests"))
+    store.write("one_line_each", spark.read.parquet(customers).withColumn("agentnote", F.lit("note")))
+    Imputer.fit(spark.read.parquet(customers), MEASURES, CATEGORIES).save(store.child("imputers"))
+
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        run("export", customers=store.table_path("one_line_each"), output=output)
+        run("ingest", export=store.path("customers"), output=output)
+        run("derive-arrivals", arrivals=store.path("customers"), output=output)
+        run("fill-arrivals", arrivals=customers, models=store.path("imputers"), output=output)
+        run("score-arrivals", arrivals=customers, models=models, output=output)
+        run("publish", models=models, registry=store.path("registry"))
+        run("answer-from-registry", arrivals=arrivals, registry=store.path("registry"), output=output)
+        run("enrich-posts", arrivals=arrivals, customers=customers, models=models, output=output)
+        run("track-risk", arrivals=arrivals, models=models, output=output)
+        run("count-risk", arrivals=arrivals, models=models, output=output)
+
+    per_customer = ("customers", "derived_features", "filled_customers", "scores")
+    assert {store.read(name).count() for name in per_customer} == {spark.read.parquet(customers).count()}
+    from_posts = ("versioned_answers", "enriched_scores", "current_risk", "daily_risk")
+    assert not any(store.read(name).isEmpty() for name in from_posts)

@@ -32,7 +32,7 @@ def test_constant_and_mostly_missing_columns_are_dropped(spark):
         "sparse": [1.0, 2.0, np.nan, None, None, None],
     }
     table = small_table(spark, zip(*columns.values()), ", ".join(f"`{name}` double" for name in columns))
-    verdicts = profiling.judge_information(table, table.columns)
+    verdicts = profiling.information_verdicts(table, table.columns)
     expected = dict(zip(columns, ["constant", "constant", "constant", "kept", "sparse"]))
     assert by_key(verdicts, "column_name", "verdict") == expected
     assert profiling.drop_uninformative(table, verdicts).columns == ["half.full"]
@@ -40,7 +40,7 @@ def test_constant_and_mostly_missing_columns_are_dropped(spark):
 
 def test_only_columns_of_numbers_and_blanks_are_converted(spark):
     table = small_table(spark, [(1, " 2 ", "2"), (2, "", "2x")], "id int, clean string, mixed string")
-    verdicts = profiling.judge_numeric_text(table, ["clean", "mixed"])
+    verdicts = profiling.numeric_text_verdicts(table, ["clean", "mixed"])
     assert rows_of(profiling.convert_numeric_text(table, verdicts)) == [(1, 2.0, "2"), (2, None, "2x")]
 
 
@@ -60,7 +60,7 @@ def test_sketched_distinct_counts_are_within_five_percent(spark, request, tables
 def test_a_dropped_column_still_eliminates_later_ones(spark):
     matrix = np.array([[1, 2, 3, 4, 5], [2, 1, 3, 4, 5], [2, 1, 3, 5, 4]], dtype=float).T
     table, columns = matrix_table(spark, matrix)
-    verdicts = correlation.judge_collinearity(correlation.correlations(table, columns))
+    verdicts = correlation.collinearity_verdicts(correlation.correlations(table, columns))
     assert by_key(verdicts, "column_name", "dropped_for") == {"x0": None, "x1": "x0", "x2": "x1"}
     assert correlation.drop_collinear(table, verdicts).columns == ["customerid", "x0"]
 
