@@ -96,15 +96,9 @@ class NeighbourImputer:
         )
 
 
-def most_frequent(cells: DataFrame, by: str) -> DataFrame:
-    """Per group, the most frequent non-null ``value`` as ``mode`` (the smallest of ties) and the ``total``."""
-    counts = cells.where("value IS NOT NULL").groupBy(by, "value").count()
-    return counts.groupBy(by).agg(F.expr("min(struct(-count, value)).value AS mode"), F.expr("sum(count) AS total"))
-
-
 @dataclass(frozen=True)
 class ModeImputer:
-    """Fills a missing category with the column's most frequent training value."""
+    """Fills a missing category with the column's most frequent training value, the smallest of ties."""
 
     modes: dict[str, str | None]
 
@@ -112,7 +106,8 @@ class ModeImputer:
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Self:
         texts = array_of([as_text(train, name) for name in columns], "string")
         cells = train.selectExpr(f"posexplode({texts}) AS (place, value)")
-        modes = {row.place: row.mode for row in most_frequent(cells, "place").collect()}
+        counts = cells.where("value IS NOT NULL").groupBy("place", "value").count()
+        modes = dict(counts.groupBy("place").agg(F.expr("min(struct(-count, value)).value")).collect())
         return cls({name: modes.get(place) for place, name in enumerate(columns)})
 
     def save(self, store: Store) -> None:

@@ -13,11 +13,11 @@ from churnworks.runtime import materialize
 
 BROADCAST_BYTES = 48 * 2**20
 
-# A key with more rows than this is spread over several tasks.
+# A key with more rows than this is too much for one task.
 HOT_KEY_ROWS = 500_000
 
-# The most frequent keys are the ones salted, so any other key holds under 1/10,000 of all rows.
-SALTED_KEYS = 10_000
+# This bounds what is broadcast for hot keys. The most frequent are chosen, so any other has under 1/10,000 of rows.
+MOST_HOT_KEYS = 10_000
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
@@ -55,23 +55,22 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, on, how)`` for a left or inner join.
 
-        A small table is broadcast. Otherwise both sides are shuffled, and each hot key, null included, is
-        salted in proportion to its row count.
+        A small table is broadcast. With a large one only the rows of ordinary keys are shuffled. Those of hot
+        keys, null included, stay where they are and get their few table rows by broadcast.
         """
         on = list(self.on)
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), on, how)
 
         counts = rows.groupBy(F.struct(*on).alias("_hot_key")).count()
-        hot = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(SALTED_KEYS)
-        hot = materialize(hot.select("_hot_key", F.ceil(F.col("count") / HOT_KEY_ROWS).alias("_salts")))
-
-        def with_salts(df: DataFrame) -> DataFrame:
-            return df.join(F.broadcast(hot), F.struct(*on) == F.col("_hot_key"), "left")
-
-        salts = F.coalesce("_salts", F.lit(1))
-        # The salt follows from the row's content, so a retried task sends each row to the same place.
-        left = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*map(quote, rows.columns)), salts))
-        right = with_salts(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        left, right = (side.drop("_hot_key", "_salts") for side in (left, right))
-        return left.join(right, [*on, "_salt"], how).drop("_salt")
+        hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
+        hot_keys = materialize(hottest.select("_hot_key"))
+        if hot_keys.isEmpty():
+            return rows.join(self.table, on, how)
+
+        def part(df: DataFrame, hot: bool) -> DataFrame:
+            is_hot = F.struct(*on) == F.col("_hot_key")
+            return df.join(F.broadcast(hot_keys), is_hot, "left_semi" if hot else "left_anti")
+
+        hot_rows = part(rows, hot=True).join(F.broadcast(part(self.table, hot=True)), on, how)
+        return part(rows, hot=False).join(self.table, on, how).unionByName(hot_rows)

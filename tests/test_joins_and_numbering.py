@@ -13,7 +13,7 @@ from tests.helpers import physical_plan, rows_of, session_setting
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share key 0, and another third have none."""
-    return spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    return spark.range(3000, numPartitions=8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_a_small_table_is_broadcast(skewed, names):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_large_table_is_joined_with_hot_keys_spread_out(spark, skewed, names, how, monkeypatch):
+def test_a_large_table_is_joined_without_gathering_hot_keys(spark, skewed, names, how, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     with (
