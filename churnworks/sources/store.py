@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -50,6 +51,23 @@ class Store:
         """A new, empty store inside the cluster's shared folder."""
         return cls(spark, shared_folder(spark)).child(f"{purpose}-{uuid.uuid4().hex}")
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Self]:
+        """A new scratch store that is removed when the block ends, so no result may still read from it."""
+        store = cls.scratch(spark, purpose)
+        try:
+            yield store
+        finally:
+            system, location = _locate(spark, store.folder)
+            system.delete(location, True)
+
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme spelled out, for readers that do not know Spark's default file system."""
+        system, location = _locate(self.spark, str(self.folder))
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}"
 
