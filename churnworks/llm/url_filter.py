@@ -10,6 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.functions.values import quote
 from churnworks.llm.columns import or_empty
 from churnworks.operators.joins import Lookup
 from churnworks.runtime import materialize
@@ -92,4 +93,5 @@ def judge_urls(
     winners = confirmed.groupBy("host", "path").agg(F.max(precedence).alias("winner"))
     verdict = F.when(F.col("winner.blocks"), BLOCK).otherwise(ALLOW).alias("verdict")
     decided = Lookup(materialize(winners.select("host", "path", "winner.rule", verdict)), ["host", "path"])
-    return decided.attach(pages).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    outcome = F.coalesce("verdict", F.lit(default)).alias("verdict")
+    return decided.attach(pages).select(*map(quote, pages.columns), "rule", outcome)
