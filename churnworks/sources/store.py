@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -39,6 +39,12 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def files_stamp(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """A value that changes whenever a file at or below ``path`` is added, removed or rewritten. No file is read."""
+    files = spark.read.load(require_path(spark, path, "Input"), "binaryFile", recursiveFileLookup=True)
+    return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+
 @dataclass(frozen=True)
 class Store:
     """Data, models and reports all live in stores: table ``name`` is ``<folder>/<name>.parquet``."""
@@ -59,8 +65,12 @@ class Store:
         try:
             yield store
         finally:
-            system, location = _locate(spark, store.folder)
-            system.delete(location, True)
+            store.discard()
+
+    def discard(self) -> None:
+        """Remove the folder. This is only for one that the running job has made itself."""
+        system, location = _locate(self.spark, self.folder)
+        system.delete(location, True)
 
     @property
     def uri(self) -> str:
@@ -91,6 +101,9 @@ class Store:
             raise FileExistsError(f"Not replacing {self.path(name)}: '{foreign[0]}' is not the output of a job")
         return self.path(name)
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.table_path(name))
+
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Read a table, which must exist. A known schema saves the job that would discover it."""
         path = require_path(self.spark, self.table_path(name), f"Table '{name}'")
@@ -107,10 +120,19 @@ class Store:
         """``write`` several tables side by side."""
         return dict(zip(tables, concurrently(self.spark, [partial(self.write, *table) for table in tables.items()])))
 
-    def mark(self, marker: str) -> None:
-        """Leave an empty file, to tell later readers that everything written before it is complete."""
+    def mark(self, marker: str, note: str = "") -> None:
+        """Leave a small file, to tell later readers that everything written before it is complete."""
         system, location = _locate(self.spark, self.path(marker))
-        system.create(location).close()
+        with closing(system.create(location)) as file:
+            file.write(note.encode())
 
     def is_marked(self, marker: str) -> bool:
         return exists(self.spark, self.path(marker))
+
+    def note(self, marker: str) -> str | None:
+        """What a marker says; None if it is not there."""
+        if not self.is_marked(marker):
+            return None
+        system, location = _locate(self.spark, self.path(marker))
+        with closing(system.open(location)) as file:
+            return file.readAllBytes().decode()

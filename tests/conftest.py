@@ -43,3 +43,16 @@ def odd_tables(small_tables, tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path))
+
+
+@pytest.fixture
+def scratch(monkeypatch) -> dict[str, Store]:
+    """By purpose, the latest scratch store that the code under test has made."""
+    made, make = {}, Store.scratch
+
+    def make_and_remember(spark, purpose: str) -> Store:
+        made[purpose] = make(spark, purpose)
+        return made[purpose]
+
+    monkeypatch.setattr(Store, "scratch", staticmethod(make_and_remember))
+    return made
