@@ -19,6 +19,9 @@ HOT_KEY_ROWS = 500_000
 # This bounds what is broadcast for hot keys. The most frequent are chosen, so any other has under 1/10,000 of rows.
 MOST_HOT_KEYS = 10_000
 
+# A stream's hot keys cannot be counted beforehand, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 16
+
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for the memory that a value takes in a row, generously rounded."""
@@ -53,15 +56,22 @@ class Lookup:
         return Lookup(materialize(keys.attach(self.table, "inner")), self.on) if keys.fits_broadcast else self
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows.join(table, on, how)`` for a left or inner join.
-
-        A small table is broadcast. With a large one only the rows of ordinary keys are shuffled. Those of hot
-        keys, null included, stay where they are and get their few table rows by broadcast.
-        """
+        """``rows.join(table, on, how)`` for a left or inner join. A small table is broadcast; a stream is salted."""
         on = list(self.on)
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), on, how)
+        if rows.isStreaming:
+            salted = rows.withColumn("_salt", F.pmod(F.hash(F.to_json(F.struct("*"))), F.lit(STREAM_SALTS)))
+            copies = self.table.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+            return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return self.attach_shuffled(rows, how)
 
+    def attach_shuffled(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """``attach`` for a large table. Only the rows of ordinary keys are shuffled.
+
+        Those of hot keys, null included, stay where they are and get their few table rows by broadcast.
+        """
+        on = list(self.on)
         counts = rows.groupBy(F.struct(*on).alias("_hot_key")).count()
         hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
         hot_keys = materialize(hottest.select("_hot_key"))
