@@ -1,8 +1,8 @@
 """The churn classifier: an encoder and the forest that was trained on its features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from churnworks.functions.outcomes import predicted_class
 from churnworks.functions.values import text_literal
 from churnworks.operators.encoding import Encoder
-from churnworks.operators.forest import TRAINING_TASKS, Forest, ForestSettings
+from churnworks.operators.forest import Forest, ForestSettings
 from churnworks.operators.leaks import TRAINING_LEAKS
+from churnworks.operators.tree_growth import Resources, TrainingTable
 from churnworks.runtime import concurrently
 from churnworks.schema import KEY, find_column
 from churnworks.sources.store import Store
@@ -35,11 +36,11 @@ class ChurnClassifier:
         settings: ForestSettings = ForestSettings(),
         key: str = KEY,
         encoder: Encoder | None = None,
-        tasks: int = TRAINING_TASKS,
+        resources: Resources = Resources(),
     ) -> Self:
         """Train on every column of ``train`` that does not leak, or on the features of a given encoder."""
         encoder = encoder or Encoder.fit(train, key)
-        return cls(encoder, Forest.fit(encoder.with_vector(train), encoder.slots, settings, key, tasks=tasks))
+        return cls(encoder, TrainingTable.of(train, encoder, settings.min_leaf, key).grow(settings, resources))
 
     def save(self, store: Store) -> None:
         concurrently(store.spark, [partial(self.encoder.save, store), partial(self.forest.save, store)])
@@ -48,23 +49,49 @@ class ChurnClassifier:
     def load(cls, store: Store) -> Self:
         return cls(Encoder.load(store), Forest.load(store))
 
-    def score(self, df: DataFrame, inputs: Sequence[str] | None = None) -> DataFrame:
-        """Append ``probability`` and ``prediction``. Nothing is shuffled, so ``df`` may be a stream.
+    @cached_property
+    def _scoring_encoder(self) -> Encoder:
+        return self.encoder.narrowed_to(self.forest.nodes)
 
-        The model reads only the ``inputs`` columns, by default all, and never one that leaks the label.
+    def score(
+        self, df: DataFrame, inputs: Sequence[str] | None = None, only_if: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Append ``probability`` and ``prediction``.
+
+        The model reads only the ``inputs`` columns, by default all, and never one that leaks the label. For
+        ``only_if``, see ``Encoder.with_cells``.
         """
-        return self.score_vectors(self.encoder.with_vector(df, permitted_inputs(inputs or df.columns)))
+        encoded = self._scoring_encoder.with_cells(df, permitted_inputs(inputs or df.columns), only_if)
+        scored = self.forest.with_probability(encoded, self._scoring_encoder)
+        return scored.withColumn("prediction", predicted_class(F.col("probability")))
 
     def score_without_each_input(self, df: DataFrame) -> DataFrame:
         """Score every row once per ``source_column`` of the model, as if the table lacked that one column."""
-        inputs, sources = permitted_inputs(df.columns), list(self.encoder.source_columns())
+        sources = list(self.encoder.source_columns())
         only_if = {find_column(df, name): f"source_column != {text_literal(name)}" for name in sources}
-        repeated = df.withColumn("source_column", F.explode(F.lit(sources)))
-        return self.score_vectors(self.encoder.with_vector(repeated, inputs, only_if))
+        return self.score(df.withColumn("source_column", F.explode(F.lit(sources))), df.columns, only_if)
 
-    def score_vectors(self, encoded: DataFrame) -> DataFrame:
-        scored = self.forest.with_probability(encoded, self.encoder.slots)
-        return scored.withColumn("prediction", predicted_class(F.col("probability")))
+    def explain(self, df: DataFrame, key: str = KEY) -> DataFrame:
+        """One row per row of ``df`` and ``source_column``: its ``contribution`` to the score and its ``rank``.
+
+        The ``baseline`` and a row's contributions add up to its ``probability``.
+        """
+        sources = sorted(self.encoder.source_columns())
+        encoded = self._scoring_encoder.with_cells(df, permitted_inputs(df.columns))
+        explained = self.forest.with_contributions(encoded, self._scoring_encoder, sources)
+        strongest_first = F.sort_array(
+            F.transform("contributions", lambda value, i: F.struct(-value, i.alias("place"), value.alias("value")))
+        )
+        in_order = F.posexplode(strongest_first).alias("before", "reason")
+        reasons = explained.select(key, "baseline", "probability", in_order)
+        return reasons.select(
+            key,
+            F.lit(sources)[F.col("reason.place")].alias("source_column"),
+            F.col("reason.value").alias("contribution"),
+            (F.col("before") + 1).alias("rank"),
+            "baseline",
+            "probability",
+        )
 
     def importances(self) -> DataFrame:
         return self.forest.importances(self.encoder.names)

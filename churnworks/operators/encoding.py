@@ -6,7 +6,7 @@ category values and may differ only in case, which Spark's column names cannot.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -18,15 +18,12 @@ from churnworks.functions.values import array_of, as_number, as_text, int_array,
 from churnworks.operators.joins import Lookup
 from churnworks.operators.layout import LAYOUT_SCHEMA, Feature, as_list_if_small, learn_layout, list_sources
 from churnworks.operators.leaks import NO_LEAKS, TRAINING_LEAKS, LeakRules, drop_leaks
-from churnworks.runtime import small_table
+from churnworks.runtime import materialize, small_table
 from churnworks.schema import KEY, LABEL, ORDINALS, find_column
 from churnworks.sources.store import Store
 
 FEATURES = "features"
-
-# A feature vector is dense, so its width is checked before one is built.
-MAX_VECTOR_WIDTH = 200_000
-
+CELLS = "_cells"
 CELL_TYPE = "struct<slot: int, value: double>"
 
 
@@ -76,15 +73,17 @@ def _inline_cells(features: Iterable[Feature], inputs: _Inputs) -> Iterator[_Cel
 
 
 def _with_joined_cells(df: DataFrame, layout: DataFrame, inputs: _Inputs) -> DataFrame:
-    """Append ``_cells`` by looking each category up in the layout table, one source column at a time."""
+    """Append ``CELLS`` by looking each category up in the layout table, one source column at a time."""
     used = layout.where("slot IS NOT NULL")
     entries = used.selectExpr("*", "posexplode(categories) AS (code, _category)")
 
     def with_found(rows: DataFrame, column: str, own: DataFrame, found: str) -> DataFrame:
-        table = own.groupBy("_category").agg(F.expr(f"{found} AS _found"))
-        return Lookup(table, ["_category"]).attach(with_sql(rows, {"_category": as_text(inputs.table, column)}))
+        lookup = Lookup(own.groupBy("_category").agg(F.expr(f"{found} AS _found")), ["_category"])
+        rows = with_sql(rows, {"_category": as_text(inputs.table, column)})
+        # A shuffled lookup reads its rows several times, which would multiply from column to column.
+        return lookup.attach(rows if lookup.fits_broadcast or rows.isStreaming else materialize(rows))
 
-    df = with_sql(df, {"_cells": array_of([], CELL_TYPE)})
+    df = with_sql(df, {CELLS: array_of([], CELL_TYPE)})
     per_column = used.selectExpr("kind", "source_column", "IF(kind = 'onehot', -1, slot)").distinct().collect()
     for kind, column, slot in sorted(row for row in per_column if find_column(inputs.table, row.source_column)):
         slots, value = f"array({slot})", f"coalesce({as_number(inputs.table, column)}, 0D)"
@@ -96,7 +95,7 @@ def _with_joined_cells(df: DataFrame, layout: DataFrame, inputs: _Inputs) -> Dat
             df = with_found(df, column, entries.where(F.col("slot") == slot), "min(first_code + code)")
             value = "coalesce(_found, -1D)"
         cells = f"transform({slots}, _slot -> struct(_slot AS slot, {inputs.where_present(column, value)} AS value))"
-        df = with_sql(df, {"_cells": f"concat(_cells, {cells})"}).drop("_category", "_found")
+        df = with_sql(df, {CELLS: f"concat({CELLS}, {cells})"}).drop("_category", "_found")
     return df
 
 
@@ -143,28 +142,43 @@ class Encoder:
 
     @classmethod
     def load(cls, store: Store) -> Self:
-        table = store.read("saved_encoder", f"{LAYOUT_SCHEMA}, first_code int").fillna(0, "first_code")
-        return cls.of(store.spark, as_list_if_small(table))
+        return cls.from_table(store.read("saved_encoder", f"{LAYOUT_SCHEMA}, first_code int"))
+
+    @classmethod
+    def from_table(cls, layout: DataFrame) -> Self:
+        return cls.of(layout.sparkSession, as_list_if_small(layout.fillna(0, "first_code")))
+
+    def narrowed_to(self, used: DataFrame) -> Self:
+        """An encoder that looks up no more of a large vocabulary than the ``feature`` names in ``used`` need."""
+        if self.inline is not None:
+            return self
+        needed = self.layout.join(used.select("feature").distinct(), "feature", "left_semi")
+        return type(self)(materialize(needed), None)
 
     @property
     def names(self) -> DataFrame:
         """``feature, slot`` of every feature that has a slot."""
         return self.layout.where("slot IS NOT NULL AND first_code = 0").select("feature", "slot")
 
-    @cached_property
-    def slots(self) -> dict[str, int]:
-        """Each feature's slot, for models that take whole vectors."""
-        rows = self.inline if self.inline is not None else self.names.limit(MAX_VECTOR_WIDTH + 1).collect()
-        pairs = [(row.feature, row.slot) for row in rows if row.slot is not None]
-        if len(pairs) > MAX_VECTOR_WIDTH:
-            raise ValueError(f"Over {MAX_VECTOR_WIDTH} features: a text column probably holds ids or free text")
-        if len(dict(pairs)) < len(pairs):
-            raise ValueError("Two features have the same name; rename one of their source columns")
-        return dict(pairs)
+    def locate(self, names: Collection[str]) -> dict[str, tuple[int, str]]:
+        """The slot and source column of each named feature that the encoder has."""
+        rows = self.inline
+        if rows is None:
+            wanted = small_table(self.layout.sparkSession, zip(names), "feature string")
+            rows = self.layout.where("first_code = 0").drop("categories").join(wanted, "feature", "left_semi").collect()
+        return {row.feature: (row.slot, row.source_column) for row in rows if row.slot is not None}
 
-    @property
+    @cached_property
     def width(self) -> int:
-        return max(self.slots.values(), default=-1) + 1
+        if self.inline is None:
+            summary = self.names.selectExpr("coalesce(max(slot), -1)", "count(*) = count(DISTINCT feature)")
+            last, distinct = summary.first()
+        else:
+            slots = {row.slot: row.feature for row in self.inline if row.slot is not None}
+            last, distinct = max(slots, default=-1), len(slots) == len(set(slots.values()))
+        if not distinct:
+            raise ValueError("Two features have the same name; rename one of their source columns")
+        return last + 1
 
     def source_columns(self) -> dict[str, bool]:
         """The columns that the features are made from, and whether each is categorical."""
@@ -185,18 +199,27 @@ class Encoder:
             "slot",
         )
 
-    def with_vector(
+    def with_cells(
         self, df: DataFrame, inputs: Sequence[str] | None = None, only_if: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Append ``FEATURES``, an ``array<double>`` in slot order, reading only the ``inputs`` columns.
+        """Append ``CELLS``, the (slot, value) entries that a row sets, reading only the ``inputs`` columns.
 
+        There is about one entry per source column, however wide the layout is; one with slot -1 sets nothing.
         ``only_if`` gives SQL conditions for columns that some rows lack; elsewhere such a column counts as absent.
         """
         readable = _Inputs(df if inputs is None else df.selectExpr(*map(quote, inputs)), only_if or {})
         if self.inline is None:
-            sparse = _with_joined_cells(df, self.layout, readable).withColumn("_cells", F.map_from_entries("_cells"))
-            dense = f"transform(array_repeat(0D, {self.width}), (zero, slot) -> coalesce(_cells[slot], zero))"
-            return with_sql(sparse, {FEATURES: dense}).drop("_cells")
+            return _with_joined_cells(df, self.layout, readable)
+        cells = [f"struct({cell.slot}, {cell.value})" for cell in _inline_cells(self.inline, readable)]
+        return with_sql(df, {CELLS: array_of(cells, CELL_TYPE)})
+
+    def with_vector(self, df: DataFrame, inputs: Sequence[str] | None = None) -> DataFrame:
+        """Append ``FEATURES``, a dense ``array<double>`` in slot order, for callers that want every zero."""
+        readable = _Inputs(df if inputs is None else df.selectExpr(*map(quote, inputs)), {})
+        if self.inline is None:
+            sparse = self.with_cells(df, inputs).withColumn(CELLS, F.map_from_entries(CELLS))
+            dense = f"transform(array_repeat(0D, {self.width}), (zero, slot) -> coalesce({CELLS}[slot], zero))"
+            return with_sql(sparse, {FEATURES: dense}).drop(CELLS)
 
         chosen, values = {}, ["0D"] * self.width
         for number, cell in enumerate(_inline_cells(self.inline, readable)):
@@ -211,16 +234,9 @@ class Encoder:
         if zeros:
             cells = self.with_vector(df).selectExpr(*keep, f"posexplode({FEATURES}) AS (slot, value)")
         else:
-            cells = self._with_cells(df).selectExpr(*keep, "inline_outer(_cells)").where("slot >= 0 AND value != 0")
+            cells = self.with_cells(df).selectExpr(*keep, f"inline_outer({CELLS})").where("slot >= 0 AND value != 0")
         if self.inline is None:
             return Lookup(self.names, ["slot"]).attach(cells).selectExpr(*keep, "feature", "slot", "value")
-        by_slot = {slot: text_literal(name) for name, slot in self.slots.items()}
+        by_slot = {row.slot: text_literal(row.feature) for row in self.inline}
         names = array_of([by_slot.get(slot, "NULL") for slot in range(self.width)], "string")
         return cells.selectExpr(*keep, f"{names}[slot] AS feature", "slot", "value")
-
-    def _with_cells(self, df: DataFrame) -> DataFrame:
-        """Append ``_cells``, the (slot, value) entries that a row sets."""
-        if self.inline is None:
-            return _with_joined_cells(df, self.layout, _Inputs(df, {}))
-        cells = [f"struct({cell.slot}, {cell.value})" for cell in _inline_cells(self.inline, _Inputs(df, {}))]
-        return with_sql(df, {"_cells": array_of(cells, CELL_TYPE)})

@@ -1,4 +1,4 @@
-"""The churn forest: grown by MLlib, kept as a plain table of nodes, and applied to feature vectors.
+"""The churn forest: a plain table of nodes that is applied to encoded rows. ``tree_growth`` grows one.
 
 In each tree a row starts at node 0 and goes to ``left_no`` if its feature is at most ``threshold``, else to
 ``right_no``; a leaf has -1 for both. The forest's probability is the mean ``churn_share`` of the leaves
@@ -6,29 +6,22 @@ reached. A table of nodes can be inspected with SQL, and can come from any tool
 """
 
 import itertools
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from churnworks.functions.values import array_of, quote, with_sql, with_sql_once
-from churnworks.operators.encoding import FEATURES
-from churnworks.operators.features import labelled
-from churnworks.operators.matrices import from_matrix, to_matrix
+from churnworks.functions.values import array_of, number_literal, quote, with_sql, with_sql_once
+from churnworks.operators.encoding import CELLS, Encoder
+from churnworks.operators.matrices import cells_among, from_matrix, to_matrix
 from churnworks.operators.numbering import top_ranked
-from churnworks.operators.sampling import ClassSizes, class_sizes, class_weight
-from churnworks.runtime import concurrently, materialize, small_table
-from churnworks.schema import KEY, LABEL, SEED
+from churnworks.runtime import materialize
 from churnworks.sources.store import Store
 
 TOP_IMPORTANCES = 20
@@ -36,15 +29,12 @@ TOP_IMPORTANCES = 20
 # At most this many nodes are broadcast at a time; a larger forest is applied in instalments.
 BROADCAST_NODES = 2_000_000
 
-# MLlib pays for every node in every partition, so training uses few, large partitions. A table too small for
-# TRAINING_TASKS of them makes up the difference by growing groups of trees side by side.
-TRAINING_TASKS = 8
-FEWEST_PARTITION_ROWS = 50_000
-MOST_PARTITION_ROWS = 500_000
-
 # Rows times trees that descend together, which keeps the working arrays in the processor's cache.
 WALKERS = 32_768
 
+# Rows times features that are unpacked at a time. Only the features that the trees split on ever are.
+UNPACKED_CELLS = 2**22
+
 # The last two columns are optional: the bootstrap rows in a node and its split's weighted Gini decrease.
 NODES_SCHEMA = """tree_no int, node_no int, feature string, threshold double, left_no int, right_no int,
                   churn_share double, row_count bigint, decrease double"""
@@ -60,154 +50,122 @@ class ForestSettings(NamedTuple):
 
 
 class _Trees(NamedTuple):
-    """Whole trees as arrays indexed by node. A leaf is its own child on both sides."""
+    """Whole trees as arrays indexed by node. A leaf is its own child on both sides.
+
+    ``slots`` lists the features that the trees split on, ``sources`` their columns, and ``place`` points into both.
+    """
 
     tree_no: np.ndarray
     roots: np.ndarray
-    slot: np.ndarray
+    slots: np.ndarray
+    sources: list[str]
+    place: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     churn_share: np.ndarray
     row_count: np.ndarray
     depth: int
 
-    @classmethod
-    def of(cls, nodes: pa.Table, slots: Mapping[str, int]) -> "_Trees":
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        tree, node, left, right = (
-            nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no", "left_no", "right_no")
-        )
-        is_leaf, roots = left < 0, np.flatnonzero(node == 0)
-        ids = (tree << 32) + node
-        child_ids = (tree[:, None] << 32) + np.where(is_leaf[:, None], node[:, None], np.column_stack([left, right]))
-        children = np.searchsorted(ids, child_ids)
-        ways_in = np.bincount(np.concatenate([roots, children[~is_leaf].ravel()]))
-        if (ids.take(children, mode="clip") != child_ids).any() or (ways_in > 1).any():
-            raise ValueError("The forest's nodes do not form whole trees")
-
-        features = nodes["feature"].combine_chunks().dictionary_encode()
-        slot = np.array([slots.get(name, -1) for name in features.dictionary.to_pylist()])[features.indices]
-        if (slot[~is_leaf] < 0).any():
-            raise ValueError("The forest splits on features that the encoder does not have")
-
-        depth, level = 0, roots
-        while len(level := children[level[~is_leaf[level]]].ravel()):
-            depth += 1
-        numbers = [nodes[name].to_numpy() for name in ("threshold", "churn_share", "row_count")]
-        return cls(tree[roots], roots, np.maximum(slot, 0), numbers[0], children, *numbers[1:], depth)
-
-    def summed_shares(self, matrix: np.ndarray, cut: ForestSettings | None) -> np.ndarray:
-        """Each row's leaf shares, added up over the trees, with all rows descending all trees in step."""
-        roots, children, depth = self.roots, self.children, self.depth
-        if cut is not None:
-            roots, depth = roots[self.tree_no < cut.trees], min(depth, cut.max_depth)
-            children = np.where(self.row_count[:, None] < cut.min_split, np.arange(len(children))[:, None], children)
-        sums, step = np.zeros(len(matrix)), WALKERS // (len(roots) + 1) + 1
-        for start in range(0, len(matrix), step):
-            rows = matrix[start : start + step]
-            row_starts, at = np.arange(len(rows))[:, None] * rows.shape[1], roots[None, :]
-            for _ in range(depth):
-                goes_right = rows.take(row_starts + self.slot.take(at)) > self.threshold.take(at)
-                at = children.take(2 * at + goes_right)
-            sums[start : start + step] = self.churn_share.take(at).sum(axis=1)
-        return sums
-
-
-def training_partitions(rows: int) -> int:
-    return max(min(math.ceil(rows / FEWEST_PARTITION_ROWS), TRAINING_TASKS), rows // MOST_PARTITION_ROWS + 1)
-
-
-def _training_rows(train: DataFrame, key: str, sizes: ClassSizes, partitions: int) -> DataFrame:
-    """The labelled rows as MLlib takes them: vector, label and class weight.
-
-    MLlib's random draws follow the partitions and the order of rows. Both are fixed here by the key and the
-    row count alone, so the forest does not depend on how the table is stored or on the cluster.
-    """
-    narrow = labelled(train).select(quote(key), FEATURES, LABEL)
-    # Weights on a binary grid add up exactly, so the order in which tasks finish cannot tip a tie.
-    grid = 2.0 ** (sum(sizes.values()).bit_length() - 46)
-    return (
-        narrow.repartition(partitions, quote(key))
-        .sortWithinPartitions(quote(key))
-        .select(
-            array_to_vector(F.col(FEATURES)).alias(FEATURES),
-            F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            (F.rint(class_weight(sizes) / grid) * grid).alias("weight"),
-        )
+    def _descend(self, matrix: np.ndarray, roots: np.ndarray, children: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+        """Where each row is in each tree, level by level, with all rows descending all trees in step."""
+        row_starts, at = np.arange(len(matrix))[:, None] * matrix.shape[1], np.tile(roots, (len(matrix), 1))
+        yield at
+        for _ in range(depth):
+            goes_right = matrix.take(row_starts + self.place.take(at)) > self.threshold.take(at)
+            at = children.take(2 * at + goes_right)
+            yield at
+
+    def share_sums(self, cuts: Sequence[ForestSettings | None]) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that adds up each row's leaf shares, per cut. Cuts of one minimum split size share a descent."""
+        cuts = [cut or ForestSettings(self.tree_no.max() + 1, self.depth, 0) for cut in cuts]
+        own = np.arange(len(self.children))[:, None]
+        pruned = {cut.min_split: np.where(self.row_count[:, None] < cut.min_split, own, self.children) for cut in cuts}
+
+        def add_up(matrix: np.ndarray) -> np.ndarray:
+            sums = np.zeros((len(matrix), len(cuts)))
+            for size, children in pruned.items():
+                for level, at in enumerate(self._descend(matrix, self.roots, children, self.depth)):
+                    for number, cut in enumerate(cuts):
+                        if (cut.min_split, min(cut.max_depth, self.depth)) == (size, level):
+                            leaves = at[:, : self.tree_no.searchsorted(cut.trees)]
+                            sums[:, number] = self.churn_share.take(leaves).sum(axis=1)
+            return sums
+
+        return add_up
+
+    def credit_sums(self, sources: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that adds up each row's credits per source column, and then its leaf shares."""
+        numbers, width = {name: number for number, name in enumerate(sources)}, len(sources) + 1
+        credited = np.array([numbers[name] for name in self.sources] or [0])[self.place]
+
+        def add_up(matrix: np.ndarray) -> np.ndarray:
+            sums, row_starts = np.zeros(len(matrix) * width), np.arange(len(matrix))[:, None] * width
+            path = list(self._descend(matrix, self.roots, self.children, self.depth))
+            for parent, child in itertools.pairwise(path):
+                change = self.churn_share.take(child) - self.churn_share.take(parent)
+                sums += np.bincount((row_starts + credited.take(parent)).ravel(), change.ravel(), len(sums))
+            sums[width - 1 :: width] = self.churn_share.take(path[-1]).sum(axis=1)
+            return sums.reshape(-1, width)
+
+        return add_up
+
+
+def _as_arrays(nodes: pa.Table, encoder: Encoder) -> _Trees:
+    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    tree, node, left, right = (
+        nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no", "left_no", "right_no")
     )
+    is_leaf, roots = left < 0, np.flatnonzero(node == 0)
+    ids = (tree << 32) + node
+    child_ids = (tree[:, None] << 32) + np.where(is_leaf[:, None], node[:, None], np.column_stack([left, right]))
+    children = np.searchsorted(ids, child_ids)
+    ways_in = np.bincount(np.concatenate([roots, children[~is_leaf].ravel()]))
+    if (ids.take(children, mode="clip") != child_ids).any() or (ways_in > 1).any():
+        raise ValueError("The forest's nodes do not form whole trees")
 
+    features = nodes["feature"].filter(~is_leaf).combine_chunks().dictionary_encode()
+    names = features.dictionary.to_pylist()
+    located = encoder.locate(names)
+    if not located.keys() >= set(names):
+        raise ValueError("The forest splits on features that the encoder does not have")
+    used = dict(sorted(located[name] for name in names))
+    slots, place = np.array(list(used), int), np.zeros(len(nodes), int)
+    place[~is_leaf] = np.searchsorted(slots, [located[name][0] for name in names])[features.indices.to_numpy()]
 
-def _grow_trees(training: DataFrame, numbers: range, settings: ForestSettings, seed: int) -> DataFrame:
-    """Grow the trees with the given numbers, and read their nodes from MLlib's saved model."""
-    classifier = RandomForestClassifier(
-        featuresCol=FEATURES,
-        labelCol=LABEL,
-        weightCol="weight",
-        numTrees=len(numbers),
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        # MLlib adds the partition number to the seed, so the seeds of groups must lie far apart.
-        seed=seed + (numbers.start << 32),
-        cacheNodeIds=settings.max_depth > 10,
-    )
-    path = Store.scratch(training.sparkSession, "trees").folder
-    classifier.fit(training).save(path)
-    nodes = training.sparkSession.read.parquet(f"{path}/data").selectExpr(
-        "treeID", "nodeData.*", "nodeData.impurityStats[0] + nodeData.impurityStats[1] AS weight"
-    )
-    splits = f"leftChild >= 0 AND rawCount >= {settings.min_split}"
-    return nodes.selectExpr(
-        f"treeID + {numbers.start} AS tree_no",
-        "id AS node_no",
-        f"IF({splits}, split.featureIndex, -1) AS slot",
-        f"IF({splits}, split.leftCategoriesOrThreshold[0], 0D) AS threshold",
-        f"IF({splits}, leftChild, -1) AS left_no",
-        f"IF({splits}, rightChild, -1) AS right_no",
-        "coalesce(try_divide(impurityStats[1], weight), 0.5D) AS churn_share",
-        "rawCount AS row_count",
-        f"IF({splits}, gain * weight, 0D) AS decrease",
-    )
+    depth, level = 0, roots
+    while len(level := children[level[~is_leaf[level]]].ravel()):
+        depth += 1
+    numbers = [nodes[name].to_numpy() for name in ("threshold", "churn_share", "row_count")]
+    return _Trees(tree[roots], roots, slots, list(used.values()), place, numbers[0], children, *numbers[1:], depth)
+
+
+# Given some trees, a function from a matrix of their features to each row's sums over them.
+_Summing = Callable[[_Trees], Callable[[np.ndarray], np.ndarray]]
+
+
+def _adder(shared_trees: Broadcast, summing: _Summing, width: int) -> Callable:
+    """A column function that adds the broadcast trees' part to each row's running sums."""
+
+    @F.arrow_udf("array<double>")
+    def add_trees(cells: pa.Array, running: pa.Array) -> pa.Array:
+        trees, sums = _Trees(*shared_trees.value), to_matrix(running, width).copy()
+        add_up, columns = summing(trees), max(len(trees.slots), 1)
+        rows, places, values = cells_among(cells, trees.slots)
+        step = max(min(WALKERS // len(trees.roots), UNPACKED_CELLS // columns), 1)
+        for start in range(0, len(sums), step):
+            own = slice(*rows.searchsorted([start, start + step]))
+            matrix = np.zeros((min(step, len(sums) - start), columns))
+            matrix[rows[own] - start, places[own]] = values[own]
+            sums[start : start + step] += add_up(matrix)
+        return from_matrix(sums)
+
+    return add_trees
 
 
 @dataclass(frozen=True)
 class Forest:
     nodes: DataFrame
 
-    @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        slots: Mapping[str, int],
-        settings: ForestSettings = ForestSettings(),
-        key: str = KEY,
-        seed: int = SEED,
-        tasks: int = TRAINING_TASKS,
-    ) -> Self:
-        """Grow a class-balanced forest on ``train``'s feature vectors, whose layout is ``slots``.
-
-        ``tasks`` is the number of tasks to keep busy even if the table is small.
-        """
-        sizes = class_sizes(train)
-        if not sizes or not slots:
-            raise ValueError("A forest needs at least one labelled row and one feature")
-        partitions = training_partitions(sum(sizes.values()))
-        training = materialize(_training_rows(train, key, sizes, partitions))
-
-        groups = min(math.ceil(tasks / partitions), settings.trees)
-        bounds = itertools.pairwise(settings.trees * group // groups for group in range(groups + 1))
-        fits = [partial(_grow_trees, training, range(*pair), settings, seed) for pair in bounds]
-        nodes = reduce(DataFrame.unionByName, concurrently(train.sparkSession, fits))
-
-        # MLlib has no minimum size for a split. Smaller nodes were made leaves above; drop what hung below.
-        if settings.min_split > 2 * settings.min_leaf:
-            reached = nodes.selectExpr("tree_no", "explode(array(0, left_no, right_no)) AS node_no").distinct()
-            nodes = nodes.join(reached, ["tree_no", "node_no"], "left_semi")
-        names = small_table(train.sparkSession, [("", -1), *slots.items()], "feature string, slot int")
-        # The names are as many as the vector is wide, which the encoder has checked.
-        return cls(nodes.join(F.broadcast(names), "slot").select(StructType.fromDDL(NODES_SCHEMA).names))
-
     def save(self, store: Store) -> None:
         store.write("saved_forest", self.nodes)
 
@@ -215,30 +173,47 @@ class Forest:
     def load(cls, store: Store) -> Self:
         return cls(store.read("saved_forest", NODES_SCHEMA))
 
-    def with_probability(self, df: DataFrame, slots: Mapping[str, int], name: str = "probability") -> DataFrame:
-        """Replace the feature vectors by the probability of churn."""
-        return with_sql(self.with_probabilities(df, slots, [None], name), {name: f"{quote(name)}[0]"})
+    def with_probability(self, df: DataFrame, encoder: Encoder, name: str = "probability") -> DataFrame:
+        """Replace the rows' cells by the probability of churn."""
+        return with_sql(self.with_probabilities(df, encoder, [None], name), {name: f"{quote(name)}[0]"})
 
     def with_probabilities(
-        self, df: DataFrame, slots: Mapping[str, int], cuts: Sequence[ForestSettings | None], name: str
+        self, df: DataFrame, encoder: Encoder, cuts: Sequence[ForestSettings | None], name: str
     ) -> DataFrame:
-        """Replace the feature vectors by an array with one probability for each of ``cuts``.
+        """Replace the rows' cells by an array with one probability for each of ``cuts``.
 
         A cut uses only the first trees, down to its depth and minimum split size; None uses everything.
         """
-        width = max(slots.values()) + 1
-        df, tree_numbers = with_sql(df, {name: f"array_repeat(0D, {len(cuts)})"}), []
+        summed, roots = self._with_sums(df, encoder, lambda trees: trees.share_sums(cuts), len(cuts))
+        counts = [sum(cut is None or number < cut.trees for number in roots) for cut in cuts]
+        means = array_of(f"_sums[{place}] / {count}" for place, count in enumerate(counts))
+        return with_sql_once(summed, {name: means}).drop("_sums")
+
+    def with_contributions(self, df: DataFrame, encoder: Encoder, sources: Sequence[str]) -> DataFrame:
+        """Replace the rows' cells by ``baseline``, ``probability`` and the ``contributions`` of the source columns.
+
+        Each step down a tree credits the change in churn share to the column that was tested (Saabas, 2014).
+        """
+        summed, roots = self._with_sums(df, encoder, lambda trees: trees.credit_sums(sources), len(sources) + 1)
+        *contributions, probability = (f"_sums[{place}] / {len(roots)}" for place in range(len(sources) + 1))
+        baseline = number_literal(sum(roots.values()) / len(roots))
+        results = {"baseline": baseline, "probability": probability, "contributions": array_of(contributions)}
+        return with_sql_once(summed, results).drop("_sums")
+
+    def _with_sums(self, df: DataFrame, encoder: Encoder, summing: _Summing, width: int) -> tuple[DataFrame, dict]:
+        """The rows with ``_sums`` over all trees in place of their cells, and each tree's churn share at its root."""
+        if df.isStreaming and self._small_enough is None:
+            raise ValueError("The forest is applied in instalments, so score each micro-batch and not the stream")
+        df, roots = with_sql(df, {"_sums": f"array_repeat(0D, {width})"}), {}
         for nodes in self._instalments():
-            if tree_numbers and not df.isStreaming:
+            if roots:
                 # Finishing one instalment first lets the executors forget it before they load the next.
                 df = materialize(df)
-            trees = _Trees.of(nodes, slots)
-            tree_numbers += trees.tree_no.tolist()
-            add_shares = _share_adder(df.sparkSession.sparkContext.broadcast(tuple(trees)), cuts, width)
-            df = df.withColumn(name, add_shares(FEATURES, quote(name)))
-        counts = [sum(cut is None or number < cut.trees for number in tree_numbers) for cut in cuts]
-        means = array_of(f"{quote(name)}[{place}] / {count}" for place, count in enumerate(counts))
-        return with_sql_once(df, {name: means}).drop(FEATURES)
+            trees = _as_arrays(nodes, encoder)
+            roots.update(zip(trees.tree_no.tolist(), trees.churn_share[trees.roots]))
+            add_trees = _adder(df.sparkSession.sparkContext.broadcast(tuple(trees)), summing, width)
+            df = df.withColumn("_sums", add_trees(CELLS, "_sums"))
+        return df.drop(CELLS), roots
 
     @cached_property
     def _small_enough(self) -> pa.Table | None:
@@ -264,15 +239,3 @@ class Forest:
         shares = splits.selectExpr("feature", share).unionByName(names.selectExpr("feature", "0D AS share"))
         totals = shares.groupBy("feature").agg(F.sum("share").alias("importance"))
         return top_ranked(totals, ["-importance", "feature"], top)
-
-
-def _share_adder(shared_trees: Broadcast, cuts: Sequence[ForestSettings | None], width: int) -> Callable:
-    """A column function that adds the broadcast trees' leaf shares to each row's running sums."""
-
-    @F.arrow_udf("array<double>")
-    def add_shares(features: pa.Array, sums: pa.Array) -> pa.Array:
-        trees, matrix = _Trees(*shared_trees.value), to_matrix(features, width)
-        shares = np.column_stack([trees.summed_shares(matrix, cut) for cut in cuts])
-        return from_matrix(to_matrix(sums, len(cuts)) + shares)
-
-    return add_shares

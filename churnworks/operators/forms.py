@@ -100,8 +100,7 @@ def score_with_records(requests: DataFrame, records: Lookup, classifier: ChurnCl
         },
     )
     only_if_matched = dict.fromkeys(permitted_inputs(records.table.columns), "matched")
-    encoded = classifier.encoder.with_vector(merged, [*FORM_FIELDS, *only_if_matched], only_if_matched)
-    scored = classifier.score_vectors(encoded)
+    scored = classifier.score(merged, [*FORM_FIELDS, *only_if_matched], only_if_matched)
     return scored.select(REQUEST_ID, KEY, "matched", "probability", risk_band(F.col("probability")).alias("risk"))
 
 

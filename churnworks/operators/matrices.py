@@ -22,6 +22,15 @@ def to_matrix(points: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), width)
 
 
+def cells_among(cells: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of rows of (slot, value), the nonzero cells in the sorted ``wanted`` slots: row, place among those, value."""
+    rows = np.repeat(np.arange(len(cells)), cells.value_lengths())
+    slots, values = (field.to_numpy() for field in cells.flatten().flatten())
+    places = np.searchsorted(wanted, slots)
+    kept = (np.append(wanted, -2)[places] == slots) & (values != 0)
+    return rows[kept], places[kept], values[kept]
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an array column with one value per row."""
     rows, width = matrix.shape

@@ -23,7 +23,8 @@ def ordinal_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Both splits' ordinal categories as codes learned on the training split; unseen values are -1."""
     splits = Splits.load(Store(spark, folder))
     encoder = Encoder.fit(splits.train.select(*ORDINALS), kind_in_name=False)
-    codes = [f"int({FEATURES}[{encoder.slots[name]}]) AS {name}" for name in ORDINALS]
+    located = encoder.locate(ORDINALS)
+    codes = [f"int({FEATURES}[{located[name][0]}]) AS {name}" for name in ORDINALS]
     return encoder.with_vector(splits.stacked()).selectExpr(SPLIT, KEY, *codes)
 
 

@@ -59,14 +59,14 @@ def test_layout_vectors_and_cells(spark, store, any_vocabulary_size):
 def test_an_ordinal_can_follow_an_order_of_meaning(spark, any_vocabulary_size):
     table = small_table(spark, TRAIN, SCHEMA)
     encoder = Encoder.fit(table, orders={"BasketSizeCategory": ["Tiny", "Small", "Medium", "Large"]})
-    slot = encoder.slots["ordinal__basketsizecategory"]
+    slot = by_key(encoder.names, "feature", "slot")["ordinal__basketsizecategory"]
     vectors = by_key(encoder.with_vector(table), "customerid", FEATURES)
     assert {key: vector[slot] for key, vector in vectors.items()} == {1: 1, 2: 2, 3: 3, 4: -1, 5: 1}
 
 
 def test_a_table_without_categories_passes_through(spark):
     table = small_table(spark, TRAIN, SCHEMA).select("customerid", "spend")
-    assert Encoder.fit(table).slots == {"remainder__spend": 0}
+    assert by_key(Encoder.fit(table).names, "feature", "slot") == {"remainder__spend": 0}
 
 
 def test_features_of_the_same_name_are_refused(spark):

@@ -3,12 +3,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from churnworks.operators import forest, metrics, tuning
+from churnworks.operators import forest, layout, metrics, tuning
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.encoding import FEATURES, Encoder
 from churnworks.operators.forest import Forest, ForestSettings
+from churnworks.operators.tree_growth import VECTOR, Resources, TrainingTable
 from churnworks.queries import training
-from churnworks.runtime import small_table
+from churnworks.runtime import shared_folder, small_table
+from churnworks.sources.store import Store
 from tests.helpers import by_key, f1_of, rows_of
 
 SETTINGS = ForestSettings(trees=12, max_depth=6, min_split=20, min_leaf=2)
@@ -62,19 +64,49 @@ def test_trees_are_whole_balanced_and_respect_their_settings(nodes):
 @pytest.mark.parametrize("broadcast_nodes", [forest.BROADCAST_NODES, 150], ids=["at once", "in instalments"])
 def test_probabilities_of_every_cut_equal_a_plain_walk(customers, classifier, nodes, monkeypatch, broadcast_nodes):
     monkeypatch.setattr(forest, "BROADCAST_NODES", broadcast_nodes)
-    cuts, slots = [SETTINGS, ForestSettings(5, 2, 20, 2), ForestSettings(12, 6, 200, 2)], classifier.encoder.slots
-    encoded = classifier.encoder.with_vector(customers).selectExpr("*", f"{FEATURES} AS vector")
-    for row in Forest(classifier.forest.nodes).with_probabilities(encoded, slots, cuts, "scores").collect():
+    cuts, encoder = [SETTINGS, ForestSettings(5, 2, 20, 2), ForestSettings(12, 6, 200, 2)], classifier.encoder
+    slots = by_key(encoder.names, "feature", "slot")
+    encoded = encoder.with_cells(encoder.with_vector(customers).withColumnRenamed(FEATURES, "vector"))
+    for row in Forest(classifier.forest.nodes).with_probabilities(encoded, encoder, cuts, "scores").collect():
         features = {name: row.vector[slot] for name, slot in slots.items()}
         assert row.scores == pytest.approx([walk(nodes, features, cut) for cut in cuts])
 
 
-def test_the_forest_depends_neither_on_storage_nor_on_leaking_columns(customers, classifier, store):
-    ChurnClassifier.fit(customers.repartition(5).drop("recencyratio"), SETTINGS).save(store)
+def test_the_forest_depends_on_neither_storage_parallelism_nor_leaks(customers, classifier, store, monkeypatch):
+    monkeypatch.setattr(layout, "INLINE_CATEGORIES", 1)
+    rearranged = customers.repartition(5).drop("recencyratio")
+    ChurnClassifier.fit(rearranged, SETTINGS, resources=Resources(parallel_fits=1)).save(store)
     again = by_key(ChurnClassifier.load(store).score(customers), "customerid", "probability")
     assert again == by_key(classifier.score(customers), "customerid", "probability")
 
 
+def test_sibling_leaves_of_one_class_are_not_merged_and_no_scratch_model_is_left(spark, nodes):
+    inner = [node for node in nodes.values() if node.left_no >= 0]
+    siblings = [(nodes[node.tree_no, node.left_no], nodes[node.tree_no, node.right_no]) for node in inner]
+    assert any(a.left_no == b.left_no == -1 and (a.churn_share > 0.5) == (b.churn_share > 0.5) for a, b in siblings)
+    assert not any(name.startswith("trees-") for name in Store(spark, shared_folder(spark)).children())
+
+
+def test_a_very_wide_layout_trains_and_scores_without_a_dense_row(spark):
+    rows = spark.range(210_000).selectExpr(
+        "id AS customerid", "'note ' || id AS note", "IF(id % 3 = 0, 'a', 'b') AS region", "int(id % 3 = 0) AS churn"
+    )
+    encoder = Encoder.fit(rows)
+    table = TrainingTable.of(rows, encoder, min_leaf=5)
+    assert encoder.width == 210_002 and len(table.rows.first()[VECTOR].values) == 1
+    scored = ChurnClassifier(encoder, table.grow(ForestSettings(trees=1, max_depth=2))).score(rows)
+    assert scored.where("prediction = churn").count() == 210_000
+
+
+def test_contributions_add_up_and_single_out_the_signal_in_instalments_too(customers, classifier, monkeypatch):
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 150)
+    reasons = ChurnClassifier(classifier.encoder, Forest(classifier.forest.nodes)).explain(customers).toPandas()
+    expected = [probability for probability, in rows_of(classifier.score(customers), "probability")]
+    totals = reasons.groupby("customerid").contribution.sum() + reasons.baseline[0]
+    np.testing.assert_allclose(totals, expected, atol=1e-12)
+    assert reasons.contribution.abs().groupby(reasons.source_column).sum().idxmax() == "signal"
+
+
 def test_the_planted_signal_is_the_most_important_feature(classifier):
     ranks, features, importances = zip(*rows_of(classifier.importances()))
     assert ranks == (1, 2, 3, 4) and features[0] == "remainder__signal"
