@@ -72,8 +72,8 @@ def test_segments_on_components(spark, medium_tables):
     assert_good_clustering(points, *map(np.array, zip(*rows_of(result, "segment", "distance"))))
 
 
-def test_rare_points_get_segments_even_if_the_seeding_sample_misses_them(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_ROWS", 20)
+def test_rare_points_get_segments_even_if_seeding_misses_them(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_SCANS", 0)
     matrix = np.array([[0.1]] * 3000 + [[9.7]] * 3000 + [[4.0], [5.0]])
     clusterings = kmeans.fit_clusterings(*matrix_table(spark, matrix), counts=[4, 6], starts=2)
     assert clusterings[4].sizes == clusterings[6].sizes == [3000, 1, 1, 3000]
@@ -105,13 +105,17 @@ def test_a_refresh_equals_plain_iteration_from_the_saved_centres(spark, odd_tabl
     assert list(result["customers"]["age"]) == list(np.bincount(nearest, minlength=4))
 
 
-def test_the_sweep_compares_good_clusterings(spark, small_tables):
+def test_the_sweep_compares_good_clusterings(spark, small_tables, scratch):
     points = training_points(small_tables)
     rows = sorted(segmentation.segment_count_sweep(spark, small_tables).collect())
     assert [row.k for row in rows] == list(range(2, 9))
     assert (np.diff([row.cost for row in rows]) < 0).all()
     assert all(row.cost <= 1.05 * lowest_cost(points, row.k) and row.smallest_segment >= 1 for row in rows)
     assert [row for row in rows if row.best] == [max(rows, key=lambda row: row.silhouette)]
+    train = spark.read.parquet(f"{small_tables}/cohort_train.parquet")
+    for row in rows[::3]:
+        exact = silhouette.exact_silhouette(train, Centres.load(scratch["sweep"].child(f"k{row.k}")))
+        assert row.silhouette == pytest.approx(by_key(exact, "segment", "silhouette")[-1], abs=0.02)
 
 
 def test_ties_go_to_the_lower_segment_and_gaps_count_as_zero(spark, store):
