@@ -6,13 +6,10 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from churnworks.functions.values import array_of, as_number, with_sql_once
+from churnworks.functions.values import as_number, number_literal, with_sql_once
 from churnworks.operators.correlation import correlations
-from churnworks.operators.matrices import from_matrix, to_matrix
 from churnworks.operators.scaling import Scale, Scaler
 from churnworks.runtime import concurrently, small_table
 from churnworks.sources.store import Store
@@ -94,16 +91,18 @@ class Components:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the fitted columns by the scores ``PC1`` to ``PCk``, which are null for a row with a gap."""
-        columns, directions = list(self.scaler.scales), self.directions[: self.kept]
-
-        @F.arrow_udf("array<double>")
-        def project(scaled: pa.Array) -> pa.Array:
-            return from_matrix(to_matrix(scaled, len(columns)) @ directions.T)
-
-        scaled = array_of(scale.applied_to(as_number(df, name)) for name, scale in self.scaler.scales.items())
-        projected = df.withColumn("_scores", project(F.expr(scaled))).drop(*columns)
-        scores = {name: f"nanvl(get(_scores, {place}), NULL)" for place, name in enumerate(self.names)}
-        return with_sql_once(projected, scores).drop("_scores")
+        # With NaN for a gap the sums need no null checks, which keeps the generated code small enough to compile.
+        scaled = {
+            f"_z{place}": f"coalesce({scale.applied_to(as_number(df, name))}, double('NaN'))"
+            for place, (name, scale) in enumerate(self.scaler.scales.items())
+        }
+
+        def score(direction: np.ndarray) -> str:
+            terms = [f"{value} * {number_literal(weight)}" for value, weight in zip(scaled, direction)]
+            return f"nanvl({' + '.join(terms)}, NULL)"
+
+        scores = dict(zip(self.names, map(score, self.directions)))
+        return with_sql_once(with_sql_once(df, scaled).drop(*self.scaler.scales), scores).drop(*scaled)
 
     def explained_variance(self, spark: SparkSession) -> DataFrame:
         """Each component's share of the variance, which is the data of a scree plot."""

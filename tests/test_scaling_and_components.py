@@ -5,7 +5,7 @@ from churnworks.operators.components import Components
 from churnworks.operators.scaling import Scaler
 from churnworks.queries import transforms
 from churnworks.queries.common_sql import COHORT_NUMBERS
-from tests.helpers import matrix_of, matrix_table, rows_of, run_sql
+from tests.helpers import matrix_of, matrix_table, physical_plan, rows_of, run_sql
 
 CROSS = np.array([[12.0, 11], [8, 9], [10, 11], [10, 9]])
 
@@ -56,3 +56,10 @@ def test_the_earlier_of_equal_loadings_is_positive(spark):
 def test_constant_data_keeps_all_components_without_ratios(spark):
     components = Components.fit(*matrix_table(spark, np.full((7, 2), 0.1), partitions=3))
     assert rows_of(components.explained_variance(spark)) == [(1, None, None, True), (2, None, None, True)]
+
+
+def test_projection_is_column_arithmetic_and_null_for_a_gap(spark):
+    table, columns = matrix_table(spark, np.array([[1.0, 2], [2, 1], [4, 5], [np.nan, 3]]))
+    projected = Components.fit(table, columns).transform(table)
+    assert "Python" not in physical_plan(projected)
+    assert [score is None for score, in rows_of(projected, "PC1")] == [False, False, False, True]
