@@ -18,7 +18,8 @@ class BoxTree(NamedTuple):
     """Arrays indexed by node. An inner node has three adjacent children: below, above and gap.
 
     Points that lack the split column have a child of their own. They can be near any value of that column,
-    so mixing them with the others would leave no box that could be ruled out.
+    so mixing them with the others would leave no box that could be ruled out. The arrays may hold several
+    trees; ``roots`` then says where each point starts.
     """
 
     column: np.ndarray
@@ -53,9 +54,9 @@ class BoxTree(NamedTuple):
             self.low[node] = np.fmin.reduce(self.low[children])
             self.high[node] = np.fmax.reduce(self.high[children])
 
-    def locate(self, points: np.ndarray) -> np.ndarray:
+    def locate(self, points: np.ndarray, roots: np.ndarray | int = 0) -> np.ndarray:
         """The leaf to which each point belongs."""
-        nodes = np.zeros(len(points), dtype=np.int32)
+        nodes = np.full(len(points), roots, dtype=np.int32)
         while len(rows := np.flatnonzero(self.child[nodes] >= 0)):
             at = nodes[rows]
             values = points[rows, self.column[at]]
@@ -69,9 +70,9 @@ class BoxTree(NamedTuple):
         shared = ((self.known[nodes] > 0) & ~np.isnan(points)).sum(axis=1)
         return np.einsum("ij,ij->i", outside, outside) / np.where(shared > 0, shared, np.nan)
 
-    def home(self, points: np.ndarray, wanted: np.ndarray, donors: int) -> np.ndarray:
+    def home(self, points: np.ndarray, wanted: np.ndarray, donors: int, roots: np.ndarray | int = 0) -> np.ndarray:
         """For each point a leaf close by that, if possible, has enough donors with its ``wanted`` column."""
-        nodes = np.zeros(len(points), dtype=np.int32)
+        nodes = np.full(len(points), roots, dtype=np.int32)
         while len(rows := np.flatnonzero(self.child[nodes] >= 0)):
             at = nodes[rows]
             first, values = self.child[at], points[rows, self.column[at]]
@@ -85,14 +86,15 @@ class BoxTree(NamedTuple):
         return nodes
 
     def leaves_within(
-        self, points: np.ndarray, wanted: np.ndarray, reach: np.ndarray, slack: float
+        self, points: np.ndarray, wanted: np.ndarray, reach: np.ndarray, slack: float, roots: np.ndarray | int = 0
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each leaf with the points for which it may hold a donor within ``reach``.
 
         The caller may shrink ``reach`` between leaves. With ``slack`` above 0, a leaf is passed over unless
         it could be closer by a factor of ``1 + slack`` (Arya et al., 1998).
         """
-        pending = [(0, np.arange(len(points)))]
+        roots = np.full(len(points), roots)
+        pending = [(root, np.flatnonzero(roots == root)) for root in np.unique(roots)]
         while pending:
             node, rows = pending.pop()
             rows = rows[self.known[node, wanted[rows]] > 0]

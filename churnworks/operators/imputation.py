@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnworks.functions.values import array_of, as_number, as_text, number_literal, quote, with_sql
 from churnworks.operators.joins import Lookup
 from churnworks.operators.matrices import point_sql
-from churnworks.operators.neighbours import DonorIndex
+from churnworks.operators.neighbours import DonorIndex, Effort
 from churnworks.runtime import concurrently, materialize, small_table
 from churnworks.schema import KEY
 from churnworks.sources.store import Store
@@ -59,12 +59,12 @@ class NeighbourImputer:
         means = sorted(store.read("saved_means", MEANS_SCHEMA).collect())
         return cls({row.source_column: row.mean for row in means}, DonorIndex.load(store))
 
-    def transform(self, df: DataFrame, slack: float = 0.0) -> DataFrame:
+    def transform(self, df: DataFrame, effort: Effort = Effort()) -> DataFrame:
         """Fill the fitted columns, which become doubles. Only incomplete rows take part in any join."""
         pointed = with_sql(df, {"_point": point_sql(df, self.columns)})
         has_gap = " OR ".join(["false", *[f"{as_number(df, name)} IS NULL" for name in self.columns]])
         fills = (
-            self._fills(self._gaps(df), slack)
+            self._fills(self._gaps(df), effort)
             .groupBy(F.col("point").alias("_point"))
             .agg(F.expr("map_from_entries(collect_list(struct(wanted, value))) AS _fills"))
         )
@@ -73,10 +73,10 @@ class NeighbourImputer:
         values = {name: f"coalesce({as_number(df, name)}, _fills[{i}])" for i, name in enumerate(self.columns)}
         return with_sql(rows, values).drop("_point", "_fills")
 
-    def explain(self, df: DataFrame, key: str = KEY, slack: float = 0.0) -> DataFrame:
+    def explain(self, df: DataFrame, key: str = KEY, effort: Effort = Effort()) -> DataFrame:
         """One row per gap: its key, ``column_name``, the sorted keys of its ``donors`` and its ``value``."""
         gaps = self._gaps(df, key)
-        filled = _attach_by_point(gaps, self._fills(gaps, slack), ["point", "wanted"])
+        filled = _attach_by_point(gaps, self._fills(gaps, effort), ["point", "wanted"])
         column_name = F.get(F.lit(self.columns), "wanted").alias("column_name")
         return filled.select(quote(key), column_name, "donors", "value")
 
@@ -84,11 +84,11 @@ class NeighbourImputer:
         points = df.selectExpr(*map(quote, keep), f"{point_sql(df, self.columns)} AS point")
         return points.selectExpr("*", "posexplode(point) AS (wanted, value)").where("value IS NULL").drop("value")
 
-    def _fills(self, gaps: DataFrame, slack: float) -> DataFrame:
+    def _fills(self, gaps: DataFrame, effort: Effort) -> DataFrame:
         """Search once for each distinct gap, however many rows share it."""
         means = array_of("NULL" if mean is None else number_literal(mean) for mean in self.means.values())
         total = "aggregate(nearest.value, 0D, (total, value) -> total + value)"
-        return self.index.search(gaps.select("point", "wanted").distinct(), slack).selectExpr(
+        return self.index.search(gaps.select("point", "wanted").distinct(), effort).selectExpr(
             "point",
             "wanted",
             "sort_array(nearest.donor) AS donors",

@@ -10,6 +10,7 @@ The best k of all it met are its exact neighbours. Copies are folded on both sid
 with many donors or many visitors is spread over several tasks, so no task outgrows a fixed size.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,9 +24,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from churnworks.functions.values import array_of, int_array, with_sql
-from churnworks.operators.box_tree import BoxTree
 from churnworks.operators.local_search import nearest_donors
 from churnworks.operators.matrices import from_matrix, to_matrix
+from churnworks.operators.regions import RegionMap
 from churnworks.runtime import materialize
 from churnworks.sources.store import Store
 
@@ -40,26 +41,40 @@ SAMPLE_PER_REGION = 48
 TASK_DONORS = 500_000
 TASK_GAPS = 50_000
 
+# Gaps whose further visits are listed at a time.
+ROUTED_GAPS = 2_500
+
 # A gap on its way to a region. Only donors within ``reach`` can still be among its nearest.
 VISIT_SCHEMA = "point array<double>, wanted int, region int, reach double"
 
 
-def _draw_regions(points: DataFrame, rows: int, width: int) -> BoxTree:
+class Effort(NamedTuple):
+    """How hard to look; the defaults are exact.
+
+    A gap visits at most ``probes`` regions, and only those that could hold a donor nearer by a factor of
+    ``1 + slack`` than the k-th it has.
+    """
+
+    probes: float = math.inf
+    slack: float = 0.0
+
+
+def _draw_regions(points: DataFrame, rows: int, width: int) -> RegionMap:
     """Like the bounds of a range partitioning, regions come from a sample, which decides no result."""
     size = SAMPLE_PER_REGION * min(max(rows // REGION_DONORS, MIN_REGIONS), MAX_REGIONS)
     draw = F.xxhash64("donor")
     sample = points.where(draw / 2.0**64 + 0.5 <= size / max(rows, 1)).orderBy(draw).limit(2 * size)
     distinct = pd.DataFrame(to_matrix(sample.toArrow()["point"], width)).drop_duplicates()
-    return BoxTree.grow(distinct.to_numpy(), SAMPLE_PER_REGION)
+    return RegionMap.draw(distinct.to_numpy(), SAMPLE_PER_REGION)
 
 
-def _measure_regions(donors: DataFrame, tree: BoxTree, width: int) -> None:
-    """Record each region's exact counts and bounding box in the tree."""
+def _measure_leaves(donors: DataFrame, regions: RegionMap, width: int) -> None:
+    """Record each leaf's exact counts and bounding box in the tree."""
     functions = ("count", "min", "max")
     per_column = [F.expr(f"{array_of(f'{f}(point[{i}])' for i in range(width))} AS {f}") for f in functions]
-    boxes = donors.groupBy("region").agg(F.count("*").alias("size"), *per_column).toArrow()
+    boxes = donors.groupBy("leaf").agg(F.count("*").alias("size"), *per_column).toArrow()
     matrices = [to_matrix(boxes[function], width) for function in functions]
-    tree.add_boxes(boxes["region"].to_numpy(), boxes["size"].to_numpy(), *matrices)
+    regions.tree.add_boxes(boxes["leaf"].to_numpy(), boxes["size"].to_numpy(), *matrices)
 
 
 def _search_task(visitors: pa.Table, donors: pa.Table, width: int, k: int, slack: float) -> pa.Table:
@@ -104,94 +119,88 @@ class _TaskGrid(NamedTuple):
 
 @dataclass(frozen=True)
 class DonorIndex:
-    """``donors`` has the columns ``donor, point, region``; ``tree`` describes the regions."""
+    """``donors`` has the columns ``donor, point, region``, with a row for each view of ``regions``."""
 
     donors: DataFrame
-    tree: BoxTree
+    regions: RegionMap
     k: int
 
     @property
     def width(self) -> int:
-        return self.tree.known.shape[1]
+        return self.regions.tree.known.shape[1]
 
     @classmethod
     def build(cls, points: DataFrame, rows: int, width: int, k: int) -> Self:
         """Index ``rows`` rows of ``donor, point``, where a point has ``width`` numbers or nulls."""
-        tree = _draw_regions(points, rows, width)
-        shared = points.sparkSession.sparkContext.broadcast(tuple(tree))
+        regions = _draw_regions(points, rows, width)
+        shared = points.sparkSession.sparkContext.broadcast(regions.to_table())
 
-        @F.arrow_udf("int")
-        def region_of(point: pa.Array) -> pa.Array:
-            return pa.array(BoxTree(*shared.value).locate(to_matrix(point, width)))
+        @F.arrow_udf("array<int>")
+        def leaves_of(point: pa.Array) -> pa.Array:
+            return from_matrix(RegionMap.from_table(shared.value).leaves(to_matrix(point, width)))
 
         # Ties go to the lowest keys, so of many equal donors only the first k can ever be chosen.
         # Leading with the hash lets Spark sort by a plain number instead of comparing arrays.
         copy = "row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY donor)"
         copies = points.selectExpr("*", f"{copy} AS copy")
-        donors = materialize(copies.where(f"copy <= {k}").select("donor", "point", region_of("point").alias("region")))
-        _measure_regions(donors, tree, width)
-        return cls(donors, tree, k)
+        leaf = F.explode_outer(leaves_of("point")).alias("leaf")
+        placed = copies.where(f"copy <= {k}").select("donor", "point", leaf)
+        placed = materialize(placed.selectExpr("*", f"{int_array(regions.region)}[leaf] AS region"))
+        _measure_leaves(placed, regions, width)
+        return cls(placed.drop("leaf"), regions, k)
 
     def save(self, store: Store) -> None:
-        arrays = {name: from_matrix(a) if a.ndim == 2 else a for name, a in self.tree._asdict().items()}
-        nodes = store.spark.createDataFrame(pa.table({"node": np.arange(len(self.tree.child)), **arrays}))
-        regions = nodes.withColumn("k", F.lit(self.k)).coalesce(1)
-        store.write_all({"saved_regions": regions, "saved_donors": self.donors.sortWithinPartitions("region")})
+        """Donors are stored by region, so a few gaps read only the files of the regions that they visit."""
+        regions = store.spark.createDataFrame(self.regions.to_table()).withColumn("k", F.lit(self.k)).coalesce(1)
+        donors = self.donors.repartitionByRange("region", "donor").sortWithinPartitions("region")
+        store.write_all({"saved_regions": regions, "saved_donors": donors})
 
     @classmethod
     def load(cls, store: Store) -> Self:
         nodes = store.read("saved_regions").toArrow().sort_by("node")
-        width = len(nodes["known"][0])
-        arrays = [
-            to_matrix(nodes[name], width) if pa.types.is_list(nodes[name].type) else nodes[name].to_numpy()
-            for name in BoxTree._fields
-        ]
-        return cls(store.read("saved_donors"), BoxTree(*arrays), nodes["k"][0].as_py())
-
-    def search(self, gaps: DataFrame, slack: float = 0.0) -> DataFrame:
-        """Give each distinct gap (``point, wanted``) its ``nearest`` donors: up to k of distance, donor, value.
-
-        With ``slack`` above 0 fewer regions are visited, and each donor found is at most ``1 + slack`` times
-        as far away as the true neighbour of the same rank.
-        """
-        at_home = materialize(self._visit(materialize(self._home_visits(gaps)), slack))
+        return cls(store.read("saved_donors"), RegionMap.from_table(nodes), nodes["k"][0].as_py())
+
+    def search(self, gaps: DataFrame, effort: Effort = Effort()) -> DataFrame:
+        """Give each distinct gap (``point, wanted``) its ``nearest`` donors: up to k of distance, donor, value."""
+        at_home = materialize(self._visit(materialize(self._home_visits(gaps)), effort.slack))
         # One shard's bound is as valid as another's, and following just one avoids visiting a region twice.
-        further = materialize(self._further_visits(at_home.where("shard = 0"), slack))
-        met = at_home.unionByName(self._visit(further, slack).where("size(nearest) > 0"))
+        further = materialize(self._further_visits(at_home.where("shard = 0"), effort))
+        met = at_home.unionByName(self._visit(further, effort.slack).where("size(nearest) > 0"))
         # A gap has met at most k donors in each task that it visited.
         best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, self.k)
         return met.groupBy("point", "wanted").agg(best.alias("nearest"))
 
     @cached_property
-    def _shared_tree(self) -> Broadcast:
-        return self.donors.sparkSession.sparkContext.broadcast(tuple(self.tree))
+    def _shared_regions(self) -> Broadcast:
+        return self.donors.sparkSession.sparkContext.broadcast(self.regions.to_table())
 
     def _home_visits(self, gaps: DataFrame) -> DataFrame:
-        shared, width, k = self._shared_tree, self.width, self.k
+        shared, width, k = self._shared_regions, self.width, self.k
 
         @F.arrow_udf("int")
         def home(point: pa.Array, wanted: pa.Array) -> pa.Array:
-            return pa.array(BoxTree(*shared.value).home(to_matrix(point, width), wanted.to_numpy(), k))
+            return pa.array(RegionMap.from_table(shared.value).home(to_matrix(point, width), wanted.to_numpy(), k))
 
         return gaps.withColumns({"region": home("point", "wanted"), "reach": F.lit(float("inf"))})
 
-    def _further_visits(self, at_home: DataFrame, slack: float) -> DataFrame:
-        shared, width = self._shared_tree, self.width
+    def _further_visits(self, at_home: DataFrame, effort: Effort) -> DataFrame:
+        shared, width = self._shared_regions, self.width
 
         def within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = BoxTree(*shared.value)
-            for batch in batches:
-                wanted, home, reach = (batch[name].to_numpy() for name in ("wanted", "region", "reach"))
-                for region, rows in tree.leaves_within(to_matrix(batch["point"], width), wanted, reach, slack):
-                    visitors = batch.take(rows[home[rows] != region])
-                    yield visitors.set_column(2, "region", pa.repeat(pa.scalar(region, pa.int32()), len(visitors)))
+            regions = RegionMap.from_table(shared.value)
+            for gaps in (batch.slice(at, ROUTED_GAPS) for batch in batches for at in range(0, len(batch), ROUTED_GAPS)):
+                known = [gaps[name].to_numpy() for name in ("wanted", "region", "reach")]
+                points = to_matrix(gaps["point"], width)
+                rows, visited = regions.further(points, *known, effort.slack, effort.probes - 1)
+                yield gaps.take(rows).set_column(2, "region", pa.array(visited))
 
         return at_home.select("point", "wanted", "region", "reach").mapInArrow(within_reach, VISIT_SCHEMA)
 
     def _visit(self, visits: DataFrame, slack: float) -> DataFrame:
         """Bring each visit together with its region's donors."""
         width, k = self.width, self.k
-        grid = _TaskGrid((self.tree.size // TASK_DONORS + 1).astype(int), np.zeros(len(self.tree.size), dtype=int))
+        shards = (self.regions.sizes // TASK_DONORS + 1).astype(int)
+        grid = _TaskGrid(shards, np.zeros_like(shards))
         for region, count in visits.groupBy("region").count().collect():
             grid.lanes[region] = count // TASK_GAPS + 1
 

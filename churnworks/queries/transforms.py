@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from churnworks.operators.components import Components
 from churnworks.operators.features import without_repeats
 from churnworks.operators.imputation import ModeImputer, NeighbourImputer
+from churnworks.operators.neighbours import Effort
 from churnworks.operators.scaling import Scaler
 from churnworks.plans.prepare import write_components
 from churnworks.schema import CATEGORIES, KEY, MEASURES, SPLIT, find_column, numeric_columns
 from churnworks.sources.splits import Splits
 from churnworks.sources.store import Store
 
-# The approximate search accepts donors up to half as far again as the true neighbours. Few ever are.
-APPROXIMATE_SLACK = 0.5
+# The approximate search sends a gap to at most five regions, however large the table is, and does not look for
+# donors that could be only a little nearer than those it has.
+APPROXIMATE_EFFORT = Effort(probes=5, slack=0.5)
 
 
 def _known_and_new(tables: Store, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -31,9 +33,9 @@ def knn_impute(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knn_impute_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Each missing measure with its fill and donors, from a search that skips unpromising regions."""
+    """Each missing measure with its fill and donors, from a search with a fixed number of probes."""
     customers = Store(spark, folder).read("retail_customers")
-    fills = NeighbourImputer.fit(customers, MEASURES).explain(customers, slack=APPROXIMATE_SLACK)
+    fills = NeighbourImputer.fit(customers, MEASURES).explain(customers, effort=APPROXIMATE_EFFORT)
     return fills.selectExpr(KEY, "column_name", "array_join(donors, ',') AS donor_ids", "value")
 
 

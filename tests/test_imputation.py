@@ -4,9 +4,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from churnworks.operators import joins, local_search, neighbours
+from churnworks.operators import joins, local_search, neighbours, regions
 from churnworks.operators.imputation import Imputer, ModeImputer, NeighbourImputer
-from churnworks.queries.transforms import knn_impute_approx
+from churnworks.queries.transforms import APPROXIMATE_EFFORT, knn_impute_approx
 from churnworks.runtime import small_table
 from churnworks.schema import MEASURES
 from tests.helpers import matrix_of, matrix_table, rows_of, run_sql
@@ -95,7 +95,32 @@ def test_without_gaps_nothing_changes(spark):
     assert rows_of(NeighbourImputer.fit(table, columns).transform(table)) == rows_of(table)
 
 
-def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, medium_tables):
+def visits_per_gap(donors: np.ndarray, region_count: int, effort: neighbours.Effort) -> np.ndarray:
+    """How many regions the gaps in the first column visit, if they know how far their fifth neighbour is."""
+    layout = regions.RegionMap.draw(donors[: 48 * region_count], 48)
+    for leaves in layout.leaves(donors).T:
+        blocks = {leaf: donors[leaves == leaf] for leaf in np.unique(leaves)}
+        boxes = [(len(b), (~np.isnan(b)).sum(axis=0), np.fmin.reduce(b), np.fmax.reduce(b)) for b in blocks.values()]
+        layout.tree.add_boxes(list(blocks), *zip(*boxes))
+    points = donors[np.isnan(donors[:, 0])][:100]
+    wanted, reach = np.zeros(len(points), int), np.array([ranked_donors(donors, point, 0)[1][4] for point in points])
+    rows, _ = layout.further(points, wanted, layout.home(points, wanted, 5), reach, effort.slack, effort.probes - 1)
+    return 1 + np.bincount(rows, minlength=len(points))
+
+
+def test_gaps_in_the_dominant_column_visit_few_regions_however_many_there_are(monkeypatch):
+    donors = np.random.default_rng(0).normal(size=(60_000, 3)) * [100, 10, 1]
+    donors[::50, 0] = nan
+    few, many = (visits_per_gap(donors, count, neighbours.Effort()).mean() for count in (10, 500))
+    assert many < few + 2 < 4
+    monkeypatch.setattr(regions, "MOST_EXTRA_VIEWS", 0)
+    assert visits_per_gap(donors, 500, neighbours.Effort()).mean() > 50
+    assert visits_per_gap(donors, 500, APPROXIMATE_EFFORT).max() == APPROXIMATE_EFFORT.probes
+
+
+@pytest.mark.parametrize("region_donors, least", [(neighbours.REGION_DONORS, 0.97), (60, 0.9)], ids=["few", "many"])
+def test_the_approximate_search_finds_nearly_all_neighbours(spark, medium_tables, monkeypatch, region_donors, least):
+    monkeypatch.setattr(neighbours, "REGION_DONORS", region_donors)
     customers = run_sql("FROM retail_customers ORDER BY customerid", medium_tables).to_pandas()
     matrix, keys = customers[list(MEASURES)].to_numpy(float), customers.customerid.to_numpy()
     gaps = knn_impute_approx(spark, medium_tables).collect()
@@ -109,7 +134,7 @@ def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, medium_t
         assert list(listed) == sorted(set(listed) & set(eligible)) and len(listed) == min(5, len(eligible))
         assert gap.value == pytest.approx(np.nanmean(matrix[listed if len(listed) else slice(None), column]))
         near_enough += [distances[eligible == donor][0] <= distances[:5].max() for donor in listed]
-    assert np.mean(near_enough) >= 0.97
+    assert np.mean(near_enough) >= least
 
 
 def test_the_smallest_of_tied_modes_wins(spark):
