@@ -30,6 +30,13 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(output, "customers", customers.schema)
 
 
+def csv_multiline_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the customers as CSV, notes that span lines included, and load those files as a raw export."""
+    output = Store.scratch(spark, "reingest")
+    write_csv(Store(spark, folder).read("retail_customers"), output, "export")
+    return raw_export.ingest(output.path("export"), StructType.fromDDL(CUSTOMER_SCHEMA), output, multiline=True)
+
+
 def split_store_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Hand both splits over as CSV features and labels, and return them as the receiver pairs them up."""
     handover = Store.scratch(spark, "splits")

@@ -15,7 +15,7 @@ _MISSING_MARKERS = """'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'na
                       '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"""
 _TEXT_COLUMNS = [name for name in CUSTOMER_COLUMNS[1:-1] if name not in CUSTOMER_NUMBERS]
 
-_RECORDS = f"""(
+TEXT_RECORDS = f"""(
     SELECT line_id, {", ".join(f"fields[{number}] AS {name}" for number, name in enumerate(CUSTOMER_COLUMNS, 1))}
     FROM (SELECT line_id, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
                      .list_transform(lambda f: IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f))
@@ -33,7 +33,7 @@ def _typed(name: str) -> str:
     return f"CASE WHEN {number_in(name)} % 1 = 0 THEN TRY_CAST({name} AS {sql_type}) END AS {name}"
 
 
-NUMBERED_RECORDS = f"SELECT line_id, {each(CUSTOMER_COLUMNS, _typed)} FROM {_RECORDS}"
+NUMBERED_RECORDS = f"SELECT line_id, {each(CUSTOMER_COLUMNS, _typed)} FROM {TEXT_RECORDS}"
 
 TYPED_RECORDS = f"SELECT * EXCLUDE (line_id) FROM ({NUMBERED_RECORDS})"
 
@@ -45,8 +45,11 @@ INFERRED_TYPES = f"""
                 WHEN count(value) = count({number_in("value")}) THEN 'double'
                 ELSE 'string' END AS inferred_type,
            count(*) AS records, count(*) - count(value) AS missing_count
-    FROM {stack(_RECORDS, "1", CUSTOMER_COLUMNS, "VARCHAR")} GROUP BY name, place"""
+    FROM {stack(TEXT_RECORDS, "1", CUSTOMER_COLUMNS, "VARCHAR")} GROUP BY name, place"""
 
 EXPORTED_CUSTOMERS = f"""SELECT * REPLACE ({each(_TEXT_COLUMNS, "nullif(@, '') AS @")}) FROM {CUSTOMERS}"""
 
+REINGESTED_CUSTOMERS = f"""
+    SELECT * REPLACE ({each(_TEXT_COLUMNS, f"IF(@ IN ({_MISSING_MARKERS}), NULL, @) AS @")}) FROM {CUSTOMERS}"""
+
 RELOADED_SPLITS = f"SELECT * FROM {BOTH_SPLITS}"

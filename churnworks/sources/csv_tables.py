@@ -1,9 +1,14 @@
 """Tables as headed CSV for other tools, written so that they read back unchanged."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from churnworks.functions.values import quote
 from churnworks.operators.features import nullify_missing
+from churnworks.schema import require_column
+from churnworks.sources import raw_export
 from churnworks.sources.store import Store, require_path
 
 # Text may hold line breaks, so a reader cannot split a file; small files keep reading parallel instead.
@@ -29,3 +34,10 @@ def read_csv(store: Store, name: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a value that does not fit the schema is an error."""
     reader = store.spark.read.options(**LOSSLESS_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(require_path(store.spark, store.path(name), f"CSV data set '{name}'"))
+
+
+def read_for_scoring(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Any tool's CSV with only its ``keys`` typed. The rest stays text, which a model reads as it was trained to."""
+    records = raw_export.read_strictly(spark, path)
+    named = records.select([quote(require_column(records, name)) for name in keys])
+    return raw_export.typed(records, raw_export.infer_schema(named, identifiers=keys))

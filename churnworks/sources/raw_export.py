@@ -5,14 +5,15 @@ missing markers as null, plus ``OVERLONG``, which holds the whole line if it has
 ``typed`` then converts text records under a declared or an inferred schema.
 
 An export is either a folder of CSV files or an *archive*: a table with one row per line
-(``line_id, file_name, line_no, line``), in which line 0 of each file is the header.
+(``line_id, file_name, line_no, line``), in which line 0 of each file is the header. Files, streams and archives
+are all read as lines of text and parsed by the same function, so they give the same records.
 """
 
 import csv
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField, StructType
 
@@ -29,6 +30,8 @@ from churnworks.functions.values import (
 from churnworks.operators.columnwise import aggregate_cells
 from churnworks.operators.numbering import number_runs
 from churnworks.runtime import spread
+from churnworks.schema import text_columns
+from churnworks.sources import csv_lines
 from churnworks.sources.store import Store, require_path
 
 # Field texts that stand for a missing value.
@@ -44,21 +47,22 @@ QUARANTINED = "quarantined"
 # Restored files are cut into parts of this many lines, so that no task has to write a huge file alone.
 LINES_PER_PART = 250_000
 
-CSV_DIALECT = {
-    "escape": '"',
-    "columnNameOfCorruptRecord": OVERLONG,
-    # With pruning the parser would not notice surplus fields.
-    "columnPruning": "false",
-}
-CSV_FILES = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
+CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": OVERLONG}
 
 
-def _text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*columns, OVERLONG)])
+def _fields(line: Column | str, columns: Sequence[str]) -> Column:
+    schema = StructType([StructField(name, StringType()) for name in (*columns, OVERLONG)])
+    return F.from_csv(line, schema.toDDL(), CSV_DIALECT)
 
 
-def _text_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Null the missing markers, and of the lines that Spark found malformed, excuse the short ones."""
+def _column_names(header: str) -> list[str]:
+    return next(csv.reader([header.removeprefix("\ufeff")]))
+
+
+def _text_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse each ``line``, null the missing markers, and of the lines that Spark finds malformed excuse the short."""
+    # Unpacking with a generator keeps later filters from being pushed down and parsing each line again.
+    parsed = lines.select(*lines.drop("line").columns, F.inline_outer(F.array(_fields("line", columns))))
     markers = ", ".join(map(text_literal, MISSING_MARKERS))
     records = with_rule(parsed, columns, lambda field: f"IF({field} IN ({markers}), NULL, {field})")
     separators = f"""regexp_count(regexp_replace({OVERLONG}, '"[^"]*"', ''), ',')"""
@@ -66,28 +70,53 @@ def _text_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_sql(records, {OVERLONG: overlong})
 
 
+def _below_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop each file's header, which must name ``columns``."""
+    expected = F.struct(*[F.lit(name.lower()) for name in columns], F.lit(None).cast("string"))
+    complaint = F.concat(F.lit(f"CSV header does not conform to the columns {list(columns)} in "), "file")
+    conforms = _fields(F.lower(csv_lines.without_return("line")), columns).eqNullSafe(expected)
+    return lines.where(F.when(~F.col("is_header"), True).when(conforms, False).otherwise(F.raise_error(complaint)))
+
+
 def read_files(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    numbered: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Text records of a CSV file or folder. Every header must name ``columns``, by default the first one's.
 
-    With ``numbered``, ``LINE_ID`` counts the records in order of file name and place in the file, so it is
-    the same however Spark splits the files.
+    Quoted text may span lines only with ``multiline``, which costs a shuffle. A quote that stays open at the end
+    of a line, or with ``multiline`` of a file, is an error. With ``numbered``, ``LINE_ID`` counts the records in
+    order of file name and place in the file, so it is the same however Spark splits the files.
     """
-    require_path(spark, path, "CSV export")
+    text = spark.read.options(**csv_lines.TEXT_FILES).text(require_path(spark, path, "CSV export"))
     if columns is None:
-        columns = spark.read.options(**CSV_FILES).csv(path).columns
-    parsed = spark.read.options(**CSV_FILES).schema(_text_schema(columns)).csv(path)
+        header = text.where("value != ''").first()
+        if header is None:
+            raise ValueError(f"The CSV export at {path} has no header line")
+        columns = _column_names(header.value)
+    lines = _below_headers(csv_lines.located(text), columns)
+    records = csv_lines.joined_records(lines, ordered=numbered) if multiline else csv_lines.single_line_records(lines)
     if numbered:
-        block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-        parsed = number_runs(parsed, LINE_ID, run=block)
-    return _text_records(parsed, columns)
+        records = number_runs(records, LINE_ID, run=F.struct("file", "block"))
+        return _text_records(records.select(LINE_ID, "line"), columns)
+    return _text_records(records.select("line"), columns)
 
 
 def stream_files(spark: SparkSession, path: str, columns: Sequence[str], **options: str) -> DataFrame:
-    """Text records of the CSV files that arrive in a folder, as a stream."""
-    reader = spark.readStream.options(**CSV_FILES, **options).schema(_text_schema(columns))
-    return _text_records(reader.csv(require_path(spark, path, "CSV export")), columns)
+    """Text records of the CSV files that arrive in a folder, as a stream. Each record must be one line."""
+    text = spark.readStream.options(**csv_lines.TEXT_FILES, **options).text(require_path(spark, path, "CSV export"))
+    lines = _below_headers(csv_lines.located(text), columns)
+    return _text_records(csv_lines.single_line_records(lines).select("line"), columns)
+
+
+def read_strictly(spark: SparkSession, path: str) -> DataFrame:
+    """The text fields of a CSV table that must be sound, such as a prepared split: an overlong record is an error."""
+    complaint = F.raise_error(F.concat(F.lit(f"A record in {path} has too many fields: "), OVERLONG))
+    records = read_files(spark, path, multiline=True)
+    return records.where(F.when(F.col(OVERLONG).isNull(), True).otherwise(complaint)).drop(OVERLONG)
 
 
 def _archived_header(archive: DataFrame) -> str:
@@ -99,12 +128,8 @@ def _archived_header(archive: DataFrame) -> str:
 
 def read_archive(archive: DataFrame) -> DataFrame:
     """Text records of an archived export, each with its ``LINE_ID``."""
-    columns = next(csv.reader([_archived_header(archive).removeprefix("\ufeff")]))
-    fields = F.from_csv("line", _text_schema(columns).toDDL(), CSV_DIALECT)
-    # Unpacking with a generator keeps later filters from being pushed down and parsing each line again.
-    lines = spread(archive.where("line_no > 0 AND line != ''").select(LINE_ID, "line"))
-    parsed = lines.select(LINE_ID, F.inline_outer(F.array(fields)))
-    return _text_records(parsed, columns)
+    lines = spread(archive.where("line_no > 0").select(LINE_ID, F.col("file_name").alias("file"), "line"))
+    return _text_records(csv_lines.single_line_records(lines).drop("file"), _column_names(_archived_header(archive)))
 
 
 def restore_files(archive: DataFrame, path: str) -> str:
@@ -124,10 +149,9 @@ def column_types(records: DataFrame) -> DataFrame:
     A column is ``bigint`` if every present field is a run of digits, else ``double`` if every one is a
     number (or none is present), else ``string``. Overlong lines do not count.
     """
-    columns = [name for name in records.columns if name not in (LINE_ID, OVERLONG)]
-    fields = records.where(f"{OVERLONG} IS NULL").selectExpr(
-        f"posexplode({array_of(map(quote, columns), 'string')}) AS (place, field)"
-    )
+    columns = text_columns(records, exclude=[OVERLONG])
+    sound = records.where(f"{OVERLONG} IS NULL") if OVERLONG in records.columns else records
+    fields = sound.selectExpr(f"posexplode({array_of(map(quote, columns), 'string')}) AS (place, field)")
     narrowest = f"""CASE
         WHEN field IS NULL THEN -1
         WHEN {parse_digits("field")} IS NOT NULL THEN 0
@@ -144,9 +168,14 @@ def column_types(records: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(records: DataFrame) -> StructType:
-    rows = sorted(column_types(records).collect(), key=lambda row: row.column_no)
-    return StructType.fromDDL(", ".join(f"{quote(row.column_name)} {row.inferred_type}" for row in rows))
+def infer_schema(records: DataFrame, identifiers: Sequence[str] = ()) -> StructType:
+    """The inferred types. ``identifiers`` that are not all integers stay text, as a double could change them."""
+    exact = set(map(str.lower, identifiers))
+    types = {
+        name: "string" if name.lower() in exact and kind == "double" else kind
+        for _, name, kind in sorted(column_types(records).select("column_no", "column_name", "inferred_type").collect())
+    }
+    return StructType.fromDDL(", ".join(f"{quote(name)} {kind}" for name, kind in types.items()))
 
 
 def _convert(kind: DataType, text: str) -> str:
@@ -173,10 +202,12 @@ def accepted(table: DataFrame) -> DataFrame:
     return table.where(f"NOT boolean({QUARANTINED})").drop(QUARANTINED, OVERLONG)
 
 
-def ingest(path: str, schema: StructType, output: Store, table: str = "customers") -> DataFrame:
-    """Load CSV files into a typed table in a single pass, and return its accepted records.
+def ingest(
+    path: str, schema: StructType, output: Store, table: str = "customers", multiline: bool = False
+) -> DataFrame:
+    """Load CSV files into a typed table, and return its accepted records.
 
-    Overlong lines are kept, with their text, in the table's ``quarantined=true`` partition.
+    Overlong records are kept, with their text, in the table's ``quarantined=true`` partition.
     """
-    records = typed(read_files(output.spark, path, schema.names), schema)
+    records = typed(read_files(output.spark, path, schema.names, multiline=multiline), schema)
     return accepted(output.write(table, flag_quarantined(records), QUARANTINED))

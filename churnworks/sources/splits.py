@@ -2,29 +2,45 @@
 
 A split's first column is its key, and it carries its own label. Splits are normally two Parquet tables. For
 other tools they can be stored as four CSV data sets instead, features and labels apart; each carries the key,
-because line order means nothing once a data set has several files.
+because line order means nothing once a data set has several files. A customer id that is not the key comes along.
 """
 
-import logging
 from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from churnworks.functions.values import quote
+from churnworks.operators.features import with_clean_label
 from churnworks.runtime import concurrently
-from churnworks.schema import LABEL, SPLIT, require_column
+from churnworks.schema import KEY, LABEL, SPLIT, find_column, require_column
+from churnworks.sources import raw_export
 from churnworks.sources.csv_tables import read_csv, write_csv
-from churnworks.sources.store import Store
-
-log = logging.getLogger(__name__)
+from churnworks.sources.store import Store, exists, require_path
 
 SIDES = ("train", "test")
 
 # An empty table beside the CSV data sets that records their column types.
 TYPES_TABLE = "split_types"
+SIZES_TABLE = "split_sizes"
+
+
+def _identifiers(df: DataFrame) -> list[str]:
+    return list(dict.fromkeys([df.columns[0], find_column(df, KEY) or df.columns[0]]))
+
+
+def _text_side(store: Store, side: str) -> DataFrame:
+    """One side's fields and label as text, from folders or from single files that end in ``.csv``."""
+
+    def read(name: str) -> DataFrame:
+        path = store.path(f"{name}.csv" if exists(store.spark, store.path(f"{name}.csv")) else name)
+        return raw_export.read_strictly(store.spark, require_path(store.spark, path, f"CSV data set '{name}'"))
+
+    features, labels = read(f"{side}_features"), read(f"{side}_labels")
+    key = require_column(labels, features.columns[0])
+    return features.join(with_clean_label(labels).select(quote(key), LABEL), key)
 
 
 class Splits(NamedTuple):
@@ -35,6 +51,11 @@ class Splits(NamedTuple):
     def key(self) -> str:
         return self.train.columns[0]
 
+    @property
+    def identifiers(self) -> list[str]:
+        """The key, followed by the customer id if that is another column."""
+        return _identifiers(self.train)
+
     @classmethod
     def of(cls, train: DataFrame, test: DataFrame) -> Self:
         """Pair two tables, giving the test side the training side's columns in the same order."""
@@ -61,28 +82,42 @@ class Splits(NamedTuple):
 
     @classmethod
     def load_csv(cls, store: Store) -> Self:
-        """Read the four CSV data sets, all of which must exist, and give each row its own label back."""
+        """Read the four CSV data sets, all of which must exist, and give each row its own label back.
+
+        Without a record of the column types, they are inferred from the training side.
+        """
+        if not store.has(TYPES_TABLE):
+            texts = cls.of(*concurrently(store.spark, [partial(_text_side, store, side) for side in SIDES]))
+            return texts._with_inferred_types().save(Store.scratch(store.spark, "typed-splits"))
         table = store.read(TYPES_TABLE)
-        key, label = table.schema[0], table.schema[require_column(table, LABEL)]
+        key, label = table.columns[0], require_column(table, LABEL)
 
         def paired(side: str) -> DataFrame:
             features = read_csv(store, f"{side}_features", table.drop(LABEL).schema)
-            labels = read_csv(store, f"{side}_labels", StructType([key, label]))
-            return features.join(labels, key.name)
+            labels = read_csv(store, f"{side}_labels", table.select(*map(quote, _identifiers(table)), label).schema)
+            return features.join(labels.select(quote(key), label), key)
 
         return cls(*map(paired, SIDES))
 
-    def save_csv(self, store: Store) -> None:
-        """Write the four CSV data sets in place of earlier ones, and log each side's size."""
-
-        def report(side: str, df: DataFrame) -> None:
-            log.info("The %s split has %d rows and %d features", side, df.count(), len(df.columns) - 2)
-
-        actions = [partial(store.write, TYPES_TABLE, self.train.limit(0))]
+    def _with_inferred_types(self) -> Self:
+        schema = raw_export.infer_schema(self.train, self.identifiers)
+        # A feature that happens to be whole in training may still have fractions on the test side.
+        whole = {field.name for field in schema if field.dataType == LongType()}.difference(self.identifiers)
+        widened = StructType([StructField(f.name, DoubleType()) if f.name in whole else f for f in schema])
+        return type(self)(raw_export.typed(self.train, schema), raw_export.typed(self.test, widened))
+
+    def save_csv(self, store: Store, with_types: bool = True) -> None:
+        """Write the four CSV data sets in place of earlier ones, and each side's size to ``SIZES_TABLE``."""
+        features = len(self.train.columns) - len(self.identifiers) - 1
+        train, test = (
+            df.selectExpr(f"'{side}' AS {SPLIT}", "count(*) AS row_count", f"{features} AS feature_count")
+            for side, df in zip(SIDES, self)
+        )
+        tables = {SIZES_TABLE: train.union(test)} | ({TYPES_TABLE: self.train.limit(0)} if with_types else {})
+        actions = [partial(store.write_all, tables)]
         for side, df in zip(SIDES, self):
             actions += [
                 partial(write_csv, df.drop(LABEL), store, f"{side}_features"),
-                partial(write_csv, df.select(quote(self.key), LABEL), store, f"{side}_labels"),
-                partial(report, side, df),
+                partial(write_csv, df.select(*map(quote, self.identifiers), LABEL), store, f"{side}_labels"),
             ]
         concurrently(store.spark, actions)

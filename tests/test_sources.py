@@ -8,6 +8,7 @@ from churnworks.sources import raw_export
 from churnworks.sources.csv_tables import read_csv, write_csv
 from churnworks.sources.splits import Splits
 from churnworks.sources.store import Store
+from churnworks.streaming import io
 from tests.helpers import by_key, rows_of, session_setting
 
 SCHEMA = "id bigint, spend double, note string"
@@ -38,6 +39,38 @@ def test_an_archive_gives_the_same_records_as_its_restored_parts(spark, store, t
     assert len(list((tmp_path / "files").rglob("*.txt"))) == 3
 
 
+def test_files_streams_and_archives_give_the_same_records(spark, store):
+    # Deliberately awkward: lines of white space, a quote inside a field, and a record that equals the header.
+    lines, columns = [*LINES, "   ", "\t", '7,1,5" nail', LINES[0], "8,1,a\rb"], ["id", "spend", "note"]
+    archive = archive_of(spark, lines)
+    files = raw_export.restore_files(archive, store.path("files"))
+    io.append(raw_export.stream_files(spark, files, columns), store, "streamed", None).awaitTermination()
+    archived = raw_export.read_archive(archive).drop("line_id")
+    tables = [archived, raw_export.read_files(spark, files), store.read("streamed")]
+    from_archive, from_files, from_stream = map(rows_of, tables)
+    assert from_archive == from_files == from_stream and len(from_files) == len(lines) - 2
+    assert {("   ", None, None, None), ("7", "1", '5" nail', None), ("8", "1", "a\rb", None)} <= set(from_files)
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "40b"])
+def test_records_may_span_lines_and_file_splits(spark, tmp_path, split_bytes):
+    notes = ["plain", "two\nlines", "\n\nid,spend,note\n1,2,x\n", 'a "b"\r\n"c', "\n".join("long" * 30), "\r"] * 2
+    quoted = ['{},1,"{}"'.format(key, note.replace('"', '""')) for key, note in enumerate(notes, 1)]
+    overlong = '13,1,"a\nb",surplus'
+    (tmp_path / "export.csv").write_bytes("\r\n".join([LINES[0], *quoted, "", overlong]).encode())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        *records, last = rows_of(raw_export.read_files(spark, str(tmp_path), numbered=True, multiline=True))
+    assert records == [(key, str(key), "1", note, None) for key, note in enumerate(notes, 1)]
+    assert last[-1] == overlong
+
+
+@pytest.mark.parametrize("multiline, complaint", [(False, "not closed in this line"), (True, "never closed")])
+def test_an_open_quote_is_refused(spark, tmp_path, multiline, complaint):
+    (tmp_path / "export.csv").write_text('id,spend,note\n1,2,"open ""still\n3,4,x\n')
+    with pytest.raises(Exception, match=complaint):
+        raw_export.read_files(spark, str(tmp_path), multiline=multiline).count()
+
+
 def test_a_missing_path_or_a_foreign_header_is_an_error(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError, match="CSV export"):
         raw_export.read_files(spark, store.path("nowhere"))
@@ -108,6 +141,22 @@ def test_splits_stored_twice_as_csv_come_back_once_with_their_labels(spark, stor
     splits.save_csv(store)
     splits.save_csv(store)
     assert [rows_of(side) for side in Splits.load_csv(store)] == [rows_of(train), [(1, "007", 1)]]
+    assert rows_of(store.read("split_sizes")) == [("test", 1, 1), ("train", 20, 1)]
+
+
+def test_splits_from_another_tool_get_the_training_sides_types(store, tmp_path):
+    files = {
+        "train_features": 'id,CustomerID,age,code\n1,7.0,30,"a\nb"\n2,,NA,007\n',
+        "train_labels": "id,Churn\n2,1.0\n1,0\n",
+        "test_features": "id,CustomerID,age,code\n3,9,30.5,007\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    with pytest.raises(FileNotFoundError, match="test_labels"):
+        Splits.load_csv(store)
+    (tmp_path / "test_labels.csv").write_text("id,churn\n3,1\n")
+    train, test = map(rows_of, Splits.load_csv(store))
+    assert (train, test) == ([(1, "7.0", 30, "a\nb", 0), (2, None, None, "007", 1)], [(3, "9", 30.5, "007", 1)])
 
 
 def test_loading_splits_names_the_missing_part(spark, store):
