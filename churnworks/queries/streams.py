@@ -6,12 +6,12 @@ from pyspark.sql.types import StructType
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.forms import FORM_FIELDS
 from churnworks.operators.imputation import Imputer
+from churnworks.operators.registry import ModelRegistry, ReleaseTables
 from churnworks.schema import CATEGORIES, CUSTOMER_SCHEMA, KEY, LABEL, MEASURES
 from churnworks.sources import raw_export
 from churnworks.sources.splits import Splits
 from churnworks.sources.store import Store
 from churnworks.streaming import io, posts, records
-from churnworks.streaming.registry import ModelRegistry
 
 
 def _posts(tables: Store) -> DataFrame:
@@ -26,7 +26,7 @@ def score_form_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One answer for each form request: its status and, if valid, class, label, percent and risk band."""
     tables, output = Store(spark, folder), Store.scratch(spark, "answers")
     posts.answer_posts(_posts(tables), ChurnClassifier.load(tables), output).awaitTermination()
-    return output.read(posts.ANSWERS)
+    return io.read_batches(output, posts.ANSWERS)
 
 
 def stream_current_risk_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,28 +52,25 @@ def stream_enriched_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_model_switch(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a model rollout on the recorded posts; each answer names the version that gave it.
+    """Answer each post with the newest model in force when it was submitted, and name that version.
 
-    One stream runs throughout. The saved model answers the first half of the period. A forest trained on the
-    form's fields is published meanwhile, and answers the second half.
+    The saved model is version 0. A forest trained on the form's fields is published as version 1, with effect
+    from the middle of the posts' period.
     """
     tables, output = Store(spark, folder), Store.scratch(spark, "rollout")
-    recorded, inbox = tables.read("form_requests"), output.path("inbox")
-    day = "unix_date(date(submitted_at))"
-    middle = recorded.selectExpr(f"coalesce((min({day}) + max({day})) DIV 2, 0)").first()[0]
+    first, last = tables.read("form_requests").selectExpr("min(submitted_at)", "max(submitted_at)").first()
     registry = ModelRegistry(output.child("models"))
-    registry.publish(ChurnClassifier.load(tables))
-
-    recorded.where(f"{day} <= {middle}").write.parquet(inbox)
-    stream = posts.answer_with_newest_model(posts.stream_posts(spark, inbox), registry, output, "100 milliseconds")
-    try:
-        retrained = ChurnClassifier.fit(tables.read("cohort_train").select(KEY, *FORM_FIELDS, LABEL))
-        stream.processAllAvailable()
-        registry.publish(retrained)
-        recorded.where(f"{day} > {middle}").write.parquet(inbox, mode="append")
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
+    ChurnClassifier.load(tables).save(registry.store)
+    retrained = ChurnClassifier.fit(tables.read("cohort_train").select(KEY, *FORM_FIELDS, LABEL))
+    registry.publish(retrained, effective_from=first and first + (last - first) / 2)
+    posts.answer_with_newest_model(_posts(tables), registry, output).awaitTermination()
+    return io.read_batches(output, posts.VERSIONED_ANSWERS)
+
+
+def stream_release_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each post with the newest complete release published by then, or else with the saved model."""
+    tables, output = Store(spark, folder), Store.scratch(spark, "releases")
+    posts.answer_with_newest_model(_posts(tables), ReleaseTables(tables), output).awaitTermination()
     return io.read_batches(output, posts.VERSIONED_ANSWERS)
 
 
@@ -103,5 +100,5 @@ def stream_score_trained_model(spark: SparkSession, folder: str) -> DataFrame:
     deployed = ChurnClassifier.load(models)
     records.score_records(_arrivals(tables, "cohort_test"), deployed, output).awaitTermination()
     in_batch = deployed.score(splits.test).selectExpr(KEY, "probability AS batch_probability")
-    compared = output.read(records.SCORES).join(in_batch, KEY)
+    compared = io.read_batches(output, records.SCORES).join(in_batch, KEY)
     return compared.select(KEY, LABEL, "probability", "batch_probability", "label", "risk")

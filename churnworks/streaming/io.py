@@ -1,11 +1,13 @@
 """Where streams read from and write to.
 
 Every job keeps its progress next to its output table, in ``<table>.checkpoint``. Starting a job again on the
-same output resumes it. Without an ``interval`` a job works through what has arrived and then stops.
+same output resumes it; if the checkpoint was lost meanwhile, the job refuses to start. Without an ``interval`` a
+job works through what has arrived and then stops.
 """
 
 import re
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+STREAM_ID = "_STREAM_ID"
+
 _starting = threading.Lock()
 
 
@@ -39,7 +43,23 @@ def stream_parquet(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.readStream.schema(schema).options(**SOURCE_OPTIONS).parquet(path)
 
 
+def _claim(table: Store, checkpoint: Store) -> None:
+    """Tie a table to one checkpoint. Another would number its batches from 0 again, and lose or repeat rows."""
+    owner, own = table.note(STREAM_ID), checkpoint.note(STREAM_ID)
+    if owner and (owner != own or not checkpoint.is_marked("offsets") and len(table.children()) > 1):
+        raise FileExistsError(
+            f"{table.folder} was written under another checkpoint than {checkpoint.folder}. "
+            "Restore that checkpoint, or write to a new folder."
+        )
+    if not own:
+        checkpoint.mark(STREAM_ID, own := uuid.uuid4().hex)
+    if not owner:
+        table.mark(STREAM_ID, own)
+
+
 def _start(writer: DataStreamWriter, output: Store, table: str, interval: str | None) -> StreamingQuery:
+    checkpoint = output.child(f"{table}.checkpoint")
+    _claim(Store(output.spark, output.table_path(table)), checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     conf = output.spark.conf
     # A query copies the session's settings as it starts, so they need to be in place only that long.
@@ -48,7 +68,7 @@ def _start(writer: DataStreamWriter, output: Store, table: str, interval: str |
         for name in unset:
             conf.set(name, STATE_SETTINGS[name])
         try:
-            return writer.option("checkpointLocation", output.path(f"{table}.checkpoint")).start()
+            return writer.option("checkpointLocation", checkpoint.folder).start()
         finally:
             for name in unset:
                 conf.unset(name)
@@ -79,8 +99,8 @@ def read_batches(output: Store, table: str) -> DataFrame:
     return output.read(table).drop("batch")
 
 
-def for_each_update(
+def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: Store, table: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each micro-batch to ``handle``, which must tolerate replays."""
-    return _start(stream.writeStream.outputMode("update").foreachBatch(handle), output, table, interval)
+    """Hand each micro-batch and its number to ``handle``, which must tolerate replays."""
+    return _start(stream.writeStream.foreachBatch(handle), output, table, interval)

@@ -1,45 +1,86 @@
 """Upserts into plain Parquet, without rewriting the table for every micro-batch."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.sources.store import Store
 
-# Changing this for a table that already exists would make the next fold overwrite the wrong side.
-BATCHES_PER_FOLD = 32
+BATCHES_PER_FOLD = 8
+COMMITTED = "_COMMITTED"
+PART_NAME = re.compile(r"batches=(\d+)-(\d+)")
 
 
-@dataclass(frozen=True)
+def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """One row per key. Each task first reduces its own rows, so a hot key shuffles one row per task."""
+    values = [name for name in rows.columns if name not in key]
+    latest = F.max_by(F.struct(*values), F.struct(*version)).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*key, "latest.*").select(rows.columns)
+
+
+@dataclass
 class KeyedTable:
-    """A table whose current row for each ``key`` is the one with the highest ``version``.
+    """A table that a stream keeps up to date. ``combine`` reduces any of its rows to one per key.
 
-    Micro-batches append their changes. Every ``BATCHES_PER_FOLD`` batches the rows are folded to one per key
-    into the other of two folders, replacing what that held, so the table stays compact. Old or repeated rows
-    always lose to the current one. Therefore replays, late rows and half-finished writes do no harm, and
-    readers need not know which folder is the newer.
+    The table is a series of parts, each holding the changes of a range of micro-batches. A part is written to a new
+    folder, counts once its marker is there, and never changes. Every ``BATCHES_PER_FOLD`` parts of one length are
+    folded into a longer one, so parts stay few and old rows are rewritten ever more rarely. Folded parts stay until
+    the next fold, for readers that are still at work. A job then removes those that it wrote itself.
     """
 
     store: Store
     name: str
-    key: tuple[str, ...]
-    version: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame]
+    _written: set[range] = field(default_factory=set)
+
+    @property
+    def _folder(self) -> Store:
+        return Store(self.store.spark, self.store.table_path(self.name))
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """One row per key. Each task first reduces its own rows, so a hot key shuffles one row per task."""
-        values = [name for name in rows.columns if name not in self.key]
-        latest = F.max_by(F.struct(*values), F.struct(*self.version)).alias("latest")
-        return rows.groupBy(*self.key).agg(latest).select(*self.key, "latest.*").select(rows.columns)
+    def _part(self, batches: range) -> Store:
+        return self._folder.child(f"batches={batches[0]}-{batches[-1]}")
+
+    def _current_parts(self) -> list[range]:
+        """The committed parts that no longer one has absorbed, oldest first."""
+        matches = filter(None, map(PART_NAME.fullmatch, self._folder.children()))
+        parts = []
+        for batches in sorted((range(int(m[1]), int(m[2]) + 1) for m in matches), key=lambda r: (r.start, -r.stop)):
+            if (not parts or batches.start >= parts[-1].stop) and self._part(batches).is_marked(COMMITTED):
+                parts.append(batches)
+        return parts
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        folds, since_fold = divmod(batch_id, BATCHES_PER_FOLD)
-        current, previous = (f"{self.store.table_path(self.name)}/side={n % 2}" for n in (folds, folds + 1))
-        if folds and not since_fold:
-            stored = changes.sparkSession.read.schema(changes.schema).parquet(previous)
-            self.newest(changes.unionByName(stored)).write.parquet(current, mode="overwrite")
-        else:
-            changes.write.parquet(current, mode="append")
+        """Apply a micro-batch exactly once. The latest may be replayed; an earlier one is refused."""
+        parts = self._current_parts()
+        latest = parts[-1][-1] if parts else -1
+        if batch_id < latest:
+            raise FileExistsError(f"{self._folder.folder} is at batch {latest}, but the stream is back at {batch_id}")
+        if batch_id == latest:
+            # The stream's own state is only rebuilt if the batch is computed.
+            changes.write.save(format="noop", mode="overwrite")
+            return
+
+        length = 1
+        while (batch_id + 1) % (length * BATCHES_PER_FOLD) == 0:
+            length *= BATCHES_PER_FOLD
+        absorbed = [batches for batches in parts if batches.start > batch_id - length]
+        if absorbed:
+            stored = changes.sparkSession.read.parquet(*[self._part(batches).folder for batches in absorbed])
+            changes = self.combine(changes.unionByName(stored))
+            for batches in self._written.difference(parts):
+                self._part(batches).discard()
+                self._written.remove(batches)
+
+        covered = range(absorbed[0].start if absorbed else batch_id, batch_id + 1)
+        changes.write.parquet(self._part(covered).folder, mode="overwrite")
+        self._part(covered).mark(COMMITTED)
+        self._written.add(covered)
 
     def read(self) -> DataFrame:
-        return self.newest(self.store.read(self.name).drop("side"))
+        folders = [self._part(batches).folder for batches in self._current_parts()]
+        if not folders:
+            raise FileNotFoundError(f"Table '{self.name}' not found at {self._folder.folder}")
+        return self.combine(self.store.spark.read.parquet(*folders))

@@ -1,63 +1,92 @@
 """Streaming jobs over arriving posts of the scoring form.
 
-None of them uses a watermark: a post counts however late it is, and a redelivery never does.
+None of them uses a watermark: a post counts however late it is, and a redelivery never does. Each scores one
+micro-batch at a time, as a table, so a model of any size is applied just as it is in batch.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnworks.functions.outcomes import risk_band
 from churnworks.operators import forms
 from churnworks.operators.classifier import ChurnClassifier
+from churnworks.operators.registry import Schedule, Versions
 from churnworks.runtime import materialize
 from churnworks.schema import FORM_SCHEMA, KEY
 from churnworks.sources.store import Store
 from churnworks.streaming import io
-from churnworks.streaming.keyed_table import KeyedTable
-from churnworks.streaming.registry import ModelRegistry
+from churnworks.streaming.keyed_table import KeyedTable, newest_per_key
 
 ANSWERS = "answers"
 VERSIONED_ANSWERS = "versioned_answers"
 ENRICHED_SCORES = "enriched_scores"
 
+# Late posts may need an earlier model; this many stay loaded.
+LOADED_MODELS = 4
+
 
 def stream_posts(spark: SparkSession, path: str) -> DataFrame:
     return io.stream_parquet(spark, path, FORM_SCHEMA)
 
 
 def current_risk_table(output: Store) -> KeyedTable:
-    return KeyedTable(output, "current_risk", key=(KEY,), version=("submitted_at", forms.REQUEST_ID))
+    latest = partial(newest_per_key, key=[KEY], version=["submitted_at", forms.REQUEST_ID])
+    return KeyedTable(output, "current_risk", latest)
+
+
+def _daily_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("request_date", "risk").agg(
+        F.expr("sum(requests) AS requests"),
+        F.expr("sum(requests * mean_probability) / sum(requests) AS mean_probability"),
+    )
 
 
 def daily_risk_table(output: Store) -> KeyedTable:
-    """A day's count only ever grows, so it also tells which of two rows is the newer."""
-    return KeyedTable(output, "daily_risk", key=("request_date", "risk"), version=("requests",))
+    return KeyedTable(output, "daily_risk", _daily_totals)
 
 
 def answer_posts(
     posts: DataFrame, classifier: ChurnClassifier, output: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append one answer per request to ``ANSWERS``. An invalid post is answered with its reason."""
-    scored = forms.score_requests(forms.distinct_requests(posts), classifier)
-    return io.append(forms.answers(scored), output, ANSWERS, interval)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return forms.answers(forms.score_requests(requests, classifier))
+
+    return io.append_batches(forms.distinct_requests(posts), answer, output, ANSWERS, interval)
+
+
+def _version_in_force(schedule: Schedule) -> Column:
+    """The highest version that applied when a post was submitted; for a post from before all, the lowest."""
+    applying = [
+        F.lit(version) if start is None else F.expr(f"IF(submitted_at >= TIMESTAMP_NTZ '{start}', {version}, NULL)")
+        for version, start in schedule.items()
+    ]
+    return F.greatest(F.lit(min(schedule)), *applying).cast("bigint")
 
 
 def answer_with_newest_model(
-    posts: DataFrame, registry: ModelRegistry, output: Store, interval: str | None = None
+    posts: DataFrame, versions: Versions, output: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append answers to ``VERSIONED_ANSWERS``, each with the ``model_version`` that gave it.
 
-    Every micro-batch uses the newest complete version, so a new model goes live without a restart.
+    Every micro-batch looks for newly completed versions, so a new model goes live without a restart.
     """
-    load = lru_cache(maxsize=1)(registry.load)
-    load(registry.newest())
+    load = lru_cache(LOADED_MODELS)(versions.load)
+    load(max(versions.schedule()))
+
+    def answer_with(version: int, requests: DataFrame) -> DataFrame:
+        scored = forms.score_requests(requests.where(F.col("model_version") == version), load(version))
+        return forms.answers(scored, "model_version")
 
     def answer(requests: DataFrame) -> DataFrame:
-        version = registry.newest()
-        return forms.answers(forms.score_requests(requests, load(version))).withColumn("model_version", F.lit(version))
+        schedule = versions.schedule()
+        requests = materialize(requests.withColumn("model_version", _version_in_force(schedule)))
+        needed = [row[0] for row in requests.select("model_version").distinct().collect()] or [max(schedule)]
+        return reduce(DataFrame.union, [answer_with(version, requests) for version in sorted(needed)])
 
     return io.append_batches(forms.distinct_requests(posts), answer, output, VERSIONED_ANSWERS, interval)
 
@@ -90,11 +119,11 @@ def track_current_risk(
     table = current_risk_table(output)
 
     def update(requests: DataFrame, batch_id: int) -> None:
-        answers = forms.answers(forms.score_requests(table.newest(requests), classifier), KEY, "submitted_at")
+        answers = forms.answers(forms.score_requests(table.combine(requests), classifier), KEY, "submitted_at")
         table.upsert(answers.select(KEY, forms.REQUEST_ID, "submitted_at", "probability", "risk"), batch_id)
 
     requests = forms.only_valid(forms.validate(posts.where(f"{KEY} IS NOT NULL")))
-    return io.for_each_update(requests, update, output, table.name, interval)
+    return io.for_each_batch(requests, update, output, table.name, interval)
 
 
 def count_daily_risk(
@@ -102,12 +131,14 @@ def count_daily_risk(
 ) -> StreamingQuery:
     """Keep ``daily_risk_table`` at the number of requests per day and risk band, with invalid ones 'Rejected'."""
     table = daily_risk_table(output)
-    scored = forms.score_requests(forms.distinct_requests(posts), classifier).select(
-        F.col("submitted_at").cast("date").alias("request_date"),
-        F.coalesce(risk_band(F.col("probability")), F.lit("Rejected")).alias("risk"),
-        "probability",
-    )
-    totals = scored.groupBy(*table.key).agg(
-        F.count("*").alias("requests"), F.avg("probability").alias("mean_probability")
-    )
-    return io.for_each_update(totals, table.upsert, output, table.name, interval)
+
+    def update(requests: DataFrame, batch_id: int) -> None:
+        counts = forms.score_requests(requests, classifier).select(
+            F.col("submitted_at").cast("date").alias("request_date"),
+            F.coalesce(risk_band(F.col("probability")), F.lit("Rejected")).alias("risk"),
+            F.lit(1).alias("requests"),
+            F.col("probability").alias("mean_probability"),
+        )
+        table.upsert(table.combine(counts), batch_id)
+
+    return io.for_each_batch(forms.distinct_requests(posts), update, output, table.name, interval)

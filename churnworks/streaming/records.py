@@ -59,10 +59,13 @@ def score_records(
 
     A record's first column is its key. Its actual label, if it has one, is passed through for monitoring.
     """
-    scores = classifier.score(prepared).select(
-        *_existing(prepared, prepared.columns[0], LABEL),
-        "probability",
-        class_name(F.col("prediction")).alias("label"),
-        risk_band(F.col("probability")).alias("risk"),
-    )
-    return io.append(scores, output, SCORES, interval)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return classifier.score(batch).select(
+            *_existing(batch, batch.columns[0], LABEL),
+            "probability",
+            class_name(F.col("prediction")).alias("label"),
+            risk_band(F.col("probability")).alias("risk"),
+        )
+
+    return io.append_batches(prepared, score, output, SCORES, interval)

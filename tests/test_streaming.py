@@ -1,6 +1,8 @@
 """Each stream is stopped between deliveries, and also made to replay a batch, as after a crash."""
 
+import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,17 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from churnworks.operators import joins
+from churnworks.operators import forest, forms, joins, layout
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.forest import Forest
 from churnworks.operators.imputation import Imputer
+from churnworks.operators.registry import ModelRegistry
 from churnworks.queries import streams, streams_sql
 from churnworks.runtime import small_table
 from churnworks.schema import CATEGORIES, MEASURES
 from churnworks.sources import raw_export
 from churnworks.sources.store import Store
 from churnworks.streaming import io, keyed_table, posts, records
-from churnworks.streaming.registry import ModelRegistry
 from tests.helpers import assert_same_table, by_key, f1_of, rows_of, run_sql, session_setting
 
 
@@ -62,21 +64,54 @@ def deliver_in_two_parts(table: pa.Table, inbox: Path, output: Store, start) ->
     start().awaitTermination()
 
 
-@pytest.mark.parametrize(
+FORM_JOBS = pytest.mark.parametrize(
     "job, read, statement",
     [
-        (posts.answer_posts, lambda output: output.read(posts.ANSWERS), streams_sql.FORM_ANSWERS),
+        (posts.answer_posts, lambda output: io.read_batches(output, posts.ANSWERS), streams_sql.FORM_ANSWERS),
         (posts.track_current_risk, lambda output: posts.current_risk_table(output).read(), streams_sql.CURRENT_RISKS),
         (posts.count_daily_risk, lambda output: posts.daily_risk_table(output).read(), streams_sql.DAILY_RISK_COUNTS),
     ],
     ids=["answers", "current risk", "daily counts"],
 )
+
+
+@FORM_JOBS
 def test_form_jobs_resume_without_loss_or_repeats(spark, tables, classifier, inbox, store, job, read, statement):
     recorded = pq.read_table(tables.table_path("form_requests"))
     deliver_in_two_parts(recorded, inbox, store, lambda: job(posts.stream_posts(spark, str(inbox)), classifier, store))
-    assert_same_table(read(store).toArrow(), run_sql(statement, tables.folder))
     assert all(spark.conf.get(name, None) is None for name in io.STATE_SETTINGS)
 
+    [checkpoint] = Path(store.folder).glob("*.checkpoint")
+    shutil.rmtree(checkpoint)
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        job(posts.stream_posts(spark, str(inbox)), classifier, store)
+    assert_same_table(read(store).toArrow(), run_sql(statement, tables.folder))
+
+
+@pytest.fixture
+def oversized_classifier(tables, monkeypatch):
+    """The saved model as if neither its vocabulary nor its forest could be broadcast at once."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(layout, "INLINE_CATEGORIES", 2)
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 8_000)
+    return ChurnClassifier.load(tables)
+
+
+@FORM_JOBS
+def test_form_jobs_take_models_of_any_size(spark, tables, oversized_classifier, store, job, read, statement):
+    job(posts.stream_posts(spark, tables.table_path("form_requests")), oversized_classifier, store).awaitTermination()
+    assert_same_table(read(store).toArrow(), run_sql(statement, tables.folder))
+
+
+def test_a_stream_itself_can_be_joined_to_a_large_vocabulary(spark, tables, oversized_classifier, store, monkeypatch):
+    requests = forms.distinct_requests(posts.stream_posts(spark, tables.table_path("form_requests")))
+    with pytest.raises(ValueError, match="each micro-batch"):
+        forms.score_requests(requests, oversized_classifier)
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 10**6)
+    answers = forms.answers(forms.score_requests(requests, ChurnClassifier.load(tables)))
+    io.append(answers, store, "answers", None).awaitTermination()
+    assert_same_table(store.read("answers").toArrow(), run_sql(streams_sql.FORM_ANSWERS, tables.folder))
+
 
 def test_enrichment_resumes_and_works_without_a_broadcast(spark, tables, classifier, inbox, store, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
@@ -120,13 +155,22 @@ def test_each_export_file_is_taken_once(inbox, store):
 
 def test_a_keyed_table_stays_right_and_compact_through_folds_and_replays(spark, store, monkeypatch):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_FOLD", 2)
-    table = keyed_table.KeyedTable(store, "table", key=("id",), version=("version",))
-    batches = [[(1, 5, "a"), (9, 1, "old")], [(1, 3, "late")], [(2, 1, "b")], [], [(2, 2, "c")]]
-    for batch_id, rows in enumerate(batches):
+    table = keyed_table.KeyedTable(store, "table", partial(keyed_table.newest_per_key, key=["id"], version=["version"]))
+    changes = partial(small_table, spark, schema="id int, version int, value string")
+    for batch_id, rows in enumerate([[(1, 5, "a"), (9, 1, "old")], [(1, 3, "late")], [(2, 1, "b")]]):
         for _ in range(2):
-            table.upsert(small_table(spark, rows, "id int, version int, value string"), batch_id)
+            table.upsert(changes(rows), batch_id)
+
+    begun, before = table.read(), [(1, 5, "a"), (2, 1, "b"), (9, 1, "old")]
+    changes([(2, 9, "half written")]).write.parquet(f"{store.table_path('table')}/batches=0-3")
+    assert rows_of(table.read()) == before
+    table.upsert(changes([(2, 2, "c")]), 3)
+    assert rows_of(begun) == before
+
+    with pytest.raises(FileExistsError, match="back at 1"):
+        table.upsert(changes([]), 1)
     assert rows_of(table.read()) == [(1, 5, "a"), (2, 2, "c"), (9, 1, "old")]
-    assert store.read("table").count() == 6
+    assert sorted(store.child("table.parquet").children()) == ["batches=0-1", "batches=0-3", "batches=2-2"]
 
 
 def test_the_newest_complete_model_answers(spark, tables, classifier, inbox, store):
@@ -143,8 +187,8 @@ def test_the_newest_complete_model_answers(spark, tables, classifier, inbox, sto
         leaf = small_table(spark, [(0, 0, "", 0.0, -1, -1, share, None, None)], classifier.forest.nodes.schema)
         return ChurnClassifier(classifier.encoder, Forest(leaf))
 
-    with pytest.raises(FileNotFoundError, match="No published model"):
-        registry.newest()
+    with pytest.raises(FileNotFoundError, match="not found"):
+        registry.in_service()
     registry.publish(constant_model(0.1))
     constant_model(0.5).save(registry.store.child("2"))
     answer(1)
@@ -158,12 +202,40 @@ def test_a_running_stream_switches_models(spark, small_tables):
     answers = streams.stream_model_switch(spark, small_tables)
     expected = run_sql(streams_sql.FORM_ANSWERS, small_tables).to_pydict()
     by_saved_model = dict(zip(expected["request_id"], expected["probability"]))
-    old, new = (by_key(answers.where(f"model_version = {n}"), "request_id", "probability") for n in (1, 2))
+    old, new = (by_key(answers.where(f"model_version = {n}"), "request_id", "probability") for n in (0, 1))
     assert answers.count() == len(by_saved_model) == len(old | new)
     assert old and old.items() <= by_saved_model.items()
     assert new and not new.items() <= by_saved_model.items()
 
 
+def complete_releases(folder: str) -> dict[int, datetime]:
+    releases, encoders, forests = (
+        run_sql(f"FROM {name}", folder).to_pylist()
+        for name in ("model_releases", "release_encoders", "release_forests")
+    )
+    complete = {}
+    for version, published_at, features, trees in (release.values() for release in releases):
+        nodes = {(row["tree_no"], row["node_no"]): row for row in forests if row["model_version"] == version}
+        needed = {(tree, child) for (tree, _), row in nodes.items() for child in (0, row["left_no"], row["right_no"])}
+        sizes = sum(row["model_version"] == version for row in encoders), len({tree for tree, _ in nodes})
+        if published_at and sizes == (features, trees) and all(node in nodes or node[1] == -1 for node in needed):
+            complete[version] = published_at
+    return complete
+
+
+def test_each_post_is_answered_by_the_newest_complete_release_of_its_time(spark, small_tables):
+    answers, releases = streams.stream_release_answers(spark, small_tables), complete_releases(small_tables)
+    submitted = zip(*run_sql("SELECT request_id, submitted_at FROM form_requests", small_tables).to_pydict().values())
+    expected = {key: max([0, *(n for n, start in releases.items() if start <= time)]) for key, time in submitted}
+    assert by_key(answers, "request_id", "model_version") == expected and answers.count() == len(expected)
+
+    last = max(expected.values())
+    as_saved = [f"saved_{n} AS (FROM release_{n}s WHERE model_version = {last})" for n in ("encoder", "forest")]
+    by_sql = run_sql(f"WITH {', '.join(as_saved)} FROM ({streams_sql.FORM_ANSWERS})", small_tables).to_pydict()
+    by_last = by_key(answers.where(f"model_version = {last}"), "request_id", "probability")
+    assert last and by_last.items() <= dict(zip(by_sql["request_id"], by_sql["probability"])).items()
+
+
 def test_a_deployed_forest_scores_a_stream_as_it_scores_a_table(spark, medium_tables):
     scored = streams.stream_score_trained_model(spark, medium_tables).toPandas()
     assert len(scored) == len(run_sql("FROM cohort_test", medium_tables))
