@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.values import quote
 from churnworks.operators.features import nullify_missing
+from churnworks.runtime import small_table
 from churnworks.schema import KEY, LABEL, feature_columns, require_column
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,11 @@ def drop_leaks(df: DataFrame, rules: LeakRules, keep: Iterable[str] = (KEY, LABE
     return df.drop(*leaking)
 
 
+def leak_report(df: DataFrame, rules: LeakRules, keep: Iterable[str] = (KEY, LABEL)) -> DataFrame:
+    """The ``column_name`` of each column that ``drop_leaks`` removes."""
+    return small_table(df.sparkSession, zip(filter(rules.matches, feature_columns(df, keep))), "column_name string")
+
+
 def separate_label(df: DataFrame, key: str = KEY) -> DataFrame:
     """Arrange a table as key, features, label, with missing values as null. The label must exist."""
     columns = [require_column(df, key), *feature_columns(df, (key, LABEL)), require_column(df, LABEL)]

@@ -6,7 +6,6 @@ the cuts are looked for, by narrowing down histograms of the hash. A row's part
 it with those few rows: the table itself is never shuffled.
 """
 
-import logging
 import math
 from collections import Counter
 from collections.abc import Callable
@@ -20,8 +19,6 @@ from churnworks.functions.values import quote
 from churnworks.operators.features import labelled, with_clean_label
 from churnworks.schema import KEY, LABEL, SEED, SPLIT
 
-log = logging.getLogger(__name__)
-
 TEST_SHARE = 0.2
 FOLDS = 5
 
@@ -69,7 +66,7 @@ def _rows_at_cuts(drawn: DataFrame, places: PartStarts) -> list[Row]:
     sizes = Counter()
     for (label, _), n in counts.items():
         sizes[label] += n
-    log.info("%d rows lack a usable label", sizes.pop(None, 0))
+    sizes.pop(None, None)
 
     wanted = [(label, place) for label, starts in places(dict(sizes)).items() for place in starts]
     cuts = [_Cut(label, 0, place, sizes[label]) for label, place in wanted if place < sizes[label]]
@@ -134,6 +131,11 @@ def with_folds(df: DataFrame, key: str = KEY, folds: int = FOLDS, seed: int = SE
     return labelled(df).withColumn("fold", _part_number(df, key, seed, places))
 
 
+def label_report(df: DataFrame) -> DataFrame:
+    """How many rows are ``labelled``, and how many are ``unlabelled`` and so left out of splits and folds."""
+    return with_clean_label(df).selectExpr(f"count({LABEL}) AS labelled", f"count_if({LABEL} IS NULL) AS unlabelled")
+
+
 def class_sizes(df: DataFrame) -> ClassSizes:
     return {int(label): size for label, size in labelled(df).groupBy(LABEL).count().collect()}
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnworks.operators import audits, correlation, profiling
 from churnworks.operators.encoding import Encoder
 from churnworks.operators.features import derive_features
-from churnworks.operators.leaks import PREPARATION_LEAKS, drop_leaks, separate_label
+from churnworks.operators.leaks import PREPARATION_LEAKS, drop_leaks, leak_report, separate_label
 from churnworks.plans.train import check_encoded_leaks
 from churnworks.runtime import pin
 from churnworks.schema import feature_columns, numeric_columns
@@ -17,8 +17,13 @@ def _customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks_prep(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers as key, features and label, without the columns whose names give the label away."""
-    return separate_label(drop_leaks(_customers(spark, folder), PREPARATION_LEAKS))
+    """The customers as key, features and label, without the columns whose names give the label away.
+
+    Those names are written to the report ``removed_columns``.
+    """
+    customers = _customers(spark, folder)
+    Store.scratch(spark, "leak-report").write("removed_columns", leak_report(customers, PREPARATION_LEAKS))
+    return separate_label(drop_leaks(customers, PREPARATION_LEAKS))
 
 
 def leak_column_audit(spark: SparkSession, folder: str) -> DataFrame:

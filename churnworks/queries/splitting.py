@@ -1,17 +1,25 @@
 """Splits, folds and class weights."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.operators import sampling
 from churnworks.plans.prepare import summarise_splits
+from churnworks.runtime import concurrently
 from churnworks.schema import KEY, LABEL
 from churnworks.sources.splits import Splits
 from churnworks.sources.store import Store
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal the labelled customers 80/20 into train and test, with exact quotas for each class."""
-    return sampling.with_split(Store(spark, folder).read("retail_customers").select(KEY, LABEL))
+    """Deal the labelled customers 80/20 into train and test, with exact quotas for each class.
+
+    The number of customers without a usable label is written to the report ``label_counts``.
+    """
+    customers = Store(spark, folder).read("retail_customers").select(KEY, LABEL)
+    report = partial(Store.scratch(spark, "split-report").write, "label_counts", sampling.label_report(customers))
+    return concurrently(spark, [partial(sampling.with_split, customers), report])[0]
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:

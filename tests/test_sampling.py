@@ -1,4 +1,3 @@
-import logging
 from collections import Counter
 
 import pytest
@@ -51,13 +50,12 @@ def test_fold_sizes_within_a_class_differ_by_at_most_one(spark, retained, churne
         assert sum(sizes) == total and max(sizes) - min(sizes) <= 1
 
 
-def test_unlabelled_customers_are_reported_and_left_out(spark, odd_tables, caplog):
+def test_unlabelled_customers_are_reported_and_left_out(spark, odd_tables, scratch):
     labels = run_sql("SELECT churn FROM retail_customers", odd_tables)["churn"].to_pylist()
     usable = sum(label in (0, 1) for label in labels)
-    with caplog.at_level(logging.INFO, logger="churnworks"):
-        sides = Counter(row.split for row in stratified_split(spark, odd_tables).collect())
+    sides = Counter(row.split for row in stratified_split(spark, odd_tables).collect())
     assert sides == {"train": usable * 4 // 5, "test": usable - usable * 4 // 5}
-    assert f"{len(labels) - usable} rows lack a usable label" in caplog.text
+    assert scratch["split-report"].read("label_counts").collect() == [(usable, len(labels) - usable)]
 
 
 def test_every_training_customer_gets_a_fold(spark, small_tables):
