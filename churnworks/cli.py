@@ -11,18 +11,19 @@ from pyspark.sql.types import StructType
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.forest import ForestSettings
 from churnworks.operators.imputation import Imputer
-from churnworks.plans.end_to_end import run_all
-from churnworks.plans.prepare import WAS_MISSING, prepare
-from churnworks.plans.score import Scorer, score
+from churnworks.operators.registry import ModelRegistry
+from churnworks.plans.end_to_end import Input, run_all
+from churnworks.plans.prepare import export_csv, prepare
+from churnworks.plans.retrain import retrain
+from churnworks.plans.score import Scorer, score, score_prepared
 from churnworks.plans.train import TrainingSettings, train
 from churnworks.runtime import session_builder
-from churnworks.schema import CUSTOMER_SCHEMA
+from churnworks.schema import CUSTOMER_SCHEMA, KEY
 from churnworks.sources import raw_export
-from churnworks.sources.csv_tables import write_csv
+from churnworks.sources.csv_tables import read_for_scoring, write_csv
 from churnworks.sources.splits import Splits
 from churnworks.sources.store import Store, require_path
 from churnworks.streaming import io, posts, records
-from churnworks.streaming.registry import ModelRegistry
 
 log = logging.getLogger(__name__)
 
@@ -39,41 +40,65 @@ def _arriving_posts(location: Store) -> DataFrame:
     return posts.stream_posts(location.spark, location.folder)
 
 
-def _export_records(export: Store) -> DataFrame:
+def _classifier(models: Store) -> ChurnClassifier:
+    return ModelRegistry(models).in_service()
+
+
+def _to_score(location: Store, csv: bool, keys: Sequence[str]) -> DataFrame:
+    return read_for_scoring(location.spark, location.folder, keys) if csv else _table(location)
+
+
+def _export_records(export: Store, multiline: bool) -> DataFrame:
     if export.folder.rstrip("/").endswith(".parquet"):
         return raw_export.read_archive(_table(export))
-    return raw_export.read_files(export.spark, export.folder, numbered=True)
+    return raw_export.read_files(export.spark, export.folder, numbered=True, multiline=multiline)
 
 
-def _training(forest: Sequence[int] | None) -> TrainingSettings:
-    return TrainingSettings(grid=[ForestSettings(*forest)]) if forest else TrainingSettings()
+def _training(forest: Sequence[int] | None, exact_silhouette: bool = False) -> TrainingSettings:
+    grid = [ForestSettings(*forest)] if forest else TrainingSettings.grid
+    return TrainingSettings(grid, exact_silhouette=exact_silhouette)
 
 
-def _prepare(export: Store, output: Store, csv_splits: bool) -> None:
+def _prepare(export: Store, output: Store, multiline: bool, csv_splits: bool) -> None:
     """Turn the raw export into filled train and test splits, component tables and saved transforms."""
-    splits = prepare(_export_records(export), output)
+    prepare(_export_records(export, multiline), output)
     if csv_splits:
-        Splits(*[side.drop(WAS_MISSING) for side in splits]).save_csv(output)
+        export_csv(output)
 
 
-def _train(data: Store, models: Store, reports: Store, csv_splits: bool, forest: list[int] | None) -> None:
+def _train(
+    data: Store, models: Store, reports: Store, csv_splits: bool, forest: list[int] | None, exact_silhouette: bool
+) -> None:
     """Find segments, tune the churn forest, save both and write the hold-out reports."""
-    train(Splits.load_csv(data) if csv_splits else Splits.load(data), models, reports, _training(forest))
+    splits = Splits.load_csv(data) if csv_splits else Splits.load(data)
+    train(splits, models, reports, _training(forest, exact_silhouette))
 
 
-def _score(customers: Store, models: Store, output: Store, imputers: Store | None) -> None:
+def _retrain(data: Store, models: Store, reports: Store, csv_splits: bool, forest: list[int] | None) -> None:
+    """Train a new forest, and publish it in the models folder if it beats the one in service."""
+    splits = Splits.load_csv(data) if csv_splits else Splits.load(data)
+    retrain(splits, ModelRegistry(models), reports, ForestSettings(*forest or ()))
+
+
+def _score(customers: Store, models: Store, output: Store, imputers: Store | None, csv: bool, key: str) -> None:
     """Give every customer a churn label, probability, segment and recommended action."""
-    score(_table(customers), Scorer.load(models, imputers), output)
+    score(_to_score(customers, csv, [key]), Scorer.load(models, imputers), output, key)
+
+
+def _score_prepared(features: Store, models: Store, output: Store, csv: bool, keys: list[str]) -> None:
+    """Give every row of a prepared table its churn probability and class."""
+    score_prepared(_to_score(features, csv, keys), _classifier(models), output, keys)
 
 
-def _run(export: Store, customers: Store, output: Store, forest: list[int] | None) -> None:
-    """Prepare, train and score, resuming at the first stage that is not finished in the output folder."""
-    run_all(lambda: _export_records(export), _table(customers), output, training=_training(forest))
+def _run(export: Store, customers: Store, output: Store, multiline: bool, forest: list[int] | None) -> None:
+    """Prepare, train and score, skipping the stages that the output folder holds for these inputs and settings."""
+    records = Input(export.folder, lambda: _export_records(export, multiline), multiline)
+    run_all(records, Input(customers.folder, lambda: _table(customers)), output, training=_training(forest))
 
 
-def _ingest(export: Store, output: Store) -> None:
-    """Load CSV export files into a typed table, setting overlong lines aside."""
-    raw_export.ingest(export.folder, StructType.fromDDL(CUSTOMER_SCHEMA), output)
+def _ingest(export: Store, output: Store, multiline: bool) -> None:
+    """Load CSV export files into a typed table, setting overlong records aside."""
+    raw_export.ingest(export.folder, StructType.fromDDL(CUSTOMER_SCHEMA), output, multiline=multiline)
 
 
 def _export(customers: Store, output: Store) -> None:
@@ -88,7 +113,7 @@ def _publish(models: Store, registry: Store) -> None:
 
 def _answer_posts(arrivals: Store, models: Store, output: Store, interval: str | None) -> None:
     """Answer each arriving form post with class, label, percent and risk band."""
-    posts.answer_posts(_arriving_posts(arrivals), ChurnClassifier.load(models), output, interval).awaitTermination()
+    posts.answer_posts(_arriving_posts(arrivals), _classifier(models), output, interval).awaitTermination()
 
 
 def _answer_from_registry(arrivals: Store, registry: Store, output: Store, interval: str | None) -> None:
@@ -99,20 +124,20 @@ def _answer_from_registry(arrivals: Store, registry: Store, output: Store, inter
 
 def _enrich_posts(arrivals: Store, customers: Store, models: Store, output: Store, interval: str | None) -> None:
     """Score arriving form posts with their gaps filled from the customers' stored records."""
-    classifier = ChurnClassifier.load(models)
+    classifier = _classifier(models)
     stream = posts.score_enriched_posts(_arriving_posts(arrivals), _table(customers), classifier, output, interval)
     stream.awaitTermination()
 
 
 def _track_risk(arrivals: Store, models: Store, output: Store, interval: str | None) -> None:
     """Keep a table of each customer's current risk from arriving form posts."""
-    classifier = ChurnClassifier.load(models)
+    classifier = _classifier(models)
     posts.track_current_risk(_arriving_posts(arrivals), classifier, output, interval).awaitTermination()
 
 
 def _count_risk(arrivals: Store, models: Store, output: Store, interval: str | None) -> None:
     """Keep a table of daily form posts per risk band."""
-    classifier = ChurnClassifier.load(models)
+    classifier = _classifier(models)
     posts.count_daily_risk(_arriving_posts(arrivals), classifier, output, interval).awaitTermination()
 
 
@@ -129,7 +154,7 @@ def _fill_arrivals(arrivals: Store, models: Store, output: Store, interval: str
 
 def _score_arrivals(arrivals: Store, models: Store, output: Store, interval: str | None) -> None:
     """Score arriving records that are already prepared."""
-    classifier = ChurnClassifier.load(models)
+    classifier = _classifier(models)
     records.score_records(_arriving_records(arrivals), classifier, output, interval).awaitTermination()
 
 
@@ -137,7 +162,9 @@ def _score_arrivals(arrivals: Store, models: Store, output: Store, interval: str
 COMMANDS = {
     "prepare": _prepare,
     "train": _train,
+    "retrain": _retrain,
     "score": _score,
+    "score-prepared": _score_prepared,
     "run": _run,
     "ingest": _ingest,
     "export": _export,
@@ -155,6 +182,7 @@ COMMANDS = {
 LOCATIONS = {
     "export": "a CSV file, a folder of them, or an archive table of lines whose name ends in .parquet",
     "customers": "a Parquet table of raw customer records",
+    "features": "a Parquet table of prepared records, such as a test split",
     "arrivals": "the folder in which new files arrive",
     "data": "the folder with the stored splits",
     "models": "the folder of the saved models",
@@ -166,6 +194,11 @@ LOCATIONS = {
 
 SETTINGS = {
     "csv_splits": {"action": "store_true", "help": "hand the splits over as CSV features and labels"},
+    "csv": {"action": "store_true", "help": "the table to score is headed CSV, not Parquet"},
+    "multiline": {"action": "store_true", "help": "quoted text in the export may span lines"},
+    "key": {"default": KEY, "help": "the column that identifies a customer"},
+    "keys": {"nargs": "+", "default": [KEY], "help": "the columns to carry over to the predictions"},
+    "exact_silhouette": {"action": "store_true", "help": "compare all pairs of customers instead of estimating"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; by default, catch up and stop"},
     "forest": {
         "nargs": len(ForestSettings._fields),

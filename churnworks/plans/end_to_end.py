@@ -1,11 +1,14 @@
-"""Preparation, training and scoring as one job that resumes at its first unfinished stage.
+"""Preparation, training and scoring as one job that does only the stages that are unfinished or out of date.
 
-Each stage reads only what the stages before it wrote, and leaves a marker in its folder when it is done. So a
-resumed run does exactly what an unbroken one would. To start afresh, use a new output folder.
+Each stage reads only its inputs and what the stages before it wrote. When it is done it leaves a marker that records
+its settings, the state of its input files and the marker before it. A stage is kept only while its marker still says
+the same, so a resumed or repeated run gives exactly what a fresh one would.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,37 +17,52 @@ from churnworks.plans.prepare import PreparationSettings, prepare
 from churnworks.plans.score import Scorer, score
 from churnworks.plans.train import TrainingSettings, train
 from churnworks.sources.splits import Splits
-from churnworks.sources.store import Store
+from churnworks.sources.store import Store, files_stamp
 
 log = logging.getLogger(__name__)
 
 FINISHED = "_FINISHED"
 
 
+class Input(NamedTuple):
+    """The files at ``path``, which ``read`` is only asked for if a stage needs them, and any options it uses."""
+
+    path: str
+    read: Callable[[], DataFrame]
+    options: object = None
+
+
 def run_all(
-    read_records: Callable[[], DataFrame],
-    customers: DataFrame,
+    export: Input,
+    customers: Input,
     output: Store,
     preparation: PreparationSettings = PreparationSettings(),
     training: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Return the scored ``customers``, each with the ``holdout_f1`` of the model that scored it.
 
-    ``read_records`` gives the raw export's numbered text records; it is not called once they are prepared.
+    ``export`` gives the raw export's numbered text records.
     """
     prepared, trained, scored = (output.child(name) for name in ("prepared", "trained", "scored"))
-    models, reports = trained.child("models"), trained.child("reports")
+    imputers, models, reports = prepared.child("models"), trained.child("models"), trained.child("reports")
+
+    def state_of(source: Input) -> tuple:
+        return files_stamp(output.spark, source.path), source.options
+
     stages = [
-        (prepared, lambda: prepare(read_records(), prepared, preparation)),
-        (trained, lambda: train(Splits.load(prepared), models, reports, training)),
-        (scored, lambda: score(customers, Scorer.load(models, imputers=prepared.child("models")), scored)),
+        (prepared, (state_of(export), preparation), lambda: prepare(export.read(), prepared, preparation)),
+        (trained, training, lambda: train(Splits.load(prepared), models, reports, training)),
+        (scored, state_of(customers), lambda: score(customers.read(), Scorer.load(models, imputers), scored)),
     ]
-    resuming = True
-    for folder, run in stages:
-        resuming = resuming and folder.is_marked(FINISHED)
+    resuming, digest = True, ""
+    for folder, depends_on, run in stages:
+        digest = hashlib.sha256(repr((digest, depends_on)).encode()).hexdigest()
+        resuming = resuming and folder.note(FINISHED) == digest
         if resuming:
             log.info("Keeping the finished stage in %s", folder.folder)
         else:
+            # If this attempt stops halfway, the folder must not pass for the earlier result.
+            folder.mark(FINISHED, "")
             run()
-            folder.mark(FINISHED)
+            folder.mark(FINISHED, digest)
     return scored.read("scored_customers").withColumn("holdout_f1", F.lit(reports.read("holdout_scores").first().f1))

@@ -2,18 +2,21 @@
 
 Its output folder holds:
 
-* ``cohort_train``, ``cohort_test``: the unscaled splits. ``was_missing`` lists each record's filled features.
+* ``cohort_train``, ``cohort_test``: the unscaled splits. ``was_missing`` lists each record's filled features,
+  and ``customerid`` is carried along without being a feature.
+* ``column_log``: what became of each raw and derived column, and why.
 * ``components_train``, ``components_test``: the same records as principal components.
 * ``quarantine``: overlong lines and unlabelled records, each with its ``quarantine_reason``.
 * ``models/``: the imputers, the scaler and the components.
-* ``reports/``: split sizes, correlations, the leak check and the explained variance.
+* ``reports/``: record counts, split sizes, correlations, the leak check and the explained variance.
 """
 
+import itertools
 import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnworks.functions.values import array_of, parse_number, quote, text_literal
@@ -22,8 +25,9 @@ from churnworks.operators.components import VARIANCE_TARGET, Components
 from churnworks.operators.features import derive_features, with_clean_label
 from churnworks.operators.imputation import Imputer
 from churnworks.operators.leaks import PREPARATION_LEAKS, LeakRules, drop_leaks, separate_label
-from churnworks.runtime import concurrently, materialize, pin
+from churnworks.runtime import concurrently, pin, small_table
 from churnworks.schema import (
+    KEY,
     LABEL,
     SEED,
     SPLIT,
@@ -33,6 +37,7 @@ from churnworks.schema import (
     require_column,
     text_columns,
 )
+from churnworks.sources.csv_tables import write_csv
 from churnworks.sources.raw_export import LINE_ID, OVERLONG, infer_schema, typed
 from churnworks.sources.splits import SIDES, Splits
 from churnworks.sources.store import Store
@@ -41,7 +46,11 @@ log = logging.getLogger(__name__)
 
 REASON = "quarantine_reason"
 WAS_MISSING = "was_missing"
-NOT_FEATURES = (LINE_ID, LABEL, SPLIT, WAS_MISSING)
+NOT_FEATURES = (LINE_ID, KEY, LABEL, SPLIT, WAS_MISSING)
+
+COLUMN_LOG = "column_log"
+COLUMN_LOG_SCHEMA = """column_name string, missing_share double, screening string,
+                       max_abs_r double, dropped_for string, kept boolean"""
 
 
 @dataclass(frozen=True)
@@ -65,14 +74,36 @@ def _with_reason(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"{reason} AS {REASON}")
 
 
-def _candidate_features(records: DataFrame, settings: PreparationSettings) -> DataFrame:
-    """The usable records, typed and extended, without leaking and uninformative columns."""
-    schema = infer_schema(records.drop(REASON))
-    usable = records.where(f"{REASON} IS NULL").drop(REASON, OVERLONG)
-    derived = derive_features(with_clean_label(typed(usable, schema)))
-    table = materialize(separate_label(drop_leaks(derived, settings.leaks, keep=(LINE_ID, LABEL)), LINE_ID))
-    verdicts = profiling.information_verdicts(table, feature_columns(table, NOT_FEATURES), settings.sparse_share)
-    return profiling.drop_uninformative(table, verdicts)
+def _screen(records: DataFrame, work: Store, settings: PreparationSettings) -> tuple[DataFrame, list[Row]]:
+    """The usable records, typed and extended, with only the columns that pass; and every column's screening."""
+    schema = infer_schema(records.drop(REASON), identifiers=[KEY])
+    usable = with_clean_label(typed(records.where(f"{REASON} IS NULL").drop(REASON, OVERLONG), schema))
+    derived = derive_features(usable)
+    table = work.write("candidates", separate_label(drop_leaks(derived, settings.leaks, keep=NOT_FEATURES), LINE_ID))
+
+    candidates = feature_columns(table, NOT_FEATURES)
+    parsed = feature_columns(usable, derived.columns)
+    leaking = feature_columns(derived, [LINE_ID, LABEL, *candidates])
+
+    def screen(df: DataFrame, columns: list[str], screening: str) -> list[Row]:
+        verdicts = profiling.information_verdicts(df, columns, settings.sparse_share)
+        return verdicts.selectExpr("column_name", "missing_share", f"{screening} AS screening").collect()
+
+    steps = [
+        partial(screen, table, candidates, "replace(verdict, 'kept', 'passed')"),
+        partial(screen, usable, parsed, "'parsed'"),
+        partial(screen, derived, leaking, "'leak'"),
+    ]
+    informative, *removed = concurrently(work.spark, steps)
+    passing = table.drop(*[row.column_name for row in informative if row.screening != "passed"])
+    return passing, [*informative, *itertools.chain(*removed)]
+
+
+def _column_log(screened: list[Row], collinearity: DataFrame) -> DataFrame:
+    compared = {row.column_name: (row.max_abs_r, row.dropped_for) for row in collinearity.collect()}
+    rows = [(*row, *compared.get(row.column_name, (None, None))) for row in screened]
+    entries = [(*row, row[2] == "passed" and row[-1] is None) for row in rows]
+    return small_table(collinearity.sparkSession, entries, COLUMN_LOG_SCHEMA)
 
 
 def _note_gaps(table: DataFrame) -> DataFrame:
@@ -86,6 +117,13 @@ def write_components(splits: Splits, components: Components, output: Store) -> S
     return Splits(*output.write_all({f"components_{side}": table for side, table in zip(SIDES, tables)}).values())
 
 
+def export_csv(output: Store, with_types: bool = True) -> None:
+    """Write a finished preparation's features, labels and component tables as CSV too, for other tools."""
+    splits = Splits(*[side.drop(WAS_MISSING) for side in Splits.load(output)])
+    components = [partial(write_csv, output.read(f"components_{side}"), output, f"components_{side}") for side in SIDES]
+    concurrently(output.spark, [partial(splits.save_csv, output, with_types), *components])
+
+
 def summarise_splits(splits: Splits) -> DataFrame:
     """The size and class balance of each split and of both together."""
     features = len(feature_columns(splits.train, (splits.key, *NOT_FEATURES)))
@@ -101,11 +139,11 @@ def summarise_splits(splits: Splits) -> DataFrame:
     return splits.stacked().selectExpr(f"inline(array({', '.join(summaries)}))")
 
 
-def _fill(table: DataFrame, models: Store) -> DataFrame:
+def _fill(table: DataFrame, models: Store, work: Store) -> DataFrame:
     """Fill both splits' gaps from the training records, saving the imputers meanwhile."""
     numeric, text = numeric_columns(table, NOT_FEATURES), text_columns(table, NOT_FEATURES)
     imputer = Imputer.fit(Splits.unstack(table).train, numeric, text, LINE_ID)
-    steps = [lambda: materialize(imputer.transform(_note_gaps(table))), partial(imputer.save, models)]
+    steps = [lambda: work.write("filled", imputer.transform(_note_gaps(table))), partial(imputer.save, models)]
     return concurrently(models.spark, steps)[0]
 
 
@@ -124,19 +162,31 @@ def _report_correlations(triangle: DataFrame, kept: list[str], reports: Store) -
 def prepare(records: DataFrame, output: Store, settings: PreparationSettings = PreparationSettings()) -> Splits:
     """Prepare numbered text records of the raw export, and return the written splits.
 
-    Everything after the split is learned from the training records alone.
+    Everything after the split is learned from the training records alone. Steps hand over Parquet tables in the
+    shared folder, so each reads only the columns and rows that it needs.
     """
+    with Store.temporary(output.spark, "preparation") as work:
+        records = work.write("records", _with_reason(records))
+        outcome = F.coalesce(REASON, F.lit("usable")).alias("outcome")
+        counts = records.groupBy(outcome).agg(F.count("*").alias("records"))
+        steps = [
+            partial(_screen, records, work, settings),
+            partial(output.write, "quarantine", records.where(f"{REASON} IS NOT NULL")),
+            partial(output.child("reports").write, "record_counts", counts),
+        ]
+        (candidates, screened), *_ = concurrently(output.spark, steps)
+        split = sampling.with_split(candidates, LINE_ID, settings.test_share, settings.seed)
+        return _finish(_fill(split, output.child("models"), work), screened, output, settings)
+
+
+def _finish(filled: DataFrame, screened: list[Row], output: Store, settings: PreparationSettings) -> Splits:
+    """Drop the collinear columns, fit the components, and write all results."""
     spark, models, reports = output.spark, output.child("models"), output.child("reports")
-    records = materialize(_with_reason(records))
-    quarantine = partial(output.write, "quarantine", records.where(f"{REASON} IS NOT NULL"))
-    candidates, _ = concurrently(spark, [partial(_candidate_features, records, settings), quarantine])
-    filled = _fill(sampling.with_split(candidates, LINE_ID, settings.test_share, settings.seed), models)
-
     # One scan of the training records serves the collinearity check, the leak check and the components.
     numeric = numeric_columns(filled, NOT_FEATURES)
     triangle = pin(correlation.correlations(Splits.unstack(filled).train, [*numeric, LABEL]))
     among_features = triangle.where(f"column_b != '{LABEL}'")
-    verdicts = correlation.collinearity_verdicts(among_features, settings.collinear_correlation)
+    verdicts = pin(correlation.collinearity_verdicts(among_features, settings.collinear_correlation))
     splits = Splits.unstack(correlation.drop_collinear(filled, verdicts))
     kept = numeric_columns(splits.train, NOT_FEATURES)
     components = Components.from_correlations(triangle, kept, variance_target=settings.variance_target)
@@ -144,6 +194,7 @@ def prepare(records: DataFrame, output: Store, settings: PreparationSettings = P
     summaries = {"split_summary": summarise_splits(splits), "explained_variance": components.explained_variance(spark)}
     outputs = [
         partial(splits.save, output),
+        partial(output.write, COLUMN_LOG, _column_log(screened, verdicts)),
         partial(write_components, splits, components, output),
         partial(components.save, models),
         partial(reports.write_all, summaries),
@@ -166,5 +217,5 @@ def prepared_cells(splits: Splits) -> DataFrame:
     cell_type = "struct<feature: string, number: double, category: string>"
     cells = array_of(map(cell, feature_columns(table, NOT_FEATURES)), cell_type)
     was_missing = f"array_contains({WAS_MISSING}, feature) AS {WAS_MISSING}"
-    long_form = table.selectExpr(*NOT_FEATURES, f"inline({cells})")
+    long_form = table.selectExpr(LINE_ID, LABEL, SPLIT, WAS_MISSING, f"inline({cells})")
     return long_form.selectExpr(LINE_ID, "feature", SPLIT, LABEL, was_missing, "number", "category")

@@ -1,6 +1,7 @@
 """The batch scoring job, and the campaign lists that are drawn from its scores."""
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -9,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions import outcomes
-from churnworks.functions.values import as_number
+from churnworks.functions.values import as_number, quote
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.features import derive_features, without_repeats
 from churnworks.operators.imputation import Imputer
 from churnworks.operators.numbering import number_rows
+from churnworks.operators.registry import ModelRegistry
 from churnworks.operators.segments import Centres
 from churnworks.runtime import concurrently, materialize, small_table, spread
-from churnworks.schema import KEY
+from churnworks.schema import KEY, require_column
 from churnworks.sources.store import Store
 
 
@@ -30,13 +32,13 @@ class Scorer:
 
     @classmethod
     def load(cls, models: Store, imputers: Store | None = None) -> Self:
-        """Load the encoder, forest and centres, all of which must exist."""
-        loads = [partial(ChurnClassifier.load, models), partial(Centres.load, models)]
+        """Load the classifier that is in service and the centres, which must exist."""
+        loads = [ModelRegistry(models).in_service, partial(Centres.load, models)]
         if imputers is not None:
             loads.append(partial(Imputer.load, imputers))
         return cls(*concurrently(models.spark, loads))
 
-    def assess(self, customers: DataFrame) -> DataFrame:
+    def assess(self, customers: DataFrame, key: str = KEY) -> DataFrame:
         """Each raw customer once, with ``probability``, ``prediction``, ``segment`` and ``spend``.
 
         Nothing is scaled, because the models are trained on unscaled features. Repeated records are removed
@@ -47,18 +49,18 @@ class Scorer:
             features = self.imputer.transform(materialize(features))
         assessed = self.centres.assign(self.classifier.score(features))
         spend = f"{as_number(assessed, 'monetarytotal')} AS spend"
-        return without_repeats(assessed.selectExpr(KEY, "probability", "prediction", "segment", spend))
+        return without_repeats(assessed.selectExpr(quote(key), "probability", "prediction", "segment", spend), key)
 
 
 def _rounded_probability() -> Column:
     return outcomes.round_half_even(F.col("probability"), 4).alias("churn_probability")
 
 
-def score(customers: DataFrame, scorer: Scorer, output: Store) -> DataFrame:
+def score(customers: DataFrame, scorer: Scorer, output: Store, key: str = KEY) -> DataFrame:
     """Write and return ``scored_customers``: label, probability, segment and action for each customer."""
     prediction = F.col("prediction")
-    scored = scorer.assess(customers).select(
-        KEY,
+    scored = scorer.assess(customers, require_column(customers, key)).select(
+        quote(key),
         outcomes.class_name(prediction).alias("churn_prediction"),
         _rounded_probability(),
         F.col("segment").alias("customer_segment"),
@@ -67,6 +69,12 @@ def score(customers: DataFrame, scorer: Scorer, output: Store) -> DataFrame:
     return output.write("scored_customers", scored)
 
 
+def score_prepared(features: DataFrame, classifier: ChurnClassifier, output: Store, keys: Sequence[str]) -> DataFrame:
+    """Write and return ``predictions``: the ``keys``, probability and class of each row of a prepared table."""
+    carried = [quote(require_column(features, name)) for name in keys]
+    return output.write("predictions", classifier.score(features).select(*carried, "probability", "prediction"))
+
+
 def recovery_offers(assessed: DataFrame) -> DataFrame:
     """Everyone predicted to churn, with a ``priority`` from 1 per segment, most endangered first."""
     scores = materialize(assessed.select(KEY, "segment", "prediction", _rounded_probability()))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.operators.classifier import ChurnClassifier
-from churnworks.plans.score import Scorer, recovery_offers, score, spending_at_risk
+from churnworks.operators.features import derive_features, without_repeats
+from churnworks.plans.score import Scorer, recovery_offers, score, score_prepared, spending_at_risk
+from churnworks.runtime import spread
 from churnworks.schema import KEY
 from churnworks.sources.store import Store
 
@@ -17,8 +19,14 @@ def score_customers(spark: SparkSession, folder: str) -> DataFrame:
 def score_prepared_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Write the churn probability and class of each row of an already prepared feature table."""
     tables = Store(spark, folder)
-    scored = ChurnClassifier.load(tables).score(tables.read("cohort_test"))
-    return Store.scratch(spark, "scores").write("predictions", scored.select(KEY, "probability", "prediction"))
+    output = Store.scratch(spark, "scores")
+    return score_prepared(tables.read("cohort_test"), ChurnClassifier.load(tables), output, [KEY])
+
+
+def churn_score_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each input pushes each new customer's churn probability up or down, the strongest push first."""
+    tables = Store(spark, folder)
+    return ChurnClassifier.load(tables).explain(derive_features(spread(without_repeats(tables.read("new_customers")))))
 
 
 def segment_risk_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from churnworks.queries.common_sql import (
     SEGMENTS,
     risk_of,
     rounded,
+    saved_features,
     scored,
     segmented,
 )
@@ -24,6 +25,25 @@ CUSTOMER_SCORES = f"""
 
 HOLDOUT_PREDICTIONS = f"SELECT customerid, p AS probability, (p > 0.5)::INT AS prediction FROM {SCORED_HOLDOUT}"
 
+SCORE_CONTRIBUTIONS = f"""
+    WITH RECURSIVE
+    cells AS MATERIALIZED {saved_features(DERIVED_NEW_CUSTOMERS, "customerid", MEASURES + DERIVED, CATEGORIES)},
+    nodes AS MATERIALIZED (FROM saved_forest LEFT JOIN saved_encoder USING (feature)),
+    roots AS (SELECT count(*) AS trees, avg(churn_share) AS baseline FROM nodes WHERE node_no = 0),
+    walk(id, tree_no, node_no, tested, share_before) AS (
+        SELECT id, tree_no, 0, NULL::VARCHAR, churn_share FROM (SELECT DISTINCT id FROM cells), nodes WHERE node_no = 0
+        UNION ALL
+        SELECT id, tree_no, IF(value <= threshold, left_no, right_no), source_column, churn_share
+        FROM walk LEFT JOIN nodes USING (tree_no, node_no) LEFT JOIN cells USING (id, slot) WHERE left_no >= 0),
+    steps AS MATERIALIZED (FROM walk JOIN saved_forest USING (tree_no, node_no)),
+    scores AS (SELECT id, avg(churn_share) AS probability FROM steps WHERE left_no < 0 GROUP BY id),
+    credits AS (SELECT id, tested AS source_column, sum(churn_share - share_before) AS credit FROM steps GROUP BY ALL)
+    SELECT id AS customerid, source_column, coalesce(credit, 0) / trees AS contribution,
+           row_number() OVER (PARTITION BY id ORDER BY contribution DESC, source_column)::INT AS rank,
+           baseline, probability
+    FROM scores CROSS JOIN roots CROSS JOIN (SELECT DISTINCT source_column FROM saved_encoder)
+    LEFT JOIN credits USING (id, source_column)"""
+
 SPENDING_AT_RISK = f"""
     SELECT segments.segment, risk, count(p) AS customers, avg(p) AS mean_probability,
            coalesce(sum(monetarytotal), 0) AS total_spend

@@ -1,24 +1,28 @@
 import csv
 import math
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from churnworks import cli
+from churnworks.operators import sampling
 from churnworks.operators.classifier import ChurnClassifier
 from churnworks.operators.imputation import Imputer
+from churnworks.operators.registry import ModelRegistry
+from churnworks.operators.segments import Centres
 from churnworks.operators.tuning import GRID
 from churnworks.plans import end_to_end
-from churnworks.queries import jobs, scoring_sql, streams_sql
-from churnworks.queries.common_sql import CATEGORIES, DERIVED, MEASURES, derived
-from churnworks.queries.ingestion_sql import NUMBERED_RECORDS
+from churnworks.queries import jobs, scoring_sql, segmentation, selection, streams_sql, training
+from churnworks.queries.common_sql import CATEGORIES, CUSTOMER_COLUMNS, DERIVED, MEASURES, derived
+from churnworks.queries.ingestion_sql import NUMBERED_RECORDS, REINGESTED_CUSTOMERS, TEXT_RECORDS
 from churnworks.runtime import small_table
+from churnworks.sources import raw_export
 from churnworks.sources.splits import Splits
 from churnworks.sources.store import Store
-from churnworks.streaming import posts
-from tests.helpers import assert_same_table, by_key, f1_of, rows_of, run_sql, session_setting
+from churnworks.streaming import io, posts
+from tests.helpers import assert_same_table, by_key, f1_of, physical_plan, rows_of, run_sql, session_setting
 from tests.test_imputation import fill_by_comparing_all_pairs
 
 SMALL_FOREST = ["--forest", "8", "4", "2", "2"]
@@ -44,7 +48,7 @@ def export(tmp_path):
     return tmp_path / "export.csv"
 
 
-def test_preparation_equals_its_steps_done_one_by_one(spark, medium_tables):
+def test_preparation_equals_its_steps_done_one_by_one(spark, medium_tables, scratch):
     cells = jobs.prepare_customers(spark, medium_tables).toPandas().pivot(index="line_id", columns="feature")
     records = derived(f"({NUMBERED_RECORDS})", "registrationdate")
     raw = run_sql(f"FROM {records} WHERE churn IN (0, 1) ORDER BY line_id", medium_tables).to_pandas()
@@ -62,24 +66,92 @@ def test_preparation_equals_its_steps_done_one_by_one(spark, medium_tables):
     modes = raw[is_train][CATEGORIES].mode().iloc[0]
     np.testing.assert_array_equal(cells["category"][CATEGORIES], raw[CATEGORIES].fillna(modes))
 
+    log = scratch["prepared"].read("column_log").toPandas().set_index("column_name")
+    assert set(log.index[log.kept]) == {*kept, *CATEGORIES}
+    strength = filled[is_train].corr().abs().where(np.triu(np.ones((filled.shape[1],) * 2, bool), k=1))
+    np.testing.assert_allclose(log.max_abs_r[filled.columns], strength.max())
+    assert log.dropped_for.dropna().to_dict() == (strength > 0.85).idxmax()[repeated].to_dict()
 
-def test_the_training_job_searches_the_whole_grid_and_saves_what_it_reports(spark, small_tables, store):
-    models, reports = store.child("models"), store.child("reports")
-    run("train", data=small_tables, models=models.folder, reports=reports.folder)
 
-    grid = reports.read("grid_search").collect()
+def test_the_column_log_names_every_column_and_the_split_reads_only_two(spark, small_tables, monkeypatch):
+    plans, find_cuts = [], sampling._rows_at_cuts
+    monkeypatch.setattr(sampling, "_rows_at_cuts", lambda df, at: plans.append(physical_plan(df)) or find_cuts(df, at))
+    log = jobs.preparation_column_log(spark, small_tables).toPandas().set_index("column_name")
+    assert re.findall("ReadSchema: (.*)", plans[0]) == ["struct<line_id:bigint,churn:int>"]
+
+    labelled = run_sql(f"FROM {TEXT_RECORDS} WHERE TRY_CAST(churn AS DOUBLE) IN (0, 1)", small_tables)
+    raw = labelled.to_pandas()[CUSTOMER_COLUMNS[:-1]]
+    assert sorted(log.index) == sorted([*raw.columns, *DERIVED])
+    np.testing.assert_allclose(log.missing_share[raw.columns], raw.isna().mean())
+    examples = dict(lastloginip="parsed", customerid="leak", newsletter="constant", agentnote="sparse", age="passed")
+    assert log.screening[list(examples)].to_dict() == examples
+
+
+def test_removed_columns_are_reported(spark, odd_tables, scratch):
+    kept = selection.drop_leaks_prep(spark, odd_tables).columns
+    assert rows_of(scratch["leak-report"].read("removed_columns")) == sorted(zip({*CUSTOMER_COLUMNS} - {*kept}))
+
+
+def test_the_search_and_the_training_job_save_the_same_good_forest(spark, medium_tables, store, scratch):
+    grid = training.forest_grid_search(spark, medium_tables).collect()
     [best] = [row for row in grid if row.best]
-    assert {row[:4] for row in grid} == set(GRID) and len(grid) == 24
+    assert {row[:4] for row in grid} == set(GRID) and len(grid) == 24 and best.mean_f1 >= 0.75
     assert all(0 <= row.min_f1 <= row.mean_f1 <= min(row.max_f1, best.mean_f1) for row in grid)
+    refit = ChurnClassifier.load(scratch["forest"])
+    assert refit.forest.nodes.where("node_no = 0").count() == best.trees
+
+    # Other test rows and another leaking column must change no model.
+    train, test = Splits.load(Store(spark, medium_tables))
+    changed = Splits(train.withColumn("recencyratio", train.churn * 1.0), test.where("hash(customerid) % 4 != 0"))
+    changed.save(store)
+    holdout = jobs.train_churn_models(spark, store.folder)
+    models, reports = scratch["trained"].child("models"), scratch["trained"].child("reports")
+    assert sorted(reports.read("grid_search").collect()) == sorted(grid)
+    assert_same_table(models.read("saved_forest").toArrow(), refit.forest.nodes.toArrow())
+    segmentation.kmeans_fit(spark, medium_tables)
+    np.testing.assert_allclose(Centres.load(models).coordinates, Centres.load(scratch["segments"]).coordinates)
 
-    holdout = reports.read("holdout_predictions")
     assert set(rows_of(holdout, "trees", "max_depth", "min_split", "min_leaf")) == {best[:4]}
-    actual, predicted = zip(*rows_of(holdout, "churn", "prediction"))
-    assert reports.read("holdout_scores").first().f1 == pytest.approx(f1_of(actual, predicted))
-    rescored = ChurnClassifier.load(models).score(Store(spark, small_tables).read("cohort_test"))
-    assert by_key(rescored, "customerid", "probability") == by_key(holdout, "customerid", "probability")
+    f1 = f1_of(*zip(*rows_of(holdout, "churn", "prediction")))
+    assert reports.read("holdout_scores").first().f1 == pytest.approx(f1) and f1 >= 0.75
+    assert rows_of(refit.score(changed.test), "probability") == rows_of(holdout, "probability")
     sizes = {"silhouette": 5, "label_correlations": 15, "class_report": 4, "confusion_matrix": 4, "importances": 20}
     assert {name: reports.read(name).count() for name in sizes} == sizes
+    assert not reports.read("silhouette").first().exact
+
+
+def test_a_candidate_is_compared_with_the_saved_model_and_the_winner_is_served(spark, medium_tables):
+    rows = jobs.retrain_and_publish(spark, medium_tables).toPandas().sort_values("customerid")
+    saved = run_sql(f"{scoring_sql.HOLDOUT_PREDICTIONS} ORDER BY customerid", medium_tables)
+    np.testing.assert_allclose(rows.current_probability, saved["probability"])
+    current, candidate = (f1_of(rows.churn, rows[f"{name}_probability"] > 0.5) for name in ("current", "candidate"))
+    np.testing.assert_allclose(rows[["current_f1", "candidate_f1"]].drop_duplicates(), [[current, candidate]])
+    assert candidate >= 0.75 and set(rows.published) == {candidate > current}
+    winner = "candidate" if candidate > current else "current"
+    assert rows.served_probability.equals(rows[f"{winner}_probability"])
+
+
+def test_only_a_strictly_better_candidate_is_published(small_tables, store):
+    locations = {"data": small_tables, "models": store.path("models"), "reports": store.path("reports")}
+    run("train", "--forest", "1", "0", "2", "2", "--exact-silhouette", **locations)
+    assert store.child("reports").read("silhouette").first().exact
+    decisions = []
+    for _ in range(2):
+        run("retrain", *SMALL_FOREST, **locations)
+        decisions += rows_of(store.child("reports").read("decision"), "published", "model_version")
+    assert decisions == [(True, 1), (False, None)] and set(ModelRegistry(store.child("models")).schedule()) == {0, 1}
+
+
+def test_jobs_that_exchange_csv_name_the_customer_behind_each_prediction(spark, medium_tables, scratch):
+    rows = jobs.csv_handoff_scores(spark, medium_tables)
+    labelled = f"SELECT line_id, customerid, churn FROM ({NUMBERED_RECORDS}) WHERE churn IN (0, 1)"
+    expected = run_sql(labelled, medium_tables)
+    assert_same_table(rows.select(expected.column_names).toArrow(), expected)
+    assert rows.where("(split = 'train') != (probability IS NULL) OR prediction != int(probability > 0.5)").isEmpty()
+    assert f1_of(*zip(*rows_of(rows.where("split = 'test'"), "churn", "prediction"))) >= 0.75
+    prepared = scratch["handoff"].child("prepared")
+    assert rows_of(rows.where("split = 'test'"), "pc1") == rows_of(prepared.read("components_test"), "PC1")
+    assert not prepared.has("split_types")
 
 
 def test_a_run_from_the_raw_export_tells_closed_accounts_from_the_rest(spark, medium_tables):
@@ -91,36 +163,61 @@ def test_a_run_from_the_raw_export_tells_closed_accounts_from_the_rest(spark, me
     assert scored.holdout_f1.min() >= 0.75
 
 
-def test_a_broken_run_resumes_at_the_unfinished_stage(spark, export, store, monkeypatch):
-    customers = small_table(spark, [(1, 1, 50.0), (2, 11, None)], "customerid int, frequency int, monetarytotal double")
+def test_a_run_does_only_the_stages_that_are_unfinished_or_out_of_date(spark, export, store, monkeypatch):
+    schema = "customerid int, frequency int, monetarytotal double"
+    customers = small_table(spark, [(1, 1, 500.0), (2, 11, None)], schema)
     store.write("customers", customers)
 
-    def run_all(output: str, source) -> list[tuple]:
-        run("run", *SMALL_FOREST, export=source, customers=store.table_path("customers"), output=store.path(output))
-        return rows_of(store.child(f"{output}/scored").read("scored_customers"))
-
     def crash(*_):
-        raise KeyboardInterrupt
+        raise InterruptedError
+
+    def run_all(output: str, *crashing: str, forest: list[str] = SMALL_FOREST) -> list[tuple]:
+        with monkeypatch.context() as patch:
+            for stage in crashing:
+                patch.setattr(end_to_end, stage, crash)
+            run("run", *forest, export=export, customers=store.table_path("customers"), output=store.path(output))
+        return rows_of(store.child(f"{output}/scored").read("scored_customers"))
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(end_to_end, "train", crash)
-        run_all("broken", export)
-    resumed = run_all("broken", store.path("no longer there"))
-    assert resumed == run_all("unbroken", export)
+    with pytest.raises(InterruptedError):
+        run_all("broken", "train")
+    resumed = run_all("broken", "prepare")
+    assert resumed == run_all("unbroken") == run_all("broken", "prepare", "train", "score")
     assert [row[1] for row in resumed] == ["Churned", "Retained"]
 
+    store.write("customers", customers.where("customerid = 2"))
+    assert run_all("broken", "prepare", "train") == resumed[1:]
+    with pytest.raises(InterruptedError):
+        run_all("broken", "train", forest=["--forest", "9", "4", "2", "2"])
+    export.write_text(export.read_text() + "102,1,2,3,UK,R1,1\n")
+    with pytest.raises(InterruptedError):
+        run_all("unbroken", "prepare")
+
 
-def test_preparation_writes_quarantine_reports_and_csv_splits(export, store):
-    output = store.child("prepared")
-    run("prepare", "--csv-splits", export=export, output=output.folder)
+def test_the_commands_hand_over_csv_and_carry_the_customer_id(spark, export, store):
+    output, models, handover = store.child("prepared"), store.path("models"), store.child("handover")
+    run("prepare", "--csv-splits", "--multiline", export=export, output=output.folder)
+    counts = rows_of(output.child("reports").read("record_counts"))
+    assert counts == [("no label", 1), ("overlong line", 1), ("usable", 100)]
     reasons = by_key(output.read("quarantine"), "CustomerID", "quarantine_reason")
     assert reasons == {"100": "no label", "101": "overlong line"}
     summary = rows_of(output.child("reports").read("split_summary"), "split", "retained", "churned")
     assert summary == [("all", 75, 25), ("test", 15, 5), ("train", 60, 20)]
-    train = Splits.load_csv(output).train
-    assert train.columns == ["line_id", "Frequency", "MonetaryTotal", "Age (yrs.)", "Region", "basketavg", "churn"]
-    assert rows_of(train) == rows_of(Splits.load(output).train.drop("was_missing"))
-    assert output.read("components_test").columns[:2] == ["line_id", "PC1"]
+    splits = Splits.load_csv(output)
+    features = ["Frequency", "MonetaryTotal", "Age (yrs.)", "Region", "basketavg"]
+    assert splits.train.columns == ["line_id", "CustomerID", *features, "churn"]
+    assert rows_of(splits.train) == rows_of(Splits.load(output).train.drop("was_missing"))
+    assert spark.read.csv(output.path("components_test"), header=True).columns[:2] == ["line_id", "PC1"]
+
+    splits.save_csv(handover, with_types=False)
+    run("train", "--csv-splits", *SMALL_FOREST, data=handover.folder, models=models, reports=store.path("reports"))
+    expected = rows_of(store.child("reports").read("holdout_predictions"), "line_id", "CustomerID", "probability")
+    assert [row[:2] for row in expected] == rows_of(splits.test, "line_id", "CustomerID")
+    for flags, table in [(["--csv"], handover.path("test_features")), ([], output.table_path("cohort_test"))]:
+        flags += ["--keys", "line_id", "customerid"]
+        run("score-prepared", *flags, features=table, models=models, output=store.folder)
+        assert [row[:3] for row in rows_of(store.read("predictions"))] == expected
+    run("score", "--csv", "--key=line_id", customers=handover.path("test_features"), models=models, output=store.folder)
+    assert rows_of(store.read("scored_customers"), "line_id") == [row[:1] for row in expected]
 
 
 def test_preparation_refuses_a_missing_export_or_label(spark, store, tmp_path):
@@ -142,19 +239,19 @@ def test_posts_are_answered_from_the_command_line(small_tables, store):
     with pytest.raises(SystemExit, match="not found"):
         run("answer-posts", arrivals=arrivals, models=store.folder, output=store.folder)
     run("answer-posts", arrivals=arrivals, models=small_tables, output=store.folder)
-    assert_same_table(store.read(posts.ANSWERS).toArrow(), run_sql(streams_sql.FORM_ANSWERS, small_tables))
+    assert_same_table(io.read_batches(store, posts.ANSWERS).toArrow(), run_sql(streams_sql.FORM_ANSWERS, small_tables))
 
 
 def test_the_remaining_commands_write_their_tables(spark, small_tables, store):
     output, models = store.folder, small_tables
     customers, arrivals = (f"{small_tables}/{name}.parquet" for name in ("retail_customers", "form_requests"))
-    store.write("one_line_each", spark.read.parquet(customers).withColumn("agentnote", F.lit("note")))
+    files = raw_export.restore_files(Store(spark, small_tables).read("retail_csv"), store.path("files"))
     Imputer.fit(spark.read.parquet(customers), MEASURES, CATEGORIES).save(store.child("imputers"))
 
     with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
-        run("export", customers=store.table_path("one_line_each"), output=output)
-        run("ingest", export=store.path("customers"), output=output)
-        run("derive-arrivals", arrivals=store.path("customers"), output=output)
+        run("export", customers=customers, output=output)
+        run("ingest", "--multiline", export=store.path("customers"), output=output)
+        run("derive-arrivals", arrivals=files, output=output)
         run("fill-arrivals", arrivals=customers, models=store.path("imputers"), output=output)
         run("score-arrivals", arrivals=customers, models=models, output=output)
         run("publish", models=models, registry=store.path("registry"))
@@ -163,7 +260,10 @@ def test_the_remaining_commands_write_their_tables(spark, small_tables, store):
         run("track-risk", arrivals=arrivals, models=models, output=output)
         run("count-risk", arrivals=arrivals, models=models, output=output)
 
-    per_customer = ("customers", "derived_features", "filled_customers", "scores")
+    ingested = raw_export.accepted(store.read("customers")).toArrow()
+    assert_same_table(ingested, run_sql(REINGESTED_CUSTOMERS, small_tables))
+    assert raw_export.accepted(store.read("derived_features")).count() == len(run_sql(NUMBERED_RECORDS, small_tables))
+    per_customer = ("customers", "filled_customers", "scores")
     assert {store.read(name).count() for name in per_customer} == {spark.read.parquet(customers).count()}
     from_posts = ("versioned_answers", "enriched_scores", "current_risk", "daily_risk")
     assert not any(store.read(name).isEmpty() for name in from_posts)
