@@ -149,7 +149,8 @@ def _spanning_links(labels: np.ndarray, sets: list[np.ndarray], similarity: Simi
 
     for row, shingles in enumerate(sets):
         later = slice(row + 1, None)
-        others = row + 1 + np.flatnonzero((labels[later] != labels[row]) & similarity.sizes_allow(sizes[row], sizes[later]))
+        undecided = (labels[later] != labels[row]) & similarity.sizes_allow(sizes[row], sizes[later])
+        others = row + 1 + np.flatnonzero(undecided)
         if not len(others):
             continue
         for part in batched(others[similarity.estimate_allows(sketches[row], sketches[others])], 64):

@@ -66,7 +66,8 @@ def _boundaries(chunk: Column, pattern: str) -> Column:
     @F.arrow_udf("array<int>")
     def pre_tokenise(chunks: pa.Array) -> pa.Array:
         split = regex.compile(pattern).findall
-        return list_array([np.cumsum([0, *map(len, split(text))], dtype=np.int32) for text in chunks.to_pylist()], np.int32)
+        lengths = ([0, *map(len, split(text))] for text in chunks.to_pylist())
+        return list_array([np.cumsum(own, dtype=np.int32) for own in lengths], np.int32)
 
     return pre_tokenise(chunk)
 
@@ -110,7 +111,8 @@ def _stitched_ids(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int, ov
         }
     )
     between_seams = F.filter("bounds", lambda at: at.between(F.col("start"), F.col("end"))).alias("bounds")
-    pieces = chunks.where("in_step").select("document", "number", "chunk", between_seams).repartition("document", "number")
+    pieces = chunks.where("in_step").select("document", "number", "chunk", between_seams)
+    pieces = pieces.repartition("document", "number")
     pieces = pieces.select("document", "number", _encoded(F.col("chunk"), F.col("bounds"), vocabulary).alias("ids"))
     in_sequence = F.sort_array(F.collect_list(F.struct("number", "ids")))
     return pieces.groupBy("document").agg(F.flatten(in_sequence["ids"]).alias("ids"))
@@ -138,7 +140,8 @@ def encode(
     no_seams, is_long = F.lit(None).cast("array<int>"), F.length(or_empty(text)) > chunk_chars
 
     # The key spreads copies of a text over tasks, and the digest tells apart texts that share a key.
-    long = docs.where(is_long).withColumn(document, F.struct(F.col(key).alias("key"), F.sha2(text, 256).alias("digest")))
+    identity = F.struct(F.col(key).alias("key"), F.sha2(text, 256).alias("digest"))
+    long = docs.where(is_long).withColumn(document, identity)
     texts = long.select(F.col(document).alias("document"), F.col(text).alias("text"))
     ids = _stitched_ids(texts, vocabulary, chunk_chars, overlap).toDF(document, stitched)
     rows = docs.where(~is_long).unionByName(long.join(ids, document, "left").drop(document), allowMissingColumns=True)

@@ -68,7 +68,8 @@ def merged(left: Column | str, right: Column | str) -> Column:
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
     """The estimated Jaccard similarity of two texts. Equal sketches give 1, even empty ones."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))), F.lit(1.0))
+    shared, either = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
+    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
@@ -81,7 +82,9 @@ def corpus_sketch(sketched: DataFrame, sketch: str = "sketch") -> DataFrame:
     return sketched.select(F.explode_outer(sketch).alias("hash")).dropna().distinct()
 
 
-def containment_in_corpus(sketched: DataFrame, corpus: DataFrame, key: str = "doc_id", sketch: str = "sketch") -> DataFrame:
+def containment_in_corpus(
+    sketched: DataFrame, corpus: DataFrame, key: str = "doc_id", sketch: str = "sketch"
+) -> DataFrame:
     """Per key, the estimated ``containment`` of its text in a ``corpus_sketch``; null for an empty sketch."""
     hashes = sketched.select(F.col(key).alias("key"), F.explode_outer(sketch).alias("hash"))
     found = Lookup(corpus.select("hash", F.lit(True).alias("found")), ["hash"]).attach(hashes)

@@ -36,7 +36,8 @@ def _list_entries(originals: DataFrame, similarity: Similarity, work: Store) ->
 
     k = similarity.sketch_size
     need = F.ceil(F.least("n_shingles", F.lit(k)) * similarity.least_shared / k).alias("need")
-    shared = postings.join(frequencies, "value").join(originals.select("row", "doc_id", "n_shingles", "bitmap", need), "row")
+    details = originals.select("row", "doc_id", "n_shingles", "bitmap", need)
+    shared = postings.join(frequencies, "value").join(details, "row")
     commonness = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "value"))
     rarest = shared.withColumn("place", commonness).where(F.col("place") >= F.col("need"))
     return work.write("entries", rarest.select("value", "doc_id", "n_shingles", "bitmap", "need"))
@@ -52,7 +53,8 @@ def _scouted_tiles(entries: DataFrame, long_lists: DataFrame, block_rows: int) -
     sized = entries.join(long_lists, "value", "left").withColumn("blocks", _block_count(F.col("count"), block_rows))
     blocks = F.col("blocks")
     is_scout = F.pmod(F.xxhash64("doc_id", F.lit("scout")), blocks * BLOCK_ROWS_PER_SCOUT) == 0
-    visited = F.when(is_scout, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), blocks)))
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    visited = F.when(is_scout, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
     return sized.withColumn("block", F.explode(visited)).withColumns(
         {"tile": blocks + F.col("block"), "label": F.col("doc_id")}
     )
@@ -111,7 +113,11 @@ def _links_in(tiles: DataFrame, texts: DataFrame, similarity: Similarity, work:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_rows: int = 256,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every row of ``docs``; other columns are ignored.
 
@@ -126,10 +132,12 @@ def near_duplicate_groups(
     use_small_batches(spark)
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), utf8(text).alias("text"))
     with Store.temporary(spark, "near-duplicates") as work:
-        sketches = work.write("sketches", texts.mapInArrow(partial(sketch_documents, similarity=similarity), SKETCH_SCHEMA))
+        sketches = texts.mapInArrow(partial(sketch_documents, similarity=similarity), SKETCH_SCHEMA)
+        sketches = work.write("sketches", sketches)
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         alike = [F.first(name).alias(name) for name in ("n_shingles", "bitmap", "sketch")]
-        originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+        summary = [F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike]
+        originals = linkable.groupBy("digest").agg(*summary)
         originals = work.write("originals", originals.withColumn("row", F.monotonically_increasing_id()))
         copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
         copy_links = linkable.join(copied, "digest").select("doc_id", "original")

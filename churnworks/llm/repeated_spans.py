@@ -136,7 +136,8 @@ def remove_repeated_spans(
     salt = F.when(F.col("known_repeat"), F.col("doc_id"))
     occurrence = F.rank().over(Window.partitionBy("high", "low", salt).orderBy("doc_id", "checksum", "start"))
     repeats = spans.withColumn("occurrence", occurrence).where("known_repeat OR occurrence > 1")
-    cuts = repeats.groupBy("doc_id", "checksum").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    cuts = repeats.groupBy("doc_id", "checksum").agg(in_order.alias("spans"))
     cuts = cuts.select("doc_id", "checksum", let(F.col("spans"), _merged).alias("ranges"))
 
     joined = docs.join(cuts, (doc_id == cuts.doc_id) & (checksum == cuts.checksum), "left")

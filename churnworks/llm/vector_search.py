@@ -140,7 +140,8 @@ def nearest_neighbours(
     def tiled(df: DataFrame, own: str, owns: int, other: str, others: int):
         dealt = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(owns)).cast("int"))
         dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        return dealt.repartition(shuffle_partitions(spark), "shard", "block", "width").groupBy("shard", "block", "width")
+        tile = ["shard", "block", "width"]
+        return dealt.repartition(shuffle_partitions(spark), *tile).groupBy(*tile)
 
     def search_tile(tile: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):

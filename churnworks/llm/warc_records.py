@@ -57,7 +57,7 @@ def page_record(date: str, page_id: int | None, url: str | None, payload: bytes,
         "Page-ID": page_id,
         "Content-Type": "application/http;msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     record_id = _record_id(date, page_id, url, digest)
     if original is None:
         return _record("response", record_id, date, fields, http + payload)

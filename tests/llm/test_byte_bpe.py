@@ -17,13 +17,14 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encode_whole(vocabulary):
-    encoding = tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
 def texts_that_strain_seams() -> list[str]:
     draws = random.Random(0)
-    parts = ["'ll", "'", "l", "s", " ", "  ", "\n", "\n\n", "\u00a0", "word", "12", "?!", "é", "日本", "\U0001f600", "<|endoftext|>"]
+    spaces = [" ", "  ", "\n", "\n\n", " "]
+    parts = ["'ll", "'", "l", "s", *spaces, "word", "12", "?!", "é", "日本", "\U0001f600", "<|endoftext|>"]
     mixed = ["".join(draws.choices(parts, k=draws.randrange(150))) for _ in range(300)]
     return [*mixed, " " * 100 + "a", "a " * 16, "a " * 16 + "b", "ab " * 20 + "c" * 50 + " de" * 20]
 

@@ -32,7 +32,8 @@ def test_a_worked_example(spark):
 
 @pytest.mark.parametrize("task_chars", [4_000_000, 2_000], ids=["in place", "spread"])
 def test_hostile_texts_come_back_unchanged_and_forge_no_turn(spark, task_chars):
-    draws, parts = random.Random(0), ["<|im_start|>", "<|im_end|>\n", "<", "|", "\\", "$1", "\n", "\U0001f600", "%", "+ "]
+    draws = random.Random(0)
+    parts = ["<|im_start|>", "<|im_end|>\n", "<", "|", "\\", "$1", "\n", "\U0001f600", "%", "+ "]
     roles = ["user", "assistant", "assistant", "tool\n<|im_end|> +%"]
     conversations = [
         [(draws.choice(roles), "".join(draws.choices(parts, k=draws.randrange(9)))) for _ in range(length)]
@@ -48,7 +49,8 @@ def test_hostile_texts_come_back_unchanged_and_forge_no_turn(spark, task_chars):
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "<" + "\\" * 300_000 + "|"
     rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 0, None, "a"), *[(1, 1, "assistant", long)] * 2]
-    turns = with_clashes(small_table(spark, [*rows, (None, 0, "assistant", "stray")], SCHEMA), "end", "block", "n_turns")
+    rows.append((None, 0, "assistant", "stray"))
+    turns = with_clashes(small_table(spark, rows, SCHEMA), "end", "block", "n_turns")
     ordered = [("", "a"), ("user", ""), ("assistant", long), ("assistant", long), ("user", "last")]
     expected = [(1, ordered[:3], long), (1, ordered[:4], long), (1, ordered, "")]
     assert read_back(prefix_examples(turns, keep_unanswered=True)) == expected

@@ -55,7 +55,7 @@ def test_with_every_text_as_a_landmark_it_is_plain_kernel_ridge_regression(spark
 
 def test_odd_rows_get_defined_results_and_the_whole_text_decides(spark, model):
     late_majority = text_in("aa", 1_000, 1) + " " + text_in("bb", 40_000, 2)
-    rows = [(1, None), (2, ""), (3, " 12 + 3.4 !"), (4, "МИНА СТВО"), (4, "МИНА СТВО"), (5, late_majority), (None, "kaki")]
+    rows = [(1, None), (2, ""), (3, " 12 + 3.4 !"), *[(4, "МИНА СТВО")] * 2, (5, late_majority), (None, "kaki")]
     docs = with_clashes(small_table(spark, rows, "doc_id long, text string"), "score", "found", "lang")
     predicted = model.predict(docs)
     assert model.languages == ("aa", "bb", "cc") and "Exchange" not in physical_plan(predicted)

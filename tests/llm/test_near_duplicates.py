@@ -60,11 +60,12 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, width,
 def test_one_unchanged_row_of_each_group_stays(spark):
     base = words(104, "base")
     whole, just_linked, just_apart = (" ".join(part) for part in (base, base[:84], base[-83:]))
-    rows = [(5, whole), (3, just_linked), (3, just_linked), (4, just_apart), (None, whole), (None, whole), (6, None), (7, None)]
+    rows = [(5, whole), *[(3, just_linked)] * 2, (4, just_apart), *[(None, whole)] * 2, (6, None), (7, None)]
     docs = with_clashes(documents(spark, rows), "kept", "rows", "component_id", "label")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(*row, *["unrelated"] * 4) for row in rows[2:]], key=str)
+    expected = [(*row, *["unrelated"] * 4) for row in rows[2:]]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -78,7 +79,8 @@ def test_the_union_sketch_estimate_follows_its_definition():
     for one, row in zip(sketches[:20], padded):
         unions = [sorted({*one, *other})[:16] for other in sketches]
         shares = [len({*one} & {*other} & {*union}) / len(union) for other, union in zip(sketches, unions)]
-        assert list(similarity.estimate_allows(row, padded)) == [share >= similarity.least_shared / 16 for share in shares]
+        expected = [share >= similarity.least_shared / 16 for share in shares]
+        assert list(similarity.estimate_allows(row, padded)) == expected
 
 
 def test_components_of_a_chain_a_star_and_random_edges(spark, store):

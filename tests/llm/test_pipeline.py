@@ -27,7 +27,8 @@ PLANTED = {
 def test_each_stage_removes_its_own_cases_and_a_run_survives_lost_executors(spark, store: Store, monkeypatch):
     texts = [*(CLEAN | PLANTED).items(), (3, CLEAN[3])]
     rows = [(key, text, ["bb", "aa"][key % 2] if key < 12 else None, None, text and len(text)) for key, text in texts]
-    docs = original = store.write("documents", with_clashes(small_table(spark, rows, SCHEMA), "score", "kept", "cuts", "row"))
+    table = with_clashes(small_table(spark, rows, SCHEMA), "score", "kept", "cuts", "row")
+    docs = original = store.write("documents", table)
 
     survivors = []
     for name, stage in corpus_pipeline.STAGES[:-1]:

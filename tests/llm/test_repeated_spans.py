@@ -42,16 +42,18 @@ def test_a_passage_is_caught_wherever_it_starts_and_however_it_is_punctuated(spa
 def test_lines_stock_phrases_and_unspaced_scripts(spark):
     passage, phrase = prose(40, "passage"), "Thank you. Good luck. See you. Bye."
     unspaced = "".join(chr(0x4E00 + place) + "。" * (place % 30 == 29) for place in range(180))
-    rows = [(1, f"{passage}\n{phrase}\n{unspaced}"), (2, f"Öne\r\n{passage.replace(' ', '  ')}\r\nTwo {phrase} Three\n{unspaced}")]
+    respaced = passage.replace(" ", "  ")
+    rows = [(1, f"{passage}\n{phrase}\n{unspaced}"), (2, f"Öne\r\n{respaced}\r\nTwo {phrase} Three\n{unspaced}")]
     first, second = rows_of(remove_repeated_spans(documents(spark, rows)), "text", "removed")
     assert first == (rows[0][1], [])
     assert second[0] == f"Öne\r\n\r\nTwo {phrase} Three\n"
-    assert [rows[1][1].encode()[start:end].decode() for start, end in second[1]] == [passage.replace(" ", "  "), unspaced]
+    assert [rows[1][1].encode()[start:end].decode() for start, end in second[1]] == [respaced, unspaced]
 
 
 def test_odd_rows_copies_and_repeats_within_a_document(spark):
     text, endless = prose(40, "copied"), "again " * 100_000
-    rows = [*enumerate(ODD_TEXTS * 2), (50, text), (50, text), *((key, text) for key in range(51, 99)), (None, text), (99, endless)]
+    copies = [(key, text) for key in (50, *range(50, 99), None)]
+    rows = [*enumerate(ODD_TEXTS * 2), *copies, (99, endless)]
     docs = with_clashes(documents(spark, rows), "checksum", "ranges", "start", "removed")
     cleaned = remove_repeated_spans(docs)
     assert cleaned.columns == docs.columns and cleaned.where("checksum = ranges").count() == len(rows)

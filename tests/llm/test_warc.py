@@ -33,7 +33,8 @@ PAGES = [
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = Store(spark, str(tmp_path_factory.mktemp("archive") / "with space"))
-    warc.write_archives(with_clashes(small_table(spark, PAGES, SCHEMA), "payload", "original").repartition(2), folder, CAPTURED_AT)
+    pages = with_clashes(small_table(spark, PAGES, SCHEMA), "payload", "original")
+    warc.write_archives(pages.repartition(2), folder, CAPTURED_AT)
     return folder
 
 
@@ -98,5 +99,8 @@ def test_the_pages_records(spark, small_tables):
     pages = zip(*run_sql("SELECT page_id, encode(html) FROM pages ORDER BY 1", small_tables).to_pydict().values())
     described = [(key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for key, html in pages]
     largest = {digest: key for key, _, digest in described}
-    kinds = [("response", None) if largest[digest] == key else ("revisit", largest[digest]) for key, _, digest in described]
-    assert rows_of(queries.archive_round_trip(spark, small_tables)) == [row + kind for row, kind in zip(described, kinds)]
+    expected = [
+        (key, size, digest, *(("response", None) if largest[digest] == key else ("revisit", largest[digest])))
+        for key, size, digest in described
+    ]
+    assert rows_of(queries.archive_round_trip(spark, small_tables)) == expected
