@@ -78,10 +78,11 @@ def _train_dictionary(pages: DataFrame, date: str, sample_rows: int) -> bytes:
     """A dictionary from at most ``sample_rows`` records; empty if the table is."""
     opening = F.substring("payload", 1, TRAINED_RECORD_BYTES).alias("payload")
     drawn = pages.select("page_id", "url", opening, draw("page_id", "url").alias("draw"))
-    cut_off = drawn.select("draw").orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
-    if cut_off is None:
+    share = 2 * sample_rows / max(pages.count(), 1)
+    # The draw can only miss every row if nearly all are copies of each other, and then any rows will do.
+    rows = drawn.where(F.col("draw") < share).orderBy("draw", "payload").take(sample_rows) or drawn.take(sample_rows)
+    if not rows:
         return b""
-    rows = drawn.where(F.col("draw") <= cut_off).orderBy("draw", "payload").take(sample_rows)
     samples = [warc_records.page_record(date, row.page_id, row.url, bytes(row.payload)) for row in rows]
     samples *= math.ceil(FEWEST_SAMPLES / len(samples))
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
