@@ -94,4 +94,4 @@ def judge_urls(
     verdict = F.when(F.col("winner.blocks"), BLOCK).otherwise(ALLOW).alias("verdict")
     decided = Lookup(materialize(winners.select("host", "path", "winner.rule", verdict)), ["host", "path"])
     outcome = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    return decided.attach(pages).select(*map(quote, pages.columns), "rule", outcome)
+    return decided.attach_shuffled(pages).select(*map(quote, pages.columns), "rule", outcome)
