@@ -7,75 +7,21 @@ Pieces are dealt by hash into lanes that are packed independently, so the result
 
 import math
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import batched, pairwise
-from pathlib import Path
-from typing import Self
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from churnworks.llm.batches import use_small_batches
-from churnworks.llm.columns import free_name, utf8
-
-ID_TYPE = np.dtype("<u4")
+from churnworks.llm.columns import free_name, or_empty
+from churnworks.llm.document_tokens import ID_TYPE, DocumentTokenizer
 
 # Each lane ends with a few part-filled sequences; at this size they cost well under 1% of its space.
 DOCUMENTS_PER_LANE = 4_096
 
-# About 100 MB per task.
-REMEMBERED_WORDS = 600_000
-
-
-@dataclass(frozen=True)
-class DocumentTokenizer:
-    """A ``tokenizers`` definition, which travels with the tasks, and the id that ends every document.
-
-    ``by_word`` is for tokenizers that drop white space and never join across it. Each distinct word is then encoded
-    once per task, which gives the same ids several times faster.
-    """
-
-    definition: str
-    end_id: int = 0
-    by_word: bool = False
-
-    @classmethod
-    def from_file(cls, path: str | Path, end_id: int = 0, by_word: bool = False) -> Self:
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
-
-    def encoder(self) -> Callable[[list[bytes]], list[bytes]]:
-        """A function from UTF-8 texts to their packed ids, each closed by the end id."""
-        tokenizer, known = Tokenizer.from_str(self.definition), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        end = np.array(self.end_id, ID_TYPE).tobytes()
-
-        def encode_whole(texts: list[bytes]) -> list[bytes]:
-            encodings = (tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() + end for encoding in encodings]
-
-        def learn(words: tuple[bytes, ...]) -> None:
-            decoded = b" ".join(words).decode(errors="replace").split(" ")
-            encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            known.update(zip(words, (ids[start:stop] for start, stop in pairwise(bounds.tolist()))))
-
-        def encode_by_word(texts: list[bytes]) -> list[bytes]:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            split = [text.split() for text in texts]
-            for words in batched(set().union(*split).difference(known), 256):
-                learn(words)
-            return [b"".join(map(known.__getitem__, words)) + end for words in split]
-
-        return encode_by_word if self.by_word else encode_whole
-
 
 def token_pieces(
     docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int, key: str = "doc_id", text: str = "text"
@@ -91,14 +37,16 @@ def token_pieces(
         encode, step = None, capacity * ID_TYPE.itemsize
         for batch in filter(len, batches):
             encode = encode or tokenizer.encoder()
-            documents = enumerate(encode(batch["text"].to_pylist()))
-            parts = [(row, at // step, ids[at : at + step]) for row, ids in documents for at in range(0, len(ids), step)]
+            documents = enumerate(encode(batch["text"]).to_pylist())
+            parts = [
+                (row, at // step, ids[at : at + step]) for row, ids in documents for at in range(0, len(ids), step)
+            ]
             rows, numbers, pieces = zip(*parts)
             columns = [batch["key"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
             yield pa.record_batch(columns, ["key", "piece", "ids"])
 
     use_small_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.make_valid_utf8(or_empty(text)).alias("text"))
     return texts.mapInArrow(cut, f"key {texts.dtypes[0][1]}, piece int, ids binary").select(
         F.col("key").alias(key),
         "piece",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnworks.llm import byte_bpe, packing, url_filter, warc
 from churnworks.llm.bottom_k import Similarity
+from churnworks.llm.document_tokens import DocumentTokenizer
 from churnworks.llm.language_id import LanguageModel
 from churnworks.llm.near_duplicates import near_duplicate_groups
 from churnworks.llm.repeated_spans import remove_repeated_spans
@@ -33,9 +34,9 @@ def vocabulary_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
 
-def word_tokenizer() -> packing.DocumentTokenizer:
+def word_tokenizer() -> DocumentTokenizer:
     """The tokenizer whose ids are packed. It drops white space, so it can work word by word."""
-    return packing.DocumentTokenizer.from_file(vocabulary_file("word_bpe_49k.json"), end_id=0, by_word=True)
+    return DocumentTokenizer.from_file(vocabulary_file("word_bpe_49k.json"), end_id=0, by_word=True)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

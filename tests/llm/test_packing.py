@@ -1,15 +1,18 @@
 import math
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from churnworks.llm import packing, queries
-from churnworks.llm.packing import DocumentTokenizer, OpenBins
+from churnworks.llm import document_tokens, packing, queries
+from churnworks.llm.document_tokens import DocumentTokenizer
+from churnworks.llm.packing import OpenBins
 from churnworks.runtime import small_table
 from tests.helpers import run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -51,9 +54,21 @@ def test_a_piece_longer_than_a_sequence_is_refused():
         OpenBins(12, 2).place(13)
 
 
+def test_encoding_word_by_word_changes_no_id_and_is_refused_where_it_would(monkeypatch):
+    monkeypatch.setattr(document_tokens, "REMEMBERED_WORDS", 2_000)
+    tokenizer = queries.word_tokenizer()
+    by_word, whole = tokenizer.encoder(), DocumentTokenizer(tokenizer.definition).encoder()
+    parts = [*map(chr, range(0x180)), *" .,!'s" * 40, "\u0301", "Σ", "\u2003", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    draws = random.Random(0)
+    for size in (1_000, 1, 0, 1_000):
+        texts = pa.array(["".join(draws.choices(parts, k=draws.randrange(60))) for _ in range(size)], pa.string())
+        assert by_word(texts) == whole(texts)
+    with pytest.raises(ValueError, match="word by word"):
+        DocumentTokenizer.from_file(queries.vocabulary_file("byte_bpe_50k.json"), by_word=True).encoder()
+
+
 @pytest.mark.parametrize("file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_odd_documents_come_back_from_their_sequences(spark, monkeypatch, file, by_word):
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 10)
+def test_odd_documents_come_back_from_their_sequences(spark, file, by_word):
     tricky = "It's  ΟΔΟΣ e \u0301e\u0301 <|endoftext|> a<|startoftext|>b \u2003 x\x0by 1234"
     rows = [*enumerate([*ODD_TEXTS, tricky, prose(700, 0)]), (3, "word"), (None, "no key")]
     tokenizer = DocumentTokenizer.from_file(queries.vocabulary_file(file), by_word=by_word)
@@ -70,7 +85,7 @@ def test_odd_documents_come_back_from_their_sequences(spark, monkeypatch, file,
 def test_places_do_not_depend_on_partitioning_and_nothing_gives_nothing(spark):
     rows = [*((key, 0, 1 + key * 7 % 50) for key in range(500)), (500, 0, None), (501, 0, 0)]
     pieces = small_table(spark, rows, "doc_id long, piece int, length long")
-    one, other = (sorted(packing.pack_pieces(table, 50, lanes=4).collect()) for table in (pieces, pieces.repartition(5)))
+    one, other = (sorted(packing.pack_pieces(df, 50, lanes=4).collect()) for df in (pieces, pieces.repartition(5)))
     assert one == other and len(one) == 500
     nothing = documents(spark, [])
     no_pieces = packing.token_pieces(nothing, queries.word_tokenizer(), 50)
