@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnworks.llm.batches import use_small_batches
-from churnworks.llm.columns import free_name, or_empty
+from churnworks.llm.columns import free_name, or_empty, shuffle_partitions
 from churnworks.llm.document_tokens import ID_TYPE, DocumentTokenizer
 
 # Each lane ends with a few part-filled sequences; at this size they cost well under 1% of its space.
@@ -119,7 +119,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, lanes: int, open_bins: int = 2
             yield placed.append_column("offset", pa.array(places[1]))
 
     use_small_batches(pieces.sparkSession)
-    dealt = pieces.withColumn(lane, F.pmod(arrival, F.lit(lanes))).repartition(lane)
+    tasks = math.ceil(lanes / max(1, lanes // shuffle_partitions(pieces.sparkSession)))
+    dealt = pieces.withColumn(lane, F.pmod(arrival, F.lit(lanes)).cast("int")).repartitionById(tasks, lane)
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return dealt.sortWithinPartitions(lane, arrival).mapInArrow(place, schema)
 
