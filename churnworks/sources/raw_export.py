@@ -93,7 +93,7 @@ def read_files(
     """
     text = spark.read.options(**csv_lines.TEXT_FILES).text(require_path(spark, path, "CSV export"))
     if columns is None:
-        header = text.where("value != ''").first()
+        header = text.where("_metadata.file_block_start = 0").first()
         if header is None:
             raise ValueError(f"The CSV export at {path} has no header line")
         columns = _column_names(header.value)

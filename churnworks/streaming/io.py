@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from churnworks.sources.store import Store, is_file, require_path
+from churnworks.sources.store import Store, exists, is_file, require_path
 
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 SOURCE_OPTIONS = {"maxBytesPerTrigger": str(16 * 2**30)}
@@ -46,7 +46,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str | StructType) ->
 def _claim(table: Store, checkpoint: Store) -> None:
     """Tie a table to one checkpoint. Another would number its batches from 0 again, and lose or repeat rows."""
     owner, own = table.note(STREAM_ID), checkpoint.note(STREAM_ID)
-    if owner and (owner != own or not checkpoint.is_marked("offsets") and len(table.children()) > 1):
+    was_reset = "offsets" not in checkpoint.children() and len(table.children()) > 1
+    if owner and (owner != own or was_reset):
         raise FileExistsError(
             f"{table.folder} was written under another checkpoint than {checkpoint.folder}. "
             "Restore that checkpoint, or write to a new folder."
@@ -87,9 +88,12 @@ def append_batches(
 
     Each micro-batch has its own partition of the table, so one that is replayed replaces its first attempt.
     """
+    folder = Store(output.spark, output.table_path(table))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.parquet(f"{output.table_path(table)}/batch={batch_id}", mode="overwrite")
+        if exists(output.spark, folder.path(f"batch={batch_id + 1}")):
+            raise FileExistsError(f"{folder.folder} is ahead of its checkpoint, which is back at batch {batch_id}")
+        transform(batch).write.parquet(folder.path(f"batch={batch_id}"), mode="overwrite")
 
     return _start(stream.writeStream.foreachBatch(write), output, table, interval)
 
