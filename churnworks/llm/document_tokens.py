@@ -1,5 +1,6 @@
 """Turning batches of texts into packed token ids with the ``tokenizers`` library."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched, chain
@@ -19,14 +20,15 @@ REMEMBERED_WORDS = 800_000
 
 # Latin-1 letters, which need no normalising beyond lower case, and the punctuation that may follow them.
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-PLAIN_WORD = f"^(?P<letters>{LETTERS})(?P<marks>[.,;:!?]*)$"
+PLAIN_WORD = f"^(?P<letters>{LETTERS})(?P<marks>[[:punct:]]*)$"
 
 # A made-up text on which the word-by-word shortcut must agree with the tokenizer.
 PROBE = "It's  Élan, naïve\nTEXT!? 42. (ΟΔΟΣ) <|endoftext|>"
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in decoded)
     return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
 
 
@@ -47,6 +49,7 @@ class _WordEncoder:
         if len(self.words) > REMEMBERED_WORDS:
             # Frequent words were met early.
             self.words, self.ids = self.words[: REMEMBERED_WORDS // 2], self.ids[: REMEMBERED_WORDS // 2]
+        pa.default_memory_pool().release_unused()
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
         parts = pc.extract_regex(words.dictionary, PLAIN_WORD)
@@ -92,6 +95,8 @@ class DocumentTokenizer:
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from non-null texts to their packed ids, each closed by the end id."""
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, end = Tokenizer.from_str(self.definition), np.array(self.end_id, ID_TYPE).tobytes()
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -46,7 +46,7 @@ def token_pieces(
             yield pa.record_batch(columns, ["key", "piece", "ids"])
 
     use_small_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), F.make_valid_utf8(or_empty(text)).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), or_empty(text).alias("text"))
     return texts.mapInArrow(cut, f"key {texts.dtypes[0][1]}, piece int, ids binary").select(
         F.col("key").alias(key),
         "piece",
