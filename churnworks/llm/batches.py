@@ -7,14 +7,18 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
-BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-TEXT_BATCH_SIZE = "4m"
+# Spark's defaults suit narrow rows. A text takes twenty times its size once it is split into words.
+TEXT_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Lower the size of Arrow batches unless the session sets it: a text takes twenty times its size as words."""
-    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
-        spark.conf.set(BATCH_SIZE_SETTING, TEXT_BATCH_SIZE)
+    """Apply ``TEXT_BATCH_SETTINGS`` to the session, except those that it sets itself."""
+    for name, value in TEXT_BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
