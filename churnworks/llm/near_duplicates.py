@@ -102,9 +102,11 @@ def _links_in(tiles: DataFrame, texts: DataFrame, similarity: Similarity, work:
     )
     # Many lists find the same group. Each of its texts is fetched for it once.
     wanted = members.groupBy("doc_id", "label").agg(F.collect_set(F.struct("hub", "tile")).alias("groups"))
+    # A blank text is in no list, but it may share its key with one that is.
+    has_words = F.col("text").cast("string").rlike(r"\S")
     return (
         Lookup(work.write("wanted", wanted), ["doc_id"])
-        .attach(texts.where(F.col("text").cast("string").rlike(r"\S")), "inner")
+        .attach(texts.where(has_words), "inner")
         .select(F.inline("groups"), "label", "text")
         .repartition(tasks, "hub", "tile")
         .sortWithinPartitions("hub", "tile", "label")
