@@ -14,8 +14,7 @@ def spark(tmp_path_factory):
         session_builder("churnworks-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        # The tests run thousands of tiny jobs, for which compiling quickly matters more than compiling well.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
