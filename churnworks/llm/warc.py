@@ -78,9 +78,9 @@ def _train_dictionary(pages: DataFrame, date: str, sample_rows: int) -> bytes:
     """A dictionary from at most ``sample_rows`` records; empty if the table is."""
     opening = F.substring("payload", 1, TRAINED_RECORD_BYTES).alias("payload")
     drawn = pages.select("page_id", "url", opening, draw("page_id", "url").alias("draw"))
-    share = 2 * sample_rows / max(pages.count(), 1)
+    sample = drawn.where(F.col("draw") < 2 * sample_rows / max(pages.count(), 1)).dropDuplicates(["draw"])
     # The draw can only miss every row if nearly all are copies of each other, and then any rows will do.
-    rows = drawn.where(F.col("draw") < share).orderBy("draw", "payload").take(sample_rows) or drawn.take(sample_rows)
+    rows = sample.orderBy("draw").take(sample_rows) or drawn.take(sample_rows)
     if not rows:
         return b""
     samples = [warc_records.page_record(date, row.page_id, row.url, bytes(row.payload)) for row in rows]
