@@ -6,8 +6,13 @@ ascends in all trees at once, a bit at a time, and scores each vector that it me
 nearer than its last result would have been met with the wanted probability (Aumüller et al., 2019), so easy queries
 stop early and hard ones take as many candidates as they need.
 
-The vectors are dealt into shards by a hash of their id, so copies never pile up, and each shard has its own forest.
-Queries visit the shards in blocks, and Spark merges the shards' results.
+The vectors are dealt into shards by a hash of their id, so copies never pile up, and queries visit the shards in
+blocks. One shard holds few of a query's neighbours and cannot tell alone when to stop. So the ascent has two passes:
+
+1. All shards ascend to one depth, at which the whole table yields a few hundred candidates. Spark merges their
+   results, and a query whose last result is near enough is finished.
+2. The other queries ascend further and take that result's score along as a floor. It ends the ascent sooner, and
+   shards return only what reaches it.
 """
 
 import math
@@ -15,15 +20,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.llm.columns import shuffle_partitions
 from churnworks.operators.matrices import to_matrix
+from churnworks.runtime import materialize
 
 # The bits of a hash string. Those above them in a 64-bit word number the tree, so one array holds the whole forest.
 STRING_BITS = 48
 
+# For each result wanted, the first pass meets at least about so many unrelated vectors, whatever the table's size.
+CHANCE_MEETINGS = 16
+
 MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -37,6 +46,17 @@ class SearchSettings:
     block_rows: int = 16_384
     seed: int = 42
 
+    def first_depth(self, vectors: int, k: int) -> int:
+        """The prefix length at which the first pass ends."""
+        return min(STRING_BITS, int(math.log2(max(2, self.trees * vectors / (CHANCE_MEETINGS * k)))))
+
+    def sure_cosine(self, depth: int) -> float:
+        """Above this cosine, a vector shares ``depth`` bits with the query in some tree with the wanted probability."""
+        if not depth:
+            return -math.inf
+        same_bit = (1 - (1 - self.recall) ** (1 / self.trees)) ** (1 / depth)
+        return math.cos(math.pi * (1 - same_bit)) if same_bit < 1 else math.inf
+
 
 def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All integers from each start up to its end."""
@@ -69,19 +89,21 @@ class PrefixForest:
         """Each query's hash string in each tree."""
         return self._strings(queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries)))
 
-    def _odds_of_missing(self, cosine: float, depth: int) -> float:
-        same_bit = 1 - math.acos(min(1, max(-1, cosine))) / math.pi
-        return (1 - same_bit**depth) ** self.settings.trees
-
-    def search(self, query: np.ndarray, strings: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The rows and scores of the best ``k`` found among the ``allowed`` rows. Ties go to the earlier row."""
+    def longest_matches(self, strings: np.ndarray) -> np.ndarray:
+        """The descent: for each query's strings, the most leading bits that one shares with a string of its tree."""
+        places = np.searchsorted(self.strings, strings)
+        nearest = np.minimum(*(self.strings.take(places - side, mode="clip") ^ strings for side in (0, 1)))
+        _, differing_bits = np.frexp(nearest.min(axis=1))
+        return STRING_BITS - differing_bits
+
+    def ascend(
+        self, query: np.ndarray, strings: np.ndarray, depths: range, allowed: np.ndarray, k: int, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and scores of the best ``k`` ``allowed`` rows met that reach ``floor``. Ties go to earlier rows."""
         low = high = np.searchsorted(self.strings, strings)
-        beside = self.strings.take([low - 1, low], mode="clip")
-        longest_match = STRING_BITS - int((beside ^ strings).min()).bit_length()
-
         unseen, scale = allowed.copy(), self.radius * np.linalg.norm(query)
         rows, scores = np.empty(0, int), np.empty(0)
-        for depth in range(longest_match, -1, -1):
+        for depth in depths:
             tail = np.uint64((1 << (STRING_BITS - depth)) - 1)
             wider_low = np.searchsorted(self.strings, strings & ~tail)
             wider_high = np.searchsorted(self.strings, strings | tail, side="right")
@@ -94,26 +116,76 @@ class PrefixForest:
             rows = np.concatenate([rows, fresh])
             scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors[fresh], query)])
             if len(rows) >= k:
-                last = np.partition(scores, -k)[-k]
-                rows, scores = rows[scores >= last], scores[scores >= last]
-                if self._odds_of_missing(last / scale, depth) < 1 - self.settings.recall:
-                    break
+                floor = max(floor, np.partition(scores, -k)[-k])
+            rows, scores = rows[scores >= floor], scores[scores >= floor]
+            if floor / scale > self.settings.sure_cosine(depth):
+                break
         best = np.lexsort([rows, -scores])[:k]
         return rows[best], scores[best]
 
 
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """``(id, vector)`` with one row per id, so that a much repeated row cannot swell its shard or block."""
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    return rows.withColumn("width", F.size("vector"))
+    return materialize(rows.groupBy("id").agg(F.min("vector").alias("vector")))
+
 
+def _norm(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
 
-def _in_id_order(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, vectors = table["id"].to_numpy(), to_matrix(table["vector"], width).astype(float)
-    order = np.lexsort([vectors.sum(axis=1), ids])
-    distinct, first = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[first]]
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's first ``k`` distinct matches with their ``rank``. Tasks drop the others before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The ascent from prefixes of at most ``longest`` bits to those of ``shortest`` bits."""
+
+    longest: int
+    shortest: int
+    k: int
+    settings: SearchSettings
+    skip_own_id: bool
+
+    def in_tile(self, shard: pa.Table, block: pa.Table) -> pa.Table:
+        """``MATCHES`` of a block of queries ``(id, vector, floor)`` in a shard of ``(id, vector)``."""
+        if not len(shard) or not len(block):
+            return MATCHES.empty_table()
+        shard, width = shard.sort_by("id"), len(shard["vector"][0])
+        points, asked = (to_matrix(side["vector"], width).astype(float) for side in (shard, block))
+        ids, query_ids, floors = shard["id"].to_numpy(), block["id"].to_numpy(), block["floor"].to_numpy()
+
+        forest = PrefixForest(points, self.settings)
+        strings = forest.query_strings(asked)
+        starts = np.minimum(forest.longest_matches(strings), self.longest)
+        found = [(ids[:0], ids[:0], floors[:0])]
+        for at in np.flatnonzero(starts >= self.shortest):
+            depths, allowed = range(starts[at], self.shortest - 1, -1), (ids != query_ids[at]) | (not self.skip_own_id)
+            rows, scores = forest.ascend(asked[at], strings[at], depths, allowed, self.k, floors[at])
+            found.append((np.full(len(rows), query_ids[at]), ids[rows], scores))
+        return pa.table([np.concatenate(column) for column in zip(*found)], MATCHES)
+
+    def matches(self, vectors: DataFrame, shards: int, queries: DataFrame) -> DataFrame:
+        """Bring every block of queries to every shard that has vectors of their length."""
+        spark = vectors.sparkSession
+        fewest_blocks = spark.sparkContext.defaultParallelism / shards
+        blocks = math.ceil(max(queries.count() / self.settings.block_rows, fewest_blocks))
+
+        def tiled(df: DataFrame, own: str, owns: int, other: str, others: int):
+            dealt = df.withColumns({own: F.pmod(F.xxhash64("id"), F.lit(owns)).cast("int"), "width": F.size("vector")})
+            dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+            tile = ["shard", "block", "width"]
+            return dealt.repartition(shuffle_partitions(spark), *tile).groupBy(*tile)
+
+        held, asked = tiled(vectors, "shard", shards, "block", blocks), tiled(queries, "block", blocks, "shard", shards)
+        return held.cogroup(asked).applyInArrow(
+            lambda shard, block: self.in_tile(shard, block), "query_id long, vec_id long, score double"
+        )
 
 
 def nearest_neighbours(
@@ -129,32 +201,22 @@ def nearest_neighbours(
 
     Scores are exact, in double precision, and ties go to the smaller id. A query with fewer than ``k`` candidates
     gets them all. Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number,
-    take no part. Only vectors of equal length are compared. Rows that share an id count once, with the vector whose
-    sum is least. An empty table on either side gives no rows.
+    take no part. Only vectors of equal length are compared. Rows that share an id count once, with the vector that
+    sorts first. Other columns are ignored, and an empty table on either side gives no rows.
     """
     vectors, queries = _usable(vectors, key, vector), _usable(queries, key, vector)
-    spark = vectors.sparkSession
-    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    blocks = math.ceil(max(queries.count() / settings.block_rows, spark.sparkContext.defaultParallelism / shards))
-
-    def tiled(df: DataFrame, own: str, owns: int, other: str, others: int):
-        dealt = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(owns)).cast("int"))
-        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        tile = ["shard", "block", "width"]
-        return dealt.repartition(shuffle_partitions(spark), *tile).groupBy(*tile)
-
-    def search_tile(tile: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return MATCHES.empty_table()
-        (ids, points), (query_ids, asked) = (_in_id_order(side, tile[-1].as_py()) for side in (shard, block))
-        forest = PrefixForest(points, settings)
-        found = []
-        for query_id, query, strings in zip(query_ids, asked, forest.query_strings(asked)):
-            rows, scores = forest.search(query, strings, (ids != query_id) | (not skip_own_id), k)
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], MATCHES)
-
-    tiles = tiled(vectors, "shard", shards, "block", blocks).cogroup(tiled(queries, "block", blocks, "shard", shards))
-    matches = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    count, radius = vectors.agg(F.count("*"), F.coalesce(F.max(_norm("vector")), F.lit(1.0))).first()
+    shards, depth = max(1, math.ceil(count / settings.shard_rows)), settings.first_depth(count, k)
+
+    first_pass = _Pass(STRING_BITS, depth, k, settings, skip_own_id)
+    found = materialize(_best(first_pass.matches(vectors, shards, queries.withColumn("floor", F.lit(-math.inf))), k))
+
+    floors = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+    queries = queries.join(floors, "id", "left").fillna(-math.inf, "floor")
+    # No shard has a larger radius than the table, so a positive floor that is enough for it is enough for all shards.
+    enough = max(0.0, settings.sure_cosine(depth)) * radius * _norm("vector")
+    unfinished = materialize(queries.where(F.col("floor") <= enough))
+    if unfinished.isEmpty():
+        return found
+    second_pass = _Pass(depth - 1, 0, k, settings, skip_own_id)
+    return _best(second_pass.matches(vectors, shards, unfinished).unionByName(found.drop("rank")), k)

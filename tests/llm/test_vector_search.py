@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from churnworks.llm import queries
-from churnworks.llm.vector_search import PrefixForest, SearchSettings, nearest_neighbours
+from churnworks.llm import queries, vector_search
+from churnworks.llm.vector_search import STRING_BITS, PrefixForest, SearchSettings, nearest_neighbours
 from churnworks.runtime import small_table
 from tests.helpers import physical_plan, run_sql
 from tests.llm.corpus import with_clashes
@@ -48,12 +48,38 @@ def test_a_query_with_close_neighbours_scores_few_candidates(monkeypatch):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     forest, scored = PrefixForest(vectors, SearchSettings()), []
     monkeypatch.setattr(np, "einsum", lambda _, candidates, query: scored.append(len(candidates)) or candidates @ query)
-    rows, _ = forest.search(vectors[0], forest.query_strings(vectors[:1])[0], np.ones(4_000, bool), 10)
+    strings = forest.query_strings(vectors[:1])
+    depths = range(forest.longest_matches(strings)[0], -1, -1)
+    rows, _ = forest.ascend(vectors[0], strings[0], depths, np.ones(4_000, bool), 10, -np.inf)
     assert set(rows) == set(np.argsort(-(vectors @ vectors[0]))[:10]) and sum(scored) < 40
 
 
+def test_the_descent_finds_the_longest_prefix_of_any_tree():
+    vectors, asked = np.split(np.random.default_rng(3).normal(size=(60, 4)), [40])
+    forest = PrefixForest(vectors, SearchSettings(trees=3))
+    strings, trees = forest.query_strings(asked), forest.strings.reshape(3, 40)
+    expected = [STRING_BITS - min(int(bits).bit_length() for bits in (trees ^ own[:, None]).flat) for own in strings]
+    assert forest.longest_matches(strings).tolist() == expected
+
+
+def test_neighbours_that_are_scattered_over_many_shards_need_no_second_pass(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    clustered = np.repeat(random.normal(size=(200, 32)), 20, axis=0) + 0.1 * random.normal(size=(4_000, 32))
+    vectors = np.vstack([clustered, random.normal(size=(100, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    merged, best = [], vector_search._best
+    monkeypatch.setattr(vector_search, "_best", lambda matches, k: merged.append(matches) or best(matches, k))
+
+    found = search(spark, vectors, 10, SearchSettings(shard_rows=100))
+    assert recall(found, by_comparing_all(np.arange(4_100), vectors, 10)) >= 0.95
+    assert [row[:2] for row in found] == [(key, rank) for key in range(0, 4_100, 20) for rank in range(1, 11)]
+    first, both = (set(matches.collect()) for matches in merged)
+    assert {row.query_id for row in both - first} <= set(range(4_000, 4_100)) and len(both - first) < 5 * 41
+
+
 def test_unusable_and_repeated_rows_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 5.0]), (2, [3.0, 5.0]), (3, [1.0, 1, 1])]
+    usable += [(2, [4.0, 0.0])] * 5_000
     odd = [None, [], [0.0, 0.0], [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0]]
     rows = [*usable, (None, [9.0, 9.0]), *enumerate(odd, 4)]
     table = with_clashes(small_table(spark, rows, SCHEMA), "id", "score", "rank", "shard")
