@@ -9,9 +9,11 @@ Most texts are a single chunk. They have no seams, and take these steps within t
 """
 
 import base64
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -32,6 +34,33 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # About 50 MB per task.
 REMEMBERED_PRE_TOKENS = 300_000
 
+# No version of Unicode will assign this code point.
+NONCHARACTER = 0xFFFF
+
+
+class PreTokeniser:
+    """Splits text as tiktoken does, which does not disclose its boundaries.
+
+    The ``regex`` module may know a later Unicode than tiktoken, to which the newest letters and digits are neither.
+    tiktoken is asked once which characters it lacks, and those are split like any unassigned one.
+    """
+
+    def __init__(self, pattern: str):
+        self.pattern = regex.compile(pattern)
+        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", everything)
+        single_bytes = {bytes([value]): value for value in range(256)}
+        sieve = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+        self.too_new = np.array([ord(char) for char in sieve.decode(sieve.encode_ordinary(assigned))], np.uint32)
+        self.first_too_new = self.too_new.min(initial=sys.maxunicode)
+
+    def split(self, text: str) -> list[str]:
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        if codes.max(initial=0) < self.first_too_new:
+            return self.pattern.findall(text)
+        masked = np.where(np.isin(codes, self.too_new, kind="table"), NONCHARACTER, codes).tobytes().decode("utf-32-le")
+        return [text[a:b] for a, b in pairwise(accumulate(map(len, self.pattern.findall(masked)), initial=0))]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -46,6 +75,10 @@ class Vocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    @cached_property
+    def pre_tokeniser(self) -> PreTokeniser:
+        return PreTokeniser(self.pattern)
+
 
 class _MergedPreTokens(dict):
     """The packed ids of pre-tokens. Each is merged when it is first asked for."""
@@ -60,13 +93,12 @@ class _MergedPreTokens(dict):
         return ids
 
 
-def _boundaries(chunk: Column, pattern: str) -> Column:
+def _boundaries(chunk: Column, pre_tokeniser: PreTokeniser) -> Column:
     """The code points at which the chunk's pre-tokens start, and its length."""
 
     @F.arrow_udf("array<int>")
     def pre_tokenise(chunks: pa.Array) -> pa.Array:
-        split = regex.compile(pattern).findall
-        lengths = ([0, *map(len, split(text))] for text in chunks.to_pylist())
+        lengths = ([0, *map(len, pre_tokeniser.split(text))] for text in chunks.to_pylist())
         return list_array([np.cumsum(own, dtype=np.int32) for own in lengths], np.int32)
 
     return pre_tokenise(chunk)
@@ -74,10 +106,11 @@ def _boundaries(chunk: Column, pattern: str) -> Column:
 
 def _encoded(chunk: Column, bounds: Column, vocabulary: Vocabulary) -> Column:
     """The ids of the chunk's pre-tokens between ``bounds``. Null bounds stand for a chunk without seams."""
+    split = vocabulary.pre_tokeniser.split
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        split, merged = regex.compile(vocabulary.pattern).findall, None
+        merged = None
         for chunks, all_bounds in batches:
             merged = _MergedPreTokens(vocabulary) if merged is None else merged
             ids = []
@@ -97,7 +130,7 @@ def _stitched_ids(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int, ov
 
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0)
     chunks = texts.select("document", F.posexplode(let(blocks, overlapping)).alias("number", "chunk")).distinct()
-    chunks = chunks.withColumn("bounds", _boundaries(F.col("chunk"), vocabulary.pattern))
+    chunks = chunks.withColumn("bounds", _boundaries(F.col("chunk"), vocabulary.pre_tokeniser))
 
     # Boundaries in the second half of the overlap may only be there because the chunk ends.
     in_order = Window.partitionBy("document").orderBy("number")

@@ -1,7 +1,10 @@
 import hashlib
 import random
+import sys
+from itertools import batched
 
 import pytest
+import regex
 import tiktoken
 
 from churnworks.llm import byte_bpe, queries
@@ -41,6 +44,14 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, vocabulary, enc
         assert row.document == row.stitched == "unrelated"
 
 
+def test_every_assigned_character_is_split_as_tiktoken_splits_it(spark, vocabulary, encode_whole):
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    # An apostrophe starts a pre-token after a letter or digit, but continues one after any other sign.
+    texts = ["".join(f"{char}'s {char} " for char in part) for part in batched(assigned, 3_000)]
+    docs = documents(spark, enumerate([*texts, "".join(texts)]))
+    assert all(row.token_ids == encode_whole(row.text) for row in byte_bpe.encode(docs, vocabulary).collect())
+
+
 def test_ordinary_text_is_stitched_and_only_an_endless_word_is_not(spark, vocabulary, encode_whole):
     texts = small_table(spark, [(1, prose(500, 0)), (2, "a" * 500)], "document int, text string")
     stitched = byte_bpe._stitched_ids(texts, vocabulary, chunk_chars=100, overlap=32)
