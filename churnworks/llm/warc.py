@@ -10,7 +10,9 @@ partition, so a retried task replaces the file of a lost one with an equal file.
 
 import io
 import math
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, groupby
@@ -47,6 +49,36 @@ FEWEST_SAMPLES = 64
 
 ROWS_PER_BATCH = 128
 
+# Hadoop's names for file systems that Arrow calls otherwise.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """The address under which Arrow finds what Spark finds at ``uri``."""
+    scheme, colon, rest = uri.partition(":")
+    return ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def _open(uri: str) -> BinaryIO:
+    system, path = FileSystem.from_uri(arrow_uri(uri))
+    return system.open_input_file(path)
+
+
+@contextmanager
+def _new_file(folder: str, name: str) -> Iterator[BinaryIO]:
+    """A file that gets its name only once it is complete. If writing fails, the unfinished file is removed."""
+    system, root = FileSystem.from_uri(arrow_uri(folder))
+    system.create_dir(root)
+    unfinished = f"{root}/.{name}.{uuid.uuid4().hex}"
+    file = system.open_output_stream(unfinished, compression=None, buffer_size=2**20)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        system.delete_file(unfinished)
+        raise
+    system.move(unfinished, f"{root}/{name}")
+
 
 def _map_rows(df: DataFrame, function, schema: str) -> DataFrame:
     """Apply a function from an iterator of dicts to an iterator of dicts to each partition, in small batches."""
@@ -93,20 +125,15 @@ def _write_file(rows: Iterator[dict], folder: str, dictionary: bytes, date: str,
     first = next(rows, None)
     if first is None:
         return
-    task = TaskContext.get()
-    name = f"pages-{task.partitionId():06}{SUFFIX}"
-    system, root = FileSystem.from_uri(folder)
-    system.create_dir(root)
-    unfinished = f"{root}/.{name}.{task.taskAttemptId()}"
+    name = f"pages-{TaskContext.get().partitionId():06}{SUFFIX}"
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-    with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
+    with _new_file(folder, name) as file:
         file.write(warc_records.dictionary_frame(dictionary))
         file.write(compressor.compress(warc_records.info_record(name, date)))
         for row in chain([first], rows):
             offset = file.tell()
             length = file.write(compressor.compress(warc_records.page_record(date, **row)))
             yield {"page_id": row["page_id"], "url": row["url"], "file": name, "offset": offset, "length": length}
-    system.move(unfinished, f"{root}/{name}")
 
 
 def write_archives(
@@ -134,11 +161,6 @@ def write_archives(
     return archive.write(INDEX, _map_rows(records, write, INDEX_SCHEMA))
 
 
-def _open(uri: str) -> BinaryIO:
-    system, path = FileSystem.from_uri(uri)
-    return system.open_input_file(path)
-
-
 def _frames(file: BinaryIO) -> Iterator[bytes]:
     """The content of each frame of an archive. A file that ends inside a frame is an error."""
     decompressor = warc_records.read_dictionary_frame(file)
@@ -156,10 +178,11 @@ def _frames(file: BinaryIO) -> Iterator[bytes]:
 
 
 def read_archives(archive: Store) -> DataFrame:
-    """All responses and revisits in the folder's files, as ``warc_records.RECORD_SCHEMA``. The index is not used.
+    """All responses and revisits in the folder's files, as ``warc_records.RECORD_SCHEMA``.
 
     Files are streamed, and every payload is checked against its digest. A revisit has no ``payload``, but states the
-    size and digest of the one that it refers to.
+    size and digest of the one that it refers to. No index is needed, but if there is one, no file that it names may
+    be missing.
     """
 
     def read(files: Iterable[dict]) -> Iterator[dict]:
@@ -169,6 +192,10 @@ def read_archives(archive: Store) -> DataFrame:
                     yield from warc_records.parse_records(io.BytesIO(frame))
 
     files = archive.spark.read.load(str(archive.folder), "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+    if archive.has(INDEX):
+        named = archive.read(INDEX, INDEX_SCHEMA).select("file").distinct()
+        if missing := named.subtract(files.select("_metadata.file_name")).first():
+            raise FileNotFoundError(f"The archive at {archive.folder} has lost its file {missing.file}")
     return _map_rows(files.select("_metadata.file_path"), read, warc_records.RECORD_SCHEMA)
 
 

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import io
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -95,6 +96,27 @@ def test_damage_is_noticed(archive, store):
         list(warc_records.parse_records(io.BytesIO(record.replace(b"payload", b"changed"))))
 
 
+def test_a_missing_file_is_noticed(archive, store):
+    shutil.copytree(archive.folder, store.path("partial"), ignore=shutil.ignore_patterns(f"*1{warc.SUFFIX}"))
+    with pytest.raises(FileNotFoundError, match="lost its file pages-000001"):
+        warc.read_archives(store.child("partial"))
+
+
+def test_a_failed_attempt_leaves_no_file_and_spares_that_of_an_earlier_one(tmp_path):
+    with warc._new_file(tmp_path.as_uri(), "pages") as file:
+        file.write(b"complete")
+    with pytest.raises(ConnectionError), warc._new_file(tmp_path.as_uri(), "pages") as file:
+        file.write(b"half")
+        raise ConnectionError
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"pages": b"complete"}
+
+
+def test_hadoop_addresses_are_spelled_for_arrow():
+    # Made-up addresses.
+    assert warc.arrow_uri("s3a://example/s3a:pages") == "s3://example/s3a:pages"
+    assert warc.arrow_uri("hdfs://example:8020/pages") == "hdfs://example:8020/pages"
+
+
 def test_the_pages_records(spark, small_tables):
     pages = zip(*run_sql("SELECT page_id, encode(html) FROM pages ORDER BY 1", small_tables).to_pydict().values())
     described = [(key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for key, html in pages]
