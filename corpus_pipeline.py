@@ -4,6 +4,9 @@ Every stage is a function ``(spark, docs, folder) -> DataFrame``, and all but th
 were given. Odd rows and empty tables are treated as each operator describes.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from churnworks.llm.language_id import LanguageModel
 from churnworks.llm.near_duplicates import drop_near_duplicates
 from churnworks.llm.queries import SEQUENCE_TOKENS, word_tokenizer
 from churnworks.llm.repeated_spans import remove_repeated_spans
-from churnworks.sources.store import Store
+from churnworks.sources.store import Store, files_stamp
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = outputs.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """``run`` with the results kept in ``output``. Stages that have finished on the same documents are not redone.
+
+    Every attempt at a stage writes a new table, so nothing is replaced under a reader. The file ``<stage>.json``
+    names the latest complete one, what it was made from, and how many rows it has.
+    """
+    source, outputs = Store(spark, sf_dir), Store(spark, output)
+    docs, origin = source.read("documents"), str(files_stamp(spark, source.table_path("documents")))
+    for name, stage in STAGES:
+        record = json.loads(outputs.note(f"{name}.json") or "{}")
+        if record.get("input") != origin or not outputs.has(record["table"]):
+            table = f"{name}-{uuid.uuid4().hex}"
+            record = {"input": origin, "table": table, "rows": outputs.write(table, stage(spark, docs, sf_dir)).count()}
+            outputs.mark(f"{name}.json", json.dumps(record))
+        docs, origin = outputs.read(record["table"]), record["table"]
+    return docs

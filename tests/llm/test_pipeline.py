@@ -1,4 +1,8 @@
+import json
+from functools import partial
+
 import numpy as np
+import pytest
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
@@ -53,3 +57,28 @@ def test_each_stage_removes_its_own_cases_and_a_run_survives_lost_executors(spar
 def test_an_empty_corpus_gives_no_pieces(spark, store):
     store.write("documents", small_table(spark, [], SCHEMA))
     assert corpus_pipeline.run(spark, store.folder).isEmpty()
+
+
+def test_a_broken_run_resumes_and_new_documents_start_it_afresh(spark, store, monkeypatch):
+    started, broken = [], {3}
+
+    def drop_multiples(factor: int, spark, docs, sf_dir):
+        started.append(factor)
+        if factor in broken:
+            raise ConnectionError
+        return docs.where(f"doc_id % {factor} != 0")
+
+    def run() -> list[int]:
+        started.clear()
+        return sorted(key for key, in corpus_pipeline.run_resumably(spark, store.folder, store.path("out")).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"by_{n}", partial(drop_multiples, n)) for n in (2, 3, 5)])
+    store.write("documents", spark.range(12).toDF("doc_id"))
+    with pytest.raises(ConnectionError):
+        run()
+    broken.clear()
+    assert run() == [1, 7, 11] and started == [3, 5]
+    assert run() == [1, 7, 11] and started == []
+    store.write("documents", spark.range(14).toDF("doc_id"))
+    assert run() == [1, 7, 11, 13] and started == [2, 3, 5]
+    assert [json.loads(store.note(f"out/by_{n}.json"))["rows"] for n in (2, 3, 5)] == [7, 5, 4]
