@@ -162,9 +162,9 @@ def encode(
 ) -> DataFrame:
     """Add each whole text's token ids, without special tokens, as the array column ``output``.
 
-    A null or empty text has no ids. Every row is kept, whether it is repeated or lacks a key. If two chunks find no
-    common boundary, as inside a word longer than the overlap, their text is taken as one chunk, so the ids never
-    depend on ``chunk_chars`` or ``overlap``.
+    A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every row is kept, whether it
+    is repeated or lacks a key. If two chunks find no common boundary, as inside a word longer than the overlap, their
+    text is taken as one chunk, so the ids never depend on ``chunk_chars`` or ``overlap``.
     """
     if not 16 <= overlap <= chunk_chars:
         raise ValueError("The overlap must be at least 16 characters and at most one chunk")
@@ -175,11 +175,11 @@ def encode(
     # The key spreads copies of a text over tasks, and the digest tells apart texts that share a key.
     identity = F.struct(F.col(key).alias("key"), F.sha2(text, 256).alias("digest"))
     long = docs.where(is_long).withColumn(document, identity)
-    texts = long.select(F.col(document).alias("document"), F.col(text).alias("text"))
+    texts = long.select(F.col(document).alias("document"), F.make_valid_utf8(text).alias("text"))
     ids = _stitched_ids(texts, vocabulary, chunk_chars, overlap).toDF(document, stitched)
     rows = docs.where(~is_long).unionByName(long.join(ids, document, "left").drop(document), allowMissingColumns=True)
 
-    single_chunk = or_empty(F.when(F.col(stitched).isNull(), F.col(text)))
+    single_chunk = or_empty(F.when(F.col(stitched).isNull(), F.make_valid_utf8(text)))
     return rows.withColumn(output, F.coalesce(stitched, _encoded(single_chunk, no_seams, vocabulary))).drop(stitched)
 
 

@@ -85,7 +85,7 @@ class SpectrumKernel:
 
 def _training_sample(docs: DataFrame, key: str, text: str, label: str, per_language: int) -> DataFrame:
     """Up to ``per_language`` texts of each language, ranked from 1 in an order that a hash of their key decides."""
-    labelled = docs.select(F.col(label).alias("label"), F.col(text).alias("text"), draw(key).alias("draw"))
+    labelled = docs.select(F.make_valid_utf8(label), F.make_valid_utf8(text), draw(key)).toDF("label", "text", "draw")
     labelled = labelled.where(F.col("label").isNotNull())
     sizes = labelled.groupBy("label").count().collect()
     if sizes:
@@ -170,7 +170,8 @@ class LanguageModel:
         """Add ``lang_pred`` and ``score``, the winner's share of all positive responses, to every row.
 
         A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
-        A tie goes to the language that sorts first. Nothing is shuffled, so this also runs on streams.
+        Bytes that are not UTF-8 are read as U+FFFD, and a tie goes to the language that sorts first. Nothing is
+        shuffled, so this also runs on streams.
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -185,7 +186,7 @@ class LanguageModel:
 
         use_small_batches(docs.sparkSession)
         found = free_name(docs, "found")
-        identified = docs.withColumn(found, identify(F.when(has_letter(text), F.col(text))))
+        identified = docs.withColumn(found, identify(F.when(has_letter(text), F.make_valid_utf8(text))))
         return identified.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.4, text: str = "text") -> DataFrame:

@@ -148,13 +148,15 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id (then URL) is a response
     and the others revisit it. A repeated row gives a repeated record. Null HTML is an empty payload, a null URL is
-    archived as ``about:blank`` and a null id counts as the smallest. Other columns are ignored. An empty table gives
-    an empty index and no files. The dictionary is trained on at most ``dictionary_rows`` records.
+    archived as ``about:blank`` and a null id counts as the smallest. Bytes that are not UTF-8 stay as they are in a
+    payload, and become U+FFFD in a URL. Other columns are ignored. An empty table gives an empty index and no files.
+    The dictionary is trained on at most ``dictionary_rows`` records.
     """
     if archive.children():
         raise FileExistsError(f"Not writing archives into {archive.folder}: it is not empty")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
+    url, payload = F.make_valid_utf8("url").alias("url"), utf8("html").alias("payload")
+    pages = pages.select(F.col("page_id").cast("long"), url, payload)
     dictionary = _train_dictionary(pages, date, dictionary_rows)
     records = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page_id", "url", "payload")
     write = partial(_write_file, folder=archive.uri, dictionary=dictionary, date=date, level=level)

@@ -30,6 +30,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return small_table(spark, rows, "doc_id long, text string").repartition(partitions)
 
 
+def with_broken_bytes(df: DataFrame, *names: str) -> DataFrame:
+    """Corrupt the columns on purpose: each value ends in a byte that UTF-8 lacks and in half a character."""
+    broken = F.lit(b" \xff \xe2\x82")
+    return df.withColumns({name: F.concat(F.col(name).cast("binary"), broken).cast("string") for name in names})
+
+
 def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Add columns that are named like an operator's own."""
     return df.withColumns({name: F.lit("unrelated") for name in names})

@@ -10,7 +10,7 @@ import tiktoken
 from churnworks.llm import byte_bpe, queries
 from churnworks.runtime import small_table
 from tests.helpers import by_key, rows_of, run_sql
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_broken_bytes, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +80,10 @@ def test_the_documents_digests(spark, small_tables, encode_whole):
     encoded = [(key, text, encode_whole(text)) for key, text in rows]
     expected = [(key, len(ids), digest(" ".join(map(str, ids))), digest(text)) for key, text, ids in encoded]
     assert rows_of(queries.token_round_trip(spark, small_tables)) == expected
+
+
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, vocabulary, encode_whole):
+    texts = dict(enumerate(["", "short", prose(60, 0)]))
+    encoded = byte_bpe.encode(with_broken_bytes(documents(spark, texts.items()), "text"), vocabulary, 64, 32)
+    expected = {key: encode_whole(f"{text} \ufffd \ufffd") for key, text in texts.items()}
+    assert dict(encoded.select("doc_id", "token_ids").collect()) == expected

@@ -8,7 +8,7 @@ from churnworks.llm import queries
 from churnworks.llm.language_id import LanguageModel, SpectrumKernel
 from churnworks.runtime import small_table
 from tests.helpers import by_key, physical_plan, rows_of, run_sql
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import with_broken_bytes, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -98,3 +98,8 @@ def test_accuracy_on_held_out_documents(spark, medium_tables):
     predicted = by_key(queries.document_languages(spark, medium_tables).where("held_out"), "doc_id", "lang_pred")
     assert set(predicted) == {key for key in truth if zlib.crc32(str(key).encode()) % 3 == 1}
     assert np.mean([language == truth[key] for key, language in predicted.items()]) >= 0.99
+
+
+def test_bytes_that_are_not_utf8_stop_neither_learning_nor_predicting(spark):
+    docs = with_broken_bytes(small_table(spark, TRAINING, SCHEMA), "text")
+    assert LanguageModel.fit(docs).predict(docs).where("lang_pred = lang").count() == len(TRAINING)

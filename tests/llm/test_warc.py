@@ -13,7 +13,7 @@ from churnworks.operators import joins
 from churnworks.runtime import small_table
 from churnworks.sources.store import Store
 from tests.helpers import by_key, rows_of, run_sql
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import prose, with_broken_bytes, with_clashes
 
 SCHEMA = "page_id long, url string, html string"
 CAPTURED_AT = datetime(2025, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -126,3 +126,10 @@ def test_the_pages_records(spark, small_tables):
         for key, size, digest in described
     ]
     assert rows_of(queries.archive_round_trip(spark, small_tables)) == expected
+
+
+def test_bytes_that_are_not_utf8_stay_in_the_payload_and_are_replaced_in_the_url(spark, store):
+    pages = small_table(spark, [(1, "http://a.example/", "<p>")], SCHEMA)
+    warc.write_archives(with_broken_bytes(pages, "url", "html"), store)
+    record = warc.read_archives(store).first()
+    assert (record.url, record.payload) == ("http://a.example/%20%EF%BF%BD%20%EF%BF%BD", b"<p> \xff \xe2\x82")
