@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnworks.functions.values import quote
 from churnworks.llm.batches import use_small_batches
 from churnworks.llm.bottom_k import SKETCH_SCHEMA, Similarity, overlapping_groups, sketch_documents, verified_links
 from churnworks.llm.columns import free_name, shuffle_partitions, utf8
@@ -176,9 +177,9 @@ def drop_near_duplicates(
     exceptions = fates.where("NOT kept OR rows > 1").select(key, F.col("kept").alias(kept))
     exceptions = Store.scratch(docs.sparkSession, "near-duplicate-keys").write("exceptions", exceptions)
 
-    marked = Lookup(exceptions, [key]).attach(docs)
-    single = marked.where(F.col(kept).isNull()).select(*[docs[name] for name in docs.columns])
+    marked, columns = Lookup(exceptions, [key]).attach(docs), [quote(name) for name in docs.columns]
+    single = marked.where(F.col(kept).isNull()).select(columns)
     if exceptions.where(kept).isEmpty():
         return single
-    one_row = F.min_by(F.struct(*docs.columns), F.xxhash64(text)).alias(kept)
+    one_row = F.min_by(F.struct(*columns), F.xxhash64(text)).alias(kept)
     return single.union(marked.where(kept).groupBy(key).agg(one_row).select(f"{kept}.*"))

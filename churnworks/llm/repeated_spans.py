@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from churnworks.functions.values import quote
 from churnworks.llm.batches import use_small_batches, word_hashes
 from churnworks.llm.columns import let, utf8
 
@@ -143,7 +144,7 @@ def remove_repeated_spans(
     joined = docs.join(cuts, (doc_id == cuts.doc_id) & (checksum == cuts.checksum), "left")
     shortened = let(docs[text].cast("binary"), lambda data: _without(cuts.ranges, data))
     cleaned = F.when(cuts.ranges.isNull(), docs[text]).otherwise(shortened)
-    columns = {field.name.lower(): docs[place] for place, field in enumerate(docs.schema)}
+    columns = {name.lower(): docs[quote(name)] for name in docs.columns}
     columns[text.lower()] = cleaned.alias(text)
     columns[removed.lower()] = F.coalesce(cuts.ranges, F.array()).alias(removed)
     return joined.select(*columns.values())

@@ -11,7 +11,7 @@ from churnworks.llm import queries
 from churnworks.runtime import small_table
 from churnworks.sources.store import Store
 from tests.helpers import by_key
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import with_broken_bytes, with_clashes
 from tests.llm.test_language_id import text_in
 from tests.test_lost_executors import lose_executor_data
 
@@ -54,6 +54,17 @@ def test_each_stage_removes_its_own_cases_and_a_run_survives_lost_executors(spar
     assert {key: np.frombuffer(ids, "<u4").tolist() for key, ids in packed.items()} == expected
 
 
+def test_broken_bytes_and_awkward_column_names_pass_through_all_stages(spark, store):
+    rows = [(key, CLEAN[key], ["bb", "aa"][key % 2], None, None) for key in (0, 1, 1, 2)]
+    table = with_clashes(with_broken_bytes(small_table(spark, rows, SCHEMA), "text"), "meta.kind", "a `b`")
+    docs = original = store.write("documents", table)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store.write(name, stage(spark, docs, store.folder))
+    assert docs.dtypes == original.dtypes and docs.count() == 3 and original.subtract(docs).isEmpty()
+    pieces = corpus_pipeline.pack_sequences(spark, docs, store.folder)
+    assert sorted(row.doc_id for row in pieces.collect()) == [0, 1, 2]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, store):
     store.write("documents", small_table(spark, [], SCHEMA))
     assert corpus_pipeline.run(spark, store.folder).isEmpty()
