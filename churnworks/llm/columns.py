@@ -23,7 +23,7 @@ def utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if the body reads it for each element of an array."""
     return F.transform(F.array(value), body)[0]
 

@@ -2,6 +2,11 @@
 
 Such a sketch grows with its text, and a given shingle is kept in all texts or in none. So the share of a short text
 that a long one contains can be read from their sketches, and the sketch of many texts is the union of theirs.
+
+A text of a few words may have no hash below the fraction. Its smallest hash then stands in, marked by the sign bit,
+so that short texts can still be told apart. Two stand-ins are equal with the probability of their texts' Jaccard
+similarity. They say nothing about containment, and drop out when they are merged with a retained hash.
+
 Sketches are sorted ``array<long>`` columns. Only built-in Spark functions are used.
 """
 
@@ -15,6 +20,22 @@ from churnworks.llm.columns import let, or_empty
 from churnworks.operators.joins import Lookup
 
 LARGEST_HASH = 2**63 - 1
+STAND_IN_BIT = -(2**63)
+
+
+def _retained(sketch: Column | str, threshold: int = LARGEST_HASH) -> Column:
+    return F.filter(sketch, lambda value: value.between(0, threshold))
+
+
+def _cut_at(threshold: int, sketch: Column | str) -> Column:
+    """The distinct hashes up to the threshold, sorted; if there are only others, the smallest as a stand-in."""
+
+    def cut(values: Column) -> Column:
+        stand_in = F.array_compact(F.array(F.array_min(values).bitwiseOR(STAND_IN_BIT)))
+        retained = F.sort_array(F.array_distinct(_retained(values, threshold)))
+        return let(retained, lambda kept: F.when(F.size(kept) == 0, stand_in).otherwise(kept))
+
+    return let(sketch, cut)
 
 
 @dataclass(frozen=True)
@@ -27,8 +48,7 @@ class ScaledSketch:
     def of(self, text: Column | str) -> Column:
         """The sketch of a whole text.
 
-        Fewer words than a shingle has make one shingle. A null or blank text has an empty sketch, and by chance so
-        may a text of a few words.
+        Fewer words than a shingle has make one shingle. Only a null or blank text has an empty sketch.
         """
 
         def hashes(words: Column) -> Column:
@@ -39,11 +59,11 @@ class ScaledSketch:
             return F.when(F.size(words) > 0, F.transform(starts, shingle_hash)).otherwise(F.array())
 
         words = F.array_remove(F.split(F.lower(or_empty(text)), r"\s+"), "")
-        return F.sort_array(F.array_distinct(self.thinned(let(words, hashes))))
+        return self.thinned(let(words, hashes))
 
     def thinned(self, sketch: Column | str) -> Column:
         """Bring a sketch of a finer scale to this one, without its text."""
-        return F.filter(sketch, lambda value: value <= LARGEST_HASH // self.scale)
+        return _cut_at(LARGEST_HASH // self.scale, sketch)
 
 
 def with_sketches(docs: DataFrame, columns: Mapping[str, str], sketch: ScaledSketch = ScaledSketch()) -> DataFrame:
@@ -58,12 +78,12 @@ def as_fingerprint(sketch: Column | str) -> Column:
 
 def from_fingerprint(fingerprint: Column | str) -> Column:
     digits = F.regexp_extract_all(fingerprint, F.lit(".{16}"), 0)
-    return F.transform(digits, lambda value: F.conv(value, 16, 10).cast("long"))
+    return F.transform(digits, lambda value: F.conv(value, 16, -10).cast("long"))
 
 
 def merged(left: Column | str, right: Column | str) -> Column:
     """The sketch of two texts' shingles together."""
-    return F.sort_array(F.array_union(left, right))
+    return _cut_at(LARGEST_HASH, F.array_union(left, right))
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
@@ -73,20 +93,20 @@ def resemblance(left: Column | str, right: Column | str) -> Column:
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of ``part``'s shingles that ``whole`` has too; null if the sketch of ``part`` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of ``part``'s shingles that ``whole`` has too; null if ``part`` retains no hash."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(_retained(part)))
 
 
 def corpus_sketch(sketched: DataFrame, sketch: str = "sketch") -> DataFrame:
     """The merged sketch of all rows. It has one row per ``hash``, since no single value could hold it."""
-    return sketched.select(F.explode_outer(sketch).alias("hash")).dropna().distinct()
+    return sketched.select(F.explode_outer(_retained(sketch)).alias("hash")).dropna().distinct()
 
 
 def containment_in_corpus(
     sketched: DataFrame, corpus: DataFrame, key: str = "doc_id", sketch: str = "sketch"
 ) -> DataFrame:
-    """Per key, the estimated ``containment`` of its text in a ``corpus_sketch``; null for an empty sketch."""
-    hashes = sketched.select(F.col(key).alias("key"), F.explode_outer(sketch).alias("hash"))
+    """Per key, the estimated ``containment`` of its text in a ``corpus_sketch``; null if it retains no hash."""
+    hashes = sketched.select(F.col(key).alias("key"), F.explode_outer(_retained(sketch)).alias("hash"))
     found = Lookup(corpus.select("hash", F.lit(True).alias("found")), ["hash"]).attach(hashes)
     shares = found.groupBy("key").agg(F.try_divide(F.count("found"), F.count("hash")).alias("containment"))
     return shares.withColumnRenamed("key", key)

@@ -45,6 +45,26 @@ def test_sketches_merge_thin_out_and_survive_as_text(spark):
     assert whole == merged == restored and direct == thinned and 0 < len(direct) < len(whole)
 
 
+def test_short_texts_are_told_apart_and_still_merge_and_thin_out_exactly(spark):
+    fine, coarse = ScaledSketch(scale=4), ScaledSketch(scale=32)
+    parts = [(LONG[at : at + 6], LONG[at + 2 : at + 8], LONG[at : at + 8]) for at in range(0, 1_600, 8)]
+    texts = small_table(spark, [map(" ".join, row) for row in parts], "front string, back string, whole string")
+    sketched = with_sketches(texts, {"a": "front", "b": "back", "both": "whole"}, fine)
+    rows = sketched.select(
+        "*",
+        fingerprints.merged("a", "b").alias("merged"),
+        fingerprints.from_fingerprint(fingerprints.as_fingerprint("both")).alias("restored"),
+        (coarse.of("whole") == coarse.thinned("both")).alias("thins_alike"),
+        resemblance("a", "b").alias("likeness"),
+        containment("a", "both").alias("contained"),
+    ).collect()
+    assert {(row.a[0] < 0, row.b[0] < 0) for row in rows} == {(a, b) for a in (True, False) for b in (True, False)}
+    for row in rows:
+        assert row.both == row.merged == row.restored and row.thins_alike
+        assert (row.likeness, row.contained) == (0, None if row.a[0] < 0 else 1)
+    assert fingerprints.corpus_sketch(sketched, "a").where("hash < 0").isEmpty()
+
+
 def test_containment_in_a_whole_corpus(spark):
     def sketched(texts: list[list[str]]):
         return with_sketches(documents(spark, enumerate(map(" ".join, texts))), {"sketch": "text"})
