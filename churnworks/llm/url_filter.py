@@ -1,23 +1,31 @@
 """Allow and block rules for URLs, matched by hashes as in Safe Browsing lists.
 
 A URL is expanded into every expression, a suffix of its host with a prefix of its path, that a rule could equal.
-Expressions are first joined to the rules on a few bytes of their SHA-256. That table is a fraction of the size of
-the rules, so it can usually be broadcast and most expressions end there. The rest are confirmed on the full digest.
+Expressions are joined to the rules on a few bytes of their SHA-256, and the hits are confirmed on the full digest.
+Two plans give the same verdicts:
+
+- If the rules fit a broadcast and have few shapes (a host's depth with a path's length), each expression is a column
+  with a join of its own. The pages are read once and not shuffled, so they may also be a stream.
+- Otherwise each expression is a row. The short hashes are a fraction of the size of the rules, so they can usually
+  still be broadcast and most rows end there. The winners are then joined back to the pages.
 """
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnworks.functions.values import quote
-from churnworks.llm.columns import or_empty
+from churnworks.llm.columns import free_name, or_empty
 from churnworks.operators.joins import Lookup
 from churnworks.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
 
+# Beyond so many joins in a row, planning and generated code cost more than they save.
+MOST_SHAPES_AS_COLUMNS = 16
+
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -38,10 +46,18 @@ def _digest(host: Column | str, path: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat_ws("?", host, path), 256))
 
 
+def _short_hash(digest: str, prefix_bytes: int) -> Column:
+    return F.conv(F.hex(F.substring(digest, 1, min(prefix_bytes, 7))), 16, 10).cast("long")
+
+
+def _depth(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _expressions(places: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``digest`` of each expression. Only depths and lengths that some rule has are worth trying."""
     depths, folder_lengths, other_lengths = rules.agg(
-        F.collect_set(F.size(F.split("rule_host", r"\."))),
+        F.collect_set(_depth("rule_host")),
         F.collect_set(F.when(F.col("rule_path").endswith("/"), F.length("rule_path"))),
         F.collect_set(F.when(~F.col("rule_path").endswith("/"), F.length("rule_path"))),
     ).first()
@@ -60,14 +76,43 @@ def _expressions(places: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _compile(rules: DataFrame) -> DataFrame:
-    """One row per distinct expression, with its digest."""
+    """One row per distinct expression, with its ``digest`` and a ``precedence`` that is greatest for the winner."""
     named = rules.select(
         _ascii_lower(F.col("host")).alias("rule_host"), or_empty("path").alias("rule_path"), "verdict"
     ).where((F.col("rule_host") != "") & F.col("verdict").isNotNull())
     if unknown := named.where(~F.col("verdict").isin(ALLOW, BLOCK)).first():
         raise ValueError(f"A rule's verdict must be '{ALLOW}' or '{BLOCK}', not '{unknown.verdict}'")
     merged = named.groupBy("rule_host", "rule_path").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
-    return materialize(merged.withColumn("digest", _digest("rule_host", "rule_path")))
+    rule = F.concat("rule_host", "rule_path")
+    precedence = F.struct(F.length(rule), "blocks", F.length("rule_host"), rule.alias("rule"))
+    return materialize(merged.withColumns({"digest": _digest("rule_host", "rule_path"), "precedence": precedence}))
+
+
+def _match_as_columns(
+    pages: DataFrame, rules: DataFrame, shapes: list[Row], prefix_bytes: int, winner: str
+) -> DataFrame:
+    """Add the precedence of the ``winner`` among rules that fit a broadcast, with one join for each shape."""
+    digest, short, suspects = (free_name(pages, name) for name in ("digest", "short", "suspects"))
+    listed = rules.groupBy(_short_hash("digest", prefix_bytes).alias(short))
+    listed = F.broadcast(materialize(listed.agg(F.collect_list(F.struct("digest", "precedence")).alias(suspects))))
+    confirmed = F.get(F.filter(suspects, lambda rule: rule.digest == F.col(digest)), 0)["precedence"]
+
+    pages = pages.withColumn(winner, F.lit(None).cast(rules.schema["precedence"].dataType))
+    for depth, length in shapes:
+        expression = _digest(F.substring_index("host", ".", -depth), F.substring("path", 1, length))
+        hashed = pages.withColumn(digest, expression).withColumn(short, _short_hash(digest, prefix_bytes))
+        matched = hashed.join(listed, short, "left").withColumn(winner, F.greatest(winner, confirmed))
+        pages = matched.drop(digest, short, suspects)
+    return pages
+
+
+def _match_as_rows(pages: DataFrame, rules: Lookup, prefix_bytes: int, winner: str) -> DataFrame:
+    """Add the precedence of the ``winner`` among rules of any number and shape."""
+    short = _short_hash("digest", prefix_bytes).alias("short")
+    listed = Lookup(materialize(rules.table.select(short).distinct()), ["short"])
+    suspects = listed.attach(_expressions(pages.select("host", "path"), rules.table).select("*", short), "inner")
+    winners = rules.attach(suspects, "inner").groupBy("host", "path").agg(F.max("precedence").alias(winner))
+    return Lookup(materialize(winners), ["host", "path"]).attach_shuffled(pages)
 
 
 def judge_urls(
@@ -80,18 +125,16 @@ def judge_urls(
     none fits, as for a URL that is null or lacks ``://``, the rule is null and the verdict is ``default``. A rule
     without a host or verdict is ignored, and one without a path fits every path. Either table may be empty.
     """
-    rules = _compile(rules)
+    compiled = Lookup(_compile(rules), ["digest"])
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url)}).drop("rule", "verdict")
+    winner = free_name(pages, "winner")
 
-    short = F.conv(F.hex(F.substring("digest", 1, min(prefix_bytes, 7))), 16, 10).cast("long").alias("short")
-    listed = Lookup(materialize(rules.select(short).distinct()), ["short"])
-    suspects = listed.attach(_expressions(pages.select("host", "path"), rules).select("*", short), "inner")
-    confirmed = Lookup(rules, ["digest"]).attach(suspects, "inner")
+    shapes = compiled.table.select(_depth("rule_host"), F.length("rule_path")).distinct()
+    shapes = sorted(shapes.take(MOST_SHAPES_AS_COLUMNS + 1))
+    if len(shapes) <= MOST_SHAPES_AS_COLUMNS and compiled.fits_broadcast:
+        matched = _match_as_columns(pages, compiled.table, shapes, prefix_bytes, winner)
+    else:
+        matched = _match_as_rows(pages, compiled, prefix_bytes, winner)
 
-    rule = F.concat("rule_host", "rule_path")
-    precedence = F.struct(F.length(rule), "blocks", F.length("rule_host"), rule.alias("rule"))
-    winners = confirmed.groupBy("host", "path").agg(F.max(precedence).alias("winner"))
-    verdict = F.when(F.col("winner.blocks"), BLOCK).otherwise(ALLOW).alias("verdict")
-    decided = Lookup(materialize(winners.select("host", "path", "winner.rule", verdict)), ["host", "path"])
-    outcome = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    return decided.attach_shuffled(pages).select(*map(quote, pages.columns), "rule", outcome)
+    verdict = F.when(F.col(winner).isNull(), default).when(F.col(winner)["blocks"], BLOCK).otherwise(ALLOW)
+    return matched.select(*map(quote, pages.columns), F.col(winner)["rule"].alias("rule"), verdict.alias("verdict"))

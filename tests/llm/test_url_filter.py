@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from churnworks.llm import queries, queries_sql
+from churnworks.llm import queries, queries_sql, url_filter
 from churnworks.llm.url_filter import RULE_SCHEMA, judge_urls
 from churnworks.operators import joins
 from churnworks.runtime import small_table
-from tests.helpers import assert_same_table, rows_of, run_sql
+from tests.helpers import assert_same_table, physical_plan, rows_of, run_sql
 from tests.llm.corpus import with_clashes
 
 JUDGEMENT = ("host", "path", "rule", "verdict")
@@ -25,7 +25,15 @@ def by_trying_every_rule(url: str, rules: list[tuple]) -> tuple:
     return (host, path, best[0] + best[1], best[2]) if best else (host, path, None, "allow")
 
 
-def test_worked_examples_and_odd_urls(spark):
+@pytest.fixture(params=["columns", "rows", "rows without broadcast"])
+def each_plan(request, monkeypatch):
+    if request.param == "rows":
+        monkeypatch.setattr(url_filter, "MOST_SHAPES_AS_COLUMNS", 0)
+    if request.param == "rows without broadcast":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+
+
+def test_worked_examples_and_odd_urls(spark, each_plan):
     long_path, long_host = "/en" * 30_000, "a." * 30_000 + "example.net"
     expected = {
         "https://WWW.Example.NET/en/a?x=/de/": ("www.example.net", "/en/a", "example.net/en/", "allow"),
@@ -43,14 +51,12 @@ def test_worked_examples_and_odd_urls(spark):
     }
     ignored = [(None, "/", "block"), ("", "", "block"), ("com", "/", None)]
     rules = small_table(spark, queries.SITE_RULES * 2 + ignored, RULE_SCHEMA)
-    pages = with_clashes(pages_of(spark, expected), "host", "rule", "digest", "short")
+    pages = with_clashes(pages_of(spark, expected), "host", "rule", "digest", "short", "winner", "suspects")
     judged = judge_urls(pages.union(pages), rules)
     assert rows_of(judged, *JUDGEMENT, "digest") == [(*row, "unrelated") for row in expected.values() for _ in range(2)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
-def test_colliding_prefixes_and_ties_give_what_trying_every_rule_gives(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+def test_colliding_prefixes_and_ties_give_what_trying_every_rule_gives(spark, monkeypatch, each_plan):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     draws = random.Random(0)
     hosts = [".".join(labels) for depth in (1, 2, 3, 4) for labels in itertools.product("abc", repeat=depth)]
@@ -72,3 +78,15 @@ def test_empty_tables_and_unknown_verdicts(spark):
 def test_the_pages_verdicts_match_their_sql(spark, medium_tables):
     expected = run_sql(queries_sql.URL_VERDICTS, medium_tables)
     assert_same_table(queries.url_verdicts(spark, medium_tables).toArrow(), expected)
+
+
+def test_a_few_rules_need_one_scan_and_no_shuffle_and_can_judge_a_stream(spark, store):
+    pages = store.write("pages", pages_of(spark, ["http://a.net/", "http://a.org/", None]))
+    plan = physical_plan(queries.url_verdicts(spark, store.folder))
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
+
+    arriving = spark.readStream.schema(pages.schema).parquet(store.table_path("pages"))
+    judged = judge_urls(arriving, small_table(spark, queries.SITE_RULES, RULE_SCHEMA))
+    writer = judged.writeStream.trigger(availableNow=True).option("checkpointLocation", store.path("progress"))
+    writer.start(store.table_path("judged")).awaitTermination()
+    assert rows_of(store.read("judged"), "rule", "verdict") == [("net/", "block"), (None, "allow"), (None, "allow")]
