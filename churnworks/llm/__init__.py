@@ -12,5 +12,5 @@
 ``warc``             dictionary-compressed web archives
 
 An operator that adds columns to a table replaces columns of the same name and keeps all others. Nothing else in
-the library depends on this package.
+the library depends on this package. ``python -m churnworks.llm`` applies any of them to a Parquet table.
 """
