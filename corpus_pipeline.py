@@ -4,8 +4,10 @@ Every stage is a function ``(spark, docs, folder) -> DataFrame``, and all but th
 were given. Odd rows and empty tables are treated as each operator describes.
 """
 
+import argparse
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from churnworks.llm.language_id import LanguageModel
 from churnworks.llm.near_duplicates import drop_near_duplicates
 from churnworks.llm.queries import SEQUENCE_TOKENS, word_tokenizer
 from churnworks.llm.repeated_spans import remove_repeated_spans
+from churnworks.runtime import session_builder
 from churnworks.sources.store import Store, files_stamp
 
 
@@ -78,3 +81,20 @@ def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
             outputs.mark(f"{name}.json", json.dumps(record))
         docs, origin = outputs.read(record["table"]), record["table"]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and table."""
+    parser = argparse.ArgumentParser("corpus_pipeline", description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    options = parser.parse_args(arguments)
+    outputs = Store(session_builder().getOrCreate(), options.output)
+    run_resumably(outputs.spark, options.tables, options.output)
+    for name, _ in STAGES:
+        record = json.loads(outputs.note(f"{name}.json"))
+        print(name, record["rows"], outputs.table_path(record["table"]))
+
+
+if __name__ == "__main__":
+    main()
