@@ -93,3 +93,11 @@ def test_a_broken_run_resumes_and_new_documents_start_it_afresh(spark, store, mo
     store.write("documents", spark.range(14).toDF("doc_id"))
     assert run() == [1, 7, 11, 13] and started == [2, 3, 5]
     assert [json.loads(store.note(f"out/by_{n}.json"))["rows"] for n in (2, 3, 5)] == [7, 5, 4]
+
+
+def test_the_command_names_each_stage_with_its_rows_and_table(spark, store, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("early", lambda spark, docs, sf_dir: docs.where("doc_id < 3"))])
+    store.write("documents", spark.range(12).toDF("doc_id"))
+    corpus_pipeline.main(["--tables", store.folder, "--output", store.path("out")])
+    name, rows, table = capsys.readouterr().out.split()
+    assert (name, rows, spark.read.parquet(table).count()) == ("early", "3", 3)
