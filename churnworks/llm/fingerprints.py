@@ -52,11 +52,13 @@ class ScaledSketch:
         """
 
         def hashes(words: Column) -> Column:
-            def shingle_hash(start: Column) -> Column:
-                return F.shiftrightunsigned(F.xxhash64(F.slice(words, start, self.shingle_words)), 1)
+            def shingle_hash(first: Column, place: Column) -> Column:
+                # Beyond the end of a short text these are null, which the hash passes over.
+                rest = [F.get(words, place + shift) for shift in range(1, self.shingle_words)]
+                return F.shiftrightunsigned(F.xxhash64(first, *rest), 1)
 
-            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-            return F.when(F.size(words) > 0, F.transform(starts, shingle_hash)).otherwise(F.array())
+            shingles = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
+            return F.transform(F.slice(words, 1, shingles), shingle_hash)
 
         words = F.array_remove(F.split(F.lower(or_empty(text)), r"\s+"), "")
         return self.thinned(let(words, hashes))
