@@ -73,3 +73,15 @@ def test_features_of_the_same_name_are_refused(spark):
     encoder = Encoder.fit(small_table(spark, [("b_c", "c")], "a string, a_b string"))
     with pytest.raises(ValueError, match="same name"):
         encoder.with_vector(spark.range(1))
+
+
+def test_a_large_vocabulary_gives_the_same_cells_without_interpreted_lambdas(spark, monkeypatch):
+    def cells_of(encoded) -> dict:
+        return {row.customerid: sorted(tuple(c) for c in row["_cells"] if c.slot >= 0) for row in encoded.collect()}
+
+    rows = small_table(spark, TRAIN, SCHEMA)
+    inline = Encoder.fit(rows).with_cells(rows)
+    monkeypatch.setattr(layout, "INLINE_CATEGORIES", 1)
+    joined = Encoder.fit(rows).with_cells(rows)
+    assert joined.dtypes == inline.dtypes and cells_of(joined) == cells_of(inline)
+    assert "lambdafunction" not in joined._jdf.queryExecution().optimizedPlan().toString()
