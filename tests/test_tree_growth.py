@@ -66,3 +66,10 @@ def test_the_forest_is_the_same_however_rows_features_and_trees_are_stored(table
     for name, value in {"BLOCK_BYTES": 100_000, "GROUP_VISITS": 1, "COMMON_FEATURES": 1, "COMMON_SHARE": 2}.items():
         monkeypatch.setattr(tree_growth, name, value)
     assert sorted(table.grow(SETTINGS, Resources(parallel_fits=3)).nodes.collect()) == nodes
+
+
+def test_no_try_is_spent_on_a_feature_that_cannot_split(spark):
+    constants = [f"1 AS constant{number}" for number in range(8)]
+    rows = spark.range(200).selectExpr("id AS customerid", "id % 2 AS signal", *constants, "int(id % 2) AS churn")
+    stumps = TrainingTable.of(rows, Encoder.fit(rows), min_leaf=5).grow(ForestSettings(trees=20, max_depth=1))
+    assert stumps.nodes.where("feature = 'remainder__signal'").count() == 20
