@@ -73,3 +73,16 @@ def test_no_try_is_spent_on_a_feature_that_cannot_split(spark):
     rows = spark.range(200).selectExpr("id AS customerid", "id % 2 AS signal", *constants, "int(id % 2) AS churn")
     stumps = TrainingTable.of(rows, Encoder.fit(rows), min_leaf=5).grow(ForestSettings(trees=20, max_depth=1))
     assert stumps.nodes.where("feature = 'remainder__signal'").count() == 20
+
+
+def test_a_smaller_setting_is_exactly_the_top_of_a_larger_forest(table, nodes):
+    smaller = SETTINGS._replace(trees=2, max_depth=2, min_split=9_000)
+
+    def top(forest: list, tree: int, number: int = 0, depth: int = 0) -> tuple:
+        [node] = [node for node in forest if (node.tree_no, node.node_no) == (tree, number)]
+        if node.left_no < 0 or depth == smaller.max_depth or node.row_count < smaller.min_split:
+            return node.row_count, node.churn_share
+        return node.feature, node.threshold, [top(forest, tree, n, depth + 1) for n in (node.left_no, node.right_no)]
+
+    grown = table.grow(smaller).nodes.collect()
+    assert all(top(grown, tree) == top(nodes, tree) for tree in range(smaller.trees))
