@@ -1,7 +1,9 @@
+from threading import Barrier
+
 import numpy as np
 import pytest
 
-from churnworks.operators import histograms, tree_growth
+from churnworks.operators import histograms, tree_growth, tuning
 from churnworks.operators.encoding import Encoder
 from churnworks.operators.forest import ForestSettings
 from churnworks.operators.sampling import class_sizes
@@ -86,3 +88,8 @@ def test_a_smaller_setting_is_exactly_the_top_of_a_larger_forest(table, nodes):
 
     grown = table.grow(smaller).nodes.collect()
     assert all(top(grown, tree) == top(nodes, tree) for tree in range(smaller.trees))
+
+
+def test_the_folds_of_a_large_table_train_side_by_side(spark):
+    all_started = Barrier(5, timeout=20)
+    assert sorted(tuning.train_side_by_side(spark.range(2_000_000), [all_started.wait] * 5)) == [0, 1, 2, 3, 4]
