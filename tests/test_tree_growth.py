@@ -93,3 +93,9 @@ def test_a_smaller_setting_is_exactly_the_top_of_a_larger_forest(table, nodes):
 def test_the_folds_of_a_large_table_train_side_by_side(spark):
     all_started = Barrier(5, timeout=20)
     assert sorted(tuning.train_side_by_side(spark.range(2_000_000), [all_started.wait] * 5)) == [0, 1, 2, 3, 4]
+
+
+def test_a_fit_stores_each_row_once_in_a_byte_per_feature(table, store):
+    blocks = table._write_blocks(store, table.splitter(SETTINGS, class_sizes(table.rows)), count=2)
+    sizes = blocks.selectExpr("sum(length(dense))", "sum(length(cells))").first()
+    assert sizes == (table.rows.count() * len(table.slots), 0)
