@@ -63,7 +63,8 @@ def joined_records(lines: DataFrame, ordered: bool) -> DataFrame:
     """Records that end only at a line end outside quotes; if ``ordered``, in the order of their blocks' lines.
 
     A line with an odd number of quotes opens or closes a record of several lines, in turn. Counting such lines per
-    block tells each block how it begins, so a large file is still read by many tasks.
+    block tells each block how it begins, so a large file is still read by many tasks. Without any such line, every
+    line is a record and nothing is shuffled.
     """
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     stamped = materialize(lines.select("file", "block", "line", F.monotonically_increasing_id().alias("place")))
@@ -72,6 +73,8 @@ def joined_records(lines: DataFrame, ordered: bool) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("block")
     blocks = stamped.groupBy("file", "block").agg(F.sum("flip").alias("flips"))
     blocks = materialize(blocks.withColumn("earlier", F.sum("flips").over(in_file) - F.col("flips")))
+    if blocks.where("flips > 0").isEmpty():
+        return _finished(stamped.select("file", "block", "place", "line"))
     if unclosed := blocks.groupBy("file").agg(F.sum("flips").alias("flips")).where("flips % 2 = 1").first():
         raise ValueError(f"A quote is never closed in {unclosed.file}")
 

@@ -88,7 +88,10 @@ class Splits(NamedTuple):
         """
         if not store.has(TYPES_TABLE):
             texts = cls.of(*concurrently(store.spark, [partial(_text_side, store, side) for side in SIDES]))
-            return texts._with_inferred_types().save(Store.scratch(store.spark, "typed-splits"))
+            with Store.temporary(store.spark, "text-splits") as work:
+                # The training side is read for its types and for its values, but parsed and paired only once.
+                parsed = texts._replace(train=work.write("train", texts.train))
+                return parsed._with_inferred_types().save(Store.scratch(store.spark, "typed-splits"))
         table = store.read(TYPES_TABLE)
         key, label = table.columns[0], require_column(table, LABEL)
 

@@ -168,3 +168,10 @@ def test_loading_splits_names_the_missing_part(spark, store):
     write_csv(table.drop("churn"), store, "train_features")
     with pytest.raises(FileNotFoundError, match="train_labels"):
         Splits.load_csv(store)
+
+
+def test_a_table_without_quoted_line_breaks_is_read_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "table.csv").write_text('id,note\r\n1,"a, ""b"""\r\n\r\n2,NA\r\n')
+    records = raw_export.read_strictly(spark, str(tmp_path / "table.csv"))
+    assert sorted(map(tuple, records.collect())) == [("1", 'a, "b"'), ("2", None)]
+    assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
