@@ -2,10 +2,11 @@ from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnworks.operators import histograms, tree_growth, tuning
 from churnworks.operators.encoding import Encoder
-from churnworks.operators.forest import ForestSettings
+from churnworks.operators.forest import Forest, ForestSettings
 from churnworks.operators.sampling import class_sizes
 from churnworks.operators.tree_growth import ROW_HASH, VECTOR, Resources, TrainingTable
 from churnworks.runtime import small_table
@@ -15,14 +16,18 @@ SETTINGS = ForestSettings(trees=4, max_depth=4, min_split=10, min_leaf=3)
 
 
 @pytest.fixture(scope="module")
-def table(spark):
+def customers(spark):
     """Made-up customers, whose churn follows a signal, a balance that is mostly 0, and a few of their regions."""
     random, count = np.random.default_rng(1), 20_000
     signal, region = random.normal(size=count), random.integers(12, size=count)
     balance = random.normal(size=count) * (random.random(count) < 0.05)
     churn = (signal - 4 * balance + 2 * (region < 3) + random.normal(size=count) > 1.5).astype(int)
     rows = zip(range(count), signal, balance, map(str, region), churn)
-    customers = small_table(spark, rows, "customerid bigint, signal double, balance double, region string, churn int")
+    return small_table(spark, rows, "customerid bigint, signal double, balance double, region string, churn int")
+
+
+@pytest.fixture(scope="module")
+def table(customers):
     return TrainingTable.of(customers, Encoder.fit(customers), SETTINGS.min_leaf)
 
 
@@ -99,3 +104,35 @@ def test_a_fit_stores_each_row_once_in_a_byte_per_feature(table, store):
     blocks = table._write_blocks(store, table.splitter(SETTINGS, class_sizes(table.rows)), count=2)
     sizes = blocks.selectExpr("sum(length(dense))", "sum(length(cells))").first()
     assert sizes == (table.rows.count() * len(table.slots), 0)
+
+
+def test_settings_that_are_tried_together_score_like_forests_of_their_own(customers, table, monkeypatch):
+    grid = [ForestSettings(3, 9, 5, 3), ForestSettings(2, 5, 900, 3), ForestSettings(3, 8, 5, 40)]
+    held_out, expected = F.col("customerid") % 50 == 0, []
+    encoded = table.encoder.with_cells(customers.where(held_out))
+    for settings in grid:
+        scored = table.where(~held_out).grow(settings).with_probability(encoded, table.encoder)
+        expected.append(sorted((row.churn, row.probability) for row in scored.collect()))
+    for storage in [{}, {"BLOCK_BYTES": 200_000, "SCORED_ROWS": 200, "COMMON_FEATURES": 3, "COMMON_SHARE": 2}]:
+        for name, value in (storage | {"GROUP_VISITS": 60_000}).items():
+            monkeypatch.setattr(tree_growth, name, value)
+        with table.trial(held_out, grid) as scored:
+            rows = scored.collect()
+        found = [sorted((row.churn, row.probabilities[place]) for row in rows) for place in range(len(grid))]
+        np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+
+
+def test_the_search_brings_no_forest_to_the_client(customers, monkeypatch):
+    monkeypatch.setattr(Forest, "_instalments", lambda forest: pytest.fail("A forest was collected"))
+    grid = [ForestSettings(4, 1, 5, 2), ForestSettings(4, 6, 5, 5)]
+    assert tuning.search_grid(customers, Encoder.fit(customers), grid, folds=2).best == grid[1]
+
+
+def test_only_the_smaller_child_of_a_large_node_is_counted_and_only_for_one_leaf_size(table, store):
+    splitter = table.splitter(SETTINGS, class_sizes(table.rows))
+    scan = histograms.Scan(splitter, histograms.Block.from_bytes(*table._write_blocks(store, splitter, 1).first()))
+    roots = [histograms.new_tree(42, 0, follows) for follows in (False, True)]
+    counts = [scan.count(root).astype(np.int64) for root in roots]
+    leader, follower = splitter.grow_level(histograms.Versions(roots, np.zeros(0)), [3, 5], 0, counts).trees
+    assert scan.count(leader).sum() == leader["counts"][1:].sum(axis=1).min() * len(table.slots)
+    assert follower["open"].any() and not len(scan.count(follower))
