@@ -1,3 +1,4 @@
+from dataclasses import replace
 from threading import Barrier
 
 import numpy as np
@@ -136,3 +137,10 @@ def test_only_the_smaller_child_of_a_large_node_is_counted_and_only_for_one_leaf
     leader, follower = splitter.grow_level(histograms.Versions(roots, np.zeros(0)), [3, 5], 0, counts).trees
     assert scan.count(leader).sum() == leader["counts"][1:].sum(axis=1).min() * len(table.slots)
     assert follower["open"].any() and not len(scan.count(follower))
+
+
+def test_folds_that_were_binned_together_grow_the_same_forest_without_reading_their_rows_again(table):
+    folded, others = replace(table, rows=table.rows.withColumn("fold", F.col("customerid") % 3)), F.col("fold") != 1
+    binned = replace(folded.binned_by("fold"), rows=folded.rows.limit(0))
+    found, expected = (sorted(source.where(others).grow(SETTINGS).nodes.collect()) for source in (binned, folded))
+    assert found == expected
