@@ -144,3 +144,18 @@ def test_folds_that_were_binned_together_grow_the_same_forest_without_reading_th
     binned = replace(folded.binned_by("fold"), rows=folded.rows.limit(0))
     found, expected = (sorted(source.where(others).grow(SETTINGS).nodes.collect()) for source in (binned, folded))
     assert found == expected
+
+
+def test_many_blocks_are_read_once_per_level_however_many_groups_of_trees_there_are(spark, table, nodes, monkeypatch):
+    rows_read, count_blocks = spark.sparkContext.accumulator(0), tree_growth._count_blocks
+
+    def counting_rows(splitter, batches):
+        for batch in batches:
+            rows_read.add(sum(map(len, batch["hashes"].to_pylist())) // 8)
+            yield from count_blocks(splitter, [batch])
+
+    block_bytes = 400_000 // (spark.sparkContext.defaultParallelism + 1)
+    for name, value in {"BLOCK_BYTES": block_bytes, "GROUP_VISITS": 1, "_count_blocks": counting_rows}.items():
+        monkeypatch.setattr(tree_growth, name, value)
+    assert sorted(table.grow(SETTINGS).nodes.collect()) == nodes
+    assert rows_read.value == table.rows.count() * SETTINGS.max_depth
