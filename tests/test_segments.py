@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,7 +9,7 @@ from churnworks.operators import kmeans, silhouette
 from churnworks.operators.segments import Centres
 from churnworks.queries import segmentation, segmentation_sql, transforms
 from churnworks.queries.common_sql import MODEL_NUMBERS
-from tests.helpers import by_key, matrix_table, rows_of, run_sql
+from tests.helpers import by_key, matrix_table, physical_plan, rows_of, run_sql
 
 TWO_GROUPS = np.array([[1.0, 10], [2, 14], [3, 12], [9, 30], [10, 31], [12, 29]])
 
@@ -147,6 +149,44 @@ def test_the_exact_silhouette_does_not_depend_on_the_blocks(spark, odd_tables, m
     np.testing.assert_allclose(rows_of(segmentation.silhouette(spark, odd_tables)), expected, rtol=1e-10)
 
 
+def test_a_larger_table_does_not_shuffle_each_point_more_often(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    def shuffles_per_point(rows: int) -> int:
+        table = spark.range(rows).selectExpr(f"id / {rows} AS x")
+        plan = physical_plan(silhouette.exact_silhouette(table, Centres.numbered(["x"], np.array([[0.0], [1]]))))
+        tiles = int(re.search(r"Exchange .*\(tile#\d+\), (\d+)\)", plan)[1])
+        return math.isqrt(2 * tiles)
+
+    assert shuffles_per_point(150_000) == shuffles_per_point(600_000) == 6
+
+
+@pytest.mark.parametrize("width", [1, 15, 500])
+def test_blocks_stay_bounded_however_large_a_segment_is(width):
+    counts = np.array([10**9, 0, 1])
+    large, empty, loner = silhouette._blocks_per_segment(counts, width, cores=12)
+    assert (empty, loner) == (0, 1)
+    assert counts[0] / large <= min(silhouette.BLOCK_ROWS, silhouette.BLOCK_BYTES / (8 * width))
+
+
+def test_the_exact_silhouette_counts_copies_and_close_points_of_uneven_segments(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(silhouette, "SQUARE_ROWS", 64)
+    random = np.random.default_rng(6)
+    places = np.array([[0.0, 0, 0], [-1e9, 0, 0], [2e4, 0, 0]])
+    large, on_the_border = random.normal(size=(400, 3)), random.normal(places[2] / 2, 1e-6, size=(40, 3))
+    matrix = np.vstack([large, large[:90], on_the_border, on_the_border[:7]])
+    own = distances(matrix, places).argmin(axis=1)
+    between, together = distances(matrix, matrix), own[:, None] == own
+    a = between.sum(axis=1, where=together) / (together.sum(axis=1) - 1)
+    b = between.mean(axis=1, where=~together)
+    scores = (b - a) / np.maximum(a, b)
+    expected = [(-1, len(own), scores.mean()), *((s, sum(own == s), scores[own == s].mean()) for s in (0, 2))]
+    table, columns = matrix_table(spark, matrix, partitions=3)
+    result = silhouette.exact_silhouette(table, Centres.numbered(columns, places))
+    np.testing.assert_allclose(rows_of(result), expected, rtol=1e-12)
+
+
 @pytest.mark.parametrize("shape", ["long tails", "round", "copies"])
 def test_the_estimate_is_close_to_the_exact_silhouette(spark, shape):
     random = np.random.default_rng(3)
